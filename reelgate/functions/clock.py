@@ -1,6 +1,6 @@
 """Time arithmetic in UTC that gives the same answer under any session time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def micros(span: timedelta) -> int:
     return span // _MICROSECOND
 
 
+def epoch_micros(instant: datetime) -> int:
+    """The microseconds since 1970 of an instant, which must name its time zone."""
+    return micros(instant - datetime.fromtimestamp(0, UTC))
+
+
 def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 

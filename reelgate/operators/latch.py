@@ -23,80 +23,72 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelgate.effects import CANCELS, COMPLETES, NO_EFFECT, NULL_KEY, REJECTED, REPLACES, STARTS_WAITING, WAITS
 from reelgate.functions.clock import longer_than
 from reelgate.operators.sequences import Sequences, latest, upcoming
 
-# What a record did to its key's room.
-COMPLETES = "completes"
-WAITS = "waits"
-REPLACES = "replaces"
-CANCELS = "cancels"
-REJECTED = "rejected"
-NO_EFFECT = "no_effect"
-NULL_KEY = "null_key"
-
-STARTS_WAITING = (WAITS, REPLACES)
-ENDS_WAITING = (COMPLETES, REPLACES, CANCELS)
-
 
 def latch(
     records: Sequences,
     sides: tuple[str, str],
     remember: Sequence[str] = (),
-    wait_limit: timedelta | None = None,
-    clock: str = "arrived_at",
+    *,
+    wait_limits: Mapping[str, timedelta | None] | None = None,
+    drop_copies: bool = True,
 ) -> Sequences:
     """Pair records that have the columns ``side`` and ``is_tombstone``. Every record gains:
 
     * ``met``: the record that it found waiting, with its side and the ``remember`` columns;
-    * ``effect``: one of the constants above;
-    * ``waiting``: on a key's last record, the record left waiting at the end, shaped like ``met``.
-
-    With a ``wait_limit``, a record is not found once ``clock`` has moved on by more than that.
+    * ``effect``: what it did, see ``reelgate.effects``;
+    * ``is_last``: whether it is its key's last record;
+    * ``waiting``: on that last record, the one left waiting at the end, shaped like ``met``.
+
+    :param wait_limits: a record is not found once the first column of the order, a timestamp, has
+        moved on by more than the limit. Several limits are tried in the same pass; each one's name
+        is the suffix of its ``met``, ``effect`` and ``waiting`` columns.
+    :param drop_copies: records at the same place in the order are copies, and count once.
     """
-    return latch_variants(records, sides, remember, {"": wait_limit}, clock)
-
-
-def latch_variants(
-    records: Sequences,
-    sides: tuple[str, str],
-    remember: Sequence[str],
-    wait_limits: Mapping[str, timedelta | None],
-    clock: str = "arrived_at",
-) -> Sequences:
-    """Pair under several wait limits at once; each limit's name is the suffix of its columns."""
-    timed = [clock] if any(limit is not None for limit in wait_limits.values()) else []
+    limits = wait_limits or {"": None}
+    clock = records.order[0]
+    timed = [clock] if any(limit is not None for limit in limits.values()) else []
     itself = F.struct(*dict.fromkeys(["side", *remember, *timed]))
     keyed = " and ".join(f"{key} is not null" for key in records.keys)
     live = f"({keyed} and not is_tombstone)"
     first, second = sides
 
     looked_back = records.scan(
+        _previous=latest(records.place),
         _live=latest(F.when(F.expr(live), itself)),
         _first_stands=latest(F.expr(f"if(side = '{first}', {live}, null)")),
         _second_stands=latest(F.expr(f"if(side = '{second}', {live}, null)")),
-        _followed=upcoming(F.lit(True)),
     )
+    if drop_copies:
+        looked_back = looked_back.apply(lambda rows: rows.where(~records.place.eqNullSafe(F.col("_previous"))))
+
     stands = F.expr(f"if(_live.side = '{first}', _first_stands, _second_stands)")
-    candidate_sides = {
+    candidates = {
         f"_candidate{name}": F.when(
             stands if limit is None else stands & ~longer_than(limit, f"_live.{clock}", clock), F.col("_live.side")
         )
-        for name, limit in wait_limits.items()
+        for name, limit in limits.items()
     }
-    chained = looked_back.apply(lambda rows: rows.withColumns(candidate_sides)).scan(
-        **{
-            f"_opener{name}": latest(F.expr(f"if({live} and coalesce(_candidate{name}, side) = side, side, null)"))
-            for name in wait_limits
-        }
+    openers = {
+        f"_opener{name}": latest(F.expr(f"if({live} and coalesce(_candidate{name}, side) = side, side, null)"))
+        for name in limits
+    }
+    chained = looked_back.apply(lambda rows: rows.withColumns(candidates)).scan(
+        _followed=upcoming(F.lit(True)), **openers
     )
 
-    met = {f"met{name}": F.expr(f"if(_candidate{name} = _opener{name}, _live, null)") for name in wait_limits}
-    effects = {f"effect{name}": _effect(keyed, f"met{name}") for name in wait_limits}
-    waiting = {f"waiting{name}": _left_waiting(itself, f"effect{name}", f"met{name}") for name in wait_limits}
-    helpers = ["_live", "_first_stands", "_second_stands", "_followed", *candidate_sides]
-    helpers += [f"_opener{name}" for name in wait_limits]
-    return chained.apply(lambda rows: rows.withColumns(met).withColumns(effects).withColumns(waiting).drop(*helpers))
+    met = {f"met{name}": F.expr(f"if(_candidate{name} = _opener{name}, _live, null)") for name in limits}
+    effects = {f"effect{name}": _effect(keyed, f"met{name}") for name in limits}
+    waiting = {f"waiting{name}": _left_waiting(itself, f"effect{name}", f"met{name}") for name in limits}
+    return chained.apply(
+        lambda rows: rows.withColumns({**met, "is_last": F.isnull("_followed")})
+        .withColumns(effects)
+        .withColumns(waiting)
+        .drop("_previous", "_live", "_first_stands", "_second_stands", "_followed", *candidates, *openers)
+    )
 
 
 def _effect(keyed: str, met: str) -> Column:
@@ -111,4 +103,4 @@ def _effect(keyed: str, met: str) -> Column:
 
 def _left_waiting(itself: Column, effect: str, met: str) -> Column:
     stays = F.when(F.expr(f"{effect} in {STARTS_WAITING}"), itself).when(F.expr(f"{effect} = '{REJECTED}'"), F.col(met))
-    return F.when(F.isnull("_followed"), stays)
+    return F.when(F.col("is_last"), stays)

@@ -1,41 +1,29 @@
 """Running aggregates over each key's rows in order, even if one key holds most of the rows.
 
-A window partitioned by key sends all of a key's rows to one task. Here a sample first shows
-whether any key has more rows than a task's fair share. Such a *hot* key is cut into slices,
-consecutive stretches of its order, and the window runs per slice. What a slice needs to know
-about the others is folded into one row per slice, accumulated over the slices and joined back.
-All other keys stay in one piece, and without hot keys the plan is a plain window.
-
-The sample decides only where the cuts fall. Any cuts give the same, exact result.
+A window partitioned by key sends all of a key's rows to one task. Here a hot key is cut into
+slices and the window runs per slice. What a slice needs to know about the others is folded into
+one row per slice, accumulated over the slices and joined back. All other keys stay in one piece,
+and without hot keys the plan is a plain window.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from reelgate.storage import Scratch
-
-# Session setting: a key with no more rows than this is never cut.
-MIN_HOT_ROWS_SETTING = "spark.reelgate.minHotKeyRows"
-DEFAULT_MIN_HOT_ROWS = 50_000
 
-# The cuts travel inside the plan. Slices grow so that there are never more cuts than this.
-MAX_CUTS = 65_536
-_SLICES_PER_SHARE = 4
-_SAMPLES_PER_SLICE = 32
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+from reelgate.operators.slicing import find_slicing
+from reelgate.storage import materialized
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over a row's neighbours, in a form that can be split by slice."""
+    """An aggregate of ``value`` over a row's neighbours, in a form that can be split by slice.
+
+    :param over: the aggregate as a window function, over rows or over folded slices.
+    :param fold: sums up a whole slice, given the value and the row's place in the order.
+    :param merge: combines what a row found inside its slice with what lies outside.
+    """
 
     value: Column
     over: Callable[[str, WindowSpec], Column]
@@ -91,13 +79,12 @@ def tally(condition: Column) -> Running:
 class Sequences:
     """Rows grouped by ``keys`` and ordered by ``order``, ready for any number of scans in one shuffle.
 
-    Rows with a null key come through, but their running values mean nothing.
+    Rows with a null key come through, but their running values end at the edges of their slice.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    scratch: Scratch
     hot: Column | None = None
 
     @classmethod
@@ -107,27 +94,27 @@ class Sequences:
         keys: Sequence[str],
         order: Sequence[str],
         *,
-        distinct: bool = True,
+        copies_needed: int = 1,
         sized_like: DataFrame | None = None,
-        at_most: int | None = None,
-        scratch: Scratch | None = None,
     ) -> "Sequences":
         """Look for hot keys and cut them.
 
-        :param distinct: rows equal in keys and order are copies, of which one is kept. Otherwise
-            all are kept, and such rows must be interchangeable.
-        :param sized_like: a cheap table with about the same keys, to sample in place of rows that
-            are costly to compute. If a key is hot, the rows are then written once and reread.
-        :param at_most: a known bound on the number of rows, which can make the sample needless.
-        :param scratch: where intermediate tables go, if the caller wants to remove them afterwards.
+        :param copies_needed: how many copies of one row can make a difference to the caller. No cut
+            divides copies, so a flood of them is reduced to that many before the shuffle.
+        :param sized_like: a cheaper table with about the same keys, to look for hot keys in first.
         """
-        whole = cls(rows, tuple(keys), tuple(order), scratch or Scratch(rows.sparkSession))
-        share = _exceeded_share(rows if sized_like is None else sized_like, keys, at_most)
-        if share is not None:
-            if sized_like is not None:
-                whole = replace(whole, rows=whole.scratch.keep(rows))
-            whole = whole._cut(share, distinct)
-        return whole._without_copies() if distinct else whole
+        slicing = find_slicing(rows, keys, order, sized_like=sized_like)
+        if slicing is None:
+            return cls(rows, tuple(keys), tuple(order))
+        if slicing.flooded:
+            rows = rows.where(~slicing.hot).unionByName(_thinned(rows.where(slicing.hot), copies_needed))
+        sliced = rows.withColumn("_slice", F.when(slicing.hot, slicing.number).otherwise(-1))
+        return cls(sliced, tuple(keys), tuple(order), slicing.hot)
+
+    @property
+    def place(self) -> Column:
+        """A row's place in its key's order, as one comparable value."""
+        return F.struct(*self.order)
 
     def apply(self, change: Callable[[DataFrame], DataFrame]) -> "Sequences":
         """Filter the rows or add columns between two scans."""
@@ -135,100 +122,25 @@ class Sequences:
 
     def scan(self, **running: Running) -> "Sequences":
         """Add one column for each running aggregate."""
+        groups = list(self.keys) if self.hot is None else [*self.keys, "_slice"]
+        window = Window.partitionBy(*groups).orderBy(*self.order)
         values = self.rows.withColumns({name: each.value for name, each in running.items()})
-        window = self._window()
         inside = values.withColumns({name: each.over(name, window) for name, each in running.items()})
         if self.hot is None:
             return replace(self, rows=inside)
 
-        groups = [*self.keys, "_slice"]
-        place = F.struct(*self.order)
         across = Window.partitionBy(*self.keys).orderBy("_slice")
-        outside = self.scratch.keep(
+        outside = materialized(
             values.where(self.hot)
             .groupBy(*groups)
-            .agg(*(each.fold(F.col(name), place).alias(name) for name, each in running.items()))
+            .agg(*(each.fold(F.col(name), self.place).alias(name) for name, each in running.items()))
             .select(*groups, *(each.over(name, across).alias(f"_outside{name}") for name, each in running.items()))
         )
         merged = {name: each.merge(F.col(name), F.col(f"_outside{name}")) for name, each in running.items()}
         joined = inside.join(outside, groups, "left").withColumns(merged)
         return replace(self, rows=joined.drop(*(f"_outside{name}" for name in running)))
 
-    def _window(self) -> WindowSpec:
-        groups = self.keys if self.hot is None else (*self.keys, "_slice")
-        return Window.partitionBy(*groups).orderBy(*self.order)
-
-    def _without_copies(self) -> "Sequences":
-        place = F.struct(*self.order)
-        marked = self.rows.withColumn("_copy", place.eqNullSafe(F.lag(place).over(self._window())))
-        return replace(self, rows=marked.where("not _copy").drop("_copy"))
-
-    def _cut(self, share: float, distinct: bool) -> "Sequences":
-        place = F.struct(F.xxhash64(*self.keys).alias("_hash"), *self.order)
-        places = self.rows.select(place.alias("place"))
-        cuts = _sample_cuts(places, share)
-        if not cuts:
-            return self
-        hashes = ", ".join({f"{json.loads(cut)['_hash']}L": None for cut in cuts})
-        hot = F.expr(f"xxhash64({', '.join(self.keys)}) in ({hashes})")
-
-        def literal(texts: Sequence[str]) -> Column:
-            return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
-
-        rows = self.rows
-        repeated = sorted({cut for cut, following in zip(cuts, cuts[1:]) if cut == following})
-        if distinct and repeated:
-            # No cut can divide the copies of one row, so these are thinned out before the shuffle.
-            flood = hot & F.array_contains(literal(repeated), place)
-            rows = rows.where(~flood).unionByName(rows.where(flood).dropDuplicates([*self.keys, *self.order]))
-        number = F.when(hot, _rank_among(literal(cuts), len(cuts), place)).otherwise(-1)
-        return replace(self, rows=rows.withColumn("_slice", number), hot=hot)
-
-
-def _exceeded_share(rows: DataFrame, keys: Sequence[str], at_most: int | None) -> float | None:
-    """A task's fair share of the rows if some key has more than that, else None."""
-    settings = rows.sparkSession.conf
-    least = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    if at_most is not None and at_most <= least:
-        return None
-    rate = _sampling_rate(least)
-    sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(rate, seed=0).groupBy("hash").count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    if total is None:
-        return None
-    tasks = min(int(settings.get("spark.sql.shuffle.partitions")), MAX_CUTS // (2 * _SLICES_PER_SHARE))
-    share = max(least, total / rate / tasks)
-    return share if largest / rate > share else None
-
-
-def _sampling_rate(share: float) -> float:
-    return min(1.0, _SLICES_PER_SHARE * _SAMPLES_PER_SLICE / share)
-
-
-def _sample_cuts(places: DataFrame, share: float) -> list[str]:
-    """Evenly spaced places in the order of each hot key, sorted, as JSON texts.
-
-    The sample holds a fixed number of rows per task, however large the input is.
-    """
-    rate = _sampling_rate(share)
-    spacing = max(1, round(share * rate / _SLICES_PER_SHARE))
-    key = Window.partitionBy("place._hash").orderBy("place")
-    whole_key = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cuts = (
-        places.sample(rate, seed=0)
-        .select("place", F.row_number().over(key).alias("rank"), F.count("*").over(whole_key).alias("size"))
-        .where((F.col("size") > 2 * spacing) & (F.col("rank") % spacing == 0))
-        .orderBy("place")
-        .limit(MAX_CUTS)
-    )
-    return [row[0] for row in cuts.select(F.to_json("place", _EXACT_TIMES)).collect()]
 
-
-def _rank_among(cuts: Column, size: int, place: Column) -> Column:
-    """How many of the sorted cuts lie at or before the place, by binary search."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda rank, stride: F.when(F.get(cuts, rank + stride - 1) <= place, rank + stride).otherwise(rank),
-    )
+def _thinned(rows: DataFrame, copies: int) -> DataFrame:
+    counted = rows.groupBy(*rows.columns).agg(F.least(F.count("*"), F.lit(copies)).alias("_copies"))
+    return counted.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")

@@ -1,4 +1,4 @@
-"""Complete jobs and reports over a folder of landed tables, each a function of ``(spark, data_dir)``.
+"""The jobs and reports. Each is a function of ``(spark, data_dir, settings)`` that returns a DataFrame.
 
 The ``*_sql`` modules state the same results independently in DuckDB's SQL, for the tests.
 """

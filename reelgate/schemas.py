@@ -7,18 +7,30 @@ MOVIE = "movie"
 RATING = "rating"
 SIDES = (MOVIE, RATING)
 
-# A pair is published if its score is strictly above this.
-THRESHOLD = 50
-
 KEY = "movie_key"
 POSITION = ("side", "partition_no", "log_offset")
+TOPIC_POSITION = ("topic", "partition_no", "log_offset")
 ARRIVAL_ORDER = ("arrived_at", *POSITION)
 EVENT_ORDER = ("ts", *POSITION)
+LOG_ORDER = ("arrived_at", "partition_no", "log_offset")
 
 LOG: Schema = {"partition_no": "int", "log_offset": "bigint", "ts": "timestamp", "arrived_at": "timestamp"}
 HEADERS: Schema = {"headers": "array<struct<key:string,value:binary>>"}
 MOVIE_FIELDS: Schema = {"title": "string", "rating": "int"}
 RATING_FIELDS: Schema = {"movie_id": "string", "score": "int"}
+VALUES = (*MOVIE_FIELDS, *RATING_FIELDS)
+
+# What is kept of a record while it waits for its partner.
+WAITING: Schema = {
+    KEY: "string",
+    "side": "string",
+    "partition_no": "int",
+    "log_offset": "bigint",
+    **MOVIE_FIELDS,
+    **RATING_FIELDS,
+    "ts": "timestamp",
+    "arrived_at": "timestamp",
+}
 
 TABLES: dict[str, Schema] = {
     "movie_records": {KEY: "string", **MOVIE_FIELDS, **LOG, **HEADERS},
@@ -35,6 +47,23 @@ TABLES: dict[str, Schema] = {
         "partition_no": "int",
         "next_offset": "bigint",
     },
+    "events": {
+        "event_id": "bigint",
+        "ts": "timestamp_ntz",
+        "user_id": "bigint",
+        "event_type": "string",
+        "value": "double",
+    },
+    "orders": {"o_orderkey": "bigint", "o_orderdate": "timestamp_ntz", "o_orderpriority": "string"},
+    "lineitem": {
+        "l_orderkey": "bigint",
+        "l_partkey": "bigint",
+        "l_suppkey": "bigint",
+        "l_linenumber": "int",
+        "l_quantity": "double",
+        "l_extendedprice": "double",
+        "l_shipdate": "timestamp_ntz",
+    },
 }
 
 

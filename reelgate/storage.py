@@ -13,11 +13,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -26,6 +30,10 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        system, path = self._resolve()
+        return system.isFile(path)
+
     def create(self) -> "Folder":
         system, path = self._resolve()
         system.mkdirs(path)
@@ -39,18 +47,16 @@ class Folder:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """The bytes stored below this folder."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
-
     def move_to(self, target: "Folder") -> None:
         system, path = self._resolve()
         if not system.rename(path, target._resolve()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def read_text(self, name: str) -> str:
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file in this folder, or None if there is no such file."""
         system, path = (self / name)._resolve()
+        if not system.exists(path):
+            return None
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -58,7 +64,7 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Add a file so that readers see either all of it or none of it."""
+        """Add a new file so that readers see either all of it or none of it."""
         draft = self / f".{name}.{uuid.uuid4().hex}"
         system, path = draft._resolve()
         stream = system.create(path)
@@ -101,30 +107,20 @@ def workspace(spark: SparkSession, purpose: str) -> OwnFolder:
     return shared_folder(spark).new_child(purpose)
 
 
-class Scratch:
-    """Intermediate tables on shared storage, which outlive the loss of any executor."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._tables: list[OwnFolder] = []
+def materialized(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new table on shared storage, which outlives any executor.
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and cut their lineage. The planner then knows their true size."""
-        table = workspace(self._spark, "scratch")
-        self._tables.append(table)
-        rows.write.parquet(table.path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
-
-    def clear(self) -> None:
-        while self._tables:
-            self._tables.pop().remove()
+    This cuts their lineage and, unlike a checkpoint, tells the planner their true size.
+    """
+    table = folder or workspace(rows.sparkSession, "table")
+    rows.write.parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch tables that are removed once the block has written its results."""
-    scratch = Scratch(spark)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for several actions. Their lineage stays, so lost blocks are computed again."""
     try:
-        yield scratch
+        yield rows.persist()
     finally:
-        scratch.clear()
+        rows.unpersist()
