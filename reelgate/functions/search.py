@@ -1,14 +1,16 @@
-"""Binary search in a constant array."""
+"""Binary search as a column expression."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def rank_among(cuts: Column, size: int, value: Column) -> Column:
-    """How many of the ``size`` sorted cuts lie at or before the value."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(size, 1).bit_length()))))
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda rank, stride: F.when(F.get(cuts, rank + stride - 1) <= value, rank + stride).otherwise(rank),
-    )
+def count_leading(items: Column, max_size: int, holds: Callable[[Column], Column]) -> Column:
+    """The number of items for which a condition holds, in an array that has all of those first."""
+    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max_size.bit_length()))))
+
+    def step(count: Column, stride: Column) -> Column:
+        return F.when(holds(F.try_element_at(items, count + stride)), count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), step)

@@ -1,39 +1,23 @@
 """What every job starts from: its inputs, its output folder and its settings."""
 
-import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
-from dataclasses import replace
-from datetime import datetime, timedelta
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from reelgate.effects import EXPIRED, REJECTED
-from reelgate.functions.clock import epoch_micros, micros
 from reelgate.operators.pairing import fail_on_rejects, pair
 from reelgate.operators.sequences import Sequences
-from reelgate.schemas import ARRIVAL_ORDER, KEY, TABLES
-from reelgate.settings import KAFKA, REPLAY, Settings
-from reelgate.sinks.keyed import KeyedTable, open_table
-from reelgate.sinks.tables import BatchLog, replace_table
-from reelgate.sources import kafka
+from reelgate.schemas import TABLES
+from reelgate.settings import Settings
+from reelgate.sinks.tables import replace_table
 from reelgate.sources.records import INPUTS, merge_sides
-from reelgate.sources.tables import read_table, stream_table
-from reelgate.storage import Folder, cached, workspace
-from reelgate.streaming.clock import ArrivalClock
-from reelgate.streaming.feeds import Feed, ReplayFeed, watched_feed
-from reelgate.streaming.metrics import count_input, count_output, recording_progress
-from reelgate.streaming.pairing import pair_stream
-from reelgate.streaming.rooms import Timeout
-from reelgate.streaming.runner import run_query
-
-Transform = Callable[[DataFrame], DataFrame]
+from reelgate.sources.tables import read_table
+from reelgate.storage import Folder, workspace
 
 
 class Job:
+    """One run of a job over the tables in ``data_dir``."""
+
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self.spark, self.data_dir, self.settings = spark, data_dir, settings
 
@@ -61,178 +45,3 @@ class Job:
         """Pair a table of records for publishing, under the configured wait limit and strictness."""
         outcomes = pair(records, remember, wait_limit=self.settings.wait_limit, **options)
         return outcomes.apply(fail_on_rejects) if self.settings.strict else outcomes
-
-
-class StreamJob(Job):
-    @cached_property
-    def checkpoint(self) -> Folder:
-        return Folder(self.spark, self.settings.checkpoint) if self.settings.checkpoint else self.output / "checkpoint"
-
-    @property
-    def metrics(self) -> Folder:
-        return self.output / "metrics"
-
-    @cached_property
-    def _stream_id(self) -> str:
-        """Tells this checkpoint's batches from those that an earlier one wrote to the same output."""
-        return self._fixed_at_first_start("stream-id", uuid.uuid4().hex[:8])
-
-    def _fixed_at_first_start(self, name: str, value: str) -> str:
-        saved = self.checkpoint.read_text(name)
-        if saved is None:
-            self.checkpoint.write_text(name, value)
-        return value if saved is None else saved
-
-    @contextmanager
-    def feed(
-        self,
-        tables: Sequence[str] = tuple(INPUTS.values()),
-        combine: Callable[..., DataFrame] = merge_sides,
-        *,
-        order_by: str | None = "arrived_at",
-        any_order: bool = False,
-        headers: bool = False,
-        since: datetime | None = None,
-        **replay_options,
-    ) -> Iterator[Feed]:
-        """The input tables as one stream, from the configured source.
-
-        :param combine: makes the stream's rows from the tables.
-        :param order_by: the timestamp by which the rows will be paired; None if they will not be.
-        :param any_order: the job does not need arrival order, so landed tables are read where they lie.
-        :param headers: whether the job needs the records' headers.
-        :param since: leave out what arrived before this instant.
-        :param replay_options: see ``ReplayFeed``. Live sources set their own pace.
-        """
-        settings = self.settings
-
-        def trimmed(rows: DataFrame) -> DataFrame:
-            rows = rows if headers else rows.drop("headers")
-            return rows if since is None else rows.where(F.col("arrived_at") >= since)
-
-        live = settings.source != REPLAY
-        clock = ArrivalClock(self.checkpoint / "heartbeats", settings.clock_skew if live else timedelta(0))
-        if live or any_order:
-            rows = combine(*(trimmed(self._stream(name)) for name in tables))
-            feed = watched_feed(rows, clock, order_by or "arrived_at", ends=not live)
-        else:
-            landed = {name: trimmed(self.table(name)) for name in tables}
-            feed = ReplayFeed(landed, combine, self.checkpoint, clock, order_by=order_by, **replay_options)
-        yield feed
-        feed.close()
-
-    def _stream(self, table: str) -> DataFrame:
-        settings = self.settings
-        if settings.source != KAFKA:
-            return stream_table(Folder(self.spark, self.path(table)), TABLES[table], settings.source_options)
-        if "topic" not in TABLES[table]:
-            raise ValueError(f"{table} cannot be read from Kafka; use a job that decodes bytes or JSON")
-        return kafka.as_landed(kafka.stream_topics(self.spark, settings.topics, settings.source_options), table)
-
-    def pair_stream(
-        self,
-        feed: Feed,
-        effects: Collection[str],
-        records: DataFrame | None = None,
-        *,
-        keep: Sequence[str] | None = None,
-        clock: str = "arrived_at",
-        timeout: Timeout | None = None,
-        waiting: DataFrame | None = None,
-    ) -> DataFrame:
-        """Pair the feed's rows, or ``records`` made from them, under the configured wait limit and strictness.
-
-        :param keep: the only columns that the job needs beyond those that pairing does.
-        """
-        settings = self.settings
-        if settings.wait_limit is not None:
-            if timeout or clock != "arrived_at":
-                raise ValueError("this job cannot be run with a wait limit")
-            timeout = Timeout(EXPIRED, micros(settings.wait_limit))
-        records = count_input(feed.rows if records is None else records)
-        if keep is not None:
-            records = records.select(KEY, *ARRIVAL_ORDER, "is_tombstone", "score", *keep)
-        if waiting is None and settings.start_from:
-            waiting = open_table(Folder(self.spark, settings.start_from))
-        if timeout:
-            records = feed.clock.pace(records, feed.rows)
-        key_groups = self._fixed_at_first_start("key-groups", str(settings.key_groups or feed.layout.key_groups))
-        outcomes = pair_stream(
-            records,
-            replace(feed.layout, key_groups=int(key_groups)),
-            {*effects, REJECTED} if settings.strict else effects,
-            stores=settings.stores,
-            clock=clock,
-            timeout=timeout,
-            waiting=waiting,
-        )
-        return count_output(fail_on_rejects(outcomes) if settings.strict else outcomes, settings.threshold)
-
-    def run(self, feed: Feed, writer: DataStreamWriter) -> None:
-        """Run a query under this job's name and checkpoint, and record its progress."""
-        name = self.settings.job_name or f"reelgate-{self._stream_id}"
-        with recording_progress(name, self.metrics):
-            writer = writer.queryName(name).option("checkpointLocation", self.checkpoint.path)
-            run_query(writer, feed, self.settings.commit_interval)
-
-    def each_batch(
-        self,
-        feed: Feed,
-        rows: DataFrame,
-        write: Callable[[DataFrame, int], None],
-        mode: str = "append",
-        until: datetime | None = None,
-    ) -> None:
-        """Run a query that hands each micro-batch to ``write``; after a crash, the last one again.
-
-        :param until: a pause of the replay, at which this run ends.
-        """
-        pause = until and epoch_micros(until)
-
-        def write_and_advance(batch: DataFrame, batch_id: int) -> None:
-            write(batch, batch_id)
-            feed.advance(pause)
-
-        feed.advance(pause)
-        self.run(feed, rows.writeStream.outputMode(mode).foreachBatch(write_and_advance))
-
-    def append(
-        self,
-        feed: Feed,
-        rows: DataFrame,
-        outputs: Mapping[str, Transform],
-        *,
-        then: Callable[[DataFrame], None] | None = None,
-        **options,
-    ) -> DataFrame:
-        """Append a view of the rows to each output table, exactly once, and return the first table.
-
-        :param then: a further use of each micro-batch, after the tables have it.
-        """
-        logs = {name: BatchLog(self.output / name) for name in outputs}
-        stream_id = self._stream_id
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) if then or len(outputs) > 1 else nullcontext():
-                for name, view in outputs.items():
-                    logs[name].append(f"{stream_id}-{batch_id:010d}", view(batch))
-                if then:
-                    then(batch)
-
-        self.each_batch(feed, rows, write, **options)
-        name, view = next(iter(outputs.items()))
-        return logs[name].read(view(rows).schema)
-
-    def upsert(self, feed: Feed, totals: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-        """Keep an output table equal to a streaming aggregate by merging its changed rows, and return it."""
-        target = KeyedTable(self.output / table, totals.schema, keys)
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            if batch_id < target.version:
-                raise ValueError(f"the table {table} was written from another checkpoint")
-            if not target.merge(batch_id, batch):
-                # The table has this batch already, but the state still has to take it in.
-                batch.write.format("noop").mode("append").save()
-
-        self.each_batch(feed, totals, write, "update")
-        return target.read()

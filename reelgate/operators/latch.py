@@ -13,14 +13,17 @@ That reads like a state machine, but two observations turn it into two window pa
    opener's side wait and the others complete.
 
 Hence a record meets its candidate exactly if the candidate is on the side of the latest opener.
-Both passes only ask for the latest earlier value of some column, which ``Sequences`` answers
-for hot keys too.
+
+An opener also wipes out the past. So the slices of a hot key can be paired apart, each after a
+run-up through the tail of the one before, provided that every tail holds an opener. Otherwise,
+as when the sides alternate strictly, ``Sequences`` carries both passes from slice to slice.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgate.effects import CANCELS, COMPLETES, NO_EFFECT, NULL_KEY, REJECTED, REPLACES, STARTS_WAITING, WAITS
@@ -49,6 +52,35 @@ def latch(
     :param drop_copies: records at the same place in the order are copies, and count once.
     """
     limits = wait_limits or {"": None}
+    if not (records.slicing and _every_tail_opens(records)):
+        return _two_passes(records, sides, remember, limits, drop_copies, ends_key=F.lit(True))
+
+    def with_run_ups(rows: DataFrame) -> DataFrame:
+        doubled = rows.withColumn("_ahead", F.expr("explode(if(_tail, array(0, 1), array(0)))"))
+        return doubled.withColumn("_slice", F.col("_slice") + F.col("_ahead"))
+
+    apart = records.apply(with_run_ups).apart()
+    slices = _two_passes(apart, sides, remember, limits, drop_copies, ends_key=F.col("_slice") == 0)
+    return replace(records, rows=slices.rows.where("_ahead = 0").drop("_ahead"), arranged=True)
+
+
+def _every_tail_opens(records: Sequences) -> bool:
+    """Whether each tail has a live record right after a live one of its own side or a tombstone of the other."""
+    tails = records.apply(lambda rows: rows.where("_tail")).apart()
+    neighbours = tails.scan(before=latest(F.struct("side", "is_tombstone", records.place.alias("place")))).rows
+    openers = neighbours.where("not is_tombstone and (side = before.side) != before.is_tombstone")
+    opened = openers.where(records.place != F.col("before.place")).select(*tails.keys).distinct()
+    return opened.count() == records.slicing.cuts
+
+
+def _two_passes(
+    records: Sequences,
+    sides: tuple[str, str],
+    remember: Sequence[str],
+    limits: Mapping[str, timedelta | None],
+    drop_copies: bool,
+    ends_key: Column,
+) -> Sequences:
     clock = records.order[0]
     timed = [clock] if any(limit is not None for limit in limits.values()) else []
     itself = F.struct(*dict.fromkeys(["side", *remember, *timed]))
@@ -84,7 +116,7 @@ def latch(
     effects = {f"effect{name}": _effect(keyed, f"met{name}") for name in limits}
     waiting = {f"waiting{name}": _left_waiting(itself, f"effect{name}", f"met{name}") for name in limits}
     return chained.apply(
-        lambda rows: rows.withColumns({**met, "is_last": F.isnull("_followed")})
+        lambda rows: rows.withColumns({**met, "is_last": F.isnull("_followed") & ends_key})
         .withColumns(effects)
         .withColumns(waiting)
         .drop("_previous", "_live", "_first_stands", "_second_stands", "_followed", *candidates, *openers)

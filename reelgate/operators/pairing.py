@@ -67,8 +67,8 @@ def rated_movies(outcomes: DataFrame, threshold: int, *extra: Column | str) -> D
 
     The threshold comes after the pairing, because a low score still uses up its movie.
     """
-    passed = pairs(outcomes).where(F.col("score") > threshold)
-    return passed.withColumn("rating", F.col("score")).select(*RATED, *extra)
+    values = {"title": F.expr("coalesce(title, met.title)"), "rating": F.expr("coalesce(score, met.score)")}
+    return outcomes.where(publishes(threshold)).withColumns(values).select(*RATED, *extra)
 
 
 def rejected_tombstones(outcomes: DataFrame) -> DataFrame:
@@ -86,7 +86,8 @@ def fail_on_rejects(outcomes: DataFrame) -> DataFrame:
         "partition_no",
         "log_offset",
     )
-    return outcomes.where(F.assert_true(F.col("effect") != REJECTED, message).isNull())
+    effect = F.col("effect")
+    return outcomes.withColumn("effect", F.when(effect == REJECTED, F.raise_error(message)).otherwise(effect))
 
 
 def left_waiting(outcomes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelgate.operators.slicing import find_slicing
+from reelgate.operators.slicing import Slicing, find_slicing
 from reelgate.storage import materialized
 
 
@@ -39,7 +39,7 @@ def latest(value: Column) -> Running:
     """The nearest non-null value among the earlier rows."""
     return Running(
         value,
-        over=lambda name, window: F.last(name, ignorenulls=True).over(_earlier(window)),
+        over=lambda name, window: F.expr(f"lag({name}) ignore nulls").over(window),
         fold=lambda column, place: F.max_by(column, F.when(column.isNotNull(), place)),
         merge=F.coalesce,
     )
@@ -85,7 +85,8 @@ class Sequences:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    hot: Column | None = None
+    slicing: Slicing | None = None
+    arranged: bool = False
 
     @classmethod
     def of(
@@ -104,12 +105,9 @@ class Sequences:
         :param sized_like: a cheaper table with about the same keys, to look for hot keys in first.
         """
         slicing = find_slicing(rows, keys, order, sized_like=sized_like)
-        if slicing is None:
-            return cls(rows, tuple(keys), tuple(order))
-        if slicing.flooded:
+        if slicing and slicing.flooded:
             rows = rows.where(~slicing.hot).unionByName(_thinned(rows.where(slicing.hot), copies_needed))
-        sliced = rows.withColumn("_slice", F.when(slicing.hot, slicing.number).otherwise(-1))
-        return cls(sliced, tuple(keys), tuple(order), slicing.hot)
+        return cls(slicing.numbered(rows) if slicing else rows, tuple(keys), tuple(order), slicing)
 
     @property
     def place(self) -> Column:
@@ -120,25 +118,29 @@ class Sequences:
         """Filter the rows or add columns between two scans."""
         return replace(self, rows=change(self.rows))
 
+    def apart(self) -> "Sequences":
+        """Each slice as a sequence of its own, which knows nothing of the others."""
+        return replace(self, keys=(*self.keys, "_slice"), slicing=None) if self.slicing else self
+
     def scan(self, **running: Running) -> "Sequences":
         """Add one column for each running aggregate."""
-        groups = list(self.keys) if self.hot is None else [*self.keys, "_slice"]
+        groups = list(self.apart().keys)
+        values = {name: each.value for name, each in running.items()}
+        # Left to the window, the shuffle would come after the values are made and carry them too.
+        rows = self.rows if self.arranged else self.rows.repartition(*groups).sortWithinPartitions(*groups, *self.order)
         window = Window.partitionBy(*groups).orderBy(*self.order)
-        values = self.rows.withColumns({name: each.value for name, each in running.items()})
-        inside = values.withColumns({name: each.over(name, window) for name, each in running.items()})
-        if self.hot is None:
-            return replace(self, rows=inside)
-
-        across = Window.partitionBy(*self.keys).orderBy("_slice")
-        outside = materialized(
-            values.where(self.hot)
-            .groupBy(*groups)
-            .agg(*(each.fold(F.col(name), self.place).alias(name) for name, each in running.items()))
-            .select(*groups, *(each.over(name, across).alias(f"_outside{name}") for name, each in running.items()))
-        )
-        merged = {name: each.merge(F.col(name), F.col(f"_outside{name}")) for name, each in running.items()}
-        joined = inside.join(outside, groups, "left").withColumns(merged)
-        return replace(self, rows=joined.drop(*(f"_outside{name}" for name in running)))
+        rows = rows.withColumns(values).withColumns({name: each.over(name, window) for name, each in running.items()})
+        if self.slicing:
+            across = Window.partitionBy(*self.keys).orderBy("_slice")
+            outside = materialized(
+                self.rows.where(self.slicing.hot)
+                .groupBy(*groups)
+                .agg(*(each.fold(each.value, self.place).alias(name) for name, each in running.items()))
+                .select(*groups, *(each.over(name, across).alias(f"_outside{name}") for name, each in running.items()))
+            )
+            merged = {name: each.merge(F.col(name), F.col(f"_outside{name}")) for name, each in running.items()}
+            rows = rows.join(outside, groups, "left").withColumns(merged).drop(*outside.columns[len(groups) :])
+        return replace(self, rows=rows, arranged=True)
 
 
 def _thinned(rows: DataFrame, copies: int) -> DataFrame:

@@ -4,17 +4,17 @@ A *hot* key is cut into slices, consecutive stretches of its order, which differ
 on. A sample decides only where the cuts fall: any cuts give the same, exact result.
 """
 
-import json
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from reelgate.functions.search import rank_among
+from reelgate.functions.search import count_leading
 
-# Session property: a key with no more rows than this is never cut.
+# Session property: a key with no more rows than this is never a reason to cut.
 MIN_HOT_ROWS_PROPERTY = "spark.reelgate.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
 # A key with more rows than this is hot even if every core has as much to do.
@@ -23,9 +23,11 @@ _MAX_TASK_ROWS = 8_000_000
 _BYTES_PER_ROW = 128
 
 # The cuts travel inside the plan. Slices grow so that there are never more cuts than this.
-MAX_CUTS = 65_536
-_SLICES_PER_SHARE = 4
-_SAMPLES_PER_SLICE = 32
+MAX_CUTS = 32_768
+_SLICES_PER_SHARE = 8
+_SAMPLES_PER_SLICE = 64
+_SAMPLES_PER_TAIL = 2
+_MIN_TAIL_ROWS = 12
 _EXACT_TIMES = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -35,16 +37,23 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class Slicing:
-    """How rows are cut.
+    """Where the hot keys of some rows are cut. Each slice but a key's last ends in a *tail* of a few percent.
 
-    :param hot: whether a row's key is cut at all.
-    :param number: the slice of a hot row. It never falls along a key's order.
-    :param flooded: whether the copies of some single row would fill a slice, so that no cut helps.
+    :param hot: whether a row's key may be cut at all.
+    :param part: counts a key's slices and their tails up to 0, its last slice; null for other keys.
+    :param cuts: the number of cuts, and so of tails.
+    :param flooded: whether the copies of some single row would fill a tail. No cut divides those.
     """
 
     hot: Column
-    number: Column
-    flooded: bool = False
+    part: Column
+    cuts: int
+    flooded: bool
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_slice``, which is 0 for a key's last or only one, and whether it lies in its ``_tail``."""
+        columns = {"_slice": F.expr("shiftright(_part, 1)"), "_tail": F.expr("_part % 2 != 0")}
+        return rows.withColumn("_part", F.coalesce(self.part, F.lit(0))).withColumns(columns).drop("_part")
 
 
 def find_slicing(
@@ -60,38 +69,55 @@ def find_slicing(
     :param sized_like: a cheaper table with about the same keys, to look for hot keys in first.
     :param batches: in how many consecutive parts the rows will be processed.
     """
-    share = _exceeded_share(rows if sized_like is None else sized_like, keys, batches)
-    if share is None:
+    size = _slice_size(rows if sized_like is None else sized_like, keys, batches)
+    if size is None:
         return None
-    place = F.struct(F.xxhash64(*keys).alias("_hash"), *order)
-    places = rows.select(place.alias("place"))
-    cuts = _sample_cuts(places, share)
+    places = rows.select(F.xxhash64(*keys).alias("hash"), F.struct(*keys).alias("key"), F.struct(*order).alias("place"))
+    cuts = _sample_cuts(places, size).collect()
     if not cuts:
         return None
-    hashes = ", ".join(dict.fromkeys(f"{json.loads(cut)['_hash']}L" for cut in cuts))
-    constant = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
-    return Slicing(
-        hot=F.expr(f"xxhash64({', '.join(keys)}) in ({hashes})"),
-        number=rank_among(constant, len(cuts), place),
-        flooded=len(set(cuts)) < len(cuts),
-    )
 
+    marks = defaultdict(list)
+    for cut in cuts:
+        marks[cut.hash, cut.key] += [cut.tail, cut.place]
+    entries = (f'{{"hash":{code},"key":{key},"marks":[{",".join(own)}]}}' for (code, key), own in marks.items())
+    entry = StructType(places.schema.fields[:2]).add("marks", ArrayType(places.schema["place"].dataType))
+    table = F.from_json(F.lit(f"[{','.join(entries)}]"), ArrayType(entry), _EXACT_TIMES)
+    hot = F.expr(f"xxhash64({', '.join(keys)}) in ({', '.join(f'{code}L' for code, _ in marks)})")
+    part = _part(table, len(marks), max(map(len, marks.values())), keys, order)
+    return Slicing(hot, F.when(hot, part), len(cuts), flooded=any(cut.tail == cut.place for cut in cuts))
+
+
+def _part(table: Column, entries: int, most_marks: int, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Look a row's key up in the table, and count that key's marks still ahead of the row, negated."""
+    clock = order[0]
+
+    def is_passed(mark: Column) -> Column:
+        # Comparing whole places is several times slower, and only needed to break a tie.
+        return F.when(mark[clock] != F.col(clock), mark[clock] < F.col(clock)).otherwise(mark <= F.struct(*order))
 
-def _exceeded_share(rows: DataFrame, keys: Sequence[str], batches: int) -> float | None:
-    """A task's fair share of the rows if some key has more than that, else None."""
+    def within(entry: Column) -> Column:
+        marks = entry["marks"]
+        return F.when(entry["key"] == F.struct(*keys), count_leading(marks, most_marks, is_passed) - F.size(marks))
+
+    found = count_leading(table, entries, lambda entry: entry["hash"] <= F.xxhash64(*keys))
+    return F.transform(F.array(F.element_at(table, found)), within)[0]
+
+
+def _slice_size(rows: DataFrame, keys: Sequence[str], batches: int) -> float | None:
+    """How many rows a slice should have, or None if no key has more than a core's fair share."""
     spark = rows.sparkSession
     least = int(spark.conf.get(MIN_HOT_ROWS_PROPERTY, str(_DEFAULT_MIN_HOT_ROWS)))
     if _input_bytes(rows) < least * _BYTES_PER_ROW:
         return None
-    rate = _sampling_rate(least)
+    rate = min(1.0, _SAMPLES_PER_SLICE / least)
     sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(rate, seed=0).groupBy("hash").count()
     sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     if sampled is None:
         return None
     total = sampled / rate
-    fair = min(total / batches / spark.sparkContext.defaultParallelism, _MAX_TASK_ROWS)
-    share = max(least, fair, 2 * _SLICES_PER_SHARE * total / MAX_CUTS)
-    return share if largest / rate > share else None
+    share = max(least, min(total / batches / spark.sparkContext.defaultParallelism, _MAX_TASK_ROWS))
+    return max(share / _SLICES_PER_SHARE, 1.1 * total / MAX_CUTS) if largest / rate > share else None
 
 
 def _input_bytes(rows: DataFrame) -> int:
@@ -100,24 +126,21 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
-def _sampling_rate(share: float) -> float:
-    return min(1.0, _SLICES_PER_SHARE * _SAMPLES_PER_SLICE / share)
-
-
-def _sample_cuts(places: DataFrame, share: float) -> list[str]:
-    """Evenly spaced places in the order of each hot key, sorted, as JSON texts.
+def _sample_cuts(places: DataFrame, slice_size: float) -> DataFrame:
+    """Evenly spaced places in the order of each large key, sorted, as JSON texts.
 
-    The sample holds a fixed number of rows per slice, so about a million at most.
+    The sample holds a fixed number of rows per slice, so about two million at most.
     """
-    rate = _sampling_rate(share)
-    spacing = max(1, round(share * rate / _SLICES_PER_SHARE))
-    key = Window.partitionBy("place._hash").orderBy("place")
-    whole_key = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cuts = (
-        places.sample(rate, seed=0)
-        .select("place", F.row_number().over(key).alias("rank"), F.count("*").over(whole_key).alias("size"))
-        .where((F.col("size") > 2 * spacing) & (F.col("rank") % spacing == 0))
-        .orderBy("place")
-        .limit(MAX_CUTS)
+    rate = min(1.0, _SAMPLES_PER_SLICE / slice_size)
+    tail = max(_SAMPLES_PER_TAIL, round(_MIN_TAIL_ROWS * rate))
+    spacing = max(tail + 1, round(slice_size * rate))
+    key = Window.partitionBy("key").orderBy("place")
+    ranked = places.sample(rate, seed=0).withColumns(
+        {
+            "tail": F.lag("place", tail).over(key),
+            "rank": F.row_number().over(key),
+            "size": F.count("*").over(key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
     )
-    return [row[0] for row in cuts.select(F.to_json("place", _EXACT_TIMES)).collect()]
+    cuts = ranked.where(f"size > {2 * spacing} and rank % {spacing} = 0").orderBy("hash", "place").limit(MAX_CUTS)
+    return cuts.select("hash", *(F.to_json(name, _EXACT_TIMES).alias(name) for name in ("key", "tail", "place")))

@@ -34,7 +34,10 @@ def pair_lineage(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def withheld_movies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the pairs that the threshold holds back, and whether their key passed later. Replaces the table ``withheld``."""
+    """List the pairs that the threshold holds back, and whether their key passed later.
+
+    Replaces the table ``withheld``.
+    """
     job = Job(spark, data_dir, settings)
     passes = F.col("score") > settings.threshold
     verdicts = pair(job.records).apply(pairs).scan(next_pass=upcoming(F.when(passes, True))).rows
@@ -43,7 +46,10 @@ def withheld_movies(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def waiting_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the records that still wait for a partner. Replaces the table ``waiting``, which a job can ``start_from``."""
+    """List the records that still wait for a partner at the end of the history.
+
+    Replaces the table ``waiting``, which a streaming job can ``start_from``.
+    """
     job = Job(spark, data_dir, settings)
     return job.save(left_waiting(pair(job.records, WAITING).rows), "waiting")
 

@@ -39,7 +39,8 @@ HALTS = f"""
     {PAIRING},
     logs AS (
         SELECT r.*, coalesce(o.effect = 'rejected', false) AS fatal,
-            row_number() OVER (PARTITION BY partition_no ORDER BY r.arrived_at DESC, side DESC, log_offset DESC) AS place
+            row_number() OVER (
+                PARTITION BY partition_no ORDER BY r.arrived_at DESC, side DESC, log_offset DESC) AS place
         FROM records r LEFT JOIN outcomes o USING (side, partition_no, log_offset)
     )
     SELECT partition_no, side, log_offset, movie_key, arrived_at,

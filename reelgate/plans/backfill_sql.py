@@ -13,8 +13,8 @@ PUBLISHED_BY_PARTITION = f"""
 
 _ORIGINALS = """(
     SELECT * FROM (SELECT *, list_filter(headers, lambda h: h.key = 'msg-id')[-1].value AS message_id FROM records)
-    QUALIFY message_id IS NULL
-        OR row_number() OVER (PARTITION BY side, movie_key, message_id ORDER BY arrived_at, partition_no, log_offset) = 1
+    QUALIFY message_id IS NULL OR row_number() OVER (
+        PARTITION BY side, movie_key, message_id ORDER BY arrived_at, partition_no, log_offset) = 1
     )"""
 PUBLISHED_WITHOUT_RETRIES = f"{pairing(_ORIGINALS)} SELECT {RATED} FROM pairs WHERE score > 50"
 

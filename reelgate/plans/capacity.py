@@ -123,7 +123,7 @@ def waiting_age_profile(
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of the seconds that partners waited, per day and completing side."""
+    """Estimate the median, 90th and 99th percentile of the seconds waited, per day and completing side."""
     completing = pairs(pair(Job(spark, data_dir, settings).records, ["arrived_at"]).rows)
     levels = (50, 90, 99)
     wait = seconds_between("met.arrived_at", "arrived_at")

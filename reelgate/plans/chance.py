@@ -43,10 +43,9 @@ def pairing_chance_model(
     """
     job = Job(spark, data_dir, settings)
     model_path = (job.output / "model").path
-    features = _features(settings)
-    with cached(waiting_cases(job.records, features, horizon)) as cases:
+    with cached(waiting_cases(job.records, horizon, settings)) as cases:
         training = cases.where(F.col("arrived_at") < train_before)
-        _fit(training, len(features)).write().overwrite().save(model_path)
+        _fit(training, len(_features(settings))).write().overwrite().save(model_path)
 
         later = _with_vector(cases.where(F.col("arrived_at") >= train_before + horizon))
         predicted = LinearRegressionModel.load(model_path).transform(later)
@@ -58,7 +57,7 @@ def pairing_chance_model(
     return scored.select(*POSITION, "chance")
 
 
-def waiting_cases(records: DataFrame, features: list[Column], horizon: timedelta) -> DataFrame:
+def waiting_cases(records: DataFrame, horizon: timedelta, settings: Settings) -> DataFrame:
     """Each record that starts waiting, with ``inputs`` from its key's past and the ``label`` of how its wait ended."""
     effect, arrived = F.col("effect"), F.col("arrived_at")
     history = pair(records, []).scan(
@@ -72,7 +71,7 @@ def waiting_cases(records: DataFrame, features: list[Column], horizon: timedelta
     )
     paired_in_time = (F.col("ending.effect") == COMPLETES) & ~longer_than(horizon, arrived, "ending.arrived_at")
     return history.rows.where(effect.isin(*STARTS_WAITING)).select(
-        *POSITION, arrived, F.array(*features).alias("inputs"), _number(paired_in_time).alias("label")
+        *POSITION, arrived, F.array(*_features(settings)).alias("inputs"), _number(paired_in_time).alias("label")
     )
 
 
@@ -109,7 +108,9 @@ def _with_vector(cases: DataFrame) -> DataFrame:
 def _fit(training: DataFrame, size: int) -> LinearRegressionModel:
     # One blank case of each label, as in Laplace's rule, keeps the fit defined on a thin history.
     prior = training.sparkSession.range(2, numPartitions=1).select(
-        F.lit(MOVIE).alias("side"), F.array_repeat(F.lit(0.0), size).alias("inputs"), _number(F.col("id")).alias("label")
+        F.lit(MOVIE).alias("side"),
+        F.array_repeat(F.lit(0.0), size).alias("inputs"),
+        _number(F.col("id")).alias("label"),
     )
     rows = _with_vector(training.select(*prior.columns).union(prior))
     return LinearRegression(solver="normal", regParam=_RIDGE).fit(rows)

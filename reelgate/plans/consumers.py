@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgate.job import Job, StreamJob
+from reelgate.job import Job
 from reelgate.operators.extremes import last_per
 from reelgate.operators.pairing import member_positions, pairs, rated_movies
 from reelgate.operators.sequences import latest, tally, upcoming
@@ -11,6 +11,7 @@ from reelgate.schemas import ARRIVAL_ORDER, EVENT_ORDER, KEY, LOG_ORDER, POSITIO
 from reelgate.settings import DEFAULTS, Settings
 from reelgate.sinks.keyed import DELETED, KeyedTable
 from reelgate.sources.records import is_late
+from reelgate.streaming.job import StreamJob
 from reelgate.streaming.ordering import first_seen
 
 RESULT = (KEY, "title", "rating", "ts")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelgate.functions.clock import utc_day
 from reelgate.functions.frames import frame_schema_id
 from reelgate.functions.sides import name_of_side
-from reelgate.job import Job, StreamJob
+from reelgate.job import Job
 from reelgate.schemas import KEY, POSITION, TABLES, TOPIC_POSITION, VALUES
 from reelgate.settings import DEFAULTS, Settings
 from reelgate.sinks.tables import read_output
@@ -14,6 +14,7 @@ from reelgate.sources.json_values import decode_json
 from reelgate.sources.records import merge_sides, split_sides
 from reelgate.sources.wire import decode_wire
 from reelgate.storage import cached
+from reelgate.streaming.job import StreamJob
 
 
 def decode_wire_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,7 +32,10 @@ def decode_wire_records(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def quarantine_wire_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the records that cannot be decoded and say why. Replaces the table ``quarantine``, which keeps them whole."""
+    """Find the records that cannot be decoded and say why.
+
+    Replaces the table ``quarantine``, which keeps each of them whole for repair.
+    """
     job = Job(spark, data_dir, settings)
     decoded = decode_wire(job.table("wire_records"), job.table("registry_schemas"), settings.topics)
     unreadable = decoded.where(F.isnotnull("reason")).select(*TABLES["wire_records"], "reason").distinct()

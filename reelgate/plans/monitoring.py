@@ -1,6 +1,7 @@
 """Jobs that watch the pairing while it runs: counters, metrics, alerts, hot keys and lag."""
 
 import math
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,20 @@ from pyspark.sql import functions as F
 from reelgate.effects import COMPLETES, NULL_KEY, OF_EVERY_RECORD, OVERDUE, REJECTED
 from reelgate.functions.clock import micros, seconds_between, shifted, utc_day, utc_hour
 from reelgate.functions.sides import name_of_side
-from reelgate.job import Job, StreamJob
+from reelgate.job import Job
 from reelgate.operators.frequent import SUMMARY, absorb, frequent_keys
 from reelgate.operators.pairing import pairs, publishes
 from reelgate.plans.streams import REPORTED, gate_outputs
 from reelgate.schemas import KEY, POSITION
-from reelgate.settings import DEFAULTS, Settings
-from reelgate.sinks.keyed import KeyedTable
+from reelgate.settings import DEFAULTS, REPLAY, Settings
 from reelgate.sources.offsets import PARTITION, is_unread, positions_in_force
+from reelgate.streaming.job import StreamJob
 from reelgate.streaming.metrics import read_metrics
 from reelgate.streaming.rooms import Timeout
 
 
 def job_counters_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the running counts of records, pairs and results per arrival day and side in the keyed table ``counters``."""
+    """Keep running counts of records, pairs and results per arrival day and side in the keyed table ``counters``."""
     job = StreamJob(spark, data_dir, settings)
     effect = F.col("effect")
     with job.feed() as feed:
@@ -63,7 +64,8 @@ def overdue_alerts_stream(
 
     Timers on the arrival clock raise it even if the key gets no further record. The record keeps waiting.
     """
-    job = StreamJob(spark, data_dir, settings)
+    # A replay is in order already, and releasing held records at its end would make every wait overdue.
+    job = StreamJob(spark, data_dir, replace(settings, align=False) if settings.source == REPLAY else settings)
 
     def alerts(overdue: DataFrame) -> DataFrame:
         due_at = shifted("arrived_at", patience).alias("due_at")
@@ -75,7 +77,7 @@ def overdue_alerts_stream(
 
 
 def runtime_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the main job and return its metrics: counts, throughput, latency, commit times and state size per micro-batch.
+    """Run the main job and return its counts, throughput, latency, commit times and state size per micro-batch.
 
     Every streaming job saves these to the folder ``metrics`` as it runs; ``read_metrics`` reads them at any time.
     """
@@ -94,7 +96,7 @@ def approx_hot_keys_stream(
     Repeated rows count, since they are load too. The keyed table ``key_summary`` holds the state.
     """
     job = StreamJob(spark, data_dir, settings)
-    summary = KeyedTable(job.output / "key_summary", SUMMARY, ["key"])
+    summary = job.keyed_table("key_summary", SUMMARY, ["key"])
 
     def count(batch: DataFrame, batch_id: int) -> None:
         summary.replace(batch_id, absorb(summary.read(), batch, counters=math.ceil(1 / error)))

@@ -17,7 +17,7 @@ def pair_views_with_purchases(spark: SparkSession, data_dir: str, settings: Sett
 
     A purchase without a value only cancels the user's waiting purchase.
     """
-    events = Job(spark, data_dir, settings).table("events").dropna(subset=["user_id", "ts"])
+    events = Job(spark, data_dir, settings).table("events").where("user_id is not null and ts is not null")
     is_purchase = F.col("event_type") == "purchase"
     rows = events.where(F.col("event_type").isin("view", "purchase")).select(
         "user_id",
@@ -28,7 +28,8 @@ def pair_views_with_purchases(spark: SparkSession, data_dir: str, settings: Sett
         is_purchase.alias("is_purchase"),
         (is_purchase & F.isnull("value")).alias("is_tombstone"),
     )
-    paired = _pairs(rows, "user_id", ("view", "purchase"), ["ts", "is_purchase", "event_id", "value"], ["event_id", "value"])
+    order = ["ts", "is_purchase", "event_id", "value"]
+    paired = _pairs(rows, "user_id", ("view", "purchase"), order, ["event_id", "value"])
     return paired.where(_wholly_above(F.col("purchase.value"), settings.threshold)).selectExpr(
         "user_id", "view.event_id as view_id", "purchase.event_id as purchase_id", "purchase.value", "ts"
     )
@@ -43,8 +44,8 @@ def pair_orders_with_lines(
     """
     job = Job(spark, data_dir, settings)
     details = ["l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice", "l_quantity"]
-    orders = job.table("orders").dropna(subset="o_orderdate")
-    lines = job.table("lineitem").dropna(subset=["l_shipdate", "l_quantity"])
+    orders = job.table("orders").where("o_orderdate is not null")
+    lines = job.table("lineitem").where("l_shipdate is not null and l_quantity is not null")
     rows = orders.selectExpr("o_orderkey", "o_orderdate as ts", "'head' as side", "o_orderpriority").unionByName(
         lines.selectExpr("l_orderkey as o_orderkey", "l_shipdate as ts", "'line' as side", *details),
         allowMissingColumns=True,

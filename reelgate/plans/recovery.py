@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgate.effects import CANCELS, COMPLETES, NO_EFFECT, OF_EVERY_RECORD, REJECTED, STARTS_WAITING
-from reelgate.functions.clock import epoch_micros
 from reelgate.functions.sides import name_of_side
-from reelgate.job import Job, StreamJob
+from reelgate.job import Job
 from reelgate.operators.pairing import left_waiting, publishes
 from reelgate.plans.streams import REPORTED, gate_outputs
 from reelgate.schemas import KEY, POSITION, VALUES, WAITING
@@ -20,6 +19,7 @@ from reelgate.sinks.tables import BatchLog
 from reelgate.sources.changelog import stored_records
 from reelgate.sources.offsets import PARTITION, positions_after, positions_in_force, unread_records
 from reelgate.storage import cached
+from reelgate.streaming.job import StreamJob
 from reelgate.streaming.pairing import read_waiting
 
 STOPS = (datetime(2024, 3, 11, tzinfo=UTC), datetime(2024, 3, 21, tzinfo=UTC))
@@ -35,7 +35,7 @@ def rated_movies_restart(
     tells which run published it.
     """
     job = StreamJob(spark, data_dir, replace(settings, source=REPLAY))
-    with job.feed(pauses=[epoch_micros(stop) for stop in stops]) as feed:
+    with job.feed(pauses=stops) as feed:
         outcomes = job.pair_stream(feed, REPORTED)
         for run_no, stop in enumerate([*stops, None], start=1):
             rated = job.append(feed, outcomes, gate_outputs(settings, F.lit(run_no).alias("run_no")), until=stop)
@@ -72,7 +72,7 @@ def rated_movies_from_offsets(
 
 
 def _starting_positions(job: StreamJob, group: str) -> DataFrame:
-    """Where the checkpoint began. It is saved there, because a micro-batch that is redone must skip the same records."""
+    """Where the checkpoint began. It is saved there, because a redone micro-batch must skip the same records."""
     commits = job.table("committed_offsets").where(F.col("group_name") == group)
     committed = positions_in_force(commits).drop("group_name")
     start = KeyedTable(job.checkpoint / "starting-positions", committed.schema, PARTITION)
@@ -104,10 +104,7 @@ def rated_movies_handover(
 
 
 def waiting_records_from_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the streaming job until it stops, then list the records that wait in its saved state.
-
-    To look into the checkpoint of some other run, use ``reelgate.streaming.pairing.read_waiting``.
-    """
+    """Run the streaming job until it stops, then list the records that wait in its saved state."""
     job = StreamJob(spark, data_dir, settings)
     with job.feed() as feed:
         job.append(feed, job.pair_stream(feed, REPORTED), gate_outputs(settings))
@@ -115,6 +112,17 @@ def waiting_records_from_state(spark: SparkSession, data_dir: str, settings: Set
     return waiting.select(KEY, name_of_side(settings.stores).alias("store"), *VALUES)
 
 
+def export_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Copy the waiting records out of an existing checkpoint, without running the job or changing its state.
+
+    Replaces the table ``waiting``. A new checkpoint with other partitions or key groups can ``start_from`` it.
+    """
+    job = StreamJob(spark, data_dir, settings)
+    if not job.checkpoint.exists():
+        raise FileNotFoundError(f"there is no checkpoint at {job.checkpoint.path}")
+    return job.save(read_waiting(job.checkpoint, settings.stores), "waiting")
+
+
 def state_changelog_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Emit every write to the two stores as a change feed, from which they can be rebuilt elsewhere.
 

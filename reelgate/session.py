@@ -1,6 +1,5 @@
 """Spark sessions and their properties."""
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
@@ -12,7 +11,6 @@ _PROPERTIES = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
 }
-_overriding = threading.RLock()
 
 
 def build_session(name: str, properties: Mapping[str, Any] | None = None) -> SparkSession:
@@ -27,15 +25,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def overridden(spark: SparkSession, properties: Mapping[str, str]) -> Iterator[None]:
     """Set properties for the length of a block, and leave the caller's session as it was."""
-    with _overriding:
-        before = {name: spark.conf.get(name, None) for name in properties}
-        try:
-            for name, value in properties.items():
+    before = {name: spark.conf.get(name, None) for name in properties}
+    try:
+        for name, value in properties.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

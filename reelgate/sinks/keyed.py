@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelgate.operators.extremes import last_per
-from reelgate.storage import Folder, OwnFolder
+from reelgate.storage import Folder, OwnFolder, table_writer
 
 DELETED = "is_deleted"
 
@@ -77,7 +77,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._folder.new_child("rows")
-        rows.write.parquet(folder.path)
+        table_writer(rows).save(folder.path)
         self._written.append(folder)
         return folder.name
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from reelgate.storage import Folder
+from reelgate.storage import Folder, table_writer
 
 
 def read_output(folder: Folder, schema: StructType) -> DataFrame:
@@ -13,8 +13,8 @@ def read_output(folder: Folder, schema: StructType) -> DataFrame:
 
 def replace_table(rows: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
     """Write the rows in place of an earlier run's, and return them as read back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder.path)
+    writer = table_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).save(folder.path)
     return read_output(folder, rows.schema)
 
 
@@ -25,7 +25,7 @@ class BatchLog:
         self._folder = folder
 
     def append(self, batch: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet((self._folder / f"batch={batch}").path)
+        table_writer(rows).mode("overwrite").save((self._folder / f"batch={batch}").path)
 
     def read(self, schema: StructType) -> DataFrame:
         return read_output(self._folder, schema)

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgate.storage import Folder, OwnFolder
+from reelgate.storage import Folder, OwnFolder, table_writer
 
 _QUANTILES = 240
 
@@ -58,7 +58,7 @@ class Replay:
             self._copy = home / name
         else:
             self._copy, self._cuts = home.new_child("replay"), cuts
-            _in_steps(tables, cuts).write.partitionBy("step", "input").parquet(self._held.path)
+            table_writer(_in_steps(tables, cuts)).partitionBy("step", "input").save(self._held.path)
             home.write_text(self._MANIFEST, json.dumps([self._copy.name, cuts]))
 
     @property
@@ -72,6 +72,9 @@ class Replay:
     def _held_steps(self) -> list[int]:
         return sorted(int(name.removeprefix("step=")) for name in self._held.names() if (self._held / name).names())
 
+    def _begins_before(self, step: int, instant: int) -> bool:
+        return step == 0 or all(cuts[step - 1] < instant for cuts in self._cuts.values())
+
     def release(self, until: int | None = None) -> bool:
         """Land the next step of all tables, unless it begins at or after ``until``. Returns whether any is left.
 
@@ -79,7 +82,7 @@ class Replay:
         next micro-batch then sees the whole step, even on a store that cannot rename atomically.
         """
         steps = self._held_steps()
-        if steps and (until is None or steps[0] == 0 or all(cuts[steps[0] - 1] < until for cuts in self._cuts.values())):
+        if steps and (until is None or self._begins_before(steps[0], until)):
             step = steps.pop(0)
             held = self._held / f"step={step}"
             for name in held.names():

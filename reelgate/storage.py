@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -107,13 +107,18 @@ def workspace(spark: SparkSession, purpose: str) -> OwnFolder:
     return shared_folder(spark).new_child(purpose)
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer for records. Their values seldom repeat, so dictionaries double the time and save no space."""
+    return rows.write.format("parquet").option("parquet.enable.dictionary", "false")
+
+
 def materialized(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once into a new table on shared storage, which outlives any executor.
 
     This cuts their lineage and, unlike a checkpoint, tells the planner their true size.
     """
     table = folder or workspace(rows.sparkSession, "table")
-    rows.write.parquet(table.path)
+    table_writer(rows).save(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 

@@ -7,6 +7,7 @@ measured to the microsecond, so the clock runs in *ticks*: one millisecond for e
 import json
 import uuid
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,42 +20,47 @@ from reelgate.storage import Folder
 END_OF_TIME = 9 * 10**15
 
 
-def tick(instant: Column) -> Column:
-    """An instant, given in microseconds since 1970, on the scale of the clock."""
-    return F.timestamp_millis(F.greatest(F.lit(1), F.least(instant, F.lit(END_OF_TIME))))
-
-
-def watermarked(ticks: DataFrame, keep: Column) -> DataFrame:
-    """The rows to ``keep``, in a query with a watermark that the ``tick`` of every row moves on."""
-    # No tick is negative. Naming the column stops Spark from filtering before the watermark has seen the rows.
-    return ticks.withWatermark("tick", "0 seconds").where(keep | (F.unix_millis("tick") < 0))
+def _tick(instant: Column) -> Column:
+    return F.timestamp_millis(F.greatest(F.lit(1), F.least(instant, F.lit(END_OF_TIME)))).alias("tick")
 
 
 class ArrivalClock:
-    """Follows the slower of the two inputs. A heartbeat moves it on when an input is idle or has ended."""
+    """Follows the slower of the two inputs. A heartbeat moves it on when an input is idle or has ended.
+
+    Instants are microseconds since 1970.
+    """
 
     def __init__(self, heartbeats: Folder, skew: timedelta = timedelta(0)):
         """:param skew: how far out of arrival order each input may be read."""
         self._heartbeats, self._skew = heartbeats, skew
 
     def beat(self, instant: int) -> None:
-        """Declare that every record arriving before the instant, in microseconds, has been landed."""
+        """Declare that every record arriving before the instant has been landed."""
         self._heartbeats.write_text(f"{uuid.uuid4().hex}.json", json.dumps({"instant": instant}))
 
-    def beats(self) -> DataFrame:
-        """A stream of the last ``tick`` before each heartbeat."""
-        reader = self._heartbeats.spark.readStream.schema("instant bigint")
-        return reader.json(self._heartbeats.create().path).select(tick(F.col("instant") - 1).alias("tick"))
+    @cached_property
+    def _beats(self) -> DataFrame:
+        return self._heartbeats.spark.readStream.schema("instant bigint").json(self._heartbeats.create().path)
+
+    def watermarked(self, rows: DataFrame, instant: Column, delay: timedelta = timedelta(0)) -> DataFrame:
+        """The rows with the instant as their event time ``tick``, under a watermark that heartbeats move too."""
+        return self._watermarked(rows.withColumns({"tick": _tick(instant), "passes": F.lit(True)}), delay)
 
     def pace(self, rows: DataFrame, records: DataFrame) -> DataFrame:
-        """The same rows, in a query whose watermark cannot pass the last tick that both sides of ``records`` are over.
+        """The same rows, in a query whose watermark stays at the last tick that is over for both sides of ``records``.
 
         Spark takes the least of a query's watermarks. Each side adds one, on a branch without rows.
         """
-        over = tick(F.unix_micros("arrived_at") - micros(self._skew) - 1).alias("tick")
-        beats = self.beats()
-        paced = rows
+        over = _tick(F.unix_micros("arrived_at") - micros(self._skew) - 1)
         for side in SIDES:
-            ticks = records.where(F.col("side") == side).select(over).union(beats)
-            paced = paced.unionByName(watermarked(ticks, keep=F.lit(False)).select(), allowMissingColumns=True)
-        return paced
+            ticks = records.where(F.col("side") == side).select(over)
+            rows = rows.unionByName(self._watermarked(ticks, timedelta(0)).select(), allowMissingColumns=True)
+        return rows
+
+    def _watermarked(self, ticks: DataFrame, delay: timedelta) -> DataFrame:
+        beats = self._beats.select(_tick(F.col("instant") + micros(delay) - 1), F.lit(False).alias("passes"))
+        both = ticks.unionByName(beats, allowMissingColumns=True)
+        marked = both.withWatermark("tick", f"{micros(delay)} milliseconds")
+        # Spark would push this filter, and any later one, below the watermark, but none past a random condition.
+        never = F.rand() >= F.unix_millis("tick")
+        return marked.where(F.col("passes") | never).drop("passes")

@@ -3,12 +3,13 @@
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import cycle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgate.functions.clock import micros
+from reelgate.functions.clock import epoch_micros, micros
 from reelgate.operators.slicing import find_slicing
 from reelgate.schemas import KEY, POSITION
 from reelgate.session import shuffle_partitions
@@ -19,42 +20,46 @@ from reelgate.streaming.clock import END_OF_TIME, ArrivalClock
 from reelgate.streaming.pairing import Layout
 
 # A live job cannot know its keys in advance: each gets a state entry of its own, and any may be hot.
-_LIVE_KEY_GROUPS = 2**40
+_LIVE_KEY_GROUPS = 2**48
 _LIVE_SLICE = timedelta(milliseconds=250)
 
-_MIN_STEPS, _MAX_STEPS = 3, 24
+# A replay is laid out for the size of its tables.
+_MIN_STEPS, _MAX_STEPS = 2, 24
 _STEP_ROWS_PER_PARTITION = 1_000_000
-_MIN_ROWS_PER_PARTITION = 10_000
+_MIN_ROWS_PER_PARTITION = 25_000
+_MIN_GROUPS_PER_PARTITION = 8
 _ROWS_PER_KEY_GROUP = 4_000
-_ROWS_PER_LANE = 50_000
+_ROWS_PER_TIME_SLICE = 100_000
+_DRIFT_IN_STEPS = 0.25
 
 
 @dataclass
 class Feed:
     """A stream of input rows, and what a query needs to know about it.
 
+    :param order_by: the timestamp by which the rows will be paired; None if they will not be.
     :param partitions: the number of state partitions for a new checkpoint.
     :param ends: whether the job stops once all input has been read.
     """
 
     rows: DataFrame
+    order_by: str | None
+    clock: ArrivalClock
     partitions: int
     layout: Layout
-    clock: ArrivalClock
     ends: bool
 
-    def advance(self, until: int | None = None) -> None:
+    def advance(self, until: datetime | None = None) -> None:
         """Called before the first micro-batch and at the end of each."""
 
     def close(self) -> None:
         """Called once the job has finished without a fault."""
 
 
-def watched_feed(rows: DataFrame, clock: ArrivalClock, order_by: str, ends: bool) -> Feed:
+def watched_feed(rows: DataFrame, order_by: str | None, clock: ArrivalClock, ends: bool) -> Feed:
     """A feed of whatever the sources deliver."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    layout = Layout(_LIVE_KEY_GROUPS, 4 * partitions, _time_slice(order_by, micros(_LIVE_SLICE)))
-    return Feed(rows, partitions, layout, clock, ends)
+    layout = Layout(_LIVE_KEY_GROUPS, _time_slice(order_by, micros(_LIVE_SLICE)) if order_by else None)
+    return Feed(rows, order_by, clock, shuffle_partitions(rows.sparkSession), layout, ends)
 
 
 class ReplayFeed(Feed):
@@ -64,50 +69,45 @@ class ReplayFeed(Feed):
         self,
         tables: Mapping[str, DataFrame],
         combine: Callable[..., DataFrame],
-        home: Folder,
+        order_by: str | None,
         clock: ArrivalClock,
+        home: Folder,
         *,
-        order_by: str | None,
-        pauses: Sequence[int] = (),
-        drifting: bool = False,
         drain: bool = False,
+        pauses: Sequence[datetime] = (),
+        drifting: bool = False,
     ):
         """
         :param combine: makes the feed's rows from the tables, whether they are static or streams.
-        :param order_by: the timestamp by which the rows will be paired; None if they will not be.
-        :param pauses: instants, in microseconds, at which a run may stop.
-        :param drifting: the tables do not advance together, but take turns in running ahead.
+        :param home: where the replay keeps its copy of the tables.
         :param drain: at the end the clock runs out, instead of stopping at the last arrival.
+        :param pauses: instants at which a run may stop.
+        :param drifting: the tables do not advance together, but take turns in running ahead.
         """
         timeline = Timeline.of(list(tables.values()))
-        cores = home.spark.sparkContext.defaultParallelism
-        needed = max(min(cores, timeline.rows // _MIN_ROWS_PER_PARTITION), timeline.rows // _STEP_ROWS_PER_PARTITION)
-        partitions = max(1, min(needed, shuffle_partitions(home.spark)))
-        steps = min(max(math.ceil(timeline.rows / partitions / _STEP_ROWS_PER_PARTITION), _MIN_STEPS), _MAX_STEPS)
+        partitions = _partitions_for(timeline.rows, home.spark)
+        steps = math.ceil(timeline.rows / partitions / _STEP_ROWS_PER_PARTITION)
+        steps = min(max(steps, 1 if pauses else _MIN_STEPS), _MAX_STEPS)
 
+        layout = Layout(max(_MIN_GROUPS_PER_PARTITION * partitions, timeline.rows // _ROWS_PER_KEY_GROUP))
         slicing = order_by and find_slicing(combine(*tables.values()), [KEY], [order_by, *POSITION], batches=steps)
-        layout = Layout(
-            key_groups=max(4 * partitions, timeline.rows // _ROWS_PER_KEY_GROUP),
-            lanes=max(4 * partitions, timeline.rows // steps // _ROWS_PER_LANE),
-        )
         if slicing:
-            # The number of sampled cuts is limited, so on a very large input time divides them further.
-            finer = _time_slice(order_by, max(1, timeline.span * 4 * _ROWS_PER_LANE // timeline.rows))
-            layout = Layout(layout.key_groups, layout.lanes, F.when(slicing.hot, slicing.number + finer).otherwise(0), slicing.hot)
-            if slicing.flooded:
-                tables = {name: table.distinct() for name, table in tables.items()}
-
-        drifts = {name: 0.25 * (-1) ** index if drifting else 0 for index, name in enumerate(tables)}
-        cuts = timeline.cuts(steps) if steps > _MIN_STEPS or not pauses else []
-        self._replay = Replay(
-            home, tables, {name: sorted([*(timeline.cuts(steps, drift) if drift else cuts), *pauses]) for name, drift in drifts.items()}
-        )
+            # The number of sampled cuts is limited, so on a very large input time divides the slices further.
+            finer = _time_slice(order_by, max(1, timeline.span * _ROWS_PER_TIME_SLICE // timeline.rows))
+            layout = Layout(layout.key_groups, slicing.part + finer)
+        if slicing and slicing.flooded:
+            # A stream cannot thin out copies before its first shuffle, so a flood of them is not landed.
+            tables = {name: table.distinct() for name, table in tables.items()}
+
+        drifts = cycle((_DRIFT_IN_STEPS, -_DRIFT_IN_STEPS) if drifting else (0,))
+        cuts = {name: sorted([*timeline.cuts(steps, next(drifts)), *map(epoch_micros, pauses)]) for name in tables}
+        self._replay = Replay(home, tables, cuts)
         self._last_beat: int | None = END_OF_TIME + 1 if drain else timeline.end
         streams = (stream_table(self._replay.landing(name), dict(table.dtypes)) for name, table in tables.items())
-        super().__init__(combine(*streams), partitions, layout, clock, ends=True)
+        super().__init__(combine(*streams), order_by, clock, partitions, layout, ends=True)
 
-    def advance(self, until: int | None = None) -> None:
-        if self._last_beat is not None and not self._replay.release(until):
+    def advance(self, until: datetime | None = None) -> None:
+        if self._last_beat is not None and not self._replay.release(until and epoch_micros(until)):
             self.clock.beat(self._last_beat)
             self._last_beat = None
 
@@ -115,5 +115,11 @@ class ReplayFeed(Feed):
         self._replay.discard()
 
 
+def _partitions_for(rows: int, spark: SparkSession) -> int:
+    """The session's number of partitions, or fewer if the input is too small to need a state store for each."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_PARTITION)
+    return min(max(1, busy_cores, rows // _STEP_ROWS_PER_PARTITION), shuffle_partitions(spark))
+
+
 def _time_slice(timestamp: str, length: int) -> Column:
     return F.expr(f"unix_micros({timestamp}) div {length}")

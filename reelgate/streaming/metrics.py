@@ -1,13 +1,11 @@
 """Saves a query's progress reports while it runs, and reads them back as a table."""
 
+import json
 import logging
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from reelgate.effects import COMPLETES, REJECTED
 from reelgate.operators.pairing import publishes
@@ -16,7 +14,6 @@ from reelgate.storage import Folder
 
 _log = logging.getLogger(__name__)
 
-_LAST_REPORT_SECONDS = 30
 _PROGRESS = """
     name string, runId string, batchId bigint, timestamp timestamp, numInputRows bigint,
     durationMs map<string, bigint>,
@@ -48,39 +45,24 @@ def count_output(outcomes: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-class _Recorder(StreamingQueryListener):
-    def __init__(self, query_name: str, store: Folder):
-        self._query_name, self._store = query_name, store
-        self.run_id = None
-        self.ended = threading.Event()
-
-    def onQueryStarted(self, event) -> None:
-        if event.name == self._query_name:
-            self.run_id = event.runId
-
-    def onQueryProgress(self, event) -> None:
-        progress = event.progress
-        if progress.runId == self.run_id:
-            self._store.write_text(f"{progress.runId}-{progress.batchId}.json", progress.json)
-            counts = {name: row.asDict() for name, row in progress.observedMetrics.items()}
-            _log.info("%s committed batch %d in %d ms: %s", progress.name, progress.batchId, progress.batchDuration, counts)
-
-    def onQueryTerminated(self, event) -> None:
-        if event.runId == self.run_id:
-            self.ended.set()
-
-
-@contextmanager
-def recording_progress(query_name: str, store: Folder) -> Iterator[None]:
-    """Save a report for each micro-batch of the query that is started and stopped within the block."""
-    recorder = _Recorder(query_name, store)
-    store.spark.streams.addListener(recorder)
-    try:
-        yield
-    finally:
-        if recorder.run_id is not None:
-            recorder.ended.wait(_LAST_REPORT_SECONDS)
-        store.spark.streams.removeListener(recorder)
+class ProgressLog:
+    """Copies the reports of one run of a query to a folder, and logs their counts."""
+
+    def __init__(self, store: Folder):
+        self._store = store
+        self._last_batch = -1
+
+    def catch_up(self, query: StreamingQuery) -> None:
+        """Save the reports since the last call. Spark keeps the latest hundred."""
+        # The Python wrappers would fetch each of a report's several hundred figures by a call of its own.
+        recent = (json.loads(report.json()) for report in query._jsq.recentProgress())
+        new = [each for each in recent if each["batchId"] > self._last_batch and "addBatch" in each["durationMs"]]
+        if not new:
+            return
+        self._last_batch = new[-1]["batchId"]
+        self._store.write_text(f"{query.runId}-{self._last_batch}.json", "\n".join(map(json.dumps, new)))
+        for report in new:
+            _log.info("%s committed batch %d: %s", report["name"], report["batchId"], report.get("observedMetrics", {}))
 
 
 def read_metrics(store: Folder) -> DataFrame:

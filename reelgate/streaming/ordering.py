@@ -1,4 +1,4 @@
-"""Stream stages that keep their state in Spark's built-in aggregation."""
+"""Stream stages that put rows in order or drop repeats, on Spark's built-in stateful operators."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,22 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgate.functions.clock import micros
-from reelgate.streaming.clock import ArrivalClock, tick, watermarked
+from reelgate.streaming.clock import ArrivalClock
 
 
-def in_order(timely: DataFrame, by: str, delay: timedelta, clock: ArrivalClock, records: DataFrame) -> DataFrame:
+def in_order(rows: DataFrame, by: str, delay: timedelta, clock: ArrivalClock, arrivals: DataFrame) -> DataFrame:
     """Hold rows back until none with an earlier timestamp ``by`` can come, so that micro-batches follow its order.
 
-    Each held row is a state entry of its own, so a hot key is spread like any other, and repeated
-    rows come out once. A heartbeat after ``END_OF_TIME`` releases everything.
+    That holds for the rows that arrive at most ``delay`` after their timestamp; the others come out as
+    they arrive. Each held row is a state entry of its own, so a hot key is spread like any other and
+    repeated rows come out once. A row that is read behind the clock is taken for a repeat.
 
-    :param timely: rows that arrive at most ``delay`` after their timestamp.
-    :param records: the whole input, whose arrivals move the clock.
+    :param arrivals: the whole input, which moves the clock.
     """
-    due = timely.withColumn("tick", tick(F.unix_micros(by) + micros(delay)))
-    marked = watermarked(due.unionByName(clock.beats(), allowMissingColumns=True), keep=F.isnotnull(by))
-    held = clock.pace(marked, records)
-    return held.groupBy("tick", *timely.columns).count().select(*timely.columns)
+    due = F.greatest(F.unix_micros(by) + micros(delay), F.unix_micros("arrived_at"))
+    held = clock.pace(clock.watermarked(rows, due), arrivals)
+    return held.groupBy("tick", *rows.columns).count().select(*rows.columns)
+
+
+def without_redeliveries(rows: DataFrame, identity: Sequence[str], window: timedelta, clock: ArrivalClock) -> DataFrame:
+    """Drop rows that are read again within the window. It runs on the wall clock, so no row is ever too late."""
+    remembered_until = F.unix_micros(F.current_timestamp()) + micros(window)
+    return clock.watermarked(rows, remembered_until, window).dropDuplicatesWithinWatermark(list(identity)).drop("tick")
 
 
 def first_seen(rows: DataFrame, identity: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -18,15 +18,17 @@ each slice go on to the key's group.
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelgate.effects import NULL_KEY
-from reelgate.schemas import KEY, RATING, WAITING, ddl
+from reelgate.schemas import KEY, MOVIE, RATING, WAITING, ddl
 from reelgate.settings import Stores
 from reelgate.storage import Folder
-from reelgate.streaming.rooms import ARRIVAL_SCHEMA, OUTCOME_SCHEMA, SETTLED, PairingProcessor, Timeout, settle_slices
+from reelgate.streaming.bundles import ADDRESSED_BUNDLE, BUNDLE, Bundler, PairingProcessor, unbundle
+from reelgate.streaming.rooms import Timeout
 
 
 @dataclass(frozen=True)
@@ -34,15 +36,11 @@ class Layout:
     """How the pairing of a stream is spread over tasks. It never changes the result.
 
     :param key_groups: the number of state entries per store. It must not change for a checkpoint.
-    :param lanes: the number of groups for work that needs no state.
-    :param slice: a record's slice, which never falls along its key's order. None turns slicing off.
-    :param hot: whether a record's key is sliced. None slices all keys.
+    :param slice: a record's slice, which never falls along its key's order; null for keys that are not cut.
     """
 
     key_groups: int
-    lanes: int
     slice: Column | None = None
-    hot: Column | None = None
 
 
 def pair_stream(
@@ -60,39 +58,41 @@ def pair_stream(
     A record that already has a value in a column ``effect`` takes no part and is passed through.
 
     :param clock: the timestamp that orders the records.
-    :param timeout: what to do about long waits. The stream must carry an arrival clock for it, see
-        ``reelgate.streaming.clock``.
+    :param timeout: what to do about long waits. The stream must be paced by an ``ArrivalClock`` for it.
     :param waiting: records that wait before the first micro-batch, at most one per key and side.
     """
-    kept = StructType([field for field in records.schema if field.name not in ("headers", "effect")])
-    wanted = frozenset(effects)
-    arrivals = _packed(records, kept, clock, layout)
-    if layout.slice is not None:
-        sliced = arrivals.where("hot").drop("hot")
-        lane = F.xxhash64("key", "slice", F.when(F.col("slice") == SETTLED, F.col("record")))
-        settled = sliced.groupBy(F.pmod(lane, F.lit(layout.lanes))).applyInPandas(
-            lambda rows: settle_slices(rows, timeout, wanted), ARRIVAL_SCHEMA
+    shown = [field for field in records.schema.toNullable() if field.name != "effect"]
+    kept = StructType([field for field in shown if field.name != "headers"])
+    inputs = StructType(list(shown)).add("effect", "string").add("at", "long")
+    bundler = Bundler(to_arrow_schema(inputs), kept.names, frozenset(effects), timeout)
+
+    def bundled(rows: DataFrame, slice_no: Column | None) -> GroupedData:
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in inputs if field.name not in rows.columns}
+        takes_part = f"effect is null and {KEY} is not null"
+        own_group = f"pmod(xxhash64({KEY}), {layout.key_groups})"
+        any_group = f"-1 - pmod(xxhash64(partition_no, log_offset), {layout.key_groups})"
+        addressed = rows.withColumns(absent).withColumns(
+            {
+                "at": F.unix_micros(clock),
+                "effect": F.expr(f"if({takes_part}, null, coalesce(effect, '{NULL_KEY}'))"),
+                "key_group": F.expr(f"if({takes_part}, {own_group}, {any_group})"),
+                "slice": (F.lit(None) if slice_no is None else slice_no).cast("long"),
+            }
         )
-        arrivals = settled if layout.hot is None else settled.unionByName(arrivals.where("not hot").drop("hot"))
-
-    own_group = F.pmod(F.xxhash64("key"), F.lit(layout.key_groups))
-    any_lane = -1 - F.pmod(F.xxhash64("record"), F.lit(layout.lanes))
-    group = F.when(F.col("slice") == SETTLED, any_lane).otherwise(own_group)
-
-    def grouped(rows: DataFrame):
-        return rows.drop("hot").withColumn("key_group", group).groupBy("key_group")
+        groups = addressed.where(F.isnull("effect") | F.col("effect").isin(*effects)).groupBy("key_group", "slice")
+        bundles = groups.applyInArrow(
+            lambda key, table: bundler.address(key[0].as_py(), key[1].as_py(), table), ADDRESSED_BUNDLE
+        )
+        return bundles.groupBy("key_group")
 
-    outcomes = grouped(arrivals).transformWithStateInPandas(
-        PairingProcessor((stores.movies, stores.ratings), timeout, wanted),
-        OUTCOME_SCHEMA,
+    outcomes = bundled(records, layout.slice).transformWithState(
+        PairingProcessor(bundler, {MOVIE: stores.movies, RATING: stores.ratings}),
+        BUNDLE,
         outputMode="append",
         timeMode="eventTime" if timeout else "none",
-        initialState=None if waiting is None else grouped(_packed(waiting, kept, clock, Layout(1, 1))),
+        initialState=None if waiting is None else bundled(waiting, None),
     )
-    headers = [F.from_json(field.name, field.dataType).alias("headers") for field in records.schema if field.name == "headers"]
-    parsed = outcomes.select("effect", *headers, *(_parsed(name, kept).alias(name) for name in ("record", "met")))
-    met = F.when(F.isnotnull("met"), F.struct(*_restored("met", kept))).alias("met")
-    return parsed.select(*_restored("record", kept), *(["headers"] if headers else []), "effect", met)
+    return _unbundled(outcomes, StructType(list(shown)).add("effect", "string").add("met", kept))
 
 
 def read_waiting(checkpoint: Folder, stores: Stores = Stores()) -> DataFrame:
@@ -100,49 +100,13 @@ def read_waiting(checkpoint: Folder, stores: Stores = Stores()) -> DataFrame:
     spark, schema = checkpoint.spark, StructType.fromDDL(ddl(WAITING))
     if not (checkpoint / "commits").names():
         return spark.createDataFrame([], schema)
-
-    def entries(store: str) -> DataFrame:
-        state = spark.read.format("statestore").option("stateVarName", store).load(checkpoint.path)
-        return state.select(F.explode("value.records").alias("record"))
-
-    texts = entries(stores.movies).union(entries(stores.ratings))
-    return texts.select(_parsed("record", schema).alias("record")).select(*_restored("record", schema))
-
-
-def _packed(records: DataFrame, kept: StructType, clock: str, layout: Layout) -> DataFrame:
-    """The records as arrivals. Python sees what it needs to order them; all else is one JSON text."""
-
-    def optional(name: str, value: Column, otherwise: Column) -> Column:
-        return value if name in records.columns else otherwise
-
-    no_text = F.lit(None).cast("string")
-    effect = F.coalesce(optional("effect", F.col("effect"), no_text), F.when(F.isnull(KEY), NULL_KEY))
-    fields = (f"unix_micros({each.name}) as {each.name}" if _is_instant(each) else each.name for each in kept if each.name in records.columns)
-    return records.select(
-        F.unix_micros(clock).alias("at"),
-        F.col("side").eqNullSafe(RATING).cast("int").alias("side"),
-        "partition_no",
-        "log_offset",
-        F.col(KEY).cast("binary").alias("key"),
-        optional("is_tombstone", F.col("is_tombstone"), F.lit(False)).alias("is_tombstone"),
-        F.when(effect.isNotNull(), SETTLED).otherwise(0 if layout.slice is None else layout.slice).alias("slice"),
-        effect.alias("effect"),
-        F.expr(f"to_json(struct({', '.join(fields)}))").alias("record"),
-        optional("headers", F.to_json("headers"), no_text).alias("headers"),
-        no_text.alias("met"),
-        (F.lit(True) if layout.hot is None else layout.hot).alias("hot"),
+    movies, ratings = (
+        spark.read.format("statestore").option("stateVarName", store).load(checkpoint.path).select("value.bundle")
+        for store in (stores.movies, stores.ratings)
     )
+    return _unbundled(movies.union(ratings), schema)
 
 
-def _is_instant(field: StructField) -> bool:
-    return isinstance(field.dataType, TimestampType)
-
-
-def _parsed(text: str, schema: StructType) -> Column:
-    fields = (StructField(each.name, LongType() if _is_instant(each) else each.dataType) for each in schema)
-    return F.from_json(text, StructType(list(fields)))
-
-
-def _restored(parsed: str, schema: StructType) -> list[Column]:
-    values = (f"timestamp_micros({parsed}.{each.name})" if _is_instant(each) else f"{parsed}.{each.name}" for each in schema)
-    return [F.expr(f"{value} as {name}") for value, name in zip(values, schema.names)]
+def _unbundled(bundles: DataFrame, schema: StructType) -> DataFrame:
+    columns = to_arrow_schema(schema)
+    return bundles.mapInArrow(lambda batches: unbundle(batches, columns), schema)

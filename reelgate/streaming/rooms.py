@@ -1,64 +1,26 @@
-"""The per-record step of the streaming pairing, which runs in the executors' Python workers.
-
-Records pass through here as opaque texts; ``reelgate.streaming.pairing`` packs and unpacks them.
-"""
+"""The rule by which a streaming record meets its key's waiting one. Records appear here only as row numbers."""
 
 import sys
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from typing import TYPE_CHECKING, NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from reelgate.effects import CANCELS, COMPLETES, EXPIRED, NO_EFFECT, REJECTED, REPLACES, WAITS
+from reelgate.schemas import MOVIE, RATING
 
-if TYPE_CHECKING:
-    import pandas as pd
-
-# The classes travel with the tasks, so executors need not have this package installed.
+# This code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ARRIVAL_SCHEMA = (
-    "at bigint, side int, partition_no int, log_offset bigint, key binary, is_tombstone boolean, slice bigint, "
-    "effect string, record string, headers string, met string"
-)
-OUTCOME_SCHEMA = "effect string, record string, headers string, met string"
-STORE_SCHEMA = "keys array<binary>, since array<bigint>, records array<string>"
+# row, key, side, is_tombstone, time in microseconds, and whether it is known to wait whatever came before
+Arrival = tuple[int, str, str, bool, int, bool]
+# effect, row, row of the waiting record that it met
+Outcome = tuple[str, int, int | None]
 
-# The slice of a row whose outcome is known and which has nothing to tell the state.
-SETTLED = -(2**63)
 # Stands for the start of a wait that has already been reported as too long.
 _REPORTED = 2**62
 
 
-class Outcome(NamedTuple):
-    effect: str
-    record: str
-    headers: str | None = None
-    met: str | None = None
-
-
-class Arrival(NamedTuple):
-    """A record on its way to its key's room. It sorts in pairing order; movies are side 0, ratings side 1."""
-
-    at: int
-    side: int
-    partition_no: int
-    log_offset: int
-    key: bytes
-    is_tombstone: bool
-    slice: int
-    effect: str | None
-    record: str
-    headers: str | None
-    met: str | None
-
-    @property
-    def outcome(self) -> Outcome:
-        return Outcome(self.effect, self.record, self.headers, self.met)
-
-
 class Timeout(NamedTuple):
     """What happens to a record that has waited more than ``micros``: it expires, or is reported overdue."""
 
@@ -67,140 +29,74 @@ class Timeout(NamedTuple):
 
 
 class Rooms:
-    """The waiting records of some keys. Each side's store maps a key to the start of a wait and the record."""
+    """The waiting records of some keys. Each side's store maps a key to a row and the start of its wait."""
 
-    def __init__(self, timeout: Timeout | None, movies: Iterable = (), ratings: Iterable = ()):
+    def __init__(self, timeout: Timeout | None, waiting: Iterable[Arrival] = ()):
         self._timeout = timeout
-        self.stores: tuple[dict[bytes, tuple[int, str]], ...] = (dict(movies), dict(ratings))
+        self.stores: dict[str, dict[str, tuple[int, int]]] = {MOVIE: {}, RATING: {}}
+        for row, key, side, _, since, _ in waiting:
+            self.stores[side][key] = (row, since)
 
     def admit(self, arrivals: Iterable[Arrival]) -> Iterator[Outcome]:
-        """Take records in order. One that brings its effect along is known to wait, whatever came before."""
-        for arrival in arrivals:
-            if arrival.effect is not None:
-                self.stores[1 - arrival.side].pop(arrival.key, None)
-                self.seat(arrival)
-                yield arrival.outcome
-                continue
-            if self._timeout:
-                yield from self.time_out(arrival.at, arrival.key)
-            effect, met = self._meet(arrival)
-            yield Outcome(effect, arrival.record, arrival.headers, met and met[1])
-
-    def seat(self, arrival: Arrival) -> None:
-        self.stores[arrival.side][arrival.key] = (arrival.at, arrival.record)
-
-    def _meet(self, arrival: Arrival) -> tuple[str, tuple[int, str] | None]:
-        # No record leaves an older one of its own side waiting, so that one always goes.
-        same = self.stores[arrival.side].pop(arrival.key, None)
-        opposite = self.stores[1 - arrival.side]
-        if arrival.is_tombstone:
-            if same:
-                return CANCELS, same
-            return (REJECTED, opposite[arrival.key]) if arrival.key in opposite else (NO_EFFECT, None)
-        if arrival.key in opposite:
-            return COMPLETES, opposite.pop(arrival.key)
-        self.seat(arrival)
-        return REPLACES if same else WAITS, same
-
-    def time_out(self, now: int, key: bytes | None = None) -> Iterator[Outcome]:
-        """Report, once each, the waits of one key or of all keys that have lasted too long by ``now``."""
-        for store in self.stores:
-            for each in list(store) if key is None else [key]:
-                if each in store and now - store[each][0] > self._timeout.micros:
-                    _, record = store.pop(each)
-                    if self._timeout.effect != EXPIRED:
-                        store[each] = (_REPORTED, record)
-                    yield Outcome(self._timeout.effect, record)
+        """Take records in order. One that is known to wait resets its room, and has no outcome here."""
+        movies, ratings = self.stores[MOVIE], self.stores[RATING]
+        for row, key, side, is_tombstone, now, resets in arrivals:
+            own, opposite = (movies, ratings) if side == MOVIE else (ratings, movies)
+            if self._timeout and not resets:
+                yield from self.time_out(now, [key])
+            # No record leaves an older one of its own side waiting.
+            older = own.pop(key, None)
+            if resets:
+                opposite.pop(key, None)
+                own[key] = (row, now)
+            elif is_tombstone and older:
+                yield CANCELS, row, older[0]
+            elif is_tombstone:
+                yield (REJECTED, row, opposite[key][0]) if key in opposite else (NO_EFFECT, row, None)
+            elif key in opposite:
+                yield COMPLETES, row, opposite.pop(key)[0]
+            else:
+                own[key] = (row, now)
+                yield (REPLACES, row, older[0]) if older else (WAITS, row, None)
+
+    def time_out(self, now: int, keys: Sequence[str] | None = None) -> Iterator[Outcome]:
+        """Report, once each, the waits of these keys or of all that have lasted too long by ``now``."""
+        effect, limit = self._timeout
+        for store in self.stores.values():
+            for key in keys or list(store):
+                if key in store and now - store[key][1] > limit:
+                    row, _ = store.pop(key)
+                    if effect != EXPIRED:
+                        store[key] = (row, _REPORTED)
+                    yield effect, row, None
 
     def next_deadline(self) -> int | None:
-        earliest = min((since for store in self.stores for since, _ in store.values()), default=_REPORTED)
+        """The last microsecond at which no wait has become too long; None if none ever will."""
+        if self._timeout is None:
+            return None
+        earliest = min((since for store in self.stores.values() for _, since in store.values()), default=_REPORTED)
         return None if earliest == _REPORTED else earliest + self._timeout.micros
 
 
-class PairingProcessor(StatefulProcessor):
-    """Keeps the rooms of one group of keys in Spark's state store. Negative groups only pass settled rows on."""
-
-    def __init__(self, store_names: tuple[str, str], timeout: Timeout | None, wanted: frozenset[str]):
-        self._store_names, self._timeout, self._wanted = store_names, timeout, wanted
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._states = [handle.getValueState(name, STORE_SCHEMA) for name in self._store_names]
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        rooms = self._load()
-        for arrival in _distinct([initialState]):
-            rooms.seat(arrival)
-        self._save(rooms)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator["pd.DataFrame"]:
-        if key[0] < 0:
-            return self._report(arrival.outcome for arrival in _distinct(rows))
-        rooms = self._load()
-        report = self._report(rooms.admit(sorted(_distinct(rows))))
-        self._save(rooms)
-        return report
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator["pd.DataFrame"]:
-        rooms = self._load()
-        # The watermark is the last microsecond that is over; see reelgate.streaming.clock.
-        report = self._report(rooms.time_out(timerValues.getCurrentWatermarkInMs() + 1))
-        self._save(rooms)
-        return report
-
-    def _load(self) -> Rooms:
-        columns = (state.get() or ((), (), ()) for state in self._states)
-        return Rooms(self._timeout, *(zip(map(bytes, keys), zip(since, records)) for keys, since, records in columns))
-
-    def _save(self, rooms: Rooms) -> None:
-        for state, store in zip(self._states, rooms.stores):
-            if store:
-                state.update((list(store), *map(list, zip(*store.values()))))
-            else:
-                state.clear()
-        if self._timeout and (deadline := rooms.next_deadline()) is not None:
-            self._handle.registerTimer(max(deadline, 1))
-
-    def _report(self, outcomes: Iterable[Outcome]) -> Iterator["pd.DataFrame"]:
-        wanted = [outcome for outcome in outcomes if outcome.effect in self._wanted]
-        return iter([_frame(wanted, Outcome)] if wanted else [])
-
-
-def settle_slices(rows: "pd.DataFrame", timeout: Timeout | None, wanted: frozenset[str]) -> "pd.DataFrame":
-    """Work out, without any state, the outcomes that do not depend on what came before their slice.
+def settle(arrivals: Sequence[Arrival], timeout: Timeout | None) -> tuple[list[Outcome], list[Arrival]]:
+    """Split a stretch of records into outcomes that need no state, and the arrivals that the state must see.
 
     A live record is sure to wait if it follows a live record of its own side or a tombstone of the
-    other. From the first such record of a slice on, the room is known. The rows up to the last
-    such record are settled here, and that one goes on to the state in their stead.
+    other. From a key's first such record on, its room is known. The records up to the last such one
+    are settled, and that one goes on in their stead to reset the room.
     """
-    passed: list[Arrival] = []
-    arrivals = _distinct([rows])
-    unsettled = sorted((each.key, each.slice, each) for each in arrivals if each.slice != SETTLED)
-    passed += (each for each in arrivals if each.slice == SETTLED)
-    for _, members in groupby(unsettled, lambda member: member[:2]):
-        stretch = [member[2] for member in members]
-        sure = [
-            place
-            for place, (before, each) in enumerate(zip(stretch, stretch[1:]), start=1)
-            if not each.is_tombstone and (each.side == before.side) != before.is_tombstone
-        ]
-        if len(sure) > 1:
-            first, last = sure[0], sure[-1]
-            _, *between, final = Rooms(timeout).admit(stretch[first : last + 1])
-            envelope = stretch[last][: Arrival._fields.index("slice")]
-            passed += (Arrival(*envelope, SETTLED, *outcome) for outcome in between if outcome.effect in wanted)
-            stretch[first + 1 : last + 1] = [stretch[last]._replace(effect=final.effect, met=final.met)]
-        passed += stretch
-    return _frame(passed, Arrival)
-
-
-def _distinct(frames: Iterable["pd.DataFrame"]) -> set[Arrival]:
-    columns = ([frame[name].tolist() for name in Arrival._fields] for frame in frames)
-    return {Arrival._make(row) for chunk in columns for row in zip(*chunk)}
-
-
-def _frame(rows: list, kind: type[NamedTuple]) -> "pd.DataFrame":
-    # Imported late: at each start Spark launches a process just to call init(), which should be quick.
-    import pandas as pd
-
-    return pd.DataFrame(rows, columns=kind._fields)
+    previous, first, last = {}, {}, {}
+    for row, key, side, is_tombstone, _, _ in arrivals:
+        if key in previous and not is_tombstone and (side == previous[key][0]) != previous[key][1]:
+            first.setdefault(key, row)
+            last[key] = row
+        previous[key] = (side, is_tombstone)
+
+    inside, edges = [], []
+    for arrival in arrivals:
+        row, key = arrival[:2]
+        start, end = first.get(key, -1), last.get(key, -1)
+        (inside if start < row <= end else edges).append(arrival)
+        if start < end and row in (start, end):
+            (inside if row == start else edges).append((*arrival[:-1], True))
+    return list(Rooms(timeout).admit(inside)), edges

@@ -1,13 +1,17 @@
 """Starts a streaming query on durable state, waits for it and stops it cleanly."""
 
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelgate.session import overridden
 from reelgate.streaming.feeds import Feed
+from reelgate.streaming.metrics import ProgressLog
 
+_REPORT_SECONDS = 5
 _STATE_PROPERTIES = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,28 +21,32 @@ _STATE_PROPERTIES = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
+# A query copies the session's properties as it starts, so jobs in different threads start one at a time.
+_starting = threading.Lock()
 
 
 class Interrupted(RuntimeError):
     """A job over landed tables was stopped before their end. It resumes when started again."""
 
 
-def run_query(writer: DataStreamWriter, feed: Feed, commit_interval: timedelta) -> None:
+def run_query(writer: DataStreamWriter, feed: Feed, commit_interval: timedelta, progress: ProgressLog) -> None:
     """Run until the feed has nothing more to give or, for a live one, until the query is stopped."""
     interval = timedelta(0) if feed.ends else commit_interval
     writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
     properties = {**_STATE_PROPERTIES, "spark.sql.shuffle.partitions": str(feed.partitions)}
-    with overridden(feed.rows.sparkSession, properties):
+    with _starting, overridden(feed.rows.sparkSession, properties):
         query = writer.start()
-    try:
-        if feed.ends:
-            query.processAllAvailable()
-            if not query.isActive:
+    with ThreadPoolExecutor(max_workers=1) as waiter:
+        try:
+            finished = waiter.submit(query.processAllAvailable if feed.ends else query.awaitTermination)
+            while wait([finished], _REPORT_SECONDS).not_done:
+                progress.catch_up(query)
+            finished.result()
+            if feed.ends and not query.isActive:
                 raise Interrupted(f"{query.name} was stopped before the end of its input")
-        else:
-            query.awaitTermination()
-    finally:
-        query.stop()
+        finally:
+            query.stop()
+            progress.catch_up(query)
 
 
 def stop_cleanly(query: StreamingQuery, patience: timedelta = timedelta(seconds=60)) -> None:

@@ -13,7 +13,9 @@ from reelgate.schemas import TABLES
 
 def rows_of(frame: DataFrame) -> list[dict]:
     """The rows as dictionaries, with instants that name their time zone."""
-    return frame.toArrow().to_pylist()
+    instants = [name for name, kind in frame.dtypes if kind == "timestamp"]
+    rows = (row.asDict(recursive=True) for row in frame.collect())
+    return [row | {name: row[name] and row[name].astimezone(UTC) for name in instants} for row in rows]
 
 
 def sql_rows(data_dir: str | Path, sql: str) -> list[dict]:
