@@ -1,17 +1,20 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-Each pass gives the nodes fresh random ranks and merges every node into its best-ranked neighbour.
-That removes a constant share of the nodes whatever the shape of the graph, so even a long chain
-takes a logarithmic number of passes, each on a smaller table. The result does not depend on chance.
+Each pass gives the nodes fresh random ranks, walks from every node a few times to the best-ranked
+neighbour, and merges it into the best node on that walk. That removes a constant share of the nodes
+whatever the shape of the graph, so even a long chain takes a logarithmic number of passes, each on
+a smaller table. The result does not depend on chance.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgate.storage import Folder, materialized
 
+_HOPS = 3
+
 
 def connected_components(links: DataFrame, scratch: Folder) -> DataFrame:
     """For each ``node`` of the undirected links ``(a, b)``: its component's least node ``root`` and its ``size``.
@@ -22,17 +25,18 @@ def connected_components(links: DataFrame, scratch: Folder) -> DataFrame:
     edges = materialized(_simple(links), scratch / "edges")
     merges = []
     for step in count():
-        merged = materialized(_merge_targets(edges, seed=step), scratch / f"merges-{step}")
-        merges.append(merged)
+        nearest = materialized(_best_neighbours(edges, seed=step), scratch / f"nearest-{step}")
+        merges.append(materialized(_ends_of_walks(nearest, seed=step), scratch / f"merges-{step}"))
         for end in ("a", "b"):
-            edges = edges.join(merged.toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
+            edges = edges.join(merges[-1].toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
         edges = materialized(_simple(edges), scratch / f"edges-{step}")
         if edges.isEmpty():
             break
 
-    labels = merges.pop()
-    for merged in reversed(merges):
-        labels = _followed(merged, labels)
+    labels = merges[0]
+    for merged in merges[1:]:
+        further = labels.join(merged.toDF("target", "further"), "target", "left")
+        labels = further.select("node", F.coalesce("further", "target").alias("target"))
     labels = materialized(labels, scratch / "labels")
     components = labels.groupBy("target").agg(F.min("node").alias("root"), F.count("*").alias("size"))
     return labels.join(materialized(components, scratch / "components"), "target").drop("target")
@@ -42,16 +46,18 @@ def _simple(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's best-ranked neighbour or itself, and in turn that one's."""
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    better = F.struct(F.least(rank_a, rank_b), F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("end"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better.alias("offer"))
-    nearest = offers.groupBy("node").agg(F.min("offer")["end"].alias("target"))
-    return _followed(nearest, nearest)
+def _ranked(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+
+
+def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
+    return both_ways.groupBy("node").agg(F.min(_ranked("neighbour", seed))["node"].alias("neighbour"))
 
 
-def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Two ``(node, target)`` mappings applied one after the other."""
-    joined = first.join(second.toDF("target", "further"), "target", "left")
-    return joined.select("node", F.coalesce("further", "target").alias("target"))
+def _ends_of_walks(nearest: DataFrame, seed: int) -> DataFrame:
+    """Every second stop of a walk ranks at least as well as the one before, so the best is one of the last two."""
+    walks = nearest.toDF("node", "last")
+    for _ in range(_HOPS - 1):
+        walks = walks.selectExpr("node", "last as previous").join(nearest.toDF("previous", "last"), "previous")
+    return walks.select("node", F.least(_ranked("previous", seed), _ranked("last", seed))["node"].alias("target"))

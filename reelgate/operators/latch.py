@@ -66,7 +66,7 @@ def latch(
 
 def _every_tail_opens(records: Sequences) -> bool:
     """Whether each tail has a live record right after a live one of its own side or a tombstone of the other."""
-    tails = records.apply(lambda rows: rows.where("_tail")).apart()
+    tails = records.apply(lambda rows: rows.where(records.slicing.hot & F.col("_tail"))).apart()
     neighbours = tails.scan(before=latest(F.struct("side", "is_tombstone", records.place.alias("place")))).rows
     openers = neighbours.where("not is_tombstone and (side = before.side) != before.is_tombstone")
     opened = openers.where(records.place != F.col("before.place")).select(*tails.keys).distinct()

@@ -102,7 +102,7 @@ class Sequences:
 
         :param copies_needed: how many copies of one row can make a difference to the caller. No cut
             divides copies, so a flood of them is reduced to that many before the shuffle.
-        :param sized_like: a cheaper table with about the same keys, to look for hot keys in first.
+        :param sized_like: see ``find_slicing``.
         """
         slicing = find_slicing(rows, keys, order, sized_like=sized_like)
         if slicing and slicing.flooded:

@@ -16,7 +16,7 @@ from reelgate.functions.search import count_leading
 
 # Session property: a key with no more rows than this is never a reason to cut.
 MIN_HOT_ROWS_PROPERTY = "spark.reelgate.minHotKeyRows"
-_DEFAULT_MIN_HOT_ROWS = 100_000
+_DEFAULT_MIN_HOT_ROWS = 250_000
 # A key with more rows than this is hot even if every core has as much to do.
 _MAX_TASK_ROWS = 8_000_000
 # An input below this many bytes per row of the minimum is not worth sampling.
@@ -66,12 +66,15 @@ def find_slicing(
 ) -> Slicing | None:
     """Sample the rows and cut their hot keys; None if there are none.
 
-    :param sized_like: a cheaper table with about the same keys, to look for hot keys in first.
+    :param sized_like: a cheaper table with about the same rows, to sample instead as far as it has the columns.
     :param batches: in how many consecutive parts the rows will be processed.
     """
-    size = _slice_size(rows if sized_like is None else sized_like, keys, batches)
+    like = rows if sized_like is None else sized_like
+    size = _slice_size(like, keys, batches)
     if size is None:
         return None
+    if set(order) <= set(like.columns):
+        rows = like
     places = rows.select(F.xxhash64(*keys).alias("hash"), F.struct(*keys).alias("key"), F.struct(*order).alias("place"))
     cuts = _sample_cuts(places, size).collect()
     if not cuts:

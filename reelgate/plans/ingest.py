@@ -13,7 +13,7 @@ from reelgate.sinks.tables import read_output
 from reelgate.sources.json_values import decode_json
 from reelgate.sources.records import merge_sides, split_sides
 from reelgate.sources.wire import decode_wire
-from reelgate.storage import cached
+from reelgate.storage import PARQUET_OPTIONS, cached
 from reelgate.streaming.job import StreamJob
 
 
@@ -99,7 +99,8 @@ def archive_inputs_stream(spark: SparkSession, data_dir: str, settings: Settings
             "headers",
             utc_day("arrived_at").alias("arrival_day"),
         )
-        job.run(feed, records.writeStream.format("parquet").partitionBy("arrival_day").option("path", archive.path))
+        writer = records.writeStream.format("parquet").options(path=archive.path, **PARQUET_OPTIONS)
+        job.run(feed, writer.partitionBy("arrival_day"))
     return read_output(archive, records.schema)
 
 

@@ -57,6 +57,8 @@ class Settings:
     :param commit_interval: how often a live job starts a micro-batch. A replay never pauses.
     :param key_groups: the number of state entries over which the keys are spread. It is fixed at
         the first start; see ``reelgate.streaming.pairing`` for how to choose it.
+    :param slice_length: a live job cuts every key into slices of this length, so that no task has
+        to take more of a hot key's records than come in that time.
     :param align: hold each record back until both inputs have passed its arrival. The pairs then do
         not depend on the inputs' pace, but an idle input holds up the output until a heartbeat comes.
     :param redelivery_window: for how long a job on ``folders`` recognises rows that are landed again.
@@ -81,6 +83,7 @@ class Settings:
     start_from: str | None = None
     commit_interval: timedelta = timedelta(seconds=1)
     key_groups: int | None = None
+    slice_length: timedelta = timedelta(seconds=10)
     align: bool = False
     redelivery_window: timedelta = timedelta(hours=1)
     clock_skew: timedelta = timedelta(minutes=1)
@@ -93,7 +96,7 @@ class Settings:
             raise ValueError("a live job needs an output folder, or it could not resume after a stop")
         if unknown := sorted(set(self.inputs) - set(TABLES)):
             raise ValueError(f"unknown input tables: {', '.join(unknown)}")
-        for name in ("wait_limit", "max_delay", "commit_interval", "redelivery_window", "clock_skew"):
+        for name in ("wait_limit", "max_delay", "commit_interval", "slice_length", "redelivery_window", "clock_skew"):
             if not isinstance(getattr(self, name), timedelta | None):
                 raise ValueError(f"{name} must be a span, such as {{hours = 72}}")
         if self.key_groups is not None and self.key_groups < 1:

@@ -7,6 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from reelgate.session import overridden
+
+# The values of records seldom repeat, so dictionaries would double the time of a write and save no space.
+PARQUET_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. It need not exist yet."""
@@ -108,8 +113,7 @@ def workspace(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def table_writer(rows: DataFrame) -> DataFrameWriter:
-    """A Parquet writer for records. Their values seldom repeat, so dictionaries double the time and save no space."""
-    return rows.write.format("parquet").option("parquet.enable.dictionary", "false")
+    return rows.write.format("parquet").options(**PARQUET_OPTIONS)
 
 
 def materialized(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
@@ -125,7 +129,10 @@ def materialized(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Their lineage stays, so lost blocks are computed again."""
+    # By default Spark would not merge the small shuffle partitions of a plan that is cached.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -6,9 +6,11 @@ outcomes are bundles too, and only the few columns that decide the pairing ever
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count, islice, repeat
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,19 +19,26 @@ from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from reelgate.schemas import KEY, POSITION
-from reelgate.streaming.rooms import Arrival, Outcome, Rooms, Timeout, settle
+from reelgate.streaming.rooms import Arrival, Outcome, Rooms, Timeout, digest
 
 # This code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BUNDLE = "bundle binary"
-# A negative group has no state: its bundles hold outcomes already, and are only passed on.
-ADDRESSED_BUNDLE = f"key_group bigint, slice bigint, {BUNDLE}"
+# What a bundle holds. Only the first two kinds go to their group's state.
+RECORDS = "records"
+DIGEST = "digest"
+SLICE = "slice"  # the records that a digest stands for
+WAITING = "waiting"  # the records that wait as that slice begins
+OUTCOMES = "outcomes"
+
+Parcel = Row("key_group", "slice", "kind", "bundle")
+PARCEL = "key_group bigint, slice bigint, kind string, bundle binary"
+_PARCEL_COLUMNS = pa.schema(zip(Parcel, ("int64", "int64", "string", "binary"), strict=True))
 
 
 @dataclass(frozen=True)
 class Bundler:
-    """Makes bundles of records and of their outcomes.
+    """The steps before and after the state.
 
     :param records: the columns of a record, with ``effect`` and its time ``at`` in microseconds.
     :param kept: the columns that stay with a record while it waits.
@@ -41,90 +50,124 @@ class Bundler:
     wanted: frozenset[str]
     timeout: Timeout | None
 
-    def address(self, group: int, slice_no: int | None, rows: pa.Table) -> pa.Table:
-        """Bundle the records of one group or, for a hot key, of one slice, and say where each bundle goes."""
+    def send(self, group: int, slice_no: int | None, rows: pa.Table) -> pa.Table:
+        """Bundle the records of one group or of one slice of it. Those of a negative group take no part."""
         records = _in_order(rows.select(self.records.names).cast(self.records))
+        tables = {RECORDS: records}
         if group < 0:
             known = ((effect, row, None) for row, effect in enumerate(records["effect"].to_pylist()))
-            bundles = {group: self.outcomes(records, known)}
-        elif slice_no is None:
-            bundles = {group: _pack(records)}
-        else:
-            known, edges = settle(list(_arrivals(records)), self.timeout)
-            places, *_, resets = zip(*edges)
-            unsettled = records.take(pa.array(places)).append_column("resets", pa.array(resets))
-            bundles = {group: _pack(unsettled), -1 - (group + slice_no) % 2**62: self.outcomes(records, known)}
-        addressed = [{"key_group": to, "slice": slice_no or 0, "bundle": each} for to, each in bundles.items() if each]
-        return pa.Table.from_pylist(addressed, pa.schema({"key_group": "int64", "slice": "int64", "bundle": "binary"}))
-
-    def outcomes(self, records: pa.Table, outcomes: Iterable[Outcome]) -> bytes | None:
-        """A bundle of the wanted outcomes: each record with its ``effect`` and the record it ``met``."""
-        reported = [outcome for outcome in outcomes if outcome[0] in self.wanted]
-        if not reported:
-            return None
-        effects, rows, met = zip(*reported)
-        shown = records.select(self.records.names).drop_columns(["at", "effect"]).take(pa.array(rows))
-        partners = records.select(self.kept).to_struct_array().take(pa.array(met, pa.int64()))
-        return _pack(shown.append_column("effect", pa.array(effects)).append_column("met", partners))
+            tables = {OUTCOMES: self.outcomes(records, known)}
+        elif slice_no is not None:
+            places, *_, endings = zip(*digest(list(_arrivals(records)), self.timeout))
+            if 2 * len(places) < len(records):
+                ending = pa.array(endings, pa.list_(pa.bool_()))
+                tables = {DIGEST: records.take(pa.array(places)).append_column("ending", ending), SLICE: records}
+        parcels = (Parcel(group, slice_no, kind, _pack(table)) for kind, table in tables.items())
+        return pa.Table.from_pylist([parcel.asDict() for parcel in parcels], _PARCEL_COLUMNS)
+
+    def receive(self, parcels: pa.Table) -> pa.Table:
+        """The outcomes of one group, or of one slice now that it is known what waited at its start."""
+        tables = defaultdict(list)
+        for parcel in parcels.to_pylist():
+            tables[parcel["kind"]].append(_unpack(parcel["bundle"]))
+        if SLICE not in tables:
+            return pa.concat_tables(tables[OUTCOMES])
+        records, rooms, arrivals = self.resume(tables[WAITING], tables[SLICE])
+        return self.outcomes(records, rooms.admit(arrivals))
+
+    def resume(self, waiting: list[pa.Table], new: list[pa.Table]) -> tuple[pa.Table, Rooms, Iterator[Arrival]]:
+        """All the records in one table, rooms that hold the waiting ones, and the arrivals of the new ones."""
+        records = _joined(self.records, [*waiting, *new]).combine_chunks()
+        arrivals = _arrivals(records)
+        return records, Rooms(self.timeout, islice(arrivals, sum(map(len, waiting)))), arrivals
+
+    def outcomes(self, records: pa.Table, outcomes: Iterable[Outcome]) -> pa.Table:
+        """The wanted outcomes: each record with its ``effect`` and the record it ``met``."""
+        effects, rows, met = _columns((each for each in outcomes if each[0] in self.wanted), "string", "int64", "int64")
+        shown = records.select(self.records.names).drop_columns(["at", "effect"]).take(rows)
+        partners = records.select(self.kept).to_struct_array().take(met)
+        return shown.append_column("effect", effects).append_column("met", partners)
+
+    def waiting(self, records: pa.Table, entries: Iterable[tuple[int, int]]) -> pa.Table:
+        """The records behind entries of the rooms, each with the start of its wait."""
+        rows, since = _columns(entries, "int64", "int64")
+        return records.select(self.kept).take(rows).append_column("at", since)
 
 
 class PairingProcessor(StatefulProcessor):
-    """Keeps the waiting movies and ratings of one group of keys in Spark's state store."""
+    """Keeps the waiting movies and ratings of one group of keys in Spark's state store.
+
+    Parcels under a negative key need no state and are passed on.
+    """
 
     def __init__(self, bundler: Bundler, store_names: dict[str, str]):
         self._bundler, self._store_names = bundler, store_names
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._states = {side: handle.getValueState(name, BUNDLE) for side, name in self._store_names.items()}
+        self._states = {side: handle.getValueState(name, "bundle binary") for side, name in self._store_names.items()}
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        waiting = self._joined([*self._stored(), _unpack(initialState.bundle)])
-        self._save(waiting, Rooms(self._bundler.timeout, _arrivals(waiting)))
+        records, rooms, _ = self._bundler.resume([_unpack(initialState.bundle)], [])
+        self._save(records, rooms)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         if key[0] < 0:
-            return (Row(bundle=row.bundle) for row in rows)
-        return self._advance([_unpack(row.bundle) for row in sorted(rows, key=lambda row: row.slice)])
+            yield from (Parcel(row.key_group, row.slice, row.kind, row.bundle) for row in rows)
+            return
+        parcels = sorted(rows, key=lambda row: row.slice or 0)
+        tables = [_unpack(parcel.bundle) for parcel in parcels]
+        records, rooms, arrivals = self._bundler.resume(self._stored(), tables)
+        outcomes = []
+        for parcel, table in zip(parcels, tables, strict=True):
+            if parcel.kind == RECORDS:
+                outcomes += rooms.admit(islice(arrivals, len(table)))
+            else:
+                keys = table[KEY].unique().to_pylist()
+                entries = [store[each] for store in rooms.stores.values() for each in keys if each in store]
+                yield Parcel(key[0], parcel.slice, WAITING, _pack(self._bundler.waiting(records, entries)))
+                rooms.pass_over(islice(arrivals, len(table)))
+        self._save(records, rooms)
+        yield from self._report(key[0], records, outcomes)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        # The watermark is the last microsecond that is over; see reelgate.streaming.clock.
-        return self._advance([], now=timerValues.getCurrentWatermarkInMs() + 1)
-
-    def _advance(self, new: list[pa.Table], now: int | None = None) -> Iterator[Row]:
-        stored = self._stored()
-        records = self._joined([*stored, *new])
-        arrivals, waiting = list(_arrivals(records)), sum(map(len, stored))
-        rooms = Rooms(self._bundler.timeout, arrivals[:waiting])
-        outcomes = rooms.admit(arrivals[waiting:]) if now is None else rooms.time_out(now)
-        bundle = self._bundler.outcomes(records, outcomes)
-        self._save(records, rooms)
-        return iter([Row(bundle=bundle)] if bundle else [])
+        if stored := self._stored():
+            records, rooms, _ = self._bundler.resume(stored, [])
+            # The watermark is the last microsecond that is over; see reelgate.streaming.clock.
+            outcomes = list(rooms.time_out(timerValues.getCurrentWatermarkInMs() + 1))
+            self._save(records, rooms)
+            yield from self._report(key[0], records, outcomes)
 
     def _stored(self) -> list[pa.Table]:
         return [_unpack(entry[0]) for state in self._states.values() if (entry := state.get())]
 
-    def _joined(self, tables: list[pa.Table]) -> pa.Table:
-        all_columns = self._bundler.records.empty_table()
-        return pa.concat_tables([all_columns, *tables], promote_options="default").combine_chunks()
-
     def _save(self, records: pa.Table, rooms: Rooms) -> None:
         for side, store in rooms.stores.items():
             if store:
-                rows, since = map(pa.array, zip(*store.values()))
-                entry = records.select(self._bundler.kept).take(rows).append_column("at", since)
-                self._states[side].update((_pack(entry),))
+                self._states[side].update((_pack(self._bundler.waiting(records, store.values())),))
             else:
                 self._states[side].clear()
         if (deadline := rooms.next_deadline()) is not None:
             self._handle.registerTimer(max(deadline, 1))
 
+    def _report(self, group: int, records: pa.Table, outcomes: list[Outcome]) -> Iterator[Row]:
+        if any(effect in self._bundler.wanted for effect, _, _ in outcomes):
+            yield Parcel(group, None, OUTCOMES, _pack(self._bundler.outcomes(records, outcomes)))
+
 
 def unbundle(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The rows in a column of bundles. Columns of the schema that a bundle lacks are null."""
     for batch in batches:
-        tables = [schema.empty_table(), *(_unpack(bundle.as_buffer()) for bundle in batch["bundle"])]
-        yield from pa.concat_tables(tables, promote_options="default").select(schema.names).to_batches()
+        yield from _joined(schema, map(_unpack, batch["bundle"].to_pylist())).select(schema.names).to_batches()
+
+
+def _joined(schema: pa.Schema, tables: Iterable[pa.Table]) -> pa.Table:
+    return pa.concat_tables([pa.Table.from_batches([], schema), *tables], promote_options="default")
+
+
+def _columns(rows: Iterable[tuple], *types: str) -> list[pa.Array]:
+    columns = list(zip(*rows, strict=True)) or [()] * len(types)
+    return [pa.array(values, kind) for values, kind in zip(columns, types, strict=True)]
 
 
 def _pack(table: pa.Table) -> bytes:
@@ -148,5 +191,5 @@ def _in_order(records: pa.Table) -> pa.Table:
 
 def _arrivals(records: pa.Table) -> Iterator[Arrival]:
     columns = [records[name].to_numpy().tolist() for name in (KEY, "side", "is_tombstone", "at")]
-    resets = records["resets"].to_numpy().tolist() if "resets" in records.column_names else [False] * len(records)
-    return zip(range(len(records)), *columns, resets)
+    endings = records["ending"].to_pylist() if "ending" in records.column_names else repeat(None)
+    return zip(count(), *columns, endings)

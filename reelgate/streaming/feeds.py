@@ -21,7 +21,6 @@ from reelgate.streaming.pairing import Layout
 
 # A live job cannot know its keys in advance: each gets a state entry of its own, and any may be hot.
 _LIVE_KEY_GROUPS = 2**48
-_LIVE_SLICE = timedelta(milliseconds=250)
 
 # A replay is laid out for the size of its tables.
 _MIN_STEPS, _MAX_STEPS = 2, 24
@@ -56,10 +55,14 @@ class Feed:
         """Called once the job has finished without a fault."""
 
 
-def watched_feed(rows: DataFrame, order_by: str | None, clock: ArrivalClock, ends: bool) -> Feed:
-    """A feed of whatever the sources deliver."""
-    layout = Layout(_LIVE_KEY_GROUPS, _time_slice(order_by, micros(_LIVE_SLICE)) if order_by else None)
-    return Feed(rows, order_by, clock, shuffle_partitions(rows.sparkSession), layout, ends)
+def watched_feed(
+    rows: DataFrame, order_by: str | None, clock: ArrivalClock, slice_length: timedelta, size: int | None
+) -> Feed:
+    """A feed of whatever the sources deliver: ``size`` rows or, if that is None, without end."""
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark) if size is None else _partitions_for(size, spark)
+    layout = Layout(_LIVE_KEY_GROUPS, _time_slice(order_by, micros(slice_length)) if order_by else None)
+    return Feed(rows, order_by, clock, partitions, layout, ends=size is not None)
 
 
 class ReplayFeed(Feed):

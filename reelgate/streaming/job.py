@@ -82,7 +82,8 @@ class StreamJob(Job):
         clock = ArrivalClock(self.checkpoint / "heartbeats", settings.clock_skew if live else timedelta(0))
         if live or any_order:
             rows = combine(*(trimmed(self._stream(name)) for name in tables))
-            feed = watched_feed(rows, order_by, clock, ends=not live)
+            size = None if live else combine(*map(self.table, tables)).count()
+            feed = watched_feed(rows, order_by, clock, settings.slice_length, size)
         else:
             landed = {name: trimmed(self.table(name)) for name in tables}
             drain = self._holding_time(order_by) is not None

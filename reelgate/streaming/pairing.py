@@ -8,11 +8,11 @@ the batch pairing as long as no record is read in a later micro-batch than one t
 per key is most of the work. So keys are hashed into groups, and each store has one entry per
 group. With far more groups than keys, an entry holds one key: best for short micro-batches. With
 a few hundred keys per group, long micro-batches run several times as fast. To change the number,
-start a new checkpoint from ``read_waiting`` of the old one.
+start a new checkpoint from the job ``export_state``.
 
-**Hot keys.** A key's records have to meet its state one after another, but few of them need to.
-Cut into slices, they are first paired without state by many tasks at once, and only the edges of
-each slice go on to the key's group.
+**Hot keys.** A hot key is cut into slices, and each slice is reduced to a *digest* of at most six
+records that has the same effect on the state. Only the digests go to the key's group, which answers
+each with what was waiting at its start. With that, many tasks pair the slices themselves at once.
 """
 
 from collections.abc import Collection
@@ -27,7 +27,7 @@ from reelgate.effects import NULL_KEY
 from reelgate.schemas import KEY, MOVIE, RATING, WAITING, ddl
 from reelgate.settings import Stores
 from reelgate.storage import Folder
-from reelgate.streaming.bundles import ADDRESSED_BUNDLE, BUNDLE, Bundler, PairingProcessor, unbundle
+from reelgate.streaming.bundles import DIGEST, PARCEL, RECORDS, Bundler, PairingProcessor, unbundle
 from reelgate.streaming.rooms import Timeout
 
 
@@ -80,19 +80,19 @@ def pair_stream(
             }
         )
         groups = addressed.where(F.isnull("effect") | F.col("effect").isin(*effects)).groupBy("key_group", "slice")
-        bundles = groups.applyInArrow(
-            lambda key, table: bundler.address(key[0].as_py(), key[1].as_py(), table), ADDRESSED_BUNDLE
-        )
-        return bundles.groupBy("key_group")
+        parcels = groups.applyInArrow(lambda key, table: bundler.send(key[0].as_py(), key[1].as_py(), table), PARCEL)
+        anywhere = f"-1 - pmod(xxhash64(key_group, slice), {2**62})"
+        return parcels.withColumn("to", F.expr(f"if(kind in {RECORDS, DIGEST}, key_group, {anywhere})")).groupBy("to")
 
-    outcomes = bundled(records, layout.slice).transformWithState(
+    parcels = bundled(records, layout.slice).transformWithState(
         PairingProcessor(bundler, {MOVIE: stores.movies, RATING: stores.ratings}),
-        BUNDLE,
+        PARCEL,
         outputMode="append",
         timeMode="eventTime" if timeout else "none",
         initialState=None if waiting is None else bundled(waiting, None),
     )
-    return _unbundled(outcomes, StructType(list(shown)).add("effect", "string").add("met", kept))
+    outcomes = StructType(list(shown)).add("effect", "string").add("met", kept)
+    return parcels.groupBy("key_group", "slice").applyInArrow(lambda table: bundler.receive(table), outcomes)
 
 
 def read_waiting(checkpoint: Folder, stores: Stores = Stores()) -> DataFrame:
@@ -104,9 +104,5 @@ def read_waiting(checkpoint: Folder, stores: Stores = Stores()) -> DataFrame:
         spark.read.format("statestore").option("stateVarName", store).load(checkpoint.path).select("value.bundle")
         for store in (stores.movies, stores.ratings)
     )
-    return _unbundled(movies.union(ratings), schema)
-
-
-def _unbundled(bundles: DataFrame, schema: StructType) -> DataFrame:
     columns = to_arrow_schema(schema)
-    return bundles.mapInArrow(lambda batches: unbundle(batches, columns), schema)
+    return movies.union(ratings).mapInArrow(lambda batches: unbundle(batches, columns), schema)

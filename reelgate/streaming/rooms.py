@@ -1,6 +1,7 @@
 """The rule by which a streaming record meets its key's waiting one. Records appear here only as row numbers."""
 
 import sys
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,8 +13,8 @@ from reelgate.schemas import MOVIE, RATING
 # This code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# row, key, side, is_tombstone, time in microseconds, and whether it is known to wait whatever came before
-Arrival = tuple[int, str, str, bool, int, bool]
+# row, key, side, is_tombstone, time in microseconds, and in a digest the ``ending`` of a stretch
+Arrival = tuple[int, str, str, bool, int, Sequence[bool] | None]
 # effect, row, row of the waiting record that it met
 Outcome = tuple[str, int, int | None]
 
@@ -38,17 +39,17 @@ class Rooms:
             self.stores[side][key] = (row, since)
 
     def admit(self, arrivals: Iterable[Arrival]) -> Iterator[Outcome]:
-        """Take records in order. One that is known to wait resets its room, and has no outcome here."""
+        """Take records in order."""
         movies, ratings = self.stores[MOVIE], self.stores[RATING]
-        for row, key, side, is_tombstone, now, resets in arrivals:
+        for row, key, side, is_tombstone, now, ending in arrivals:
             own, opposite = (movies, ratings) if side == MOVIE else (ratings, movies)
-            if self._timeout and not resets:
+            if self._timeout and not ending:
                 yield from self.time_out(now, [key])
             # No record leaves an older one of its own side waiting.
             older = own.pop(key, None)
-            if resets:
-                opposite.pop(key, None)
-                own[key] = (row, now)
+            if ending:
+                if ending[bool(opposite.pop(key, older))]:
+                    own[key] = (row, now)
             elif is_tombstone and older:
                 yield CANCELS, row, older[0]
             elif is_tombstone:
@@ -59,6 +60,10 @@ class Rooms:
                 own[key] = (row, now)
                 yield (REPLACES, row, older[0]) if older else (WAITS, row, None)
 
+    def pass_over(self, arrivals: Iterable[Arrival]) -> None:
+        """Take records whose outcomes are reported elsewhere."""
+        deque(self.admit(arrivals), maxlen=0)
+
     def time_out(self, now: int, keys: Sequence[str] | None = None) -> Iterator[Outcome]:
         """Report, once each, the waits of these keys or of all that have lasted too long by ``now``."""
         effect, limit = self._timeout
@@ -78,25 +83,32 @@ class Rooms:
         return None if earliest == _REPORTED else earliest + self._timeout.micros
 
 
-def settle(arrivals: Sequence[Arrival], timeout: Timeout | None) -> tuple[list[Outcome], list[Arrival]]:
-    """Split a stretch of records into outcomes that need no state, and the arrivals that the state must see.
+def digest(arrivals: Sequence[Arrival], timeout: Timeout | None) -> list[Arrival]:
+    """At most six arrivals per key that leave any room as the whole stretch would.
 
-    A live record is sure to wait if it follows a live record of its own side or a tombstone of the
-    other. From a key's first such record on, its room is known. The records up to the last such one
-    are settled, and that one goes on in their stead to reset the room.
+    After a key's first live record the room is either empty or holds that record. Both cases are played
+    through to its last live record, whose ``ending`` says for each whether it is left waiting. Of the
+    tombstones before the first and after the last, only each side's latest can matter.
     """
-    previous, first, last = {}, {}, {}
-    for row, key, side, is_tombstone, _, _ in arrivals:
-        if key in previous and not is_tombstone and (side == previous[key][0]) != previous[key][1]:
-            first.setdefault(key, row)
-            last[key] = row
-        previous[key] = (side, is_tombstone)
-
-    inside, edges = [], []
+    live = [arrival for arrival in arrivals if not arrival[3]]
+    first = {arrival[1]: arrival for arrival in reversed(live)}
+    last = {arrival[1]: arrival for arrival in live}
+
+    middle, edges = [], {}
     for arrival in arrivals:
-        row, key = arrival[:2]
-        start, end = first.get(key, -1), last.get(key, -1)
-        (inside if start < row <= end else edges).append(arrival)
-        if start < end and row in (start, end):
-            (inside if row == start else edges).append((*arrival[:-1], True))
-    return list(Rooms(timeout).admit(inside)), edges
+        row, key, side, is_tombstone, _, _ = arrival
+        begun = key in first and row > first[key][0]
+        if begun and row <= last[key][0]:
+            middle.append(arrival)
+        else:
+            edges[key, side, is_tombstone, begun] = arrival
+
+    cases = Rooms(timeout), Rooms(timeout, first.values())
+    for rooms in cases:
+        rooms.pass_over(middle)
+    endings = (
+        (row, key, side, False, now, [key in rooms.stores[side] for rooms in cases])
+        for row, key, side, _, now, _ in last.values()
+        if row != first[key][0]
+    )
+    return sorted([*edges.values(), *endings])

@@ -11,7 +11,7 @@ from random import Random
 
 from reelgate.schemas import MOVIE
 from tests.support.formats import frame, registered, text, varint
-from tests.support.tables import HOUR, MICROSECOND, START, by_table, movie, rating
+from tests.support.tables import HOUR, MICROSECOND, START, by_table, movie, rating, story
 
 _KEYS = [None, "", " ", "k1 ", "K1", " K2", "é", "É", "e\u0301", "\uffff", "𝒳", "x" * 300]
 _KEYS += [f"k{number}" for number in range(70)] + [f"K{number}" for number in range(3, 20)]
@@ -19,6 +19,16 @@ _TITLES = ["", "null", "A", "A", "a", 'say "hi"\n\\', "Überfahrt 🎬", "\x00",
 _SCORES = [-(2**31), -1, 0, 12, 50, 50, 51, 51, 65, 80, 80, 100, 101, 2**31 - 1]
 _DELAYS = [timedelta(0)] * 6 + [HOUR, HOUR + MICROSECOND, HOUR / 2, -HOUR / 3, 30 * HOUR, -2000 * HOUR]
 
+HOT_KEYS = {
+    "random": story("random", Random(1).choices("MMRRRmr", k=900)),
+    "one side only": story("one side", "R" * 900 + "M"),
+    "strictly alternating": story("alternating", "R" + "RM" * 450),
+    "tombstones only": story("tombstones", "M" + "r" * 900 + "R"),
+    "one instant": story("instant", Random(2).choices("MRr", k=900), gap=timedelta(0)),
+    "copies of one record": [*story("copies", "MRMRM"), *[rating("copies", 77, 2)] * 900],
+    "null key": story(None, Random(3).choices("MRm", k=900)),
+}
+
 REGISTRY = [
     registered(1, "Movie", title="string", rating=["null", "int"]),
     registered(2, "Rating", movieId="string", score="int"),

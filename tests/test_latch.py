@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 from itertools import product
-from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from reelgate.job import Job
 from reelgate.operators.pairing import pair, pairs, rated_movies
 from reelgate.schemas import KEY
 from reelgate.settings import DEFAULTS
+from tests.support.awkward import HOT_KEYS
 from tests.support.brute_force import walk
 from tests.support.compare import rows_of
 from tests.support.tables import MICROSECOND, land, movie, rating, story
@@ -27,16 +27,6 @@ EXAMPLES = {
     "Ma Mb": [],
 }
 
-HOT_KEYS = {
-    "random": lambda: story("hot", Random(1).choices("MMRRRmr", k=900)),
-    "one side only": lambda: story("hot", "R" * 900 + "M"),
-    "strictly alternating": lambda: story("hot", "R" + "RM" * 450),
-    "tombstones only": lambda: story("hot", "M" + "r" * 900 + "R"),
-    "one instant": lambda: story("hot", Random(2).choices("MRr", k=900), gap=timedelta(0)),
-    "copies of one record": lambda: [*story("hot", "MRMRM"), *[rating("hot", 77, 2)] * 900],
-    "null key": lambda: story(None, Random(3).choices("MRm", k=900)),
-}
-
 
 def records_of(spark, folder, rows):
     return Job(spark, land(folder, rows), DEFAULTS).records
@@ -82,7 +72,7 @@ def test_every_short_sequence(spark, tmp_path, limit):
 
 @pytest.mark.parametrize("kind", HOT_KEYS)
 def test_a_hot_key_is_split_and_still_paired_exactly(spark, tmp_path, sliced, kind):
-    rows = [*HOT_KEYS[kind](), *story("cold", "MRRmM"), *story("zero", "RM")]
+    rows = [*HOT_KEYS[kind], *story("cold", "MRRmM"), *story("zero", "RM")]
     outcomes = pair(records_of(spark, tmp_path, rows), ["log_offset"], null_keys=True)
     assert_pairs_like_a_loop(outcomes.rows, rows)
     assert outcomes.slicing.flooded == (kind == "copies of one record")

@@ -3,13 +3,14 @@
 from datetime import timedelta
 from itertools import accumulate, pairwise
 
-from hypothesis import given
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelgate.effects import CANCELS, COMPLETES, EXPIRED, OVERDUE
 from reelgate.functions.clock import epoch_micros
 from reelgate.schemas import MOVIE, RATING
-from reelgate.streaming.rooms import Rooms, Timeout, settle
+from reelgate.streaming.rooms import Rooms, Timeout, digest
 from tests.support.brute_force import walk
 from tests.support.tables import movie, rating, story
 
@@ -39,6 +40,7 @@ def arrivals_of(records):
     ]
 
 
+@settings(deadline=None)
 @given(traffic(), TIMEOUTS)
 def test_outcomes_equal_those_of_a_plain_loop(records, timeout):
     expected, _ = walk(records, limit=LIMIT if timeout and timeout.effect == EXPIRED else None)
@@ -46,21 +48,20 @@ def test_outcomes_equal_those_of_a_plain_loop(records, timeout):
     assert outcomes == [(one["effect"], one["log_offset"], one["met"] and one["met"]["log_offset"]) for one in expected]
 
 
+@settings(max_examples=500, deadline=None)
 @given(traffic(), TIMEOUTS, st.lists(st.integers(0, 40), max_size=3), st.sampled_from(["", "M", "R", "MR"]))
-def test_settling_any_slices_first_changes_nothing(records, timeout, cuts, restored):
+def test_a_digest_leaves_any_room_as_its_records_would(records, timeout, cuts, restored):
     arrivals, waiting = arrivals_of(records), arrivals_of(story("a", restored))
-    plain, sliced = Rooms(timeout, waiting), Rooms(timeout, waiting)
-    outcomes = []
+    plain, shortened = Rooms(timeout, waiting), Rooms(timeout, waiting)
     for start, end in pairwise([0, *sorted(cuts), 40]):
-        known, edges = settle(arrivals[start:end], timeout)
-        outcomes += [*known, *sliced.admit(edges)]
-    assert sorted(outcomes) == sorted(plain.admit(arrivals))
-    assert sliced.stores == plain.stores
+        plain.pass_over(arrivals[start:end])
+        shortened.pass_over(digest(arrivals[start:end], timeout))
+        assert shortened.stores == plain.stores
 
 
-def test_only_the_edges_of_a_slice_reach_the_state():
-    known, edges = settle(arrivals_of(story("hot", "MRRMrMM" * 1000)), None)
-    assert len(edges) == 4 and len(known) == 7000 - 3
+@pytest.mark.parametrize("pattern", ["mrMRRMrMmr", "MR", "R", "rm"])
+def test_a_digest_is_short_whatever_the_traffic(pattern):
+    assert len(digest(arrivals_of(story("hot", pattern * 1000)), None)) <= 6
 
 
 def test_when_both_sides_wait_a_pair_clears_both_and_a_tombstone_only_its_own():
