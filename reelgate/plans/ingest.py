@@ -9,11 +9,11 @@ from reelgate.functions.sides import name_of_side
 from reelgate.job import Job
 from reelgate.schemas import KEY, POSITION, TABLES, TOPIC_POSITION, VALUES
 from reelgate.settings import DEFAULTS, Settings
-from reelgate.sinks.tables import read_output
+from reelgate.sinks.tables import insert_missing, read_output
 from reelgate.sources.json_values import decode_json
 from reelgate.sources.records import merge_sides, split_sides
 from reelgate.sources.wire import decode_wire
-from reelgate.storage import PARQUET_OPTIONS, cached
+from reelgate.storage import cached
 from reelgate.streaming.job import StreamJob
 
 
@@ -84,23 +84,15 @@ def parse_json_records(spark: SparkSession, data_dir: str, settings: Settings =
 def archive_inputs_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge both input streams into the table ``archive``, divided by arrival day, with each record exactly once.
 
-    A record may be landed again at any later time, so the state keeps the position of every record.
+    A record may be landed again at any later time. Rather than keep every position in state for ever,
+    each micro-batch is checked against the archive's own days.
     """
     job = StreamJob(spark, data_dir, settings)
     archive = job.output / "archive"
     with job.feed(any_order=True, headers=True) as feed:
-        records = feed.rows.dropDuplicates(list(POSITION)).select(
-            *POSITION,
-            KEY,
-            *VALUES,
-            "is_tombstone",
-            "ts",
-            "arrived_at",
-            "headers",
-            utc_day("arrived_at").alias("arrival_day"),
-        )
-        writer = records.writeStream.format("parquet").options(path=archive.path, **PARQUET_OPTIONS)
-        job.run(feed, writer.partitionBy("arrival_day"))
+        columns = [*POSITION, KEY, *VALUES, "is_tombstone", "ts", "arrived_at", "headers"]
+        records = feed.rows.select(*columns, utc_day("arrived_at").alias("arrival_day"))
+        job.each_batch(feed, records, lambda batch, _: insert_missing(batch, archive, list(POSITION), "arrival_day"))
     return read_output(archive, records.schema)
 
 

@@ -1,4 +1,4 @@
-"""Plain Parquet outputs: tables that a rerun replaces, and logs that grow batch by batch."""
+"""Plain Parquet outputs: tables that a rerun replaces, and tables that grow batch by batch."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -18,6 +18,19 @@ def replace_table(rows: DataFrame, folder: Folder, *partition_by: str) -> DataFr
     return read_output(folder, rows.schema)
 
 
+def insert_missing(rows: DataFrame, folder: Folder, identity: list[str], day: str) -> None:
+    """Append, once each, the rows that a table divided by ``day`` lacks. Repeating it adds nothing.
+
+    Rows of one identity must share their day, because only the days that occur in ``rows`` are searched.
+    """
+    new = rows.dropDuplicates(identity)
+    if stored := set(folder.names()):
+        days = rows.selectExpr(f"concat('{day}=', {day})").distinct().collect()
+        paths = [(folder / name).path for (name,) in days if name in stored]
+        new = new.join(folder.spark.read.schema(rows.select(identity).schema).parquet(*paths), identity, "left_anti")
+    table_writer(new.hint("rebalance", day)).mode("append").partitionBy(day).save(folder.path)
+
+
 class BatchLog:
     """A table with one folder per batch. Writing a batch again replaces it, so it counts exactly once."""
 

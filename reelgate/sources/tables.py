@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgate.schemas import Schema, ddl
@@ -9,15 +10,29 @@ from reelgate.storage import Folder
 
 
 class SchemaMismatch(ValueError):
-    """An input lacks a column of its fixed schema or holds it in another type."""
-
-
-def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """The schema's columns of a table, after checking that it has them.
+    """An input lacks a column of its fixed schema or holds it in another type.
 
     Spark would read a missing column as null, which here would turn every record into a tombstone.
     """
+
+
+def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The schema's columns of a table, after checking that it has them."""
     table = spark.read.parquet(path)
+    _check(table, path, schema)
+    return table.select(*schema)
+
+
+def check_landed_files(folder: Folder, schema: Schema) -> None:
+    """Check the schema of the files in and below a landing folder, if any have come yet."""
+    try:
+        _check(folder.spark.read.parquet(folder.path, recursiveFileLookup=True), folder.path, schema)
+    except AnalysisException as fault:
+        if fault.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+
+
+def _check(table: DataFrame, path: str, schema: Schema) -> None:
     found = dict(table.dtypes)
     faults = [
         f"{name} is {found.get(name, 'missing')}, expected {kind}"
@@ -26,7 +41,6 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     ]
     if faults:
         raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
-    return table.select(*schema)
 
 
 def stream_table(folder: Folder, schema: Schema, options: Mapping[str, str] | None = None) -> DataFrame:

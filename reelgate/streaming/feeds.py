@@ -56,13 +56,11 @@ class Feed:
 
 
 def watched_feed(
-    rows: DataFrame, order_by: str | None, clock: ArrivalClock, slice_length: timedelta, size: int | None
+    rows: DataFrame, order_by: str | None, clock: ArrivalClock, slice_length: timedelta, ends: bool
 ) -> Feed:
-    """A feed of whatever the sources deliver: ``size`` rows or, if that is None, without end."""
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark) if size is None else _partitions_for(size, spark)
+    """A feed of whatever the sources deliver."""
     layout = Layout(_LIVE_KEY_GROUPS, _time_slice(order_by, micros(slice_length)) if order_by else None)
-    return Feed(rows, order_by, clock, partitions, layout, ends=size is not None)
+    return Feed(rows, order_by, clock, shuffle_partitions(rows.sparkSession), layout, ends)
 
 
 class ReplayFeed(Feed):

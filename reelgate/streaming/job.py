@@ -9,7 +9,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from reelgate.effects import EXPIRED, REJECTED
@@ -22,7 +21,7 @@ from reelgate.sinks.keyed import KeyedTable, open_table
 from reelgate.sinks.tables import BatchLog
 from reelgate.sources import kafka
 from reelgate.sources.records import INPUTS, merge_sides
-from reelgate.sources.tables import stream_table
+from reelgate.sources.tables import check_landed_files, stream_table
 from reelgate.storage import Folder, cached
 from reelgate.streaming.clock import ArrivalClock
 from reelgate.streaming.feeds import Feed, ReplayFeed, watched_feed
@@ -82,8 +81,7 @@ class StreamJob(Job):
         clock = ArrivalClock(self.checkpoint / "heartbeats", settings.clock_skew if live else timedelta(0))
         if live or any_order:
             rows = combine(*(trimmed(self._stream(name)) for name in tables))
-            size = None if live else combine(*map(self.table, tables)).count()
-            feed = watched_feed(rows, order_by, clock, settings.slice_length, size)
+            feed = watched_feed(rows, order_by, clock, settings.slice_length, ends=not live)
         else:
             landed = {name: trimmed(self.table(name)) for name in tables}
             drain = self._holding_time(order_by) is not None
@@ -94,7 +92,9 @@ class StreamJob(Job):
     def _stream(self, table: str) -> DataFrame:
         settings = self.settings
         if settings.source != KAFKA:
-            return stream_table(Folder(self.spark, self.path(table)), TABLES[table], settings.source_options)
+            landing = Folder(self.spark, self.path(table))
+            check_landed_files(landing, TABLES[table])
+            return stream_table(landing, TABLES[table], settings.source_options)
         if "topic" not in TABLES[table]:
             raise ValueError(f"{table} cannot be read from Kafka; use a job that decodes bytes or JSON")
         return kafka.as_landed(kafka.stream_topics(self.spark, settings.topics, settings.source_options), table)
@@ -151,12 +151,6 @@ class StreamJob(Job):
         )
         return count_output(fail_on_rejects(outcomes) if settings.strict else outcomes, settings.threshold)
 
-    def run(self, feed: Feed, writer: DataStreamWriter) -> None:
-        """Run a query under this job's name and checkpoint, and record its progress."""
-        name = self.settings.job_name or f"reelgate-{self._stream_id}"
-        writer = writer.queryName(name).option("checkpointLocation", self.checkpoint.path)
-        run_query(writer, feed, self.settings.commit_interval, ProgressLog(self.metrics))
-
     def each_batch(
         self,
         feed: Feed,
@@ -175,7 +169,13 @@ class StreamJob(Job):
             feed.advance(until)
 
         feed.advance(until)
-        self.run(feed, rows.writeStream.outputMode(mode).foreachBatch(write_and_advance))
+        writer = (
+            rows.writeStream.queryName(self.settings.job_name or f"reelgate-{self._stream_id}")
+            .option("checkpointLocation", self.checkpoint.path)
+            .outputMode(mode)
+            .foreachBatch(write_and_advance)
+        )
+        run_query(writer, feed, self.settings.commit_interval, ProgressLog(self.metrics))
 
     def append(
         self,
