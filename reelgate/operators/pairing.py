@@ -34,11 +34,14 @@ def pair(
 
     :param remember: the columns of a waiting record that ``met`` should show.
     :param null_keys: whether records without a key are reported too. They never pair.
+    :param sized_like: a cheaper table to look for hot keys in. Its cuts may fall after a key's last
+        record, so the outcomes then lack ``is_last`` and ``waiting``.
     """
     if not null_keys:
         records = records.where(F.isnotnull(KEY))
     sequences = Sequences.of(records, keys, order, sized_like=sized_like)
-    return latch(sequences, SIDES, remember, wait_limits={"": wait_limit})
+    outcomes = latch(sequences, SIDES, remember, wait_limits={"": wait_limit})
+    return outcomes if sized_like is None else outcomes.apply(lambda rows: rows.drop("is_last", "waiting"))
 
 
 def pairs(outcomes: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from reelgate.functions.search import count_leading
 # Session property: a key with no more rows than this is never a reason to cut.
 MIN_HOT_ROWS_PROPERTY = "spark.reelgate.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 250_000
-# A key with more rows than this is hot even if every core has as much to do.
 _MAX_TASK_ROWS = 8_000_000
 # An input below this many bytes per row of the minimum is not worth sampling.
 _BYTES_PER_ROW = 128
@@ -42,12 +41,14 @@ class Slicing:
     :param hot: whether a row's key may be cut at all.
     :param part: counts a key's slices and their tails up to 0, its last slice; null for other keys.
     :param cuts: the number of cuts, and so of tails.
+    :param uncut_rows: about how many rows a key can have and yet stay whole.
     :param flooded: whether the copies of some single row would fill a tail. No cut divides those.
     """
 
     hot: Column
     part: Column
     cuts: int
+    uncut_rows: int
     flooded: bool
 
     def numbered(self, rows: DataFrame) -> DataFrame:
@@ -62,15 +63,15 @@ def find_slicing(
     order: Sequence[str],
     *,
     sized_like: DataFrame | None = None,
-    batches: int = 1,
+    max_task_rows: int = _MAX_TASK_ROWS,
 ) -> Slicing | None:
     """Sample the rows and cut their hot keys; None if there are none.
 
     :param sized_like: a cheaper table with about the same rows, to sample instead as far as it has the columns.
-    :param batches: in how many consecutive parts the rows will be processed.
+    :param max_task_rows: a key with more rows than this is hot even if every core has as much to do.
     """
     like = rows if sized_like is None else sized_like
-    size = _slice_size(like, keys, batches)
+    size = _slice_size(like, keys, max_task_rows)
     if size is None:
         return None
     if set(order) <= set(like.columns):
@@ -88,7 +89,8 @@ def find_slicing(
     table = F.from_json(F.lit(f"[{','.join(entries)}]"), ArrayType(entry), _EXACT_TIMES)
     hot = F.expr(f"xxhash64({', '.join(keys)}) in ({', '.join(f'{code}L' for code, _ in marks)})")
     part = _part(table, len(marks), max(map(len, marks.values())), keys, order)
-    return Slicing(hot, F.when(hot, part), len(cuts), flooded=any(cut.tail == cut.place for cut in cuts))
+    flooded = any(cut.tail == cut.place for cut in cuts)
+    return Slicing(hot, F.when(hot, part), len(cuts), round(2 * size), flooded)
 
 
 def _part(table: Column, entries: int, most_marks: int, keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -107,7 +109,7 @@ def _part(table: Column, entries: int, most_marks: int, keys: Sequence[str], ord
     return F.transform(F.array(F.element_at(table, found)), within)[0]
 
 
-def _slice_size(rows: DataFrame, keys: Sequence[str], batches: int) -> float | None:
+def _slice_size(rows: DataFrame, keys: Sequence[str], max_task_rows: int) -> float | None:
     """How many rows a slice should have, or None if no key has more than a core's fair share."""
     spark = rows.sparkSession
     least = int(spark.conf.get(MIN_HOT_ROWS_PROPERTY, str(_DEFAULT_MIN_HOT_ROWS)))
@@ -119,7 +121,7 @@ def _slice_size(rows: DataFrame, keys: Sequence[str], batches: int) -> float | N
     if sampled is None:
         return None
     total = sampled / rate
-    share = max(least, min(total / batches / spark.sparkContext.defaultParallelism, _MAX_TASK_ROWS))
+    share = max(least, min(total / spark.sparkContext.defaultParallelism, max_task_rows))
     return max(share / _SLICES_PER_SHARE, 1.1 * total / MAX_CUTS) if largest / rate > share else None
 
 

@@ -94,7 +94,8 @@ def rated_movies_incremental(
 
     Each load appends to ``rated_movies`` and is then merged into the keyed table ``waiting``. That merge
     commits it: a finished load is skipped, and an interrupted one is redone from the same state.
-    ``carried`` tells whether a pair's partner came in an earlier load.
+    ``carried`` tells whether a pair's partner came in an earlier load. A scheduler that has one
+    load at a time calls ``run_load``.
     """
     job = Job(spark, data_dir, settings)
     rated = BatchLog(job.output / "rated_movies")

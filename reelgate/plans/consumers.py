@@ -89,11 +89,13 @@ def stale_approvals(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
-def late_record_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def late_record_corrections(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, repair_no: int = 1
+) -> DataFrame:
     """Repair event-time output that was made without the late records: the pairs to retract and the pairs to add.
 
     The keyed table ``rated_pairs`` first holds the provisional result. The ``corrections`` are written
-    beside it and merged into it once, after which it holds the final result.
+    beside it and merged into it, once for each ``repair_no``, after which it holds the final result.
     """
     job = Job(spark, data_dir, settings)
     members = member_positions()
@@ -111,8 +113,8 @@ def late_record_corrections(spark: SparkSession, data_dir: str, settings: Settin
     balance = signed.groupBy(*final.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
     differences = balance.selectExpr(*final.columns, "if(sign > 0, 'add', 'retract') as change_kind")
     corrections = KeyedTable(job.output / "corrections", differences.schema, list(members))
-    corrections.replace(0, differences)
-    table.merge(1, corrections.read().withColumn(DELETED, F.col("change_kind") == "retract"))
+    corrections.replace(repair_no, differences)
+    table.merge(repair_no, corrections.read().withColumn(DELETED, F.col("change_kind") == "retract"))
     return corrections.read()
 
 

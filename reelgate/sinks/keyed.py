@@ -84,7 +84,7 @@ class KeyedTable:
     def _commit(self, version: int, snapshot: list[str], changes: list[str]) -> None:
         layout = {"keys": self._keys, "schema": self._schema.jsonValue()}
         commit = {"version": version, "snapshot": snapshot, "changes": changes, **layout}
-        (self._folder / "commits").write_text(f"{version:020d}.json", json.dumps(commit))
+        self._written.append((self._folder / "commits").write_text(f"{version:020d}.json", json.dumps(commit)))
         self.version, self._snapshot, self._changes = version, snapshot, changes
 
 

@@ -65,7 +65,7 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_text(self, name: str, text: str) -> "OwnFolder":
         """Add a new file so that readers see either all of it or none of it."""
         draft = self / f".{name}.{uuid.uuid4().hex}"
         system, path = draft._resolve()
@@ -74,7 +74,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self / name)
+        written = OwnFolder(self.spark, (self / name).path)
+        draft.move_to(written)
+        return written
 
     def new_child(self, prefix: str) -> "OwnFolder":
         """A folder below this one that no other run uses."""
@@ -82,7 +84,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run named and filled itself, and so the only kind that can be removed."""
+    """A folder or file that this run made itself, and so the only kind that can be removed."""
 
     def remove(self) -> None:
         system, path = self._resolve()

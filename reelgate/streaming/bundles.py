@@ -3,6 +3,8 @@
 Spark hands rows to a stateful processor one Python object at a time. So a group's records are
 first put in order and packed into a *bundle*, one Arrow table in a single value. State entries and
 outcomes are bundles too, and only the few columns that decide the pairing ever leave Arrow.
+
+A *parcel* is a row with a bundle, its kind, and the key group and slice that it belongs to.
 """
 
 import sys

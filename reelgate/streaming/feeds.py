@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgate.functions.clock import epoch_micros, micros
-from reelgate.operators.slicing import find_slicing
+from reelgate.operators.slicing import Slicing, find_slicing
 from reelgate.schemas import KEY, POSITION
 from reelgate.session import shuffle_partitions
 from reelgate.sources.replay import Replay, Timeline
@@ -28,7 +28,7 @@ _STEP_ROWS_PER_PARTITION = 1_000_000
 _MIN_ROWS_PER_PARTITION = 25_000
 _MIN_GROUPS_PER_PARTITION = 8
 _ROWS_PER_KEY_GROUP = 4_000
-_ROWS_PER_TIME_SLICE = 100_000
+_MIN_ROWS_PER_BUNDLE, _ROWS_PER_BUNDLE = 200, 1_000_000
 _DRIFT_IN_STEPS = 0.25
 
 
@@ -90,12 +90,10 @@ class ReplayFeed(Feed):
         steps = math.ceil(timeline.rows / partitions / _STEP_ROWS_PER_PARTITION)
         steps = min(max(steps, 1 if pauses else _MIN_STEPS), _MAX_STEPS)
 
-        layout = Layout(max(_MIN_GROUPS_PER_PARTITION * partitions, timeline.rows // _ROWS_PER_KEY_GROUP))
-        slicing = order_by and find_slicing(combine(*tables.values()), [KEY], [order_by, *POSITION], batches=steps)
-        if slicing:
-            # The number of sampled cuts is limited, so on a very large input time divides the slices further.
-            finer = _time_slice(order_by, max(1, timeline.span * _ROWS_PER_TIME_SLICE // timeline.rows))
-            layout = Layout(layout.key_groups, slicing.part + finer)
+        slicing = order_by and find_slicing(
+            combine(*tables.values()), [KEY], [order_by, *POSITION], max_task_rows=_ROWS_PER_BUNDLE
+        )
+        layout = _layout_for(timeline, partitions, order_by, slicing)
         if slicing and slicing.flooded:
             # A stream cannot thin out copies before its first shuffle, so a flood of them is not landed.
             tables = {name: table.distinct() for name, table in tables.items()}
@@ -122,5 +120,21 @@ def _partitions_for(rows: int, spark: SparkSession) -> int:
     return min(max(1, busy_cores, rows // _STEP_ROWS_PER_PARTITION), shuffle_partitions(spark))
 
 
+def _layout_for(timeline: Timeline, partitions: int, order_by: str | None, slicing: Slicing | None) -> Layout:
+    """Key groups and slices whose bundles are neither too large for a task nor too small to be worth making."""
+
+    def by_time(pieces: int) -> Column:
+        return _time_slice(order_by, timeline.span // pieces + 1) if pieces > 1 else F.lit(0)
+
+    # The number of sampled cuts is limited, so on a very large input time has to divide the keys further.
+    uncut_pieces = math.ceil(slicing.uncut_rows / _ROWS_PER_BUNDLE) if slicing else 1
+    group_rows = max(_ROWS_PER_KEY_GROUP, uncut_pieces * _MIN_ROWS_PER_BUNDLE)
+    key_groups = max(_MIN_GROUPS_PER_PARTITION * partitions, timeline.rows // group_rows)
+    if not slicing:
+        return Layout(key_groups)
+    of_cut_keys = slicing.part + by_time(math.ceil(timeline.rows / _ROWS_PER_BUNDLE))
+    return Layout(key_groups, F.coalesce(of_cut_keys, by_time(uncut_pieces)) if uncut_pieces > 1 else of_cut_keys)
+
+
 def _time_slice(timestamp: str, length: int) -> Column:
     return F.expr(f"unix_micros({timestamp}) div {length}")

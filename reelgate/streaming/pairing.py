@@ -4,11 +4,11 @@ Micro-batches count as they come, and within one the records are taken in order.
 the batch pairing as long as no record is read in a later micro-batch than one that follows it;
 ``reelgate.streaming.ordering`` enforces that where the inputs do not.
 
-**Key groups.** Every call from Python into the state store costs a round trip, which for one entry
-per key is most of the work. So keys are hashed into groups, and each store has one entry per
-group. With far more groups than keys, an entry holds one key: best for short micro-batches. With
-a few hundred keys per group, long micro-batches run several times as fast. To change the number,
-start a new checkpoint from the job ``export_state``.
+**Key groups.** Each group that a micro-batch touches costs some milliseconds between Spark, Python
+and the state store, and each record only microseconds. So keys are hashed into groups, and each
+store has one entry per group. With far more groups than keys an entry holds one key, which suits
+light traffic over any amount of state. Heavy traffic needs about a thousand waiting records per
+group. To change the number, start a new checkpoint from the table of the job ``export_state``.
 
 **Hot keys.** A hot key is cut into slices, and each slice is reduced to a *digest* of at most six
 records that has the same effect on the state. Only the digests go to the key's group, which answers
