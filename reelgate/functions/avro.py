@@ -40,7 +40,9 @@ def schema_layout(record_name: Column, schema_text: Column) -> Column:
 
 def body_fields(body: Column, layout: Column) -> Column:
     """Whether the body is ``intact``, where its text lies (from 1, in bytes) and its ``number``."""
-    return F.arrow_udf(_read_bodies, "intact boolean, text_start int, text_size int, number int")(body, layout)
+    read = F.arrow_udf(_read_bodies, "intact boolean, text_start int, text_size int, number int")
+    # Otherwise Spark would copy the call into any filter on its result, and read each body twice.
+    return read.asNondeterministic()(body, layout)
 
 
 def _layout(record_name: str, schema_text: str) -> str | None:

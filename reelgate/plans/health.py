@@ -49,19 +49,19 @@ def misrouted_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """
     records = Job(spark, data_dir, settings).records.where(F.isnotnull(KEY))
     per_log = records.groupBy(KEY, *LOG).agg(F.count_distinct("log_offset").alias("records"))
-    keys = per_log.groupBy(KEY).agg(F.collect_list(F.struct(*LOG, "records")).alias("logs"))
+    home = home_partition(F.col(KEY).cast("binary"), settings.topics.partitions)
 
     def partitions(side: str) -> Column:
-        return F.sort_array(F.filter("logs", lambda log: log["side"] == side)["partition_no"])
-
-    homed = keys.withColumn("home_partition", home_partition(F.col(KEY).cast("binary"), settings.topics.partitions))
-    strays = F.filter("logs", lambda log: log["partition_no"] != F.col("home_partition"))["records"]
-    listed = homed.select(
-        KEY,
-        "home_partition",
-        partitions(MOVIE).alias("movie_partitions"),
-        partitions(RATING).alias("rating_partitions"),
-        F.aggregate(strays, F.lit(0).cast("long"), lambda total, more: total + more).alias("stray_records"),
+        return F.sort_array(F.collect_list(F.when(F.col("side") == side, F.col("partition_no"))))
+
+    listed = (
+        per_log.withColumn("home_partition", home)
+        .groupBy(KEY, "home_partition")
+        .agg(
+            partitions(MOVIE).alias("movie_partitions"),
+            partitions(RATING).alias("rating_partitions"),
+            F.sum(F.when(F.col("partition_no") != F.col("home_partition"), F.col("records"))).alias("stray_records"),
+        )
     )
     both_used = F.least(F.size("movie_partitions"), F.size("rating_partitions")) > 0
     never_meet = both_used & ~F.arrays_overlap("movie_partitions", "rating_partitions")

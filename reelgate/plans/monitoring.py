@@ -121,7 +121,7 @@ def consumer_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         .agg(F.count("*").alias("records"), F.min("arrived_at").alias("oldest"), F.max("arrived_at").alias("newest"))
     )
     groups = positions.agg(F.collect_set("group_name")).scalar()
-    per_group = stretches.withColumn("groups", groups).withColumn("group_name", F.explode("groups"))
+    per_group = stretches.withColumn("group_name", F.explode(groups))
     unread = is_unread("start")
     oldest_unread = F.min(F.when(unread, F.col("oldest")))
     return (

@@ -54,7 +54,7 @@ class Settings:
     :param job_name: names the query in Spark's logs and in the metrics table.
     :param checkpoint: where read positions and waiting records are saved; by default in ``output``.
     :param start_from: a table of waiting records with which a new checkpoint begins.
-    :param commit_interval: how often a live job starts a micro-batch. A replay never pauses.
+    :param commit_interval: how often a micro-batch starts.
     :param key_groups: the number of state entries over which the keys are spread. It is fixed at
         the first start; see ``reelgate.streaming.pairing`` for how to choose it.
     :param slice_length: a live job cuts every key into slices of this length, so that no task has

@@ -25,7 +25,7 @@ _LIVE_KEY_GROUPS = 2**48
 # A replay is laid out for the size of its tables.
 _MIN_STEPS, _MAX_STEPS = 2, 24
 _STEP_ROWS_PER_PARTITION = 1_000_000
-_MIN_ROWS_PER_PARTITION = 25_000
+_MIN_ROWS_PER_PARTITION = 5_000
 _MIN_GROUPS_PER_PARTITION = 8
 _ROWS_PER_KEY_GROUP = 4_000
 _MIN_ROWS_PER_BUNDLE, _ROWS_PER_BUNDLE = 200, 1_000_000

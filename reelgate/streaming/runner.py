@@ -18,6 +18,8 @@ _STATE_PROPERTIES = {
     ),
     # A commit then uploads only the micro-batch's writes; snapshots are taken in the background.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A row on its way to the state holds a whole bundle of records, so few of them make a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
@@ -31,8 +33,7 @@ class Interrupted(RuntimeError):
 
 def run_query(writer: DataStreamWriter, feed: Feed, commit_interval: timedelta, progress: ProgressLog) -> None:
     """Run until the feed has nothing more to give or, for a live one, until the query is stopped."""
-    interval = timedelta(0) if feed.ends else commit_interval
-    writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
+    writer = writer.trigger(processingTime=f"{commit_interval // timedelta(milliseconds=1)} milliseconds")
     properties = {**_STATE_PROPERTIES, "spark.sql.shuffle.partitions": str(feed.partitions)}
     with _starting, overridden(feed.rows.sparkSession, properties):
         query = writer.start()
