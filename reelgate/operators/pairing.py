@@ -39,6 +39,7 @@ def pair(
     """
     if not null_keys:
         records = records.where(F.isnotnull(KEY))
+        sized_like = None if sized_like is None else sized_like.where(F.isnotnull(KEY))
     sequences = Sequences.of(records, keys, order, sized_like=sized_like)
     outcomes = latch(sequences, SIDES, remember, wait_limits={"": wait_limit})
     return outcomes if sized_like is None else outcomes.apply(lambda rows: rows.drop("is_last", "waiting"))

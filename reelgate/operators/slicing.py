@@ -110,7 +110,7 @@ def _part(table: Column, entries: int, most_marks: int, keys: Sequence[str], ord
 
 
 def _slice_size(rows: DataFrame, keys: Sequence[str], max_task_rows: int) -> float | None:
-    """How many rows a slice should have, or None if no key has more than a core's fair share."""
+    """How many rows a slice should have, or None if no key has more than half of a core's share of the work."""
     spark = rows.sparkSession
     least = int(spark.conf.get(MIN_HOT_ROWS_PROPERTY, str(_DEFAULT_MIN_HOT_ROWS)))
     if _input_bytes(rows) < least * _BYTES_PER_ROW:
@@ -121,7 +121,7 @@ def _slice_size(rows: DataFrame, keys: Sequence[str], max_task_rows: int) -> flo
     if sampled is None:
         return None
     total = sampled / rate
-    share = max(least, min(total / spark.sparkContext.defaultParallelism, max_task_rows))
+    share = max(least, min(total / spark.sparkContext.defaultParallelism / 2, max_task_rows))
     return max(share / _SLICES_PER_SHARE, 1.1 * total / MAX_CUTS) if largest / rate > share else None
 
 

@@ -19,7 +19,8 @@ from reelgate.schemas import ARRIVAL_ORDER, EVENT_ORDER, KEY, POSITION, WAITING
 from reelgate.settings import DEFAULTS, Settings
 from reelgate.sinks.keyed import DELETED, KeyedTable
 from reelgate.sinks.tables import BatchLog
-from reelgate.sinks.topics import encoded
+from reelgate.sinks.topics import encoded, topic_records
+from reelgate.sources.wire import decode_wire
 from reelgate.storage import cached
 
 LOAD_CUTS = (datetime(2024, 3, 11, tzinfo=UTC), datetime(2024, 3, 21, tzinfo=UTC))
@@ -39,6 +40,17 @@ def rated_movies_batch(spark: SparkSession, data_dir: str, settings: Settings =
         return job.save(rated.hint("rebalance", "arrival_day"), "rated_movies", "arrival_day")
 
 
+def rated_movies_wire_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Backfill straight from the topics' raw bytes, with the same encoded records as the streaming job from bytes.
+
+    Unreadable records are left to ``quarantine_wire_records``. Replaces the table ``rated_movies``.
+    """
+    job = Job(spark, data_dir, settings)
+    decoded = decode_wire(job.table("wire_records"), job.table("registry_schemas"), settings.topics)
+    outcomes = job.pair(decoded.where(F.isnull("reason")), sized_like=decoded).rows
+    return job.save(topic_records(outcomes, settings.threshold, settings.topics), "rated_movies")
+
+
 def rated_movies_event_time(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the history in the order of the senders' clocks, so that delays in transport change no pair.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgate.effects import CANCELS, COMPLETES, NO_EFFECT, OF_EVERY_RECORD, REJECTED, STARTS_WAITING
@@ -12,7 +12,7 @@ from reelgate.functions.sides import name_of_side
 from reelgate.job import Job
 from reelgate.operators.pairing import left_waiting, publishes
 from reelgate.plans.streams import REPORTED, gate_outputs
-from reelgate.schemas import KEY, POSITION, VALUES, WAITING
+from reelgate.schemas import KEY, MOVIE, POSITION, RATING, VALUES, WAITING
 from reelgate.settings import DEFAULTS, REPLAY, Settings
 from reelgate.sinks.keyed import KeyedTable
 from reelgate.sinks.tables import BatchLog
@@ -163,3 +163,25 @@ def compact_changelog(spark: SparkSession, data_dir: str, settings: Settings = D
     stored = stored_records(job.table("store_changelog").distinct(), settings.stores)
     snapshot = stored.withColumn("in_both", F.count("*").over(Window.partitionBy(KEY)) > 1)
     return job.save(snapshot, "waiting").select("store", KEY, *VALUES, "ts", "writes", "in_both")
+
+
+def stranded_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the keys that an earlier run left with both a movie and a rating waiting, and whether the two would pass.
+
+    A consumer that pairs within partitions never brings together records that were misrouted. Recovery
+    does not publish them either, and the key's next pair clears both, so they have to be settled before it.
+    """
+    stored = stored_records(Job(spark, data_dir, settings).table("store_changelog"), settings.stores)
+
+    def of(side: str, name: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(name)))
+
+    keys = stored.groupBy(KEY).agg(
+        of(MOVIE, "title").alias("title"),
+        of(RATING, "score").alias("score"),
+        of(MOVIE, "partition_no").alias("movie_partition"),
+        of(RATING, "partition_no").alias("rating_partition"),
+        F.max("arrived_at").alias("stranded_since"),
+    )
+    stranded = keys.where(F.isnotnull("title") & F.isnotnull("score"))
+    return stranded.withColumn("would_pass", F.col("score") > settings.threshold)

@@ -9,17 +9,29 @@ PUBLISHED_BY_PHASE = f"""
     {PAIRING}
     SELECT {RATED}, if(arrival_day < DATE '2024-03-21', 'backfill', 'stream') AS phase FROM pairs WHERE score > 50"""
 
-STORE_SNAPSHOT = """
-    SELECT store, movie_key, title, rating, movie_id, score, ts, writes,
-        count(*) OVER (PARTITION BY movie_key) = 2 AS in_both
-    FROM (
+_STORED = """(
+    SELECT * FROM (
         SELECT *, count(*) OVER (PARTITION BY store, movie_key) AS writes
         FROM (SELECT DISTINCT * FROM store_changelog)
         QUALIFY row_number() OVER (PARTITION BY store, movie_key ORDER BY arrived_at, partition_no, log_offset) = writes
     )
-    WHERE store = 'MOVIES-STORE' AND title IS NOT NULL OR store = 'RATINGS-STORE' AND score IS NOT NULL"""
+    WHERE store = 'MOVIES-STORE' AND title IS NOT NULL OR store = 'RATINGS-STORE' AND score IS NOT NULL
+    )"""
+
+STORE_SNAPSHOT = f"""
+    SELECT store, movie_key, title, rating, movie_id, score, ts, writes,
+        count(*) OVER (PARTITION BY movie_key) = 2 AS in_both
+    FROM {_STORED}"""
+
+IN_BOTH_STORES = f"""
+    WITH kept AS MATERIALIZED {_STORED}
+    SELECT movie_key, m.title, r.score, m.partition_no AS movie_partition, r.partition_no AS rating_partition,
+        greatest(m.arrived_at, r.arrived_at) AS stranded_since, r.score > 50 AS would_pass
+    FROM kept m JOIN kept r USING (movie_key)
+    WHERE m.store = 'MOVIES-STORE' AND r.store = 'RATINGS-STORE'
+    """
 
-_RESTORED = f"(SELECT *, if(store = 'MOVIES-STORE', 'movie', 'rating') AS side FROM ({STORE_SNAPSHOT}))"
+_RESTORED = f"(SELECT *, if(store = 'MOVIES-STORE', 'movie', 'rating') AS side FROM {_STORED})"
 PUBLISHED_AFTER_RECOVERY = f"""
     {pairing(restored=_RESTORED)}
     SELECT {RATED}, met_n < 0 AS restored FROM pairs WHERE score > 50"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgate.functions.frames import movie_frame
+from reelgate.operators.pairing import rated_movies
 from reelgate.schemas import KEY, TOPIC_POSITION
 from reelgate.settings import Topics
 
@@ -16,6 +17,12 @@ def encoded(rated: DataFrame, topics: Topics) -> DataFrame:
     return rated.withColumns({"key_bytes": F.col(KEY).cast("binary"), "value_bytes": value})
 
 
+def topic_records(outcomes: DataFrame, threshold: int, topics: Topics) -> DataFrame:
+    """The published movies among outcomes of decoded records: encoded, with the completing record's envelope."""
+    rated = rated_movies(outcomes, threshold, "topic", "headers")
+    return encoded(rated, topics).select("key_bytes", "value_bytes", *TOPIC_POSITION, "ts", "headers")
+
+
 def as_messages(frames: DataFrame) -> DataFrame:
     """Encoded results in the form that Spark's Kafka sink takes.
 

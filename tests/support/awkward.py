@@ -41,6 +41,7 @@ REGISTRY = [
     {"schema_id": 9, "record_name": "Movie", "schema_text": "{not a schema"},
 ]
 
+# Deliberately corrupted values, made up for the tests.
 _DAMAGED_FRAMES = [
     b"",
     b"\x00\x00\x00\x01",
@@ -57,6 +58,7 @@ _DAMAGED_FRAMES = [
     frame(-4, b"short"),
 ]
 
+# Deliberately corrupted or unusual texts, made up for the tests.
 _DAMAGED_JSON = [
     *("", " ", "null", "7", '"text"', "[]", "{}", "1,2", "1]", '1,"x":2', "\ufeff{}", "{", '{"title":"cut'),
     *(

@@ -62,3 +62,12 @@ def crashing_after(owner: type, method: str, calls: int) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
         patch.setattr(owner, method, failing)
         yield
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as it does when executors die."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelgate.operators.components import connected_components
 from reelgate.operators.sequences import Sequences, highest, latest, tally, upcoming
-from reelgate.plans import audits, backfill
+from reelgate.plans import audits, backfill, ingest
 from reelgate.session import overridden
 from reelgate.settings import Settings
 from reelgate.sinks.keyed import KeyedTable, open_table
@@ -66,12 +66,13 @@ def test_keyed_table_inserts_updates_deletes_and_compacts(spark, tmp_path):
     assert dict(open_table(folder).collect()) == expected
 
 
-def test_an_input_with_a_missing_or_mistyped_column_is_refused(spark, tmp_path):
+@pytest.mark.parametrize("job", [backfill.rated_movies_batch, ingest.archive_inputs_stream])
+def test_an_input_with_a_missing_or_mistyped_column_is_refused(spark, tmp_path, job):
     data_dir, changed = land(tmp_path, story("k", "MR")), str(tmp_path / "changed")
     movies = spark.read.parquet(f"{data_dir}/movie_records.parquet")
     movies.drop("title").withColumn("rating", F.lit("five")).write.parquet(changed)
     with pytest.raises(SchemaMismatch, match="title is missing, expected string; rating is string, expected int"):
-        backfill.rated_movies_batch(spark, data_dir, Settings(inputs={"movie_records": changed}))
+        job(spark, data_dir, Settings(inputs={"movie_records": changed}))
 
 
 def test_a_ledger_that_does_not_balance_fails(spark):

@@ -72,6 +72,12 @@ def test_decoded_tables_can_feed_the_backfill(spark, awkward_dir, tmp_path):
     assert_same_rows(rated, pick(published(readable), rated.columns))
 
 
+def test_backfill_from_bytes_to_bytes(spark, awkward_dir, sliced):
+    result = backfill.rated_movies_wire_batch(spark, awkward_dir)
+    readable = (each for each in decoded_wire(awkward_dir) if not each["reason"])
+    assert_same_rows(result, pick(with_bytes(published(readable)), result.columns))
+
+
 def test_stream_from_bytes_to_bytes(spark, awkward_dir, tmp_path):
     records = decoded_wire(awkward_dir)
     result = streams.rated_movies_wire_stream(spark, awkward_dir, Settings(output=str(tmp_path)))

@@ -1,9 +1,11 @@
 """Crashes, reruns and starts from saved state lose nothing and double nothing."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelgate.operators.pairing import RATED
@@ -15,7 +17,7 @@ from reelgate.sinks.tables import BatchLog
 from reelgate.sources.changelog import stored_records
 from tests.support.brute_force import distinct, published, walk
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
-from tests.support.live import crashing_after, output_table
+from tests.support.live import crashing_after, lose_executors, output_table
 from tests.support.tables import HOUR, START, land, pick, read_records, story
 
 
@@ -41,12 +43,29 @@ def test_stream_survives_a_crash_between_output_and_commit(spark, awkward_dir, s
     assert set((tmp_path / "out/rated_movies").rglob("*")) == files
 
 
+@pytest.mark.parametrize("job", [backfill.rated_movies_batch, streams.rated_movies_aligned_stream])
+def test_jobs_survive_losing_their_executors_after_every_write(spark, awkward_dir, settings, sliced, monkeypatch, job):
+    save = DataFrameWriter.save
+
+    def save_and_lose_executors(writer, path):
+        save(writer, path)
+        lose_executors(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_lose_executors)
+    result = job(spark, awkward_dir, settings)
+    assert_same_rows(result.select(*RATED), pick(published(read_records(awkward_dir)), RATED))
+    assert_rejects_are_set_aside(spark, settings, awkward_dir)
+
+
 def test_counters_count_a_redone_micro_batch_once(spark, awkward_dir, settings):
     with crashing_after(KeyedTable, "merge", calls=1):
         monitoring.job_counters_stream(spark, awkward_dir, settings)
     counters = monitoring.job_counters_stream(spark, awkward_dir, settings)
     assert_same_rows(counters, sql_rows(awkward_dir, monitoring_sql.DAILY_COUNTS))
 
+    with pytest.raises(ValueError, match="another checkpoint"):
+        monitoring.job_counters_stream(spark, awkward_dir, replace(settings, checkpoint=f"{settings.output}/other"))
+
 
 def test_interrupted_and_finished_loads_can_be_repeated(spark, awkward_dir, settings):
     with crashing_after(BatchLog, "append", calls=2):
