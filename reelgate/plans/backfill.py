@@ -62,7 +62,7 @@ def rated_movies_event_time(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def rated_movies_log_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish what a consumer would that rereads both topics from the start, one partition at a time.
+    """Publish the results of a consumer that rereads both topics from the start, one partition at a time.
 
     Such a consumer keeps each log's offset order and always takes the next record from the log whose
     time is behind. That is the order of each record's *log clock*, the greatest event time in its log
@@ -83,15 +83,8 @@ def rated_movies_retry_safe(spark: SparkSession, data_dir: str, settings: Settin
     A retry has the side, key and last ``msg-id`` header of an earlier record, however long ago.
     """
     job = Job(spark, data_dir, settings)
-    message_id = last_header("msg-id")
     messages = job.records.where(F.isnotnull(KEY)).select(
-        KEY,
-        *ARRIVAL_ORDER,
-        "ts",
-        "is_tombstone",
-        "title",
-        "score",
-        message_id.alias("message_id"),
+        KEY, *ARRIVAL_ORDER, "ts", "is_tombstone", "title", "score", last_header("msg-id").alias("message_id")
     )
     # A record without an id is a message of its own.
     told_apart = messages.withColumn("alone", F.when(F.isnull("message_id"), F.struct("partition_no", "log_offset")))

@@ -1,6 +1,6 @@
 """Reports for choosing the threshold and the wait limit, and for sizing the state."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -82,15 +82,15 @@ def state_size_by_day(spark: SparkSession, data_dir: str, settings: Settings = D
     sized = records.withColumn("size", F.coalesce(F.octet_length("title"), F.lit(0)))
     outcomes = pair(sized, ["size"], null_keys=True).rows
 
-    def growth(measure: str) -> Column:
-        entered = F.when(F.col("effect").isin(*STARTS_WAITING), F.expr(measure.format(""))).otherwise(0)
-        left = F.when(F.col("effect").isin(*ENDS_WAITING), F.expr(measure.format("met."))).otherwise(0)
+    def growth(measure: Callable[[Column], Column]) -> Column:
+        entered = F.when(F.col("effect").isin(*STARTS_WAITING), measure(F.struct("side", "size"))).otherwise(0)
+        left = F.when(F.col("effect").isin(*ENDS_WAITING), measure(F.col("met"))).otherwise(0)
         return F.sum(entered - left)
 
     measures = {
-        "waiting_movies": f"int({{}}side = '{MOVIE}')",
-        "waiting_ratings": f"int({{}}side = '{RATING}')",
-        "title_bytes": "{}size",
+        "waiting_movies": lambda record: (record["side"] == MOVIE).cast("int"),
+        "waiting_ratings": lambda record: (record["side"] == RATING).cast("int"),
+        "title_bytes": lambda record: record["size"],
     }
     days = outcomes.groupBy(utc_day("arrived_at").alias("arrival_day")).agg(
         *(growth(measure).alias(name) for name, measure in measures.items())

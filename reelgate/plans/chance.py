@@ -1,6 +1,7 @@
 """A model of which waiting records will soon find a partner, to tell live state from dead weight."""
 
 from datetime import UTC, datetime, timedelta
+from itertools import product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgate.effects import COMPLETES, ENDS_WAITING, REPLACES, STARTS_WAITING
-from reelgate.functions.clock import longer_than, seconds_between, shifted
+from reelgate.functions.clock import longer_than, shifted
 from reelgate.functions.text import folded_key
 from reelgate.job import Job
 from reelgate.operators.pairing import pair
@@ -20,8 +21,10 @@ from reelgate.storage import cached
 
 TRAIN_BEFORE = datetime(2024, 3, 20, tzinfo=UTC)
 
-# A key's traffic comes in bursts, so how recently each side was seen is measured on several scales.
-_RECENCY_SECONDS = (60, 3_600, 86_400)
+# Keys range from one record to billions, and their traffic comes in bursts. So counts and gaps, in
+# seconds, are each squeezed between 0 and 1 on several scales.
+_COUNT_SCALES = (1, 30, 1_000)
+_GAP_SCALES = (60, 3_600, 86_400)
 _RIDGE = 0.003
 
 
@@ -76,21 +79,15 @@ def waiting_cases(records: DataFrame, horizon: timedelta, settings: Settings) ->
 
 
 def _features(settings: Settings) -> list[Column]:
+    counts = ("movies", "ratings", "pairs", "replaced")
+    gaps = [f"unix_seconds(arrived_at) - unix_seconds({last})" for last in ("last_movie", "last_rating")]
+    measures = [*product(counts, _COUNT_SCALES), *product(gaps, _GAP_SCALES)]
+    flags = ["true", "movies + ratings = 0", f"effect = '{REPLACES}'", f"{KEY} != movie_id"]
     return [
-        _number(feature)
-        for feature in (
-            F.lit(1),
-            *(F.log1p(count) for count in ("movies", "ratings", "pairs", "replaced")),
-            *(F.expr(f"{count} = 0") for count in ("movies", "ratings", "movies + ratings")),
-            *(
-                scale / (scale + seconds_between(last, "arrived_at"))
-                for last in ("last_movie", "last_rating")
-                for scale in _RECENCY_SECONDS
-            ),
-            F.col(KEY) != folded_key(KEY),
-            F.col(KEY) != F.col("movie_id"),
-            is_late(settings.max_delay),
-        )
+        *(_number(F.expr(f"{scale} / ({scale} + {measure})")) for measure, scale in measures),
+        *(_number(F.expr(flag)) for flag in flags),
+        _number(F.col(KEY) != folded_key(KEY)),
+        _number(is_late(settings.max_delay)),
     ]
 
 

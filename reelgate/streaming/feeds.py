@@ -19,8 +19,8 @@ from reelgate.storage import Folder
 from reelgate.streaming.clock import END_OF_TIME, ArrivalClock
 from reelgate.streaming.pairing import Layout
 
-# A live job cannot know its keys in advance: each gets a state entry of its own, and any may be hot.
-_LIVE_KEY_GROUPS = 2**48
+# A live job cannot know its size in advance, so its state entries follow the number of partitions.
+_LIVE_GROUPS_PER_PARTITION = 256
 
 # A replay is laid out for the size of its tables.
 _MIN_STEPS, _MAX_STEPS = 2, 24
@@ -58,9 +58,10 @@ class Feed:
 def watched_feed(
     rows: DataFrame, order_by: str | None, clock: ArrivalClock, slice_length: timedelta, ends: bool
 ) -> Feed:
-    """A feed of whatever the sources deliver."""
-    layout = Layout(_LIVE_KEY_GROUPS, _time_slice(order_by, micros(slice_length)) if order_by else None)
-    return Feed(rows, order_by, clock, shuffle_partitions(rows.sparkSession), layout, ends)
+    """A feed of whatever the sources deliver. Any key may turn out to be hot, so all are cut by time."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    slice_no = _time_slice(order_by, micros(slice_length)) if order_by else None
+    return Feed(rows, order_by, clock, partitions, Layout(_LIVE_GROUPS_PER_PARTITION * partitions, slice_no), ends)
 
 
 class ReplayFeed(Feed):

@@ -80,6 +80,7 @@ _DAMAGED_JSON = [
             '"score":60,"x":"\\q"}',
             '"sc\\u006fre":60,"x":{"a":1,"a":2,"title":5}} \n',
             '"score":60} // note',
+            '"score":60,"x":' + "[" * 1100 + "9" * 1100 + "]" * 1100 + "}",
         )
     ),
     '[{"title":"T","movieId":"m","score":60}]',
