@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -57,6 +57,10 @@ class Slicing:
         return rows.withColumn("_part", F.coalesce(self.part, F.lit(0))).withColumns(columns).drop("_part")
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_PROPERTY, str(_DEFAULT_MIN_HOT_ROWS)))
+
+
 def find_slicing(
     rows: DataFrame,
     keys: Sequence[str],
@@ -112,7 +116,7 @@ def _part(table: Column, entries: int, most_marks: int, keys: Sequence[str], ord
 def _slice_size(rows: DataFrame, keys: Sequence[str], max_task_rows: int) -> float | None:
     """How many rows a slice should have, or None if no key has more than half of a core's share of the work."""
     spark = rows.sparkSession
-    least = int(spark.conf.get(MIN_HOT_ROWS_PROPERTY, str(_DEFAULT_MIN_HOT_ROWS)))
+    least = min_hot_rows(spark)
     if _input_bytes(rows) < least * _BYTES_PER_ROW:
         return None
     rate = min(1.0, _SAMPLES_PER_SLICE / least)

@@ -19,7 +19,7 @@ from reelgate.schemas import ARRIVAL_ORDER, EVENT_ORDER, KEY, POSITION, WAITING
 from reelgate.settings import DEFAULTS, Settings
 from reelgate.sinks.keyed import DELETED, KeyedTable
 from reelgate.sinks.tables import BatchLog
-from reelgate.sinks.topics import encoded, topic_records
+from reelgate.sinks.topics import encoding, to_topic_records
 from reelgate.sources.wire import decode_wire
 from reelgate.storage import cached
 
@@ -48,7 +48,7 @@ def rated_movies_wire_batch(spark: SparkSession, data_dir: str, settings: Settin
     job = Job(spark, data_dir, settings)
     decoded = decode_wire(job.table("wire_records"), job.table("registry_schemas"), settings.topics)
     outcomes = job.pair(decoded.where(F.isnull("reason")), sized_like=decoded).rows
-    return job.save(topic_records(outcomes, settings.threshold, settings.topics), "rated_movies")
+    return job.save(outcomes.transform(to_topic_records(settings.threshold, settings.topics)), "rated_movies")
 
 
 def rated_movies_event_time(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -140,7 +140,7 @@ def publish_rated_frames(spark: SparkSession, data_dir: str, settings: Settings
     published = job.pair(job.records).apply(lambda rows: rows.where(publishes(settings.threshold)))
     numbered = published.scan(earlier=tally(F.lit(True))).rows
     rated = rated_movies(numbered, settings.threshold, "headers", (F.col("earlier") + 1).alias("key_seq"))
-    frames = encoded(rated, settings.topics).select(
+    frames = rated.withColumns(encoding(settings.topics)).select(
         *POSITION,
         "ts",
         "key_bytes",

@@ -1,6 +1,6 @@
 """Rated movies as records of the output topic."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,21 @@ from reelgate.schemas import KEY, TOPIC_POSITION
 from reelgate.settings import Topics
 
 
-def encoded(rated: DataFrame, topics: Topics) -> DataFrame:
-    """Add ``key_bytes`` and ``value_bytes``, the rated movie as the topic's consumers expect it."""
+def encoding(topics: Topics) -> dict[str, Column]:
+    """The columns that give a rated movie as the topic's consumers expect it."""
     value = movie_frame(F.col("title"), F.col("rating"), topics.output_schema_id)
-    return rated.withColumns({"key_bytes": F.col(KEY).cast("binary"), "value_bytes": value})
+    return {"key_bytes": F.col(KEY).cast("binary"), "value_bytes": value}
 
 
-def topic_records(outcomes: DataFrame, threshold: int, topics: Topics) -> DataFrame:
-    """The published movies among outcomes of decoded records: encoded, with the completing record's envelope."""
-    rated = rated_movies(outcomes, threshold, "topic", "headers")
-    return encoded(rated, topics).select("key_bytes", "value_bytes", *TOPIC_POSITION, "ts", "headers")
+def to_topic_records(threshold: int, topics: Topics) -> Callable[[DataFrame], DataFrame]:
+    """Turns the outcomes of decoded records into encoded results, each with the completing record's envelope."""
+    columns = encoding(topics)
+
+    def convert(outcomes: DataFrame) -> DataFrame:
+        rated = rated_movies(outcomes, threshold, "topic", "headers")
+        return rated.withColumns(columns).select(*columns, *TOPIC_POSITION, "ts", "headers")
+
+    return convert
 
 
 def as_messages(frames: DataFrame) -> DataFrame:

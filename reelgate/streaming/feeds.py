@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgate.functions.clock import epoch_micros, micros
-from reelgate.operators.slicing import Slicing, find_slicing
+from reelgate.operators.slicing import Slicing, find_slicing, min_hot_rows
 from reelgate.schemas import KEY, POSITION
 from reelgate.session import shuffle_partitions
 from reelgate.sources.replay import Replay, Timeline
@@ -91,9 +91,10 @@ class ReplayFeed(Feed):
         steps = math.ceil(timeline.rows / partitions / _STEP_ROWS_PER_PARTITION)
         steps = min(max(steps, 1 if pauses else _MIN_STEPS), _MAX_STEPS)
 
-        slicing = order_by and find_slicing(
-            combine(*tables.values()), [KEY], [order_by, *POSITION], max_task_rows=_ROWS_PER_BUNDLE
-        )
+        slicing = None
+        if order_by and timeline.rows > min_hot_rows(home.spark):
+            order = [order_by, *POSITION]
+            slicing = find_slicing(combine(*tables.values()), [KEY], order, max_task_rows=_ROWS_PER_BUNDLE)
         layout = _layout_for(timeline, partitions, order_by, slicing)
         if slicing and slicing.flooded:
             # A stream cannot thin out copies before its first shuffle, so a flood of them is not landed.

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from reelgate.operators.pairing import pair
 from reelgate.schemas import HEADERS, TABLES, ddl
 from reelgate.settings import Topics
-from reelgate.sinks.topics import as_messages, topic_records, writer_options
+from reelgate.sinks.topics import as_messages, to_topic_records, writer_options
 from reelgate.sources.kafka import as_landed, reader_options
 from reelgate.sources.wire import decode_wire
 from tests.support.awkward import REGISTRY
@@ -34,6 +34,6 @@ def test_messages_in_and_messages_out(spark):
     assert all(dict(as_landed(messages, name).dtypes) == TABLES[name] for name in ("wire_records", "json_records"))
 
     records = decode_wire(as_landed(messages, "wire_records"), spark.createDataFrame(REGISTRY), TOPICS)
-    [message] = as_messages(topic_records(pair(records).rows, 50, TOPICS)).collect()
+    [message] = as_messages(pair(records).rows.transform(to_topic_records(50, TOPICS))).collect()
     assert (message.key, message.value) == (b"k", movie_frame("Überfahrt", 77))
     assert list(map(tuple, message.headers)) == [("trace", b"t"), ("event-time", b"5000"), ("result-id", b"scores/2/4")]
