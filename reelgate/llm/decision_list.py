@@ -53,40 +53,48 @@ def first_rule_met(rules: Sequence[Rule], features: Column) -> Column:
     return case
 
 
-def learn_rules(features: Features, wanted: np.ndarray, min_rows: int = 3, min_precision: float = 0.8) -> list[Rule]:
+def learn_rules(
+    features: Features, wanted: np.ndarray, min_rows: int = 3, min_precision: float = 0.85, beam: int = 4
+) -> list[Rule]:
     """Ordered rules for the rows that are ``wanted``; none if no row is, or if all are.
 
-    Each covers at least ``min_rows`` of those that earlier rules left, and reaches ``min_precision`` on rows
-    that it was not grown on. Rows should come in random order.
+    Each covers at least ``min_rows`` of those that earlier rules left, reaches ``min_precision`` on rows that it
+    was not grown on, and is the best of ``beam`` that start differently. Rows should come in random order.
     """
     rules, failures = [], 0
     while failures < _FOLDS and wanted.any():
         held_back = (np.where(wanted, np.cumsum(wanted), np.cumsum(~wanted)) + failures) % _FOLDS == 0
-        conditions = _grow(_rows(features, ~held_back), wanted[~held_back])
-        rule = _prune(conditions, _rows(features, held_back), wanted[held_back], min_precision)
-        if rule and wanted[covered := rule.covers(features)].sum() >= min_rows:
+        growing, pruning = (_rows(features, wanted, part) for part in (~held_back, held_back))
+        grown = (_grow(start, *growing) for start in _best_conditions(*growing)[:beam])
+        options = [rule for each in grown if (rule := _most_useful(_prefixes(each), *pruning, min_precision))]
+        options = [rule for rule in options if wanted[rule.covers(features)].sum() >= min_rows]
+        if rule := _most_useful(options, features, wanted, min_precision):
             rules.append(rule)
-            features, wanted, failures = _rows(features, ~covered), wanted[~covered], 0
+            (features, wanted), failures = _rows(features, wanted, ~rule.covers(features)), 0
         else:
             failures += 1
     return rules
 
 
-def _rows(features: Features, chosen: np.ndarray) -> Features:
-    return {name: values[chosen] for name, values in features.items()}
+def _rows(features: Features, wanted: np.ndarray, chosen: np.ndarray) -> tuple[Features, np.ndarray]:
+    return {name: values[chosen] for name, values in features.items()}, wanted[chosen]
 
 
-def _grow(features: Features, wanted: np.ndarray) -> list[Condition]:
-    """Add the condition with the highest information gain until only wanted rows are covered."""
-    conditions = []
-    while wanted.any() and not wanted.all():
-        options = [each for name, values in features.items() for each in _best_cuts(name, values, wanted)]
-        if not options:
-            break
-        conditions.append(max(options, key=lambda option: option[0])[1])
-        covered = conditions[-1].holds(features)
-        features, wanted = _rows(features, covered), wanted[covered]
-    return conditions
+def _grow(start: Condition, features: Features, wanted: np.ndarray) -> list[Condition]:
+    """Add the condition with the highest information gain for as long as there is any."""
+    conditions = [start]
+    while True:
+        features, wanted = _rows(features, wanted, conditions[-1].holds(features))
+        if not (further := _best_conditions(features, wanted)):
+            return conditions
+        conditions.append(further[0])
+
+
+def _best_conditions(features: Features, wanted: np.ndarray) -> list[Condition]:
+    if wanted.all() or not wanted.any():
+        return []
+    rated = (each for name, values in features.items() for each in _best_cuts(name, values, wanted))
+    return [condition for _, condition in sorted(rated, key=lambda each: each[0], reverse=True)]
 
 
 def _best_cuts(name: str, values: np.ndarray, wanted: np.ndarray) -> list[tuple[tuple[float, float], Condition]]:
@@ -103,13 +111,16 @@ def _best_cuts(name: str, values: np.ndarray, wanted: np.ndarray) -> list[tuple[
     return options
 
 
-def _prune(conditions: list[Condition], features: Features, wanted: np.ndarray, min_precision: float) -> Rule | None:
-    """The shortest of the prefixes that gain most on these rows, if any is precise enough."""
-    best, best_gain = None, 0
-    for length in range(1, len(conditions) + 1):
-        rule = Rule(tuple(conditions[:length]))
+def _prefixes(conditions: list[Condition]) -> list[Rule]:
+    return [Rule(tuple(conditions[: last + 1])) for last in range(len(conditions))]
+
+
+def _most_useful(rules: list[Rule], features: Features, wanted: np.ndarray, min_precision: float) -> Rule | None:
+    """The first of the rules with the most wanted rows beyond what ``min_precision`` asks, if any has that many."""
+
+    def surplus(rule: Rule) -> float:
         covered = wanted[rule.covers(features)]
-        gain = covered.sum() - min_precision * len(covered)
-        if covered.any() and (gain > best_gain or gain == 0 and best is None):
-            best, best_gain = rule, gain
-    return best
+        return covered.sum() - min_precision * len(covered) if covered.any() else -1
+
+    best = max(rules, key=surplus, default=None)
+    return best if best and surplus(best) >= 0 else None

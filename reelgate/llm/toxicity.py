@@ -4,7 +4,7 @@ A text is the bag of its words' character n-grams, hashed into buckets. Their ve
 softmax reads the average; both are trained together. A misspelling that was never seen still shares most
 n-grams, and so most vectors, with the word that it disguises.
 
-The average is weighted by how strongly each n-gram goes with either label. In a plain one, two insults
+The average is weighted by how strongly each n-gram goes with toxic texts. In a plain one, two insults
 would drown in a thousand harmless words.
 """
 
@@ -27,6 +27,8 @@ SCORE_WITHOUT_LABELS = 0.1
 _PUNCTUATION = ".,;:!?\"'()[]{}<>*#%&|«»“”‘’¿¡…"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LEAST_WEIGHT = 1e-4
+_BLANK_WEIGHT = 10
+_SHARPNESS = 6
 
 Bag = tuple[np.ndarray, np.ndarray]
 
@@ -35,7 +37,7 @@ Bag = tuple[np.ndarray, np.ndarray]
 class Subwords:
     """Which n-grams stand for a word: those of these ``lengths`` in ``<word>``, hashed to ``bits`` bits."""
 
-    lengths: tuple[int, ...] = (3, 4, 5)
+    lengths: tuple[int, ...] = (4, 5, 6)
     bits: int = 20
 
     def of(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +77,7 @@ class Training:
     bytes_per_label: int = 10 << 20
     dimensions: int = 8
     updates: int = 12_000
-    rate: float = 0.5
+    rate: float = 0.05
     seed: int = 0
 
 
@@ -83,7 +85,7 @@ class Training:
 class ToxicityModel:
     """``embeddings`` and ``weights`` have a row per bucket; ``softmax`` and ``bias`` a column per label.
 
-    Every bag also holds the zero vector with weight 1, so a text with little evidence stays near the bias.
+    Every bag also holds about a word's worth of zero vectors, so a text with little evidence stays near the bias.
     """
 
     subwords: Subwords
@@ -99,43 +101,55 @@ def train_toxicity_model(
     """Fit on a bounded sample of toxic (``label`` 1) and clean texts. With none, all score ``SCORE_WITHOUT_LABELS``."""
     sample = labelled_sample(documents, labels, training.rows_per_label, training.bytes_per_label)
     sample = sample.toArrow().sort_by("lot")
-    bags, targets = list(subwords.bags(sample["text"].combine_chunks())), sample["label"].to_numpy()
-    weights = _salience(bags, targets, 1 << subwords.bits)
+    return fit_toxicity_model(sample["text"].combine_chunks(), sample["label"].to_numpy(), training, subwords)
+
+
+def fit_toxicity_model(
+    texts: pa.Array, labels: np.ndarray, training: Training = Training(), subwords: Subwords = Subwords()
+) -> ToxicityModel:
+    """Train embeddings and softmax together, a text at a time."""
+    bags = list(subwords.bags(texts))
+    weights = _salience(bags, labels, 1 << subwords.bits)
     for buckets, shares in bags:
         shares *= weights[buckets]
-        shares /= 1 + shares.sum()
+        shares /= _BLANK_WEIGHT + shares.sum()
+    # A vector has only a small share in an average, so it needs longer steps to move it as fast as the softmax.
+    stride = 1 / max(sum(shares @ shares for _, shares in bags) / max(len(bags), 1), _LEAST_WEIGHT)
 
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((len(weights), training.dimensions), np.float32)
     softmax = random.standard_normal((training.dimensions, 2), np.float32)
-    toxic = (targets.sum() + SCORE_WITHOUT_LABELS) / (len(targets) + 1)
-    bias = np.log([1 - toxic, toxic])
+    toxic = (labels.sum() + SCORE_WITHOUT_LABELS) / (len(labels) + 1)
+    bias, truths = np.log([1 - toxic, toxic]), np.eye(2)[labels]
     for update, row in enumerate(np.resize(random.permutation(len(bags)), training.updates if bags else 0)):
         buckets, shares = bags[row]
         vectors = embeddings.take(buckets, axis=0)
         average = shares @ vectors
         logits = average @ softmax + bias
-        error = np.exp(logits - np.logaddexp(*logits)) - np.eye(2)[targets[row]]
+        error = np.exp(logits - np.logaddexp(*logits)) - truths[row]
         error = (error * training.rate * (1 - update / training.updates)).astype(np.float32)
-        embeddings[buckets] = vectors - np.outer(shares, softmax @ error)
+        embeddings[buckets] = vectors - np.outer(shares, stride * softmax @ error)
         softmax -= np.outer(average, error)
         bias -= error
     return ToxicityModel(subwords, weights, embeddings, softmax, bias)
 
 
 def _salience(bags: list[Bag], labels: np.ndarray, size: int) -> np.ndarray:
-    """Near 0 for a bucket whose G statistic against the labels chance can explain, and 1 for one beyond chance."""
-    present = np.zeros((2, size), np.int32)
-    for (buckets, _), label in zip(bags, labels):
+    """Near 1 for a bucket that is far more frequent in toxic texts, beyond chance by a G-test; otherwise near 0."""
+    present, occurrences = np.zeros((2, size), np.int32), np.zeros((2, size), np.float32)
+    for (buckets, times), label in zip(bags, labels):
         present[label, buckets] += 1
+        occurrences[label, buckets] += times
     seen = np.flatnonzero(present.any(axis=0))
     texts = np.bincount(labels, minlength=2)[:, None]
     statistic = np.zeros(len(seen))
     for observed in (present[:, seen], texts - present[:, seen]):
         expected = observed.sum(axis=0) * texts / max(len(labels), 1)
         statistic += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+    significance = np.minimum(statistic / (2 * np.log(len(seen) + 2)), 1)
+    clean, toxic = occurrences[:, seen] / np.maximum(occurrences.sum(axis=1, keepdims=True), 1)
     weights = np.full(size, _LEAST_WEIGHT, np.float32)
-    weights[seen] += np.minimum(statistic / (2 * np.log(len(seen) + 2)), 1) ** 4
+    weights[seen] += (significance * np.maximum(toxic - clean, 0) / (toxic + clean)) ** _SHARPNESS
     return weights
 
 
@@ -153,7 +167,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "sc
         words = Words(texts)
         buckets, counts = subwords.of(words.vocabulary)
         pull, weight = (words.total(group_sums(table[buckets], counts)) for table in tables.value)
-        return 0.5 + 0.5 * np.tanh((pull / (1 + weight) + bias) / 2)
+        return 0.5 + 0.5 * np.tanh((pull / (_BLANK_WEIGHT + weight) + bias) / 2)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
