@@ -37,6 +37,12 @@ def group_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return sums
 
 
+def cut_at(kind: pa.DataType, data: np.ndarray, byte_offsets: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` as strings or binary values, without a copy."""
+    buffers = [None, pa.py_buffer(byte_offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(byte_offsets) - 1, buffers)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[pa.Array]:
     """Whole texts, null as empty, a few megabytes at a time, so that arrays with an entry per word stay small."""
     texts = texts.fill_null("")

@@ -95,32 +95,44 @@ class _Stock:
         """The largest size left that is at most ``limit``; -1 if there is none."""
         return (self.present & (2 << limit) - 1).bit_length() - 1
 
+    def smallest(self, limit: int) -> int:
+        """The smallest size left that is at least ``limit``; -1 if there is none."""
+        large_enough = self.present >> limit << limit
+        return (large_enough & -large_enough).bit_length() - 1
+
     def completions(self, spare: int) -> Iterator[Bin]:
         """The undominated bins around the largest item that waste at most ``spare``, least waste first."""
         first = self.largest(self.capacity)
         room = self.capacity - first
         for waste in range(min(spare, room) + 1):
-            for filled in self._adding_up_to(room - waste, (first,)):
+            self.steps -= 1
+            for filled in self._adding_up_to(room - waste, first):
                 if not self._is_dominated(filled, waste):
                     yield filled
 
-    def _adding_up_to(self, total: int, chosen: Bin) -> Iterator[Bin]:
-        """``chosen`` with further items, none larger than its last, whose sizes add up to ``total``."""
+    def _adding_up_to(self, total: int, first: int) -> Iterator[Bin]:
+        """``first`` with further items whose sizes add up to ``total``.
+
+        Few items of even sizes come first, which saves the small ones for the gaps that only they can fill.
+        """
         if not total:
-            yield chosen
-            return
-        stack = [(chosen, total, min(total, chosen[-1]))]
-        while stack and self.steps > 0:
-            self.steps -= 1
-            chosen, total, limit = stack.pop()
-            if (size := self.largest(limit)) < 1:
-                continue
-            stack.append((chosen, total, size - 1))
-            if chosen.count(size) < self.counts[size]:
-                if size == total:
+            yield (first,)
+        most, least = self.largest(total), self.smallest(1)
+        for items in range(-(-total // most), total // least + 1) if most > 0 else ():
+            stack = [((first,), total, items, 0)]
+            while stack and self.steps > 0:
+                self.steps -= 1
+                chosen, rest, needed, above = stack.pop()
+                size = self.smallest(max(above + 1, -(-rest // needed)))
+                if not 0 < size <= min(chosen[-1], rest - (needed - 1) * least):
+                    continue
+                stack.append((chosen, rest, needed, size))
+                if chosen.count(size) == self.counts[size]:
+                    continue
+                if needed == 1:
                     yield (*chosen, size)
                 else:
-                    stack.append(((*chosen, size), total - size, min(size, total - size)))
+                    stack.append(((*chosen, size), rest - size, needed - 1, 0))
 
     def _is_dominated(self, filled: Bin, waste: int) -> bool:
         """Whether an item from outside could join the bin, or replace several items or a smaller one."""

@@ -1,28 +1,20 @@
 """Turns documents into token ids and cuts those that exceed a sequence."""
 
-import json
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from reelgate.llm.batches import group_sums, offsets_of, ranges, text_slices
+from reelgate.llm.batches import cut_at, offsets_of, ranges, text_slices
+from reelgate.llm.encoder import TOKEN, Encoder
 from reelgate.llm.tables import whole_text
 
-TOKEN = np.dtype("<u4")
-
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
-
-# Whether a character that starts with this byte is certainly not white space.
-_SOLID = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+# The more text is encoded at once, the more often its words repeat.
+_SLICE_BYTES = 12 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -68,79 +60,6 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: in
             "piece": piece.astype(np.int32),
             "start": end - length,
             "length": length,
-            "ids": _cut_at(pa.binary(), ids, offsets_of(length) * TOKEN.itemsize),
+            "ids": cut_at(pa.binary(), ids, offsets_of(length) * TOKEN.itemsize),
         }
     )
-
-
-def _cut_at(kind: pa.DataType, data: np.ndarray, byte_offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(byte_offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(byte_offsets) - 1, buffers)
-
-
-class Encoder:
-    """Gives the ids that a ``tokenizers`` definition gives, without added special tokens.
-
-    A plain byte-level vocabulary never merges across the space before a word. Its texts are cut there, and the ids
-    of a bounded number of words are remembered, which is several times faster. Others get their texts whole.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts without nulls, one text after the other, and their number per text."""
-        if not self._by_word:
-            ids = [each.ids for each in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-            return np.fromiter(chain.from_iterable(ids), TOKEN), np.array([len(each) for each in ids])
-        words, words_per_text = _spaced_words(texts)
-        words = words.dictionary_encode()
-        known = self._places(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
-        starts = self._offsets[known]
-        counts = self._offsets[known + 1] - starts
-        return self._ids[ranges(starts, counts)], group_sums(counts, words_per_text)
-
-    def _forget(self) -> None:
-        self._known, self._ids, self._offsets = {}, np.zeros(0, TOKEN), np.zeros(1, np.int64)
-
-    def _places(self, words: np.ndarray) -> np.ndarray:
-        """Where each of these distinct words is remembered, once the new ones are tokenised."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._forget()
-        known, before = self._known, len(self._known)
-        places = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        new, ids, counts = words[places >= before].tolist(), [self._ids], [np.diff(self._offsets)]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, TOKEN))
-            counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(counts))
-        return places
-
-
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and all(token["special"] for token in definition.get("added_tokens", []))
-    )
-
-
-def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that something solid follows. Returns the parts and their number per text."""
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    data, edges = np.frombuffer(b"".join(encoded), np.uint8), offsets_of([len(each) for each in encoded])
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_cut[spaces[_SOLID[data[spaces + 1]]]] = is_cut[edges] = True
-    cuts = np.flatnonzero(is_cut)
-    return _cut_at(pa.string(), data, cuts), np.diff(np.searchsorted(cuts, edges))
