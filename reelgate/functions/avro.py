@@ -7,6 +7,8 @@ batch that share a layout are then read together, a field at a time, with array
 
 import json
 import sys
+from collections.abc import Iterator
+from graphlib import TopologicalSorter
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +56,7 @@ def _layout(record_name: str, schema_text: str) -> str | None:
         names = [field["name"] for field in schema["fields"]]
         kind, *fields = named[root]
         types = dict(zip(names, fields, strict=True))
+        _refuse_endless_records(named)
     except (ValueError, LookupError, TypeError, AttributeError, RecursionError):
         return None
     if kind != "record" or len(types) < len(names):
@@ -64,6 +67,14 @@ def _layout(record_name: str, schema_text: str) -> str | None:
     return json.dumps([root, wanted, named], separators=(",", ":"))
 
 
+def _refuse_endless_records(named: dict[str, list]) -> None:
+    """Raise a ``ValueError`` if a record contains itself with no union, array or map in between to end that."""
+    order = TopologicalSorter()
+    for name, parts in named.items():
+        order.add(name, *(part[1] for part in parts if isinstance(part, list) and part[0] == "named"))
+    order.prepare()
+
+
 def _simplify(schema: str | list | dict, named: dict[str, list]) -> str | list:
     """Keep only what decides a type's encoding. Named types, which may recur, are put into ``named``."""
     if isinstance(schema, list):
@@ -108,8 +119,6 @@ def _read_bodies(bodies: pa.Array, layouts: pa.Array) -> pa.Array:
 class _Cursors:
     """A read position in every body of a batch. A body that turns out damaged is read no further."""
 
-    _MAX_DEPTH = 600
-
     def __init__(self, bodies: pa.Array):
         count = len(bodies)
         bodies = bodies.fill_null(b"").cast(pa.large_binary())
@@ -120,9 +129,17 @@ class _Cursors:
         self.intact, self.has_number = np.ones(count, bool), np.zeros(count, bool)
         self.text_start, self.text_size, self.number = (np.zeros(count, np.int32) for _ in range(3))
 
-    def read(self, node: str | list, rows: np.ndarray, named: dict, keep: bool = False, depth: int = 0) -> None:
-        """Move these rows past one value of the type, and note the value if it is one to ``keep``."""
-        self.intact[rows] &= depth < self._MAX_DEPTH
+    def read(self, node: str | list, rows: np.ndarray, named: dict, keep: bool = False) -> None:
+        """Move these rows past one value of the type, however deep, and note the value if it is one to ``keep``."""
+        unfinished = [self._steps(node, rows, named, keep)]
+        while unfinished:
+            if inner := next(unfinished[-1], None):
+                unfinished.append(inner)
+            else:
+                unfinished.pop()
+
+    def _steps(self, node: str | list, rows: np.ndarray, named: dict, keep: bool = False) -> Iterator[Iterator]:
+        """Read what the type itself takes, and yield the steps of each value within it as its turn comes."""
         rows = rows[self.intact[rows]]
         kind, *parts = [node] if isinstance(node, str) else node
         if not rows.size:
@@ -143,12 +160,12 @@ class _Cursors:
         elif kind == "union":
             choices = self._choices(rows, len(parts))
             for choice, branch in enumerate(parts):
-                self.read(branch, rows[choices == choice], named, keep, depth + 1)
+                yield self._steps(branch, rows[choices == choice], named, keep)
         elif kind == "blocks":
-            self._blocks(parts[0], rows, named, depth + 2)
+            yield self._blocks(parts[0], rows, named)
         else:
             for part in parts if kind == "record" else [named[parts[0]]]:
-                self.read(part, rows, named, depth=depth + 1)
+                yield self._steps(part, rows, named)
 
     def _skip(self, rows: np.ndarray, sizes: np.ndarray | int) -> None:
         fits = (sizes >= 0) & (sizes <= self._end[rows] - self._at[rows])
@@ -175,7 +192,7 @@ class _Cursors:
         self.intact[rows] &= (choices >= 0) & (choices < count)
         return choices
 
-    def _blocks(self, item: str | list, rows: np.ndarray, named: dict, depth: int) -> None:
+    def _blocks(self, item: str | list, rows: np.ndarray, named: dict) -> Iterator[Iterator]:
         """Pass an array or map: blocks of counted items, up to an empty block."""
         while rows.size:
             counts = self._integers(rows, 64)
@@ -184,7 +201,7 @@ class _Cursors:
             reading = rows
             while reading.size:
                 before = self._at[reading]
-                self.read(item, reading, named, depth=depth)
+                yield self._steps(item, reading, named)
                 more = (left > 1) & self.intact[reading] & (self._at[reading] > before)
                 reading, left = reading[more], left[more] - 1
             rows = rows[self.intact[rows]]

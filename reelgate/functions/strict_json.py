@@ -12,21 +12,43 @@ _STRICT = {
     **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_COLON_BEFORE_CONTAINER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+[\[{{]))*+):'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_NAME_OR_STRING = rf'("{_CHARACTER}{{64}}+){_CHARACTER}++("\s*+:)|({_STRING}?)'
+# Well below the length of name at which Spark's parser gives up, which has no setting.
+_SAFE_BYTES = 10_000
+
 
 def parse_object(text: Column, names: Sequence[str]) -> Column:
     """Parse the text once. If it is an object, ``fields`` holds its named fields as variants.
 
+    A field that is an array or an object is given as ``false``.
+
     Spark stops reading after the first value, so the text is embedded in a document that has to be
     read to a closing seal. It stands there once in an array and once as a field's value, and only
     a single JSON value is valid in both places.
     """
     slot = F.when(text.rlike(r"^\s*\{"), '],"fields":').otherwise('],"other":')
     seal = F.xxhash64(text).cast("string")
-    document = F.concat(F.lit('{"alone":['), text, slot, text, F.lit(',"seal":'), seal, F.lit("}"))
+    twice = F.call_function("array_join", F.array_repeat(_tamed(text), 2), slot)
+    document = F.concat(F.lit('{"alone":['), twice, F.lit(',"seal":'), seal, F.lit("}"))
     fields = ", ".join(f"{name} variant" for name in names)
     return F.from_json(document, f"fields struct<{fields}>, seal bigint, fault string", _STRICT)
 
 
+def _tamed(text: Column) -> Column:
+    """A text that is valid JSON exactly if this one is, but that Spark can read whatever it holds.
+
+    Spark builds a variant by recursion and refuses repeated names in it, so every array or object that is a field's
+    value moves to a further field without a name. Very long names are cut.
+    """
+    flat = F.when(text.rlike(r":\s*+[\[{]"), F.regexp_replace(text, _COLON_BEFORE_CONTAINER, '$1:false,"":'))
+    flat = flat.otherwise(text)
+    is_long = F.octet_length(text) > _SAFE_BYTES
+    return F.when(is_long, F.regexp_replace(flat, _LONG_NAME_OR_STRING, "$1$2$3")).otherwise(flat)
+
+
 def is_well_formed(text: Column, parsed: Column) -> Column:
     """Whether the text that ``parse_object`` was given is exactly one JSON value."""
     return parsed["fault"].isNull() & parsed["seal"].eqNullSafe(F.xxhash64(text))
