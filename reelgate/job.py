@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgate.operators.pairing import fail_on_rejects, pair
 from reelgate.operators.sequences import Sequences
-from reelgate.schemas import TABLES
+from reelgate.schemas import OPTIONAL, TABLES
 from reelgate.settings import Settings
 from reelgate.sinks.tables import replace_table
 from reelgate.sources.records import INPUTS, merge_sides
@@ -26,7 +26,7 @@ class Job:
 
     def table(self, name: str) -> DataFrame:
         """An input table, checked against its fixed schema."""
-        return read_table(self.spark, self.path(name), TABLES[name])
+        return read_table(self.spark, self.path(name), TABLES[name], OPTIONAL.get(name, {}))
 
     @cached_property
     def records(self) -> DataFrame:

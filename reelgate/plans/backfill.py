@@ -6,20 +6,22 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelgate.effects import REJECTED
 from reelgate.functions.clock import utc_day
 from reelgate.functions.routing import home_partition
+from reelgate.functions.sides import name_of_side
 from reelgate.functions.text import last_header
 from reelgate.job import Job
 from reelgate.operators.extremes import first_per
 from reelgate.operators.pairing import RATED, publishes, rated_movies, rejected_tombstones
 from reelgate.operators.sequences import Sequences, highest, tally
-from reelgate.schemas import ARRIVAL_ORDER, EVENT_ORDER, KEY, POSITION, WAITING
+from reelgate.schemas import ARRIVAL_ORDER, EVENT_ORDER, KEY, POSITION, WAITING, ddl
 from reelgate.settings import DEFAULTS, Settings
 from reelgate.sinks.keyed import DELETED, KeyedTable
 from reelgate.sinks.tables import BatchLog
-from reelgate.sinks.topics import encoding, to_topic_records
+from reelgate.sinks.topics import encoding, send, to_topic_records
 from reelgate.sources.wire import decode_wire
 from reelgate.storage import cached
 
@@ -99,32 +101,55 @@ def rated_movies_incremental(
 
     Each load appends to ``rated_movies`` and is then merged into the keyed table ``waiting``. That merge
     commits it: a finished load is skipped, and an interrupted one is redone from the same state.
-    ``carried`` tells whether a pair's partner came in an earlier load. A scheduler that has one
-    load at a time calls ``run_load``.
+    ``carried`` tells whether a pair's partner came in an earlier load. Once these loads are done, each run takes
+    whatever has been landed since as one more. A scheduler that has one load at a time calls ``run_load``.
     """
     job = Job(spark, data_dir, settings)
-    rated = BatchLog(job.output / "rated_movies")
+    records, finished = job.records, _waiting_table(job).version
+    if finished > 0:
+        records = records.join(_loaded(job).where(F.col("load_no") <= finished), list(POSITION), "anti")
     for load_no, (start, end) in enumerate(pairwise([None, *cuts, None]), start=1):
-        run_load(job, load_no, job.records.where(_arrived_between(start, end)))
+        run_load(job, load_no, records.where(_arrived_between(None if load_no == finished + 1 else start, end)))
+    if finished > len(cuts) and not records.isEmpty():
+        run_load(job, finished + 1, records)
+    rated = BatchLog(job.output / "rated_movies")
     return rated.read(job.records.select(*RATED).schema.add("load_no", "integer").add("carried", "boolean"))
 
 
 def run_load(job: Job, load_no: int, records: DataFrame) -> None:
-    """Pair one load, whose records all arrived after those of the loads before, against the waiting records."""
-    state = KeyedTable(job.output / "waiting", records.select(*WAITING).schema, [KEY])
+    """Pair one load against the waiting records.
+
+    Its positions are first appended to the table ``loaded``, and a load that is redone keeps to those.
+    """
+    state, loaded, number = _waiting_table(job), BatchLog(job.output / "loaded"), F.lit(load_no).alias("load_no")
     if load_no <= state.version:
         return
+    if loaded.has("load", load_no):
+        records = records.join(_loaded(job).where(F.col("load_no") == load_no), list(POSITION), "semi")
+    else:
+        loaded.append("load", load_no, records.select(*POSITION, number))
     threshold = job.settings.threshold
     carried = state.read().withColumns({"is_tombstone": F.lit(False), "carried": F.lit(True)})
     fresh = records.select(*WAITING, "is_tombstone", F.lit(False).alias("carried"))
     outcomes = job.pair(carried.unionByName(fresh), [*WAITING, "carried"]).rows
-    with cached(outcomes.where(~F.col("carried") & (F.col("is_last") | publishes(threshold)))) as changed:
-        results = rated_movies(changed, threshold, F.lit(load_no).alias("load_no"), "met.carried")
-        BatchLog(job.output / "rated_movies").append(f"load-{load_no:06d}", results)
+    # A carried record takes its turn again, and meets something only if a straggler arrived before it.
+    touched = ~F.col("carried") | F.isnotnull("met")
+    with cached(outcomes.where(touched & (F.col("is_last") | publishes(threshold)))) as changed:
+        results = rated_movies(changed, threshold, number, "met.carried")
+        BatchLog(job.output / "rated_movies").append("load", load_no, results)
         stored = (f"waiting.{name}" for name in WAITING if name != KEY)
         state.merge(load_no, changed.where("is_last").select(KEY, *stored, F.isnull("waiting").alias(DELETED)))
 
 
+def _waiting_table(job: Job) -> KeyedTable:
+    return KeyedTable(job.output / "waiting", StructType.fromDDL(ddl(WAITING)), [KEY])
+
+
+def _loaded(job: Job) -> DataFrame:
+    columns = {name: WAITING[name] for name in POSITION} | {"load_no": "int"}
+    return BatchLog(job.output / "loaded").read(StructType.fromDDL(ddl(columns)))
+
+
 def _arrived_between(start: datetime | None, end: datetime | None) -> Column:
     arrived = F.col("arrived_at")
     return (F.lit(True) if start is None else arrived >= start) & (F.lit(True) if end is None else arrived < end)
@@ -134,7 +159,8 @@ def publish_rated_frames(spark: SparkSession, data_dir: str, settings: Settings
     """Prepare a backfill for the output topic: encoded, routed by key and numbered within each key.
 
     Replaces the table ``rated_frames``, which also has the headers. It is divided by output partition,
-    and within one the files, taken by name, hold each key's records in order.
+    and within one the files, taken by name, hold each key's records in order. With ``Settings.sink_options``
+    they are also sent.
     """
     job = Job(spark, data_dir, settings)
     published = job.pair(job.records).apply(lambda rows: rows.where(publishes(settings.threshold)))
@@ -151,4 +177,7 @@ def publish_rated_frames(spark: SparkSession, data_dir: str, settings: Settings
     )
     with cached(frames):
         ordered = frames.orderBy("out_partition", "key_bytes", "key_seq")
-        return job.save(ordered, "rated_frames", "out_partition").drop("headers")
+        saved = job.save(ordered, "rated_frames", "out_partition")
+    if settings.sends_to_topic:
+        send(saved.withColumn("topic", name_of_side(settings.topics)), ["key_seq"], settings)
+    return saved.drop("headers")

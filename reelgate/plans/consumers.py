@@ -11,6 +11,7 @@ from reelgate.schemas import ARRIVAL_ORDER, EVENT_ORDER, KEY, LOG_ORDER, POSITIO
 from reelgate.settings import DEFAULTS, Settings
 from reelgate.sinks.keyed import DELETED, KeyedTable
 from reelgate.sources.records import is_late
+from reelgate.storage import cached
 from reelgate.streaming.job import StreamJob
 from reelgate.streaming.ordering import first_seen
 
@@ -25,29 +26,32 @@ def dedupe_published_stream(spark: SparkSession, data_dir: str, settings: Settin
     """
     job = StreamJob(spark, data_dir, settings)
     with job.feed(["published_records"], lambda rows: rows, order_by=None) as feed:
-        results = first_seen(feed.rows, RESULT, LOG_ORDER)
-        outputs = {"results": lambda rows: rows.select(*RESULT, "partition_no", "log_offset", "arrived_at")}
-        return job.append(feed, results, outputs, mode="update")
+        sent = feed.rows.select(*RESULT, "partition_no", "log_offset", "arrived_at")
+        results = first_seen(sent, RESULT, LOG_ORDER, feed.layout.key_groups)
+        return job.append(feed, results, {"results": lambda rows: rows.select(*sent.columns)})
 
 
-def rated_catalog_upsert(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, merge_no: int = 1
-) -> DataFrame:
+def rated_catalog_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge newly published movies into the keyed table ``catalog``, which has each key's latest title and rating.
 
-    A new catalog starts from the existing output topic. A merge is applied whole or not at all, and
-    only once for each ``merge_no``. ``change_kind`` is inserted, updated or, if no merge touched it, kept.
+    A new catalog starts from the existing output topic. A run merges, whole or not at all, the rows that its inputs
+    change, and so does nothing without new input. ``change_kind`` says whether a result updated a key of that topic
+    or inserted a new one; the topic's other keys are kept.
     """
     job = Job(spark, data_dir, settings)
     earlier = last_per(job.table("published_records").select(*RESULT, *LOG_ORDER), [KEY], LOG_ORDER)
     start = earlier.select(*RESULT, F.lit("kept").alias("change_kind"))
     catalog = KeyedTable(job.output / "catalog", start.schema, [KEY])
-    catalog.replace(0, start)
-
-    rated = rated_movies(job.pair(job.records).rows, settings.threshold, "arrived_at")
-    listed = catalog.read().select(KEY, F.lit("updated").alias("change_kind"))
-    changes = last_per(rated, [KEY], ARRIVAL_ORDER).join(listed, KEY, "left").fillna({"change_kind": "inserted"})
-    catalog.merge(merge_no, changes)
+    if catalog.replace(0, start):
+        start = catalog.read()
+
+    rated = last_per(rated_movies(job.pair(job.records).rows, settings.threshold, "arrived_at"), [KEY], ARRIVAL_ORDER)
+    new, old = (rows.select(KEY, F.struct(*RESULT).alias(name)) for rows, name in ((rated, "new"), (start, "old")))
+    kind = "case when new is null then 'kept' when old is null then 'inserted' else 'updated' end as change_kind"
+    wanted = new.join(old, KEY, "full").selectExpr("coalesce(new, old) as shown", kind).select("shown.*", "change_kind")
+    with cached(wanted.subtract(catalog.read())) as changes:
+        if not changes.isEmpty():
+            catalog.merge(catalog.version + 1, changes)
     return catalog.read()
 
 
@@ -89,13 +93,12 @@ def stale_approvals(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
-def late_record_corrections(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, repair_no: int = 1
-) -> DataFrame:
+def late_record_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Repair event-time output that was made without the late records: the pairs to retract and the pairs to add.
 
     The keyed table ``rated_pairs`` first holds the provisional result. The ``corrections`` are written
-    beside it and merged into it, once for each ``repair_no``, after which it holds the final result.
+    beside it and merged into it, after which it holds the final result. Each run that finds it out of date makes
+    another repair, and the latest repair is returned.
     """
     job = Job(spark, data_dir, settings)
     members = member_positions()
@@ -109,12 +112,18 @@ def late_record_corrections(
     table = KeyedTable(job.output / "rated_pairs", final.schema, list(members))
     table.replace(0, published(job.records.where(~is_late(settings.max_delay))))
 
+    corrections = KeyedTable(job.output / "corrections", final.withColumn("change_kind", F.lit("")).schema, members)
+
+    def apply_latest() -> None:
+        table.merge(corrections.version, corrections.read().withColumn(DELETED, F.col("change_kind") == "retract"))
+
+    apply_latest()
     signed = final.withColumn("sign", F.lit(1)).unionByName(table.read().withColumn("sign", F.lit(-1)))
     balance = signed.groupBy(*final.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
-    differences = balance.selectExpr(*final.columns, "if(sign > 0, 'add', 'retract') as change_kind")
-    corrections = KeyedTable(job.output / "corrections", differences.schema, list(members))
-    corrections.replace(repair_no, differences)
-    table.merge(repair_no, corrections.read().withColumn(DELETED, F.col("change_kind") == "retract"))
+    with cached(balance.selectExpr(*final.columns, "if(sign > 0, 'add', 'retract') as change_kind")) as differences:
+        if not differences.isEmpty():
+            corrections.replace(table.version + 1, differences)
+    apply_latest()
     return corrections.read()
 
 

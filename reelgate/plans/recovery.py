@@ -1,24 +1,24 @@
 """Stopping, resuming and moving the streaming job, and looking into its state."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelgate.effects import CANCELS, COMPLETES, NO_EFFECT, OF_EVERY_RECORD, REJECTED, STARTS_WAITING
+from reelgate.effects import OF_EVERY_RECORD, REJECTED
 from reelgate.functions.sides import name_of_side
 from reelgate.job import Job
 from reelgate.operators.pairing import left_waiting, publishes
 from reelgate.plans.streams import REPORTED, gate_outputs
-from reelgate.schemas import KEY, MOVIE, POSITION, RATING, VALUES, WAITING
+from reelgate.schemas import KEY, MOVIE, OPTIONAL, POSITION, RATING, TABLES, VALUES, WAITING, ddl
 from reelgate.settings import DEFAULTS, REPLAY, Settings
-from reelgate.sinks.keyed import KeyedTable
+from reelgate.sinks.keyed import KeyedTable, open_table
 from reelgate.sinks.tables import BatchLog
-from reelgate.sources.changelog import stored_records
-from reelgate.sources.offsets import PARTITION, positions_after, positions_in_force, unread_records
-from reelgate.storage import cached
+from reelgate.sources.changelog import WRITING_EFFECTS, store_writes, stored_records
+from reelgate.sources.offsets import PARTITION, is_unread, positions_after, positions_in_force, unread_records
+from reelgate.storage import Folder, cached
 from reelgate.streaming.job import StreamJob
 from reelgate.streaming.pairing import read_waiting
 
@@ -34,7 +34,9 @@ def rated_movies_restart(
     The job stops when the arrivals reach each of the ``stops``. That changes no pair, and ``run_no``
     tells which run published it.
     """
-    job = StreamJob(spark, data_dir, replace(settings, source=REPLAY))
+    if settings.source != REPLAY:
+        raise ValueError("only a replay can stop at given instants; a live job resumes whenever it is started again")
+    job = StreamJob(spark, data_dir, settings)
     with job.feed(pauses=stops) as feed:
         outcomes = job.pair_stream(feed, REPORTED)
         for run_no, stop in enumerate([*stops, None], start=1):
@@ -60,15 +62,34 @@ def rated_movies_from_offsets(
 ) -> DataFrame:
     """Take over from a consumer group: start at its committed positions, or at the earliest record without one.
 
-    Each micro-batch appends its new positions to the table ``positions``, next to its results. A later
-    start goes on from the checkpoint or, if that is lost, from those positions, whatever the group says.
+    Each micro-batch appends its writes to the stores to the table ``changelog`` and its new positions to
+    ``positions``, next to its results. A later start goes on from the checkpoint, whatever the group says. If that
+    is lost, it goes on from those positions, with the records that were waiting there.
     """
     job = StreamJob(spark, data_dir, settings)
-    topics = settings.topics
+    topics, stores, start = settings.topics, settings.stores, _starting_positions(job, group)
+    outputs = {
+        **gate_outputs(settings),
+        "changelog": lambda outcomes: store_writes(outcomes, stores),
+        "positions": lambda outcomes: positions_after(outcomes, topics),
+    }
     with job.feed() as feed:
-        records = unread_records(feed.rows, _starting_positions(job, group), topics)
-        outputs = {**gate_outputs(settings), "positions": lambda outcomes: positions_after(outcomes, topics)}
-        return job.append(feed, job.pair_stream(feed, OF_EVERY_RECORD, records), outputs)
+        records = unread_records(feed.rows, start, topics)
+        outcomes = job.pair_stream(feed, OF_EVERY_RECORD, records, waiting=_waiting_at(job, start))
+        return job.append(feed, outcomes, outputs)
+
+
+def _waiting_at(job: StreamJob, positions: DataFrame) -> DataFrame | None:
+    """The job's own changelog, applied up to these positions on top of what it started from; None without one."""
+    settings, log = job.settings, job.output / "changelog"
+    if not log.names():
+        return None
+    writes = BatchLog(log).read(StructType.fromDDL(ddl(TABLES["store_changelog"] | OPTIONAL["store_changelog"])))
+    writes = writes.withColumn("topic", name_of_side(settings.topics)).join(positions, PARTITION).where(~is_unread())
+    if settings.start_from:
+        first = open_table(Folder(job.spark, settings.start_from)).withColumn("store", name_of_side(settings.stores))
+        writes = writes.unionByName(first, allowMissingColumns=True)
+    return stored_records(writes, settings.stores).select(*WAITING)
 
 
 def _starting_positions(job: StreamJob, group: str) -> DataFrame:
@@ -96,7 +117,7 @@ def rated_movies_handover(
         wanted = publishes(settings.threshold) | (F.col("effect") == REJECTED) | F.isnotnull("waiting")
         with cached(job.pair(history, WAITING).rows.where(wanted)) as outcomes:
             for table, view in gate_outputs(settings, F.lit("backfill").alias("phase")).items():
-                BatchLog(job.output / table).append("backfill", view(outcomes))
+                BatchLog(job.output / table).append("backfill", 0, view(outcomes))
             waiting.replace(0, left_waiting(outcomes))
     with job.feed(since=cut) as feed:
         outcomes = job.pair_stream(feed, REPORTED, waiting=waiting.read())
@@ -127,30 +148,16 @@ def state_changelog_stream(spark: SparkSession, data_dir: str, settings: Setting
     """Emit every write to the two stores as a change feed, from which they can be rebuilt elsewhere.
 
     Appends to the table ``changelog`` in the same micro-batch that changes the state. The table holds
-    whole records, and a key's writes are in the order of ``arrived_at``, side, partition and offset.
+    whole records, and a key's writes are in the order of ``written_in``, ``arrived_at``, side, partition and
+    offset. It can serve as the ``store_changelog`` of the jobs that read one.
     """
     if settings.wait_limit is not None:
         raise ValueError("the change feed holds the writes of records, so it cannot show expiry")
     job = StreamJob(spark, data_dir, settings)
-    stores = settings.stores
-
-    def writes(outcomes: DataFrame) -> DataFrame:
-        puts = F.col("effect").isin(*STARTS_WAITING)
-        both = F.array(F.lit(stores.movies), F.lit(stores.ratings))
-        touched = F.when(F.col("effect") == COMPLETES, both).otherwise(F.array(name_of_side(stores)))
-        return outcomes.select(
-            F.explode(touched).alias("store"),
-            F.when(puts, "put").otherwise("delete").alias("op"),
-            KEY,
-            *POSITION,
-            *(F.when(puts, F.col(name)).alias(name) for name in VALUES),
-            "ts",
-            "arrived_at",
-        )
-
     with job.feed() as feed:
-        outcomes = job.pair_stream(feed, [*STARTS_WAITING, COMPLETES, CANCELS, NO_EFFECT])
-        return job.append(feed, outcomes, {"changelog": writes}).select("store", "op", KEY, *POSITION, "title", "score")
+        outputs = {"changelog": lambda outcomes: store_writes(outcomes, settings.stores)}
+        writes = job.append(feed, job.pair_stream(feed, WRITING_EFFECTS), outputs)
+        return writes.select("store", "op", KEY, *POSITION, "title", "score")
 
 
 def compact_changelog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

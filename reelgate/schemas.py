@@ -14,6 +14,9 @@ ARRIVAL_ORDER = ("arrived_at", *POSITION)
 EVENT_ORDER = ("ts", *POSITION)
 LOG_ORDER = ("arrived_at", "partition_no", "log_offset")
 
+# Names the micro-batch that wrote a row. Later ones sort later, also after a change of checkpoint.
+WRITTEN_IN = "written_in"
+
 LOG: Schema = {"partition_no": "int", "log_offset": "bigint", "ts": "timestamp", "arrived_at": "timestamp"}
 HEADERS: Schema = {"headers": "array<struct<key:string,value:binary>>"}
 MOVIE_FIELDS: Schema = {"title": "string", "rating": "int"}
@@ -66,6 +69,9 @@ TABLES: dict[str, Schema] = {
     },
 }
 
+# Columns that are read as well if a table has them.
+OPTIONAL: dict[str, Schema] = {"store_changelog": {"side": "string", WRITTEN_IN: "string"}}
+
 
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""

@@ -46,6 +46,8 @@ class Settings:
     :param strict: fail at a tombstone that finds the other side waiting, instead of setting it aside.
     :param wait_limit: how long a record waits for its partner. If unset, it waits for ever.
     :param max_delay: a record is late if it arrives more than this after its event time.
+    :param sink_options: passed to Spark's Kafka sink. With these, or with Kafka as their source, the jobs that
+        encode their results also send them to the output topic.
 
     For streaming jobs:
 
@@ -55,15 +57,13 @@ class Settings:
     :param checkpoint: where read positions and waiting records are saved; by default in ``output``.
     :param start_from: a table of waiting records with which a new checkpoint begins.
     :param commit_interval: how often a micro-batch starts.
-    :param key_groups: the number of state entries over which the keys are spread. It is fixed at
-        the first start; see ``reelgate.streaming.pairing`` for how to choose it.
-    :param slice_length: a live job cuts every key into slices of this length, so that no task has
-        to take more of a hot key's records than come in that time.
+    :param key_groups: the number of groups in which keys are handed to the state. It is fixed at the first start.
+    :param slice_length: a live job deals a key's records to several tasks in slices of this length, and
+        takes the slices with many records past the state. With zero it saves a shuffle but cannot split a hot key.
     :param align: hold each record back until both inputs have passed its arrival. The pairs then do
         not depend on the inputs' pace, but an idle input holds up the output until a heartbeat comes.
-    :param redelivery_window: for how long a job on ``folders`` recognises rows that are landed again.
     :param clock_skew: how far out of arrival order a live input may be read. Timers and ordering
-        hold back by this much.
+        hold back by this much; a record that ordering gets even later goes to the table ``late_records``.
     :param source_options: passed to Spark's file or Kafka source, e.g. to bound a micro-batch.
     """
 
@@ -76,6 +76,7 @@ class Settings:
     strict: bool = False
     wait_limit: timedelta | None = None
     max_delay: timedelta = timedelta(hours=1)
+    sink_options: Mapping[str, str] = field(default_factory=dict)
 
     source: str = REPLAY
     job_name: str | None = None
@@ -85,7 +86,6 @@ class Settings:
     key_groups: int | None = None
     slice_length: timedelta = timedelta(seconds=10)
     align: bool = False
-    redelivery_window: timedelta = timedelta(hours=1)
     clock_skew: timedelta = timedelta(minutes=1)
     source_options: Mapping[str, str] = field(default_factory=dict)
 
@@ -96,12 +96,16 @@ class Settings:
             raise ValueError("a live job needs an output folder, or it could not resume after a stop")
         if unknown := sorted(set(self.inputs) - set(TABLES)):
             raise ValueError(f"unknown input tables: {', '.join(unknown)}")
-        for name in ("wait_limit", "max_delay", "commit_interval", "slice_length", "redelivery_window", "clock_skew"):
+        for name in ("wait_limit", "max_delay", "commit_interval", "slice_length", "clock_skew"):
             if not isinstance(getattr(self, name), timedelta | None):
                 raise ValueError(f"{name} must be a span, such as {{hours = 72}}")
         if self.key_groups is not None and self.key_groups < 1:
             raise ValueError("key_groups must be at least 1")
 
+    @property
+    def sends_to_topic(self) -> bool:
+        return self.source == KAFKA or bool(self.sink_options)
+
 
 DEFAULTS = Settings()
 

@@ -1,9 +1,13 @@
 """Plain Parquet outputs: tables that a rerun replaces, and tables that grow batch by batch."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelgate.storage import Folder, table_writer
+from reelgate.storage import Folder, OwnFolder, table_writer
 
 
 def read_output(folder: Folder, schema: StructType) -> DataFrame:
@@ -21,24 +25,87 @@ def replace_table(rows: DataFrame, folder: Folder, *partition_by: str) -> DataFr
 def insert_missing(rows: DataFrame, folder: Folder, identity: list[str], day: str) -> None:
     """Append, once each, the rows that a table divided by ``day`` lacks. Repeating it adds nothing.
 
-    Rows of one identity must share their day, because only the days that occur in ``rows`` are searched.
+    Rows of one identity must share their day. The last column of the identity is an offset within the others.
+    Only the days and the ranges of offsets that occur in ``rows`` are searched, and files are sorted to that end.
     """
-    new = rows.dropDuplicates(identity)
+    new, (*log, offset) = rows.dropDuplicates(identity), identity
     if stored := set(folder.names()):
-        days = rows.selectExpr(f"concat('{day}=', {day})").distinct().collect()
-        paths = [(folder / name).path for (name,) in days if name in stored]
-        new = new.join(folder.spark.read.schema(rows.select(identity).schema).parquet(*paths), identity, "left_anti")
-    table_writer(new.hint("rebalance", day)).mode("append").partitionBy(day).save(folder.path)
+        days = F.collect_set(F.concat(F.lit(f"{day}="), day)).alias("days")
+        ranges = rows.groupBy(log).agg(F.min(offset).alias("least"), F.max(offset).alias("most"), days).collect()
+        paths = {(folder / name).path for each in ranges for name in each.days if name in stored}
+        in_range = [
+            reduce(and_, (F.col(name) == each[name] for name in log), F.col(offset).between(each.least, each.most))
+            for each in ranges
+        ]
+        known = folder.spark.read.schema(rows.select(identity).schema).parquet(*paths)
+        new = new.join(known.where(_any_of(in_range)), identity, "left_anti")
+    ordered = new.hint("rebalance", day).sortWithinPartitions(day, *identity)
+    table_writer(ordered).mode("append").partitionBy(day).save(folder.path)
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """Their disjunction as a balanced tree, which stays shallow for thousands of them."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
 
 
 class BatchLog:
-    """A table with one folder per batch. Writing a batch again replaces it, so it counts exactly once."""
+    """A plain Parquet table that grows by numbered batches, each of which counts exactly once.
+
+    A batch appears whole, by the renaming of a folder. An empty one leaves none, unless it is the first and has
+    to show the schema. Consecutive batches share a *span*. Once a run has written all of a span, it swaps the
+    span's folders for one with a few large files.
+    A reader that lists the table at that instant may have to try again, but never sees a row twice.
+    """
+
+    _MERGED = "batch=-1"
 
-    def __init__(self, folder: Folder):
-        self._folder = folder
+    def __init__(self, folder: Folder, batches_per_span: int = 256):
+        self._folder, self._batches_per_span = folder, batches_per_span
+        self._drafts, self._ready = folder / "_drafts", folder / "_merged"
+        self._own_span: Folder | None = None
+        self._finish_swaps()
+        self._has_schema = bool(folder.names())
 
-    def append(self, batch: str, rows: DataFrame) -> None:
-        table_writer(rows).mode("overwrite").save((self._folder / f"batch={batch}").path)
+    def has(self, writer: str, number: int) -> bool:
+        return bool({f"batch={number}", self._MERGED} & set(self._span(writer, number).names()))
+
+    def append(self, writer: str, number: int, rows: DataFrame) -> None:
+        """Add a batch unless it is there. The rows are computed either way, since a stream's state needs that."""
+        span, draft = self._span(writer, number), self._drafts.new_child("batch")
+        if self._own_span and self._own_span.name < span.name:
+            self._compact(self._own_span, rows.schema)
+            self._own_span = None
+        table_writer(rows).save(draft.path)
+        if self.has(writer, number) or self._has_schema and _is_empty(draft, rows.schema):
+            draft.remove()
+            return
+        if not span.exists():
+            self._own_span = span.create()
+        draft.move_to(span / f"batch={number}")
+        self._has_schema = True
 
     def read(self, schema: StructType) -> DataFrame:
         return read_output(self._folder, schema)
+
+    def _span(self, writer: str, number: int) -> Folder:
+        return self._folder / f"span={writer}-{number // self._batches_per_span:08d}"
+
+    def _compact(self, span: Folder, schema: StructType) -> None:
+        merged, replaced = self._drafts.new_child("merged"), self._drafts.new_child("replaced")
+        table_writer(read_output(span, schema).hint("rebalance")).save((merged / self._MERGED).path)
+        merged.move_to(self._ready.create() / span.name)
+        span.move_to(replaced)
+        self._finish_swaps()
+        replaced.remove()
+
+    def _finish_swaps(self) -> None:
+        for name in self._ready.names():
+            if not (self._folder / name).exists():
+                (self._ready / name).move_to(self._folder / name)
+
+
+def _is_empty(written: OwnFolder, schema: StructType) -> bool:
+    """Of the tasks without rows, only the first leaves a file."""
+    return len(written.names()) < 2 and read_output(written, schema).isEmpty()

@@ -1,14 +1,14 @@
 """Rated movies as records of the output topic."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgate.functions.frames import movie_frame
 from reelgate.operators.pairing import rated_movies
-from reelgate.schemas import KEY, TOPIC_POSITION
-from reelgate.settings import Topics
+from reelgate.schemas import ARRIVAL_ORDER, KEY, TOPIC_POSITION
+from reelgate.settings import Settings, Topics
 
 
 def encoding(topics: Topics) -> dict[str, Column]:
@@ -17,6 +17,12 @@ def encoding(topics: Topics) -> dict[str, Column]:
     return {"key_bytes": F.col(KEY).cast("binary"), "value_bytes": value}
 
 
+def json_encoding() -> dict[str, Column]:
+    """The same for consumers of JSON values."""
+    value = F.to_json(F.struct("title", "rating")).cast("binary")
+    return {"key_bytes": F.col(KEY).cast("binary"), "value_bytes": value}
+
+
 def to_topic_records(threshold: int, topics: Topics) -> Callable[[DataFrame], DataFrame]:
     """Turns the outcomes of decoded records into encoded results, each with the completing record's envelope."""
     columns = encoding(topics)
@@ -42,17 +48,32 @@ def as_messages(frames: DataFrame) -> DataFrame:
     return frames.select(
         F.col("key_bytes").alias("key"),
         F.col("value_bytes").alias("value"),
-        F.coalesce(F.concat("headers", added), added).alias("headers"),
+        (F.coalesce(F.concat("headers", added), added) if "headers" in frames.columns else added).alias("headers"),
     )
 
 
-def writer_options(topics: Topics, source_options: Mapping[str, str]) -> dict[str, str]:
-    """The output topic, on the cluster and under the credentials of the inputs."""
-    return {name: value for name, value in source_options.items() if name.startswith("kafka.")} | {
-        "topic": topics.output
-    }
+def writer_options(settings: Settings) -> dict[str, str]:
+    """The output topic, on the cluster and under the credentials of the inputs unless ``sink_options`` name others."""
+    shared = {name: value for name, value in settings.source_options.items() if name.startswith("kafka.")}
+    return {**shared, "topic": settings.topics.output, **settings.sink_options}
+
+
+def send(frames: DataFrame, order: Sequence[str], settings: Settings) -> None:
+    """Write encoded results to the output topic. A topic keeps the order of one sender only, so each key has one."""
+    ordered = frames.repartition("key_bytes").sortWithinPartitions("key_bytes", *order)
+    write_messages(as_messages(ordered), writer_options(settings))
+
+
+def write_messages(messages: DataFrame, options: dict[str, str]) -> None:
+    """This needs Spark's ``spark-sql-kafka-0-10`` package."""
+    messages.write.format("kafka").options(**options).save()
+
+
+def sender(columns: dict[str, Column], settings: Settings) -> Callable[[DataFrame], None] | None:
+    """What sends the results among a micro-batch's outcomes in this encoding; None if the job does not send."""
 
+    def send_results(outcomes: DataFrame) -> None:
+        envelope = [name for name in ("topic", "arrived_at", "headers") if name in outcomes.columns]
+        send(rated_movies(outcomes, settings.threshold, *envelope).withColumns(columns), ARRIVAL_ORDER, settings)
 
-def send(frames: DataFrame, topics: Topics, source_options: Mapping[str, str]) -> None:
-    """Write encoded results to Kafka. This needs Spark's ``spark-sql-kafka-0-10`` package."""
-    as_messages(frames).write.format("kafka").options(**writer_options(topics, source_options)).save()
+    return send_results if settings.sends_to_topic else None

@@ -1,21 +1,41 @@
 """The log of writes to the two stores of waiting records."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgate.functions.sides import side_named
+from reelgate.effects import CANCELS, COMPLETES, NO_EFFECT, STARTS_WAITING
+from reelgate.functions.sides import name_of_side, side_named
 from reelgate.operators.extremes import last_per
-from reelgate.schemas import KEY, LOG_ORDER, MOVIE
+from reelgate.schemas import ARRIVAL_ORDER, KEY, MOVIE, POSITION, VALUES, WRITTEN_IN
 from reelgate.settings import Stores
 
+WRITING_EFFECTS = (*STARTS_WAITING, COMPLETES, CANCELS, NO_EFFECT)
+
+
+def store_writes(outcomes: DataFrame, stores: Stores) -> DataFrame:
+    """The puts and deletes that a micro-batch's outcomes stand for, each with its writing record's position."""
+    puts = F.col("effect").isin(*STARTS_WAITING)
+    both = F.array(F.lit(stores.movies), F.lit(stores.ratings))
+    touched = F.when(F.col("effect") == COMPLETES, both).otherwise(F.array(name_of_side(stores)))
+    return outcomes.where(F.col("effect").isin(*WRITING_EFFECTS)).select(
+        F.explode(touched).alias("store"),
+        F.when(puts, "put").otherwise("delete").alias("op"),
+        KEY,
+        *POSITION,
+        *(F.when(puts, F.col(name)).alias(name) for name in VALUES),
+        "ts",
+        "arrived_at",
+        WRITTEN_IN,
+    )
+
 
-def stored_records(changelog: DataFrame, stores: Stores, order: Sequence[str] = LOG_ORDER) -> DataFrame:
+def stored_records(changelog: DataFrame, stores: Stores) -> DataFrame:
     """What the stores hold once the whole log is applied, with the number of log rows (``writes``) behind each.
 
-    Each store is a log of its own, in which a null value deletes. A key can end up in both.
+    Each store is a log of its own, in which a null value deletes. A key can end up in both. A log of
+    :func:`store_writes` is applied in the order of its writing: by micro-batch, and on a tie in time movies first.
     """
     known = changelog.where(F.col("store").isin(stores.movies, stores.ratings))
+    order = [name for name in (WRITTEN_IN, *ARRIVAL_ORDER) if name in changelog.columns]
     last = last_per(known, ["store", KEY], order, writes=F.count("*")).withColumn("side", side_named(stores, "store"))
     return last.where(F.when(F.col("side") == MOVIE, F.isnotnull("title")).otherwise(F.isnotnull("score")))

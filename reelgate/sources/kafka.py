@@ -2,8 +2,11 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelgate.functions.text import utf8_text
 from reelgate.schemas import KEY, TABLES
@@ -28,7 +31,8 @@ def reader_options(topics: Topics, options: Mapping[str, str]) -> dict[str, str]
 def as_landed(messages: DataFrame, table: str) -> DataFrame:
     """Rows of Spark's Kafka source in the form of ``wire_records`` or ``json_records``.
 
-    A message has a single timestamp, which stands for both its event and its arrival time.
+    A message's timestamp is its event time, and may fall. Its arrival time is the greatest timestamp of its
+    partition so far in the micro-batch, so that a partition is always paired in the order of its offsets.
     """
     columns = {
         "partition_no": F.col("partition"),
@@ -40,4 +44,12 @@ def as_landed(messages: DataFrame, table: str) -> DataFrame:
         KEY: utf8_text(F.col("key")),
         "value_json": utf8_text(F.col("value")),
     }
-    return messages.withColumns(columns).select(*TABLES[table])
+    landed = messages.withColumns(columns).select(*TABLES[table])
+    schema = to_arrow_schema(landed.schema)
+
+    def clocked(log: pa.Table) -> pa.Table:
+        log = log.sort_by("log_offset")
+        clock = pc.cumulative_max(log["ts"].cast(pa.int64()))
+        return log.set_column(schema.get_field_index("arrived_at"), "arrived_at", clock).cast(schema)
+
+    return landed.groupBy("topic", "partition_no").applyInArrow(clocked, landed.schema)

@@ -1,22 +1,24 @@
 """Plays landed tables back as streams that advance in arrival order.
 
 The rows of a landed table lie in no particular order, while Spark's file source reads whole files.
-So the rows are copied once, unchanged, into a few *steps* of arrival time. After each micro-batch
-the next step is moved into the folders that the job watches.
+So the rows are copied once, unchanged, into *steps* of arrival time. After each micro-batch the next
+step is moved into the folders that the job watches. Rows that are landed later become further steps.
 """
 
 import json
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgate.functions.search import count_leading
+from reelgate.schemas import TOPIC_POSITION
 from reelgate.storage import Folder, OwnFolder, table_writer
 
-_QUANTILES = 240
+_SHARES = np.linspace(0, 1, 241)
 
 
 @dataclass(frozen=True)
@@ -30,50 +32,70 @@ class Timeline:
     @classmethod
     def of(cls, tables: Sequence[DataFrame]) -> "Timeline":
         instants = reduce(DataFrame.union, (table.select(F.unix_micros("arrived_at").alias("at")) for table in tables))
-        shares = ", ".join(f"{index / _QUANTILES}d" for index in range(_QUANTILES))
+        shares = ", ".join(f"{share}d" for share in _SHARES)
         rows, end, quantiles = instants.selectExpr(
-            "count(*)", "max(at)", f"percentile_approx(at, array({shares}), {4 * _QUANTILES}) as quantiles"
+            "count(*)", "max(at)", f"percentile_approx(at, array({shares}), {4 * len(_SHARES)}) as quantiles"
         ).first()
-        return cls(rows, end or 0, quantiles or [0] * _QUANTILES)
+        return cls(rows, end or 0, quantiles or [0] * len(_SHARES))
 
     @property
     def span(self) -> int:
         return self.end - self.quantiles[0]
 
-    def cuts(self, steps: int, drift: float = 0.0) -> list[int]:
-        """The instants that divide the rows into equal steps, moved by ``drift`` steps forth and back in turn."""
-        places = (step + (drift if step % 2 else -drift) for step in range(1, steps))
-        return [self.quantiles[math.floor(place * _QUANTILES / steps)] for place in places]
+    def cuts(self, steps: int) -> list[int]:
+        """The instants that divide the rows into any number of about equal steps."""
+        return np.interp(np.arange(1, steps) / steps, _SHARES, self.quantiles).astype(np.int64).tolist()
 
 
 class Replay:
-    """A copy of some tables that is released step by step. An interrupted replay resumes where it was."""
+    """Copies of some tables' rows that are released step by step. An interrupted replay resumes where it was."""
 
-    _MANIFEST = "replay.json"
+    def __init__(self, home: Folder):
+        self._home, self._own = home, []
+        self._manifests = home / "copies"
+        self._copies = [json.loads(self._manifests.read_text(name)) for name in self._manifests.names()]
 
-    def __init__(self, home: Folder, tables: Mapping[str, DataFrame], cuts: Mapping[str, Sequence[int]]):
-        """:param cuts: for each table, the instants at which its second and later steps begin."""
-        if manifest := home.read_text(self._MANIFEST):
-            name, self._cuts = json.loads(manifest)
-            self._copy = home / name
-        else:
-            self._copy, self._cuts = home.new_child("replay"), cuts
-            table_writer(_in_steps(tables, cuts)).partitionBy("step", "input").save(self._held.path)
-            home.write_text(self._MANIFEST, json.dumps([self._copy.name, cuts]))
+    @property
+    def is_new(self) -> bool:
+        return not self._copies
 
     @property
-    def _held(self) -> Folder:
-        return self._copy / "held"
+    def end(self) -> int:
+        """The last arrival that has been added."""
+        return max((copy["end"] for copy in self._copies), default=0)
+
+    def unseen(self, name: str, table: DataFrame) -> DataFrame:
+        """The rows of a table at positions that no copy has had."""
+        folders = (self._home / copy["name"] / "positions" / name for copy in self._copies)
+        paths, positions = [folder.path for folder in folders if folder.exists()], _positions(table)
+        if not paths:
+            return table
+        seen = self._home.spark.read.schema(positions.schema).parquet(*paths)
+        return table.join(seen, [table[each].eqNullSafe(seen[each]) for each in seen.columns], "anti")
+
+    def add(self, tables: Mapping[str, DataFrame], cuts: Sequence[int], end: int, remember: bool) -> None:
+        """Copy rows into steps that follow all earlier ones.
+
+        :param cuts: the instants at which the second and later steps begin.
+        :param remember: whether to keep the rows' positions, by which a later run tells what is new.
+        """
+        copy = self._home.new_child("copy")
+        table_writer(_in_steps(tables, cuts)).partitionBy("step", "input").save((copy / "held").path)
+        for name, table in tables.items() if remember else ():
+            table_writer(_positions(table)).save((copy / "positions" / name).path)
+        self._copies.append({"name": copy.name, "cuts": cuts, "end": end})
+        self._manifests.write_text(f"{len(self._copies):06d}.json", json.dumps(self._copies[-1]))
+        self._own += [OwnFolder(copy.spark, (self.landing(name) / copy.name).path) for name in tables]
 
     def landing(self, table: str) -> Folder:
         """The folder in which the table's steps appear."""
-        return (self._copy / table).create()
+        return (self._home / table).create()
 
-    def _held_steps(self) -> list[int]:
-        return sorted(int(name.removeprefix("step=")) for name in self._held.names() if (self._held / name).names())
-
-    def _begins_before(self, step: int, instant: int) -> bool:
-        return step == 0 or all(cuts[step - 1] < instant for cuts in self._cuts.values())
+    def _held_steps(self) -> Iterator[tuple[dict, int, Folder]]:
+        for copy in self._copies:
+            held = self._home / copy["name"] / "held"
+            steps = sorted(int(name.removeprefix("step=")) for name in held.names())
+            yield from ((copy, step, held / f"step={step}") for step in steps)
 
     def release(self, until: int | None = None) -> bool:
         """Land the next step of all tables, unless it begins at or after ``until``. Returns whether any is left.
@@ -81,23 +103,29 @@ class Replay:
         Call it between micro-batches or from the sink, when Spark is not listing the folders. The
         next micro-batch then sees the whole step, even on a store that cannot rename atomically.
         """
-        steps = self._held_steps()
-        if steps and (until is None or self._begins_before(steps[0], until)):
-            step = steps.pop(0)
-            held = self._held / f"step={step}"
-            for name in held.names():
-                (held / name).move_to(self.landing(name.removeprefix("input=")) / f"step-{step}")
+        steps = list(self._held_steps())
+        for copy, step, held in steps[:1]:
+            if until is None or step == 0 or copy["cuts"][step - 1] < until:
+                for name in held.names():
+                    target = (self.landing(name.removeprefix("input=")) / copy["name"]).create()
+                    (held / name).move_to(target / f"step-{step}")
+                held.move_to(self._home / copy["name"] / f"released-{step}")
+                steps.pop(0)
         return bool(steps)
 
     def discard(self) -> None:
-        """Free the space of a copy that has been read to its end, if this run made it."""
-        if isinstance(self._copy, OwnFolder) and not self._held_steps():
-            self._copy.remove()
+        """Free the space of the rows that this run copied, once all have been read."""
+        if not any(self._held_steps()):
+            for folder in self._own:
+                folder.remove()
+
 
+def _positions(table: DataFrame) -> DataFrame:
+    return table.select(*(name for name in TOPIC_POSITION if name in table.columns))
 
-def _in_steps(tables: Mapping[str, DataFrame], cuts: Mapping[str, Sequence[int]]) -> DataFrame:
-    def numbered(name: str) -> DataFrame:
-        step = " + ".join(["0", *(f"int(unix_micros(arrived_at) >= {cut})" for cut in cuts[name])])
-        return tables[name].withColumns({"step": F.expr(step), "input": F.lit(name)})
 
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), map(numbered, tables))
+def _in_steps(tables: Mapping[str, DataFrame], cuts: Sequence[int]) -> DataFrame:
+    instants = F.from_json(F.lit(json.dumps(cuts)), "array<long>")
+    step = count_leading(instants, len(cuts) + 1, lambda cut: cut <= F.unix_micros("arrived_at"))
+    numbered = (table.withColumns({"step": step, "input": F.lit(name)}) for name, table in tables.items())
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), numbered)

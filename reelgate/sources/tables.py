@@ -1,10 +1,13 @@
 """Landed Parquet tables, read whole or as streams under their fixed schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from reelgate.arrow_files import arrow_location
 from reelgate.schemas import Schema, ddl
 from reelgate.storage import Folder
 
@@ -16,9 +19,10 @@ class SchemaMismatch(ValueError):
     """
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """The schema's columns of a table, after checking that it has them."""
+def read_table(spark: SparkSession, path: str, schema: Schema, optional: Schema | None = None) -> DataFrame:
+    """The schema's columns of a table, after checking that it has them, and those ``optional`` ones that it has."""
     table = spark.read.parquet(path)
+    schema = schema | {name: kind for name, kind in (optional or {}).items() if name in table.columns}
     _check(table, path, schema)
     return table.select(*schema)
 
@@ -49,5 +53,16 @@ def stream_table(folder: Folder, schema: Schema, options: Mapping[str, str] | No
     if folder.is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path.removesuffix(folder.name)}{{{folder.name}}}"
-    reader = folder.spark.readStream.schema(ddl(schema)).options(recursiveFileLookup="true", **(options or {}))
-    return reader.parquet(path)
+    # By default Spark passes over a file that is landed a week or more after it was written.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **(options or {})}
+    return folder.spark.readStream.schema(ddl(schema)).options(**options).parquet(path)
+
+
+def always_current(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """A small table that a task lists and reads anew whenever it is used. Spark's own reader lists files only once."""
+    (system, source), columns = arrow_location(path), list(schema)
+
+    def read(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pq.read_table(source, filesystem=system, columns=columns).to_batches()
+
+    return spark.range(1, numPartitions=1).mapInArrow(read, read_table(spark, path, schema).schema)

@@ -1,8 +1,7 @@
-"""The steps of the streaming pairing that run in the executors' Python workers.
+"""The stateless steps of the streaming pairing that run in the executors' Python workers.
 
-Spark hands rows to a stateful processor one Python object at a time. So a group's records are
-first put in order and packed into a *bundle*, one Arrow table in a single value. State entries and
-outcomes are bundles too, and only the few columns that decide the pairing ever leave Arrow.
+Spark hands rows to a stateful processor one Python object at a time. So records travel to and from it in
+*bundles*: Arrow tables of a bounded size, each in a single value.
 
 A *parcel* is a row with a bundle, its kind, and the key group and slice that it belongs to.
 """
@@ -12,23 +11,23 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, islice, repeat
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Row
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from reelgate.schemas import KEY, POSITION
-from reelgate.streaming.rooms import Arrival, Outcome, Rooms, Timeout, digest
+from reelgate.schemas import KEY, POSITION, RATING
+from reelgate.streaming.rooms import EFFECTS, NO_ENDING, NOBODY, Rooms, Timeout, Turns
 
 # This code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# What a bundle holds. Only the first two kinds go to their group's state.
-RECORDS = "records"
-DIGEST = "digest"
+MAX_ROWS, MAX_BYTES = 100_000, 16 << 20
+
+# What a bundle holds. Only the first kind goes to its group's state.
+RECORDS = "records"  # also the digests, whose rows name their slice
 SLICE = "slice"  # the records that a digest stands for
 WAITING = "waiting"  # the records that wait as that slice begins
 OUTCOMES = "outcomes"
@@ -45,153 +44,133 @@ class Bundler:
     :param records: the columns of a record, with ``effect`` and its time ``at`` in microseconds.
     :param kept: the columns that stay with a record while it waits.
     :param wanted: the effects to report.
+    :param heavy_rows: a key with more records than this in one slice sends digests to the state instead.
     """
 
     records: pa.Schema
     kept: list[str]
     wanted: frozenset[str]
     timeout: Timeout | None
+    heavy_rows: int
 
-    def send(self, group: int, slice_no: int | None, rows: pa.Table) -> pa.Table:
-        """Bundle the records of one group or of one slice of it. Those of a negative group take no part."""
-        records = _in_order(rows.select(self.records.names).cast(self.records))
-        tables = {RECORDS: records}
+    def send(self, group: int, rows: pa.Table) -> pa.Table:
+        """Bundle whole slices of a group's keys. The records of a negative group take no part."""
+        rows = _without_repeats(_in_order(rows))
+        records = rows.select(self.records.names).cast(self.records)
         if group < 0:
-            known = ((effect, row, None) for row, effect in enumerate(records["effect"].to_pylist()))
-            tables = {OUTCOMES: self.outcomes(records, known)}
-        elif slice_no is not None:
-            places, *_, endings = zip(*digest(list(_arrivals(records)), self.timeout))
-            if 2 * len(places) < len(records):
-                ending = pa.array(endings, pa.list_(pa.bool_()))
-                tables = {DIGEST: records.take(pa.array(places)).append_column("ending", ending), SLICE: records}
-        parcels = (Parcel(group, slice_no, kind, _pack(table)) for kind, table in tables.items())
-        return pa.Table.from_pylist([parcel.asDict() for parcel in parcels], _PARCEL_COLUMNS)
-
-    def receive(self, parcels: pa.Table) -> pa.Table:
+            passed = self.outcomes(records, records["effect"], np.arange(len(records)), np.full(len(records), NOBODY))
+            return as_table(parcels(group, None, OUTCOMES, passed))
+
+        starts = np.flatnonzero(_changes(rows["room"], rows["slice"].fill_null(0)))
+        sizes = np.diff(starts, append=len(rows))
+        heavy = (sizes > self.heavy_rows) & rows["slice"].is_valid().to_numpy()[starts]
+        to_state, slices = [records.filter(np.repeat(~heavy, sizes))], []
+        for start, size in zip(starts[heavy].tolist(), sizes[heavy].tolist()):
+            for part in bounded(records.slice(start, size)):
+                name, start = rows["name"][start].as_py(), start + len(part)
+                chosen, endings = self.play([], [part])[1].digest()
+                digest = part.take(chosen).append_column("ending", pa.array(endings))
+                to_state.append(digest.append_column("slice", pa.array([name] * len(chosen))))
+                slices.append(Parcel(group, name, SLICE, pack(part)))
+        return as_table([*parcels(group, None, RECORDS, joined(self.records, to_state)), *slices])
+
+    def receive(self, received: pa.Table) -> pa.Table:
         """The outcomes of one group, or of one slice now that it is known what waited at its start."""
         tables = defaultdict(list)
-        for parcel in parcels.to_pylist():
-            tables[parcel["kind"]].append(_unpack(parcel["bundle"]))
+        for parcel in received.to_pylist():
+            tables[parcel["kind"]].append(unpack(parcel["bundle"]))
         if SLICE not in tables:
             return pa.concat_tables(tables[OUTCOMES])
-        records, rooms, arrivals = self.resume(tables[WAITING], tables[SLICE])
-        return self.outcomes(records, rooms.admit(arrivals))
-
-    def resume(self, waiting: list[pa.Table], new: list[pa.Table]) -> tuple[pa.Table, Rooms, Iterator[Arrival]]:
-        """All the records in one table, rooms that hold the waiting ones, and the arrivals of the new ones."""
-        records = _joined(self.records, [*waiting, *new]).combine_chunks()
-        arrivals = _arrivals(records)
-        return records, Rooms(self.timeout, islice(arrivals, sum(map(len, waiting)))), arrivals
-
-    def outcomes(self, records: pa.Table, outcomes: Iterable[Outcome]) -> pa.Table:
-        """The wanted outcomes: each record with its ``effect`` and the record it ``met``."""
-        effects, rows, met = _columns((each for each in outcomes if each[0] in self.wanted), "string", "int64", "int64")
+        return self.report(*self.play(tables[WAITING], tables[SLICE]))
+
+    def play(self, waiting: list[pa.Table], new: list[pa.Table]) -> tuple[pa.Table, Rooms]:
+        """All the records in the order of their turns, and what happens in those."""
+        marked = [table.append_column("is_waiting", pa.repeat(True, len(table))) for table in waiting]
+        further = pa.schema({"is_waiting": pa.bool_(), "ending": pa.int64(), "slice": pa.int64()})
+        records = _in_order(joined(pa.unify_schemas([self.records, further]), [*marked, *new]), "is_waiting")
+        turns = Turns(
+            room=records["room"].to_numpy(),
+            side=pc.equal(records["side"], RATING).to_numpy().astype(np.intp),
+            is_tombstone=records["is_tombstone"].fill_null(False).to_numpy(),
+            is_waiting=records["is_waiting"].is_valid().to_numpy(),
+            at=records["at"].to_numpy(),
+            ending=records["ending"].fill_null(NO_ENDING).to_numpy(),
+        )
+        return records, Rooms(turns, self.timeout)
+
+    def report(self, records: pa.Table, rooms: Rooms) -> pa.Table:
+        """The wanted outcomes of the new records, except for digests, whose slices report for themselves."""
+        own = pc.and_(records["is_waiting"].is_null(), records["slice"].is_null()).to_numpy()
+        rows = np.flatnonzero(own & np.isin(EFFECTS, list(self.wanted))[rooms.effect])
+        outcomes = self.outcomes(records, pa.array(EFFECTS).take(rooms.effect[rows]), rows, rooms.met[rows])
+        overstayed = rooms.timed_out[own & (rooms.timed_out != NOBODY)]
+        return pa.concat_tables([outcomes, self.timeouts(records, overstayed)]) if len(overstayed) else outcomes
+
+    def timeouts(self, records: pa.Table, rows: np.ndarray) -> pa.Table:
+        """The outcomes of these rows having waited too long, if they are wanted."""
+        records, rows = joined(self.records, [records]), rows if self.timeout.effect in self.wanted else rows[:0]
+        return self.outcomes(records, pa.repeat(self.timeout.effect, len(rows)), rows, np.full(len(rows), NOBODY))
+
+    def outcomes(self, records: pa.Table, effects: pa.Array, rows: np.ndarray, met: np.ndarray) -> pa.Table:
+        """Each of these rows with its ``effect`` and the record it ``met``."""
         shown = records.select(self.records.names).drop_columns(["at", "effect"]).take(rows)
-        partners = records.select(self.kept).to_struct_array().take(met)
+        partners = records.select(self.kept).to_struct_array().take(pa.array(met, mask=met == NOBODY))
         return shown.append_column("effect", effects).append_column("met", partners)
 
-    def waiting(self, records: pa.Table, entries: Iterable[tuple[int, int]]) -> pa.Table:
-        """The records behind entries of the rooms, each with the start of its wait."""
-        rows, since = _columns(entries, "int64", "int64")
-        return records.select(self.kept).take(rows).append_column("at", since)
+    def waiting(self, records: pa.Table, rows: np.ndarray, since: np.ndarray) -> pa.Table:
+        """What is kept of those of the rows that are somebody, each with the start of its wait."""
+        return records.select(self.kept).take(rows[rows != NOBODY]).append_column("at", pa.array(since[rows != NOBODY]))
 
 
-class PairingProcessor(StatefulProcessor):
-    """Keeps the waiting movies and ratings of one group of keys in Spark's state store.
+def bounded(table: pa.Table) -> Iterator[pa.Table]:
+    """The rows in consecutive parts that each fit a bundle; none if there are no rows."""
+    if len(table) > MAX_ROWS or len(table) > 1 and table.nbytes > MAX_BYTES:
+        yield from bounded(table.slice(0, len(table) // 2))
+        yield from bounded(table.slice(len(table) // 2))
+    elif len(table):
+        yield table
+
+
+def parcels(group: int, slice_name: int | None, kind: str, table: pa.Table) -> Iterator[Row]:
+    return (Parcel(group, slice_name, kind, pack(part)) for part in bounded(table))
 
-    Parcels under a negative key need no state and are passed on.
-    """
 
-    def __init__(self, bundler: Bundler, store_names: dict[str, str]):
-        self._bundler, self._store_names = bundler, store_names
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._states = {side: handle.getValueState(name, "bundle binary") for side, name in self._store_names.items()}
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        records, rooms, _ = self._bundler.resume([_unpack(initialState.bundle)], [])
-        self._save(records, rooms)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        if key[0] < 0:
-            yield from (Parcel(row.key_group, row.slice, row.kind, row.bundle) for row in rows)
-            return
-        parcels = sorted(rows, key=lambda row: row.slice or 0)
-        tables = [_unpack(parcel.bundle) for parcel in parcels]
-        records, rooms, arrivals = self._bundler.resume(self._stored(), tables)
-        outcomes = []
-        for parcel, table in zip(parcels, tables, strict=True):
-            if parcel.kind == RECORDS:
-                outcomes += rooms.admit(islice(arrivals, len(table)))
-            else:
-                keys = table[KEY].unique().to_pylist()
-                entries = [store[each] for store in rooms.stores.values() for each in keys if each in store]
-                yield Parcel(key[0], parcel.slice, WAITING, _pack(self._bundler.waiting(records, entries)))
-                rooms.pass_over(islice(arrivals, len(table)))
-        self._save(records, rooms)
-        yield from self._report(key[0], records, outcomes)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        if stored := self._stored():
-            records, rooms, _ = self._bundler.resume(stored, [])
-            # The watermark is the last microsecond that is over; see reelgate.streaming.clock.
-            outcomes = list(rooms.time_out(timerValues.getCurrentWatermarkInMs() + 1))
-            self._save(records, rooms)
-            yield from self._report(key[0], records, outcomes)
-
-    def _stored(self) -> list[pa.Table]:
-        return [_unpack(entry[0]) for state in self._states.values() if (entry := state.get())]
-
-    def _save(self, records: pa.Table, rooms: Rooms) -> None:
-        for side, store in rooms.stores.items():
-            if store:
-                self._states[side].update((_pack(self._bundler.waiting(records, store.values())),))
-            else:
-                self._states[side].clear()
-        if (deadline := rooms.next_deadline()) is not None:
-            self._handle.registerTimer(max(deadline, 1))
-
-    def _report(self, group: int, records: pa.Table, outcomes: list[Outcome]) -> Iterator[Row]:
-        if any(effect in self._bundler.wanted for effect, _, _ in outcomes):
-            yield Parcel(group, None, OUTCOMES, _pack(self._bundler.outcomes(records, outcomes)))
+def as_table(rows: Iterable[Row]) -> pa.Table:
+    return pa.Table.from_pylist([parcel.asDict() for parcel in rows], _PARCEL_COLUMNS)
 
 
 def unbundle(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The rows in a column of bundles. Columns of the schema that a bundle lacks are null."""
     for batch in batches:
-        yield from _joined(schema, map(_unpack, batch["bundle"].to_pylist())).select(schema.names).to_batches()
+        yield from joined(schema, map(unpack, batch["bundle"].to_pylist())).select(schema.names).to_batches()
 
 
-def _joined(schema: pa.Schema, tables: Iterable[pa.Table]) -> pa.Table:
+def joined(schema: pa.Schema, tables: Iterable[pa.Table]) -> pa.Table:
     return pa.concat_tables([pa.Table.from_batches([], schema), *tables], promote_options="default")
 
 
-def _columns(rows: Iterable[tuple], *types: str) -> list[pa.Array]:
-    columns = list(zip(*rows, strict=True)) or [()] * len(types)
-    return [pa.array(values, kind) for values, kind in zip(columns, types, strict=True)]
-
-
-def _pack(table: pa.Table) -> bytes:
+def pack(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(bundle: bytes) -> pa.Table:
+def unpack(bundle: bytes) -> pa.Table:
     return pa.ipc.open_stream(bundle).read_all()
 
 
-def _in_order(records: pa.Table) -> pa.Table:
-    """The records in pairing order, repeated ones once."""
-    places = records.select(["at", *POSITION])
-    order = pc.sort_indices(places, [(name, "ascending") for name in places.column_names])
-    moves_on = reduce(pc.or_, (pc.not_equal(column[1:], column[:-1]) for column in places.take(order).columns))
-    return records.take(order.filter(pa.concat_arrays([pa.array([True]), *moves_on.chunks])))
+def _in_order(records: pa.Table, *first: str) -> pa.Table:
+    """The records with their key's number as ``room``, sorted by that and then into pairing order."""
+    records = records.append_column("room", pc.index_in(records[KEY], records[KEY].unique()))
+    return records.sort_by([(name, "ascending") for name in ("room", *first, "at", *POSITION)])
+
+
+def _without_repeats(ordered: pa.Table) -> pa.Table:
+    return ordered.filter(_changes(*ordered.select(["at", *POSITION]).columns))
 
 
-def _arrivals(records: pa.Table) -> Iterator[Arrival]:
-    columns = [records[name].to_numpy().tolist() for name in (KEY, "side", "is_tombstone", "at")]
-    endings = records["ending"].to_pylist() if "ending" in records.column_names else repeat(None)
-    return zip(count(), *columns, endings)
+def _changes(*columns: pa.ChunkedArray) -> np.ndarray:
+    """Whether each row is the first, or differs from the one before in any of the columns."""
+    differs = reduce(pc.or_, (pc.not_equal(column[1:], column[:-1]) for column in columns))
+    return np.concatenate([[True], differs.to_numpy()]).astype(bool)

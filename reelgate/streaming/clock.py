@@ -9,6 +9,7 @@ import uuid
 from datetime import timedelta
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +26,17 @@ def _tick(instant: Column) -> Column:
 
 
 class ArrivalClock:
-    """Follows the slower of the two inputs. A heartbeat moves it on when an input is idle or has ended.
+    """Follows the slowest input. A heartbeat moves it on when an input is idle or has ended.
 
     Instants are microseconds since 1970.
     """
 
-    def __init__(self, heartbeats: Folder, skew: timedelta = timedelta(0)):
-        """:param skew: how far out of arrival order each input may be read."""
-        self._heartbeats, self._skew = heartbeats, skew
+    def __init__(self, heartbeats: Folder, skew: timedelta = timedelta(0), by_partition: bool = False):
+        """
+        :param skew: how far out of arrival order each input may be read.
+        :param by_partition: a side is only as far as the slowest of the partitions that a micro-batch reads.
+        """
+        self._heartbeats, self._skew, self._by_partition = heartbeats, skew, by_partition
 
     def beat(self, instant: int) -> None:
         """Declare that every record arriving before the instant has been landed."""
@@ -42,25 +46,34 @@ class ArrivalClock:
     def _beats(self) -> DataFrame:
         return self._heartbeats.spark.readStream.schema("instant bigint").json(self._heartbeats.create().path)
 
-    def watermarked(self, rows: DataFrame, instant: Column, delay: timedelta = timedelta(0)) -> DataFrame:
-        """The rows with the instant as their event time ``tick``, under a watermark that heartbeats move too."""
-        return self._watermarked(rows.withColumns({"tick": _tick(instant), "passes": F.lit(True)}), delay)
-
     def pace(self, rows: DataFrame, records: DataFrame) -> DataFrame:
         """The same rows, in a query whose watermark stays at the last tick that is over for both sides of ``records``.
 
         Spark takes the least of a query's watermarks. Each side adds one, on a branch without rows.
         """
-        over = _tick(F.unix_micros("arrived_at") - micros(self._skew) - 1)
+        arrivals = records.select("side", "partition_no", F.unix_micros("arrived_at").alias("instant"))
         for side in SIDES:
-            ticks = records.where(F.col("side") == side).select(over)
-            rows = rows.unionByName(self._watermarked(ticks, timedelta(0)).select(), allowMissingColumns=True)
+            own = arrivals.where(F.col("side") == side)
+            own = _slowest_partition(own) if self._by_partition else own
+            instants = own.select(F.col("instant") - micros(self._skew)).union(self._beats).toDF("instant")
+            marked = instants.select(_tick(F.col("instant") - 1)).withWatermark("tick", "0 milliseconds")
+            # Spark would push this filter, and any later one, below the watermark, but none past a random condition.
+            never = F.rand() >= F.unix_millis("tick")
+            rows = rows.unionByName(marked.where(never).select(), allowMissingColumns=True)
         return rows
 
-    def _watermarked(self, ticks: DataFrame, delay: timedelta) -> DataFrame:
-        beats = self._beats.select(_tick(F.col("instant") + micros(delay) - 1), F.lit(False).alias("passes"))
-        both = ticks.unionByName(beats, allowMissingColumns=True)
-        marked = both.withWatermark("tick", f"{micros(delay)} milliseconds")
-        # Spark would push this filter, and any later one, below the watermark, but none past a random condition.
-        never = F.rand() >= F.unix_millis("tick")
-        return marked.where(F.col("passes") | never).drop("passes")
+
+def _slowest_partition(arrivals: DataFrame) -> DataFrame:
+    """For one side's rows in each micro-batch, the earliest among its partitions' latest ``instant``s."""
+
+    def latest(rows: pa.Table) -> pa.Table:
+        return rows.group_by(["side", "partition_no"]).aggregate([("instant", "max")]).rename_columns(rows.column_names)
+
+    def slowest(rows: pa.Table) -> pa.Table:
+        return latest(rows).sort_by("instant").select(["instant"]).slice(0, 1)
+
+    thinned = arrivals.mapInArrow(
+        lambda batches: (each for batch in batches for each in latest(pa.table(batch)).to_batches()),
+        arrivals.schema.toNullable(),
+    )
+    return thinned.groupBy("side").applyInArrow(slowest, "instant long")

@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +18,15 @@ from reelgate.storage import Folder
 from reelgate.streaming.clock import END_OF_TIME, ArrivalClock
 from reelgate.streaming.pairing import Layout
 
-# A live job cannot know its size in advance, so its state entries follow the number of partitions.
-_LIVE_GROUPS_PER_PARTITION = 256
+# Enough groups of keys for the partitions to get about equal shares of them.
+_GROUPS_PER_PARTITION = 4
+_MAX_LANES = 32
 
 # A replay is laid out for the size of its tables.
-_MIN_STEPS, _MAX_STEPS = 2, 24
+_MIN_STEPS = 2
 _STEP_ROWS_PER_PARTITION = 1_000_000
 _MIN_ROWS_PER_PARTITION = 5_000
-_MIN_GROUPS_PER_PARTITION = 8
-_ROWS_PER_KEY_GROUP = 4_000
-_MIN_ROWS_PER_BUNDLE, _ROWS_PER_BUNDLE = 200, 1_000_000
-_DRIFT_IN_STEPS = 0.25
+_ROWS_PER_BUNDLE = 1_000_000
 
 
 @dataclass
@@ -58,10 +55,11 @@ class Feed:
 def watched_feed(
     rows: DataFrame, order_by: str | None, clock: ArrivalClock, slice_length: timedelta, ends: bool
 ) -> Feed:
-    """A feed of whatever the sources deliver. Any key may turn out to be hot, so all are cut by time."""
+    """A feed of whatever the sources deliver. Any key may turn out to be hot, so all are dealt to lanes by time."""
     partitions = shuffle_partitions(rows.sparkSession)
-    slice_no = _time_slice(order_by, micros(slice_length)) if order_by else None
-    return Feed(rows, order_by, clock, partitions, Layout(_LIVE_GROUPS_PER_PARTITION * partitions, slice_no), ends)
+    slice_no = _time_slice(order_by, micros(slice_length)) if order_by and slice_length else None
+    layout = Layout(_GROUPS_PER_PARTITION * partitions, slice_no, min(partitions, _MAX_LANES))
+    return Feed(rows, order_by, clock, partitions, layout, ends)
 
 
 class ReplayFeed(Feed):
@@ -77,20 +75,18 @@ class ReplayFeed(Feed):
         *,
         drain: bool = False,
         pauses: Sequence[datetime] = (),
-        drifting: bool = False,
+        resumable: bool = True,
     ):
         """
         :param combine: makes the feed's rows from the tables, whether they are static or streams.
         :param home: where the replay keeps its copy of the tables.
         :param drain: at the end the clock runs out, instead of stopping at the last arrival.
         :param pauses: instants at which a run may stop.
-        :param drifting: the tables do not advance together, but take turns in running ahead.
+        :param resumable: whether a later run can find this ``home`` again, and take in what was landed since.
         """
+        self._replay = Replay(home)
         timeline = Timeline.of(list(tables.values()))
         partitions = _partitions_for(timeline.rows, home.spark)
-        steps = math.ceil(timeline.rows / partitions / _STEP_ROWS_PER_PARTITION)
-        steps = min(max(steps, 1 if pauses else _MIN_STEPS), _MAX_STEPS)
-
         slicing = None
         if order_by and timeline.rows > min_hot_rows(home.spark):
             order = [order_by, *POSITION]
@@ -100,10 +96,15 @@ class ReplayFeed(Feed):
             # A stream cannot thin out copies before its first shuffle, so a flood of them is not landed.
             tables = {name: table.distinct() for name, table in tables.items()}
 
-        drifts = cycle((_DRIFT_IN_STEPS, -_DRIFT_IN_STEPS) if drifting else (0,))
-        cuts = {name: sorted([*timeline.cuts(steps, next(drifts)), *map(epoch_micros, pauses)]) for name in tables}
-        self._replay = Replay(home, tables, cuts)
-        self._last_beat: int | None = END_OF_TIME + 1 if drain else timeline.end
+        if not self._replay.is_new:
+            tables = {name: self._replay.unseen(name, table) for name, table in tables.items()}
+            timeline = Timeline.of(list(tables.values()))
+        if timeline.rows:
+            steps = math.ceil(timeline.rows / partitions / _STEP_ROWS_PER_PARTITION)
+            steps = max(steps, _MIN_STEPS if self._replay.is_new and not pauses else 1)
+            cuts = sorted([*timeline.cuts(steps), *map(epoch_micros, pauses)])
+            self._replay.add(tables, cuts, timeline.end, remember=resumable)
+        self._last_beat: int | None = END_OF_TIME + 1 if drain else self._replay.end
         streams = (stream_table(self._replay.landing(name), dict(table.dtypes)) for name, table in tables.items())
         super().__init__(combine(*streams), order_by, clock, partitions, layout, ends=True)
 
@@ -123,15 +124,14 @@ def _partitions_for(rows: int, spark: SparkSession) -> int:
 
 
 def _layout_for(timeline: Timeline, partitions: int, order_by: str | None, slicing: Slicing | None) -> Layout:
-    """Key groups and slices whose bundles are neither too large for a task nor too small to be worth making."""
+    """Slices that keep the rows of a hot key from being too many for a task."""
 
     def by_time(pieces: int) -> Column:
         return _time_slice(order_by, timeline.span // pieces + 1) if pieces > 1 else F.lit(0)
 
     # The number of sampled cuts is limited, so on a very large input time has to divide the keys further.
     uncut_pieces = math.ceil(slicing.uncut_rows / _ROWS_PER_BUNDLE) if slicing else 1
-    group_rows = max(_ROWS_PER_KEY_GROUP, uncut_pieces * _MIN_ROWS_PER_BUNDLE)
-    key_groups = max(_MIN_GROUPS_PER_PARTITION * partitions, timeline.rows // group_rows)
+    key_groups = _GROUPS_PER_PARTITION * partitions
     if not slicing:
         return Layout(key_groups)
     of_cut_keys = slicing.part + by_time(math.ceil(timeline.rows / _ROWS_PER_BUNDLE))

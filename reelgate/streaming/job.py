@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelgate.effects import EXPIRED, REJECTED
+from reelgate.effects import EXPIRED, LATE, REJECTED
 from reelgate.functions.clock import micros
 from reelgate.job import Job
 from reelgate.operators.pairing import fail_on_rejects
-from reelgate.schemas import ARRIVAL_ORDER, KEY, POSITION, TABLES
-from reelgate.settings import FOLDERS, KAFKA, REPLAY
+from reelgate.schemas import ARRIVAL_ORDER, KEY, POSITION, TABLES, WAITING, WRITTEN_IN
+from reelgate.settings import KAFKA, REPLAY
 from reelgate.sinks.keyed import KeyedTable, open_table
 from reelgate.sinks.tables import BatchLog
 from reelgate.sources import kafka
@@ -26,7 +26,7 @@ from reelgate.storage import Folder, cached
 from reelgate.streaming.clock import ArrivalClock
 from reelgate.streaming.feeds import Feed, ReplayFeed, watched_feed
 from reelgate.streaming.metrics import ProgressLog, count_input, count_output
-from reelgate.streaming.ordering import in_order, without_redeliveries
+from reelgate.streaming.ordering import in_order
 from reelgate.streaming.pairing import pair_stream
 from reelgate.streaming.rooms import Timeout
 from reelgate.streaming.runner import run_query
@@ -47,8 +47,11 @@ class StreamJob(Job):
 
     @cached_property
     def _stream_id(self) -> str:
-        """Tells this checkpoint's batches from those that an earlier one wrote to the same output."""
-        return _first_given(self.checkpoint, "stream-id", uuid.uuid4().hex[:8])
+        """Tells this checkpoint's batches from those that earlier ones wrote to the same output, and sorts later."""
+        streams = self.output / "streams"
+        stream_id = _first_given(self.checkpoint, "stream-id", f"s{len(streams.names()):04d}-{uuid.uuid4().hex[:8]}")
+        _first_given(streams, stream_id, self.checkpoint.path)
+        return stream_id
 
     @contextmanager
     def feed(
@@ -78,14 +81,15 @@ class StreamJob(Job):
             return rows if since is None else rows.where(F.col("arrived_at") >= since)
 
         live = settings.source != REPLAY
-        clock = ArrivalClock(self.checkpoint / "heartbeats", settings.clock_skew if live else timedelta(0))
+        clock = ArrivalClock(self.checkpoint / "heartbeats", settings.clock_skew if live else timedelta(0), live)
         if live or any_order:
             rows = combine(*(trimmed(self._stream(name)) for name in tables))
             feed = watched_feed(rows, order_by, clock, settings.slice_length, ends=not live)
         else:
             landed = {name: trimmed(self.table(name)) for name in tables}
             drain = self._holding_time(order_by) is not None
-            feed = ReplayFeed(landed, combine, order_by, clock, self.checkpoint, drain=drain, **replay_options)
+            options = {"drain": drain, "resumable": bool(settings.output or settings.checkpoint), **replay_options}
+            feed = ReplayFeed(landed, combine, order_by, clock, self.checkpoint / "replay", **options)
         yield feed
         feed.close()
 
@@ -131,15 +135,15 @@ class StreamJob(Job):
         records = count_input(feed.rows if records is None else records)
         if keep is not None:
             records = records.select(KEY, *ARRIVAL_ORDER, "is_tombstone", "score", *keep)
-        if holding_time is not None:
-            records = in_order(records, feed.order_by, holding_time, feed.clock, feed.rows)
-        else:
-            if settings.source == FOLDERS and settings.redelivery_window:
-                records = without_redeliveries(records, POSITION, settings.redelivery_window, feed.clock)
-            if timeout:
-                records = feed.clock.pace(records, feed.rows)
+        if settings.source != KAFKA and not isinstance(feed, ReplayFeed):
+            # Files land in any order and a row may come again at any time, so every position is remembered.
+            records = records.dropDuplicates(list(POSITION))
+        if timeout or holding_time is not None:
+            records = feed.clock.pace(records, feed.rows)
 
         key_groups = _first_given(self.checkpoint, "key-groups", str(settings.key_groups or feed.layout.key_groups))
+        if holding_time is not None:
+            records, effects = in_order(records, feed.order_by, holding_time, int(key_groups)), {*effects, LATE}
         outcomes = pair_stream(
             records,
             replace(feed.layout, key_groups=int(key_groups)),
@@ -188,22 +192,27 @@ class StreamJob(Job):
     ) -> DataFrame:
         """Append a view of the rows to each output table, exactly once, and return the first table.
 
+        The views also see the column ``WRITTEN_IN``. A job that puts records in order gets a table ``late_records``.
+
         :param then: a further use of each micro-batch, after the tables have it.
         :param options: see ``each_batch``.
         """
+        if feed.order_by and self._holding_time(feed.order_by) is not None:
+            outputs = {**outputs, "late_records": _late_records}
         logs = {name: BatchLog(self.output / name) for name in outputs}
         stream_id = self._stream_id
 
         def write(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) if then or len(outputs) > 1 else nullcontext():
+                stamped = batch.withColumn(WRITTEN_IN, F.lit(f"{stream_id}-{batch_id:010d}"))
                 for name, view in outputs.items():
-                    logs[name].append(f"{stream_id}-{batch_id:010d}", view(batch))
+                    logs[name].append(stream_id, batch_id, view(stamped))
                 if then:
                     then(batch)
 
         self.each_batch(feed, rows, write, **options)
         name, view = next(iter(outputs.items()))
-        return logs[name].read(view(rows).schema)
+        return logs[name].read(view(rows.withColumn(WRITTEN_IN, F.lit(""))).schema)
 
     def upsert(self, feed: Feed, totals: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
         """Keep an output table equal to a streaming aggregate by merging its changed rows, and return it."""
@@ -225,6 +234,10 @@ class StreamJob(Job):
         return KeyedTable(folder, schema, keys)
 
 
+def _late_records(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("effect") == LATE).select(*(name for name in WAITING if name in outcomes.columns))
+
+
 def _first_given(folder: Folder, name: str, value: str) -> str:
     """The value that was first given under this name in the folder."""
     saved = folder.read_text(name)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelgate.effects import COMPLETES, REJECTED
+from reelgate.effects import COMPLETES, LATE, REJECTED
 from reelgate.operators.pairing import publishes
 from reelgate.schemas import KEY
 from reelgate.storage import Folder
@@ -18,11 +18,11 @@ _PROGRESS = """
     name string, runId string, batchId bigint, timestamp timestamp, numInputRows bigint,
     durationMs map<string, bigint>,
     stateOperators array<struct<
-        numRowsTotal: bigint, numRowsUpdated: bigint, numRowsDroppedByWatermark: bigint,
+        operatorName: string, numRowsTotal: bigint, numRowsUpdated: bigint,
         commitTimeMs: bigint, memoryUsedBytes: bigint>>,
     observedMetrics struct<
         input: struct<rows: bigint, null_keys: bigint, tombstones: bigint, id_mismatches: bigint>,
-        output: struct<pairs: bigint, published: bigint, rejected: bigint>>"""
+        output: struct<pairs: bigint, published: bigint, rejected: bigint, late: bigint>>"""
 
 
 def count_input(records: DataFrame) -> DataFrame:
@@ -42,6 +42,7 @@ def count_output(outcomes: DataFrame, threshold: int) -> DataFrame:
         F.count_if(F.col("effect") == COMPLETES).alias("pairs"),
         F.count_if(publishes(threshold)).alias("published"),
         F.count_if(F.col("effect") == REJECTED).alias("rejected"),
+        F.count_if(F.col("effect") == LATE).alias("late"),
     )
 
 
@@ -66,7 +67,11 @@ class ProgressLog:
 
 
 def read_metrics(store: Folder) -> DataFrame:
-    """One row per committed micro-batch: its counts, throughput, latency, commit times and state size."""
+    """One row per committed micro-batch: its counts, throughput, latency, commit times and state size.
+
+    ``waiting_records`` counts the entries of the pairing, which include its pending deadlines if it has a time limit.
+    """
+    pairing = "get(filter(stateOperators, each -> each.operatorName like 'transformWithState%'), 0)"
 
     def of_state(figure: str) -> str:
         return f"aggregate(stateOperators.{figure}, 0L, (total, part) -> total + part)"
@@ -87,5 +92,5 @@ def read_metrics(store: Folder) -> DataFrame:
         f"{of_state('numRowsTotal')} as state_entries",
         f"{of_state('numRowsUpdated')} as state_entries_updated",
         f"{of_state('memoryUsedBytes')} as state_memory_bytes",
-        f"{of_state('numRowsDroppedByWatermark')} as rows_behind_clock",
+        f"{pairing}.numRowsTotal as waiting_records",
     )

@@ -1,41 +1,66 @@
-"""Stream stages that put rows in order or drop repeats, on Spark's built-in stateful operators."""
+"""Stream stages that put rows in order or drop repeats. None of them looks at the wall clock."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelgate.functions.clock import micros
-from reelgate.streaming.clock import ArrivalClock
+from reelgate.streaming.bundles import PARCEL, RECORDS, as_table, parcels, unbundle
+from reelgate.streaming.processors import HoldingProcessor
 
 
-def in_order(rows: DataFrame, by: str, delay: timedelta, clock: ArrivalClock, arrivals: DataFrame) -> DataFrame:
+def in_order(rows: DataFrame, by: str, delay: timedelta, groups: int) -> DataFrame:
     """Hold rows back until none with an earlier timestamp ``by`` can come, so that micro-batches follow its order.
 
-    That holds for the rows that arrive at most ``delay`` after their timestamp; the others come out as
-    they arrive. Each held row is a state entry of its own, so a hot key is spread like any other and
-    repeated rows come out once. A row that is read behind the clock is taken for a repeat.
+    That holds for the rows that arrive at most ``delay`` after their timestamp; the others come out as they
+    arrive. The stream must be paced by an ``ArrivalClock``. A row that is read when that clock has already passed
+    its turn comes out at once, with the ``effect`` late. No row is ever dropped.
 
-    :param arrivals: the whole input, which moves the clock.
+    :param groups: the number of groups that the rows are held in. They go by position, so a hot key is spread.
     """
-    due = F.greatest(F.unix_micros(by) + micros(delay), F.unix_micros("arrived_at"))
-    held = clock.pace(clock.watermarked(rows, due), arrivals)
-    return held.groupBy("tick", *rows.columns).count().select(*rows.columns)
+    if "effect" not in rows.columns:
+        rows = rows.withColumn("effect", F.lit(None).cast("string"))
+    schema = rows.schema.toNullable()
+    columns = to_arrow_schema(schema)
 
+    def bundled(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        held = table.select(columns.names).cast(columns).append_column("due", table["due"])
+        return as_table(parcels(key[0].as_py(), None, RECORDS, held))
 
-def without_redeliveries(rows: DataFrame, identity: Sequence[str], window: timedelta, clock: ArrivalClock) -> DataFrame:
-    """Drop rows that are read again within the window. It runs on the wall clock, so no row is ever too late."""
-    remembered_until = F.unix_micros(F.current_timestamp()) + micros(window)
-    return clock.watermarked(rows, remembered_until, window).dropDuplicatesWithinWatermark(list(identity)).drop("tick")
+    due = F.greatest(F.unix_micros(by) + micros(delay), F.unix_micros("arrived_at"))
+    return (
+        rows.withColumns({"due": due, "group": F.expr(f"pmod(xxhash64(partition_no, log_offset), {groups})")})
+        .groupBy("group")
+        .applyInArrow(bundled, PARCEL)
+        .groupBy("key_group")
+        .transformWithState(HoldingProcessor(), PARCEL, outputMode="append", timeMode="eventTime")
+        .mapInArrow(lambda batches: unbundle(batches, columns), schema)
+    )
 
 
-def first_seen(rows: DataFrame, identity: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each identity, once, however far apart its repeats are read. For update mode.
+def first_seen(rows: DataFrame, identity: Sequence[str], order: Sequence[str], groups: int) -> DataFrame:
+    """The first row of each identity, once, however far apart its repeats are read.
 
-    ``dropDuplicates`` would keep any one of a micro-batch's repeats; this keeps the first in ``order``.
+    The state is one 256-bit digest per identity. ``dropDuplicates`` would keep any one of a micro-batch's
+    repeats, so all but the first in ``order`` are removed before it, in each task and then in so many ``groups``.
     """
-    stamped = rows.withColumn("read_at", F.current_timestamp())
-    first = stamped.groupBy(*identity).agg(F.min(F.struct("read_at", *order)).alias("first"))
-    new = first.where(F.col("first.read_at") == F.current_timestamp())
-    return new.select(*identity, *(f"first.{name}" for name in order))
+    exact = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    digested = rows.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*identity), exact), 256)))
+    grouped = digested.withColumn("group", F.pmod(F.xxhash64("digest"), F.lit(groups)))
+    columns = to_arrow_schema(grouped.schema)
+
+    def earliest(table: pa.Table) -> pa.Table:
+        ordered = table.sort_by([(name, "ascending") for name in order])
+        codes = ordered["digest"].combine_chunks().dictionary_encode().indices.to_numpy()
+        return ordered.take(np.unique(codes, return_index=True)[1]).cast(columns)
+
+    thinned = grouped.mapInArrow(
+        lambda batches: (first for batch in batches for first in earliest(pa.table(batch)).to_batches()), grouped.schema
+    )
+    firsts = thinned.groupBy("group").applyInArrow(earliest, grouped.schema)
+    return firsts.dropDuplicates(["digest"]).select(*rows.columns)

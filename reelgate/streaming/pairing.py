@@ -4,15 +4,14 @@ Micro-batches count as they come, and within one the records are taken in order.
 the batch pairing as long as no record is read in a later micro-batch than one that follows it;
 ``reelgate.streaming.ordering`` enforces that where the inputs do not.
 
-**Key groups.** Each group that a micro-batch touches costs some milliseconds between Spark, Python
-and the state store, and each record only microseconds. So keys are hashed into groups, and each
-store has one entry per group. With far more groups than keys an entry holds one key, which suits
-light traffic over any amount of state. Heavy traffic needs about a thousand waiting records per
-group. To change the number, start a new checkpoint from the table of the job ``export_state``.
-
-**Hot keys.** A hot key is cut into slices, and each slice is reduced to a *digest* of at most six
-records that has the same effect on the state. Only the digests go to the key's group, which answers
-each with what was waiting at its start. With that, many tasks pair the slices themselves at once.
+**Key groups.** Every waiting record is an entry of its own in the state store. A call of a Python processor
+costs some milliseconds, though, so keys are hashed into a few groups per partition, and one call serves a group.
+
+**Hot keys.** Keys may be cut into slices. A slice with many records is reduced to a *digest* of at most six
+that has the same effect on the state. Only the digests go to the key's group, which answers each with what
+was waiting at its start. With that, many tasks pair the slices themselves at once.
+
+A micro-batch takes two shuffles, and a third only if there are slices.
 """
 
 from collections.abc import Collection
@@ -24,23 +23,30 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelgate.effects import NULL_KEY
-from reelgate.schemas import KEY, MOVIE, RATING, WAITING, ddl
+from reelgate.operators.slicing import min_hot_rows
+from reelgate.schemas import KEY, POSITION, WAITING, ddl
 from reelgate.settings import Stores
 from reelgate.storage import Folder
-from reelgate.streaming.bundles import DIGEST, PARCEL, RECORDS, Bundler, PairingProcessor, unbundle
+from reelgate.streaming.bundles import PARCEL, RECORDS, Bundler, unbundle
+from reelgate.streaming.processors import PairingProcessor
 from reelgate.streaming.rooms import Timeout
 
+# A slice is worth a digest if so many like it would make their key hot, and it is at least twice as long.
+_SLICES_PER_HOT_KEY, _LEAST_HEAVY_ROWS = 250, 12
+
 
 @dataclass(frozen=True)
 class Layout:
     """How the pairing of a stream is spread over tasks. It never changes the result.
 
-    :param key_groups: the number of state entries per store. It must not change for a checkpoint.
+    :param key_groups: the number of groups of keys. It must not change for a checkpoint.
     :param slice: a record's slice, which never falls along its key's order; null for keys that are not cut.
+    :param lanes: over how many tasks the slices of a group are dealt; by default each slice goes its own way.
     """
 
     key_groups: int
     slice: Column | None = None
+    lanes: int | None = None
 
 
 def pair_stream(
@@ -64,7 +70,8 @@ def pair_stream(
     shown = [field for field in records.schema.toNullable() if field.name != "effect"]
     kept = StructType([field for field in shown if field.name != "headers"])
     inputs = StructType(list(shown)).add("effect", "string").add("at", "long")
-    bundler = Bundler(to_arrow_schema(inputs), kept.names, frozenset(effects), timeout)
+    heavy_rows = max(_LEAST_HEAVY_ROWS, min_hot_rows(records.sparkSession) // _SLICES_PER_HOT_KEY)
+    bundler = Bundler(to_arrow_schema(inputs), kept.names, frozenset(effects), timeout, heavy_rows)
 
     def bundled(rows: DataFrame, slice_no: Column | None) -> GroupedData:
         absent = {field.name: F.lit(None).cast(field.dataType) for field in inputs if field.name not in rows.columns}
@@ -77,21 +84,27 @@ def pair_stream(
                 "effect": F.expr(f"if({takes_part}, null, coalesce(effect, '{NULL_KEY}'))"),
                 "key_group": F.expr(f"if({takes_part}, {own_group}, {any_group})"),
                 "slice": (F.lit(None) if slice_no is None else slice_no).cast("long"),
+                "name": F.xxhash64(*POSITION, clock),
             }
         )
-        groups = addressed.where(F.isnull("effect") | F.col("effect").isin(*effects)).groupBy("key_group", "slice")
-        parcels = groups.applyInArrow(lambda key, table: bundler.send(key[0].as_py(), key[1].as_py(), table), PARCEL)
+        lane = F.pmod("slice", F.lit(layout.lanes)) if layout.lanes else F.col("slice")
+        groups = addressed.where(F.isnull("effect") | F.col("effect").isin(*effects)).withColumn("lane", lane)
+        groups = groups.groupBy("key_group", "lane")
+        parcels = groups.applyInArrow(lambda key, table: bundler.send(key[0].as_py(), table), PARCEL)
         anywhere = f"-1 - pmod(xxhash64(key_group, slice), {2**62})"
-        return parcels.withColumn("to", F.expr(f"if(kind in {RECORDS, DIGEST}, key_group, {anywhere})")).groupBy("to")
+        return parcels.withColumn("to", F.expr(f"if(kind = '{RECORDS}', key_group, {anywhere})")).groupBy("to")
 
     parcels = bundled(records, layout.slice).transformWithState(
-        PairingProcessor(bundler, {MOVIE: stores.movies, RATING: stores.ratings}),
+        PairingProcessor(bundler, [stores.movies, stores.ratings]),
         PARCEL,
         outputMode="append",
         timeMode="eventTime" if timeout else "none",
         initialState=None if waiting is None else bundled(waiting, None),
     )
     outcomes = StructType(list(shown)).add("effect", "string").add("met", kept)
+    if layout.slice is None:
+        columns = to_arrow_schema(outcomes)
+        return parcels.mapInArrow(lambda batches: unbundle(batches, columns), outcomes)
     return parcels.groupBy("key_group", "slice").applyInArrow(lambda table: bundler.receive(table), outcomes)
 
 
@@ -101,8 +114,8 @@ def read_waiting(checkpoint: Folder, stores: Stores = Stores()) -> DataFrame:
     if not (checkpoint / "commits").names():
         return spark.createDataFrame([], schema)
     movies, ratings = (
-        spark.read.format("statestore").option("stateVarName", store).load(checkpoint.path).select("value.bundle")
+        spark.read.format("statestore").option("stateVarName", store).load(checkpoint.path).select("user_map_value.*")
         for store in (stores.movies, stores.ratings)
     )
-    columns = to_arrow_schema(schema)
-    return movies.union(ratings).mapInArrow(lambda batches: unbundle(batches, columns), schema)
+    instants = {name: F.timestamp_micros(name) for name in movies.columns if WAITING.get(name) == "timestamp"}
+    return movies.union(ratings).withColumns(instants).to(schema)

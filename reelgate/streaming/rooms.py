@@ -1,25 +1,27 @@
-"""The rule by which a streaming record meets its key's waiting one. Records appear here only as row numbers."""
+"""The rule by which streaming records meet their keys' waiting ones, for whole arrays of records at once.
+
+It is the closed form of ``reelgate.operators.latch``. Records appear here only as row numbers.
+"""
 
 import sys
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark import cloudpickle
 
 from reelgate.effects import CANCELS, COMPLETES, EXPIRED, NO_EFFECT, REJECTED, REPLACES, WAITS
-from reelgate.schemas import MOVIE, RATING
 
 # This code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# row, key, side, is_tombstone, time in microseconds, and in a digest the ``ending`` of a stretch
-Arrival = tuple[int, str, str, bool, int, Sequence[bool] | None]
-# effect, row, row of the waiting record that it met
-Outcome = tuple[str, int, int | None]
-
+NOBODY = -1
 # Stands for the start of a wait that has already been reported as too long.
-_REPORTED = 2**62
+REPORTED = 2**62
+# What a live record and then a tombstone does if it finds nothing, its own side, the other side or both.
+EFFECTS = (WAITS, REPLACES, COMPLETES, COMPLETES, NO_EFFECT, CANCELS, REJECTED, CANCELS)
+
+# The bits of an *ending*: the record waits, and that is reversed if the live record before it was left waiting.
+NO_ENDING, _WAITS, _REVERSIBLE = -1, 1, 2
 
 
 class Timeout(NamedTuple):
@@ -29,86 +31,85 @@ class Timeout(NamedTuple):
     micros: int
 
 
+class Turns(NamedTuple):
+    """An array per column, sorted by ``room``. Each room has its waiting records first, then the new ones in order.
+
+    ``side`` is 0 or 1. ``at`` is a new record's time in microseconds, or the start of a wait.
+    """
+
+    room: np.ndarray
+    side: np.ndarray
+    is_tombstone: np.ndarray
+    is_waiting: np.ndarray
+    at: np.ndarray
+    ending: np.ndarray
+
+
 class Rooms:
-    """The waiting records of some keys. Each side's store maps a key to a row and the start of its wait."""
-
-    def __init__(self, timeout: Timeout | None, waiting: Iterable[Arrival] = ()):
-        self._timeout = timeout
-        self.stores: dict[str, dict[str, tuple[int, int]]] = {MOVIE: {}, RATING: {}}
-        for row, key, side, _, since, _ in waiting:
-            self.stores[side][key] = (row, since)
-
-    def admit(self, arrivals: Iterable[Arrival]) -> Iterator[Outcome]:
-        """Take records in order."""
-        movies, ratings = self.stores[MOVIE], self.stores[RATING]
-        for row, key, side, is_tombstone, now, ending in arrivals:
-            own, opposite = (movies, ratings) if side == MOVIE else (ratings, movies)
-            if self._timeout and not ending:
-                yield from self.time_out(now, [key])
-            # No record leaves an older one of its own side waiting.
-            older = own.pop(key, None)
-            if ending:
-                if ending[bool(opposite.pop(key, older))]:
-                    own[key] = (row, now)
-            elif is_tombstone and older:
-                yield CANCELS, row, older[0]
-            elif is_tombstone:
-                yield (REJECTED, row, opposite[key][0]) if key in opposite else (NO_EFFECT, row, None)
-            elif key in opposite:
-                yield COMPLETES, row, opposite.pop(key)[0]
-            else:
-                own[key] = (row, now)
-                yield (REPLACES, row, older[0]) if older else (WAITS, row, None)
-
-    def pass_over(self, arrivals: Iterable[Arrival]) -> None:
-        """Take records whose outcomes are reported elsewhere."""
-        deque(self.admit(arrivals), maxlen=0)
-
-    def time_out(self, now: int, keys: Sequence[str] | None = None) -> Iterator[Outcome]:
-        """Report, once each, the waits of these keys or of all that have lasted too long by ``now``."""
-        effect, limit = self._timeout
-        for store in self.stores.values():
-            for key in keys or list(store):
-                if key in store and now - store[key][1] > limit:
-                    row, _ = store.pop(key)
-                    if effect != EXPIRED:
-                        store[key] = (row, _REPORTED)
-                    yield effect, row, None
-
-    def next_deadline(self) -> int | None:
-        """The last microsecond at which no wait has become too long; None if none ever will."""
-        if self._timeout is None:
-            return None
-        earliest = min((since for store in self.stores.values() for _, since in store.values()), default=_REPORTED)
-        return None if earliest == _REPORTED else earliest + self._timeout.micros
-
-
-def digest(arrivals: Sequence[Arrival], timeout: Timeout | None) -> list[Arrival]:
-    """At most six arrivals per key that leave any room as the whole stretch would.
-
-    After a key's first live record the room is either empty or holds that record. Both cases are played
-    through to its last live record, whose ``ending`` says for each whether it is left waiting. Of the
-    tombstones before the first and after the last, only each side's latest can matter.
+    """What each turn does: its ``effect``, as a place in ``EFFECTS``, and the row that it ``met``.
+
+    For each side and turn, ``left`` is the row that waits afterwards and ``since`` the start of its wait.
+    ``timed_out`` is the row whose wait that turn is the first to find too long.
     """
-    live = [arrival for arrival in arrivals if not arrival[3]]
-    first = {arrival[1]: arrival for arrival in reversed(live)}
-    last = {arrival[1]: arrival for arrival in live}
-
-    middle, edges = [], {}
-    for arrival in arrivals:
-        row, key, side, is_tombstone, _, _ = arrival
-        begun = key in first and row > first[key][0]
-        if begun and row <= last[key][0]:
-            middle.append(arrival)
-        else:
-            edges[key, side, is_tombstone, begun] = arrival
-
-    cases = Rooms(timeout), Rooms(timeout, first.values())
-    for rooms in cases:
-        rooms.pass_over(middle)
-    endings = (
-        (row, key, side, False, now, [key in rooms.stores[side] for rooms in cases])
-        for row, key, side, _, now, _ in last.values()
-        if row != first[key][0]
-    )
-    return sorted([*edges.values(), *endings])
+
+    def __init__(self, turns: Turns, timeout: Timeout | None):
+        self._turns, self._rows = turns, np.arange(len(turns.room))
+        self.opens = np.diff(turns.room, prepend=NOBODY) != 0
+        self._first = np.maximum.accumulate(self._rows * self.opens)
+        self._live = ~turns.is_tombstone & ~turns.is_waiting
+        expires = timeout is not None and timeout.effect == EXPIRED
+
+        def too_old(found: np.ndarray) -> np.ndarray:
+            if timeout is None:
+                return np.zeros(found.shape, bool)
+            return (found != NOBODY) & ~turns.is_waiting & (turns.at - turns.at[found] > timeout.micros)
+
+        def unexpired(found: np.ndarray) -> np.ndarray:
+            return np.where(too_old(found), NOBODY, found) if expires else found
+
+        newest = np.stack([self._latest(turns.side == side) for side in (0, 1)])
+        candidates = np.where(~turns.is_tombstone[newest] & (newest >= self._latest(self._live)), newest, NOBODY)
+        self._settle_chains(unexpired(self._before(candidates))[1 - turns.side, self._rows])
+        stays = np.where(self._waits[candidates], candidates, NOBODY)
+
+        found = unexpired(self._before(stays))
+        own, other = found[turns.side, self._rows], found[1 - turns.side, self._rows]
+        self.effect = (own != NOBODY) + 2 * (other != NOBODY) + 4 * turns.is_tombstone
+        self.met = np.where(np.where(turns.is_tombstone, own != NOBODY, other == NOBODY), own, other)
+        self.left, self.since = unexpired(stays), np.where(too_old(stays), REPORTED, turns.at[stays])
+        unreported = self._before(np.where(too_old(stays), NOBODY, stays))
+        self.timed_out = np.where(too_old(unreported), unreported, NOBODY)
+
+    def _latest(self, chosen: np.ndarray) -> np.ndarray:
+        """For each turn, the last chosen one of its room up to and including itself."""
+        latest = np.maximum.accumulate(np.where(chosen, self._rows, NOBODY))
+        return np.where(latest >= self._first, latest, NOBODY)
+
+    def _before(self, after: np.ndarray) -> np.ndarray:
+        return np.where(self.opens, NOBODY, np.roll(after, 1, axis=-1))
+
+    def _settle_chains(self, opposite: np.ndarray) -> None:
+        """A live record waits unless its ``opposite`` candidate does, so along a chain every second one waits."""
+        turns, faces = self._turns, opposite != NOBODY
+        ending = np.where(faces, np.where(turns.is_waiting[opposite], 0, _WAITS | _REVERSIBLE), _WAITS)
+        ending = np.where(turns.ending == NO_ENDING, ending, turns.ending)
+        flips = (ending & _WAITS) * self._live
+        self._opener = self._latest(self._live & (ending & _REVERSIBLE == 0))
+        total = np.cumsum(flips)
+        self._waits = turns.is_waiting | ((total - (total - flips)[self._opener]) % 2 == 1)
+
+    def digest(self) -> tuple[np.ndarray, np.ndarray]:
+        """For new records of a single room: at most six rows, with endings, that leave any room as all of them would.
+
+        Only the first live record can meet what waited before. The ending of the last says how its own waiting
+        follows from that. Of the tombstones before the first and after the last, only each side's latest matters.
+        """
+        live, side, endings = np.flatnonzero(self._live), self._turns.side, np.full(len(self._rows), NO_ENDING)
+        first, last = live[[0, -1]] if len(live) else (0, NOBODY)
+        if last > first:
+            reversible = self._opener[last] == first
+            endings[last] = _WAITS * (self._waits[last] != reversible) + _REVERSIBLE * reversible
+        edges = (self._rows[:first], self._rows[last + 1 :])
+        tombstones = [rows[side[rows] == each][-1:] for rows in edges for each in (0, 1)]
+        rows = np.unique(np.concatenate([live[:1], live[-1:], *tombstones]))
+        return rows, endings[rows]

@@ -20,6 +20,8 @@ _STATE_PROPERTIES = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A row on its way to the state holds a whole bundle of records, so few of them make a batch.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+    # A pass over a store may be given up after a few hundred entries.
+    "spark.sql.execution.arrow.transformWithStateInPySpark.maxStateRecordsPerBatch": "256",
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }

@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reelgate.operators.slicing import MIN_HOT_ROWS_PROPERTY
 from reelgate.session import overridden
+from reelgate.sinks import topics
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -18,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Tiny inputs never repay the optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC and with daylight saving, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -30,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -55,3 +61,15 @@ def few_partitions(spark):
     """A live job opens a state store for every shuffle partition."""
     with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
+
+
+@pytest.fixture
+def sent(monkeypatch) -> list:
+    """Stands in for the output topic. Holds the messages in the order of their sending, each with its ``task``."""
+    messages = []
+
+    def write(rows, _) -> None:
+        messages.extend(rows.withColumn("task", F.spark_partition_id()).collect())
+
+    monkeypatch.setattr(topics, "write_messages", write)
+    return messages

@@ -3,6 +3,7 @@
 import json
 from collections import Counter, defaultdict
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from reelgate.functions.routing import murmur2
@@ -15,6 +16,9 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.formats import decoded_json, decoded_wire, frame, movie_frame, registered, text, varint
 from tests.support.tables import HOUR, envelope, pick, read_records, write_tables
 
+# The address is made up for the tests.
+SINK = {"kafka.bootstrap.servers": "broker.example:9092"}
+
 
 def with_bytes(results):
     return [
@@ -45,14 +49,17 @@ def test_fields_of_any_avro_type_are_passed_over(spark, tmp_path):
         ),
         registered(2, "Movie", title="string", sequel="Undefined"),
         {"schema_id": 3, "record_name": "Movie", "schema_text": json.dumps("string")},
+        registered(4, "Movie", title="string", endless="Movie"),
     ]
     cast = varint(2) + text("a") + text("b") + varint(-1) + varint(2) + text("c") + varint(0)
     marks = varint(1) + text("k") + bytes(4) + varint(0)
     chain = varint(1) * 3 + varint(0)
-    # All but the first two values are deliberately corrupted.
+    # All but the first three values are deliberately corrupted.
     values = {
         frame(1, cast, marks, varint(1), b"xy", chain, text("full")): "full",
         frame(1, varint(0), varint(0), varint(0), b"xy", varint(0), text("bare")): "bare",
+        frame(1, cast, marks, varint(1), b"xy", varint(1) * 1000, varint(0), text("deep")): "deep",
+        frame(4, text("x")): "wrong_schema",
         frame(1, cast, marks, varint(2), b"xy", chain, text("no such genre")): "bad_body",
         frame(1, varint(10**12), text("a")): "bad_body",
         frame(2, text("x")): "wrong_schema",
@@ -94,11 +101,49 @@ def test_json_is_validated_strictly(spark, data_dir):
     assert_same_rows(result, pick(decoded_json(data_dir), result.columns))
 
 
-def test_stream_of_json_values(spark, awkward_dir, sliced, tmp_path):
+def test_no_depth_or_length_of_json_changes_its_status(spark, tmp_path):
+    # These values are made up to strain the parser.
+    deep, long = "[" * 20_000 + "]" * 20_000, "n" * 60_000
+    nested = '{"a":' * 20_000 + "1" + "}" * 20_000
+    cases = [
+        ("MOVIES", '{"title":"T","score":{"a":1,"a":2}}', "ok"),
+        ("MOVIES", '{"title":{"a":1,"a":2}}', "invalid"),
+        ("MOVIES", f'{{"title":"T","{long}":{{"{long}" : 1}}}}', "ok"),
+        ("MOVIES", f'{{"title":"T","{long}\\q":1}}', "malformed"),
+        ("MOVIES", f'{{"title":"T","x":{deep[1:]}}}', "malformed"),
+        ("MOVIES", f'{{"title":"T","score":{deep},"movieId":{nested}}}', "ok"),
+        ("MOVIES", f'{{"title":"T","rating":{deep}}}', "invalid"),
+        ("MOVIES", f'{{"\\u0074itle" : {nested}}}', "invalid"),
+        ("MOVIES", json.dumps({"x": [1], "title": f'a":[{long}":{{'}), "ok"),
+        ("RATINGS", f'{{"movieId":{deep},"score":60}}', "invalid"),
+        ("RATINGS", f'{{"movieId":"m","score":{nested}}}', "invalid"),
+        ("RATINGS", deep, "invalid"),
+        ("RATINGS", f'{{"title":{deep},"movieId":"m","score":60}}', "ok"),
+    ]
+    rows = [envelope(0, topic=topic, movie_key="k", value_json=value) for topic, value, _ in cases]
+    data_dir, statuses = write_tables(tmp_path, {"json_records": rows}), [status for *_, status in cases]
+    assert [row.status for row in ingest.parse_json_records(spark, data_dir).sort("log_offset").collect()] == statuses
+
+    [rated] = streams.rated_movies_json_stream(spark, data_dir, Settings(output=str(tmp_path))).collect()
+    assert rated.title == f'a":[{long}":{{'
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine")).sort("log_offset").collect()
+    assert [row.reason for row in set_aside] == [status for status in statuses if status != "ok"]
+
+
+def assert_sent_in_order(sent, expected):
+    """Each key's messages come from one task, and have the expected (key, value) pairs' order."""
+    assert len({(each.key, each.task) for each in sent}) == len({each.key for each in sent})
+    found = [(each.key, each.value) for each in sent]
+    assert sorted(found, key=lambda each: each[0]) == sorted(expected, key=lambda each: each[0])
+
+
+def test_stream_of_json_values(spark, awkward_dir, sliced, tmp_path, sent):
     records = decoded_json(awkward_dir)
-    result = streams.rated_movies_json_stream(spark, awkward_dir, Settings(output=str(tmp_path)))
+    result = streams.rated_movies_json_stream(spark, awkward_dir, Settings(output=str(tmp_path), sink_options=SINK))
     good = [each for each in records if each["status"] in ("ok", "tombstone")]
     assert_same_rows(result, pick(published(good), result.columns))
+    read = [Row(key=each.key.decode(), value=json.loads(each.value), task=each.task) for each in sent]
+    assert_sent_in_order(read, [(each["movie_key"], *pick([each], ["title", "rating"])) for each in published(good)])
 
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).where("reason != 'unknown_topic'")
     set_aside = quarantine.selectExpr("log_offset", "value_json", "reason as status")
@@ -114,13 +159,14 @@ def test_murmur2_equals_the_hash_of_kafka_clients(spark):
     assert all(found[key] == code % 2**32 for key, code in known.items())
 
 
-def test_frames_are_encoded_routed_numbered_and_written_in_order(spark, awkward_dir, sliced, tmp_path):
-    result = backfill.publish_rated_frames(spark, awkward_dir, Settings(output=str(tmp_path)))
+def test_frames_are_encoded_routed_numbered_and_written_in_order(spark, awkward_dir, sliced, tmp_path, sent):
+    result = backfill.publish_rated_frames(spark, awkward_dir, Settings(output=str(tmp_path), sink_options=SINK))
     expected, seen = with_bytes(published(read_records(awkward_dir))), Counter()
     for each in expected:
         seen[each["movie_key"]] += 1
         each.update(key_seq=seen[each["movie_key"]], out_partition=formats.home_partition(each["movie_key"]))
     assert_same_rows(result, pick(expected, result.columns))
+    assert_sent_in_order(sent, [(each["key_bytes"], each["value_bytes"]) for each in expected])
 
     home = tmp_path / "rated_frames" / f"out_partition={formats.home_partition('hot')}"
     written = [row for file in sorted(home.glob("*.parquet")) for row in rows_of(spark.read.parquet(str(file)))]

@@ -2,10 +2,11 @@
 
 from datetime import UTC, datetime
 
-from reelgate.operators.pairing import pair
+from reelgate.operators.pairing import pair, rated_movies
 from reelgate.schemas import HEADERS, TABLES, ddl
-from reelgate.settings import Topics
+from reelgate.settings import Settings, Topics
 from reelgate.sinks.topics import as_messages, to_topic_records, writer_options
+from reelgate.sources.json_values import decode_json
 from reelgate.sources.kafka import as_landed, reader_options
 from reelgate.sources.wire import decode_wire
 from tests.support.awkward import REGISTRY
@@ -21,7 +22,8 @@ def test_options_name_the_topics_and_start_at_the_earliest_record():
     reading = reader_options(TOPICS, given)
     assert (reading["subscribe"], reading["startingOffsets"]) == ("films,scores", "earliest")
     assert given.items() <= reading.items()
-    assert writer_options(TOPICS, given) == {"kafka.bootstrap.servers": "broker.example:9092", "topic": "approved"}
+    writing = writer_options(Settings(topics=TOPICS, source_options=given))
+    assert writing == {"kafka.bootstrap.servers": "broker.example:9092", "topic": "approved"}
 
 
 def test_messages_in_and_messages_out(spark):
@@ -37,3 +39,14 @@ def test_messages_in_and_messages_out(spark):
     [message] = as_messages(pair(records).rows.transform(to_topic_records(50, TOPICS))).collect()
     assert (message.key, message.value) == (b"k", movie_frame("Überfahrt", 77))
     assert list(map(tuple, message.headers)) == [("trace", b"t"), ("event-time", b"5000"), ("result-id", b"scores/2/4")]
+
+
+def test_a_partition_is_paired_in_offset_order_although_its_timestamps_fall(spark):
+    sent = [("films", 1, 10, '{"title":"old"}'), ("films", 2, 5, '{"title":"new"}')]
+    sent += [("scores", 1, 20, '{"movieId":"k","score":90}')]
+    rows = [
+        (topic, b"k", value.encode(), 0, offset, datetime.fromtimestamp(second, UTC), None)
+        for topic, offset, second, value in sent
+    ]
+    records = decode_json(as_landed(spark.createDataFrame(rows, MESSAGE), "json_records"), TOPICS)
+    assert [row.title for row in rated_movies(pair(records).rows, 50).collect()] == ["new"]

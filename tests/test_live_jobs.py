@@ -11,6 +11,7 @@ from reelgate.storage import Folder
 from reelgate.streaming.clock import ArrivalClock
 from reelgate.streaming.metrics import read_metrics
 from tests.support.compare import rows_of
+from tests.support.formats import frame, movie_frame, registered, text, varint
 from tests.support.live import live_settings, output_table, run_until_idle, running
 from tests.support.tables import HOUR, MICROSECOND, START, envelope, land, movie, rating, write_tables
 
@@ -92,17 +93,81 @@ def test_reordered_pairs_are_published_while_the_stream_runs(spark, tmp_path):
     assert column(spark, settings, "late_records", "log_offset") == [late["log_offset"]]
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (streams.rated_movies_free_running, [("k", "second cut", 70)]),
+        (streams.rated_movies_aligned_stream, [("k", "first cut", 70), ("k", "second cut", 90)]),
+    ],
+)
+def test_a_stalled_input_changes_the_pairs_unless_the_job_aligns(spark, tmp_path, job, expected):
+    settings = live_settings(tmp_path)
+    movies = [movie("k", "first cut", 0), movie("k", "second cut", 2), movie(None, "clock", 9)]
+    with running(spark, job, land(tmp_path, movies), settings) as catch_up:
+        catch_up()
+        land(tmp_path, [*movies, rating("k", 70, 1), rating("k", 90, 3), rating(None, 1, 9)])
+        catch_up()
+    assert published(spark, settings) == expected
+
+
+def test_the_clock_waits_for_a_lagging_partition_and_what_it_has_passed_is_set_aside(spark, tmp_path):
+    settings = live_settings(tmp_path)
+
+    def both(key, second, partition):
+        return [movie(key, key, second, partition_no=partition), rating(key, 90, second, partition_no=partition)]
+
+    first, silent = [*both("ahead", 600, 0), *both("behind", 100, 1)], both("silent so far", 50, 2)
+    with running(spark, streams.rated_movies_aligned_stream, land(tmp_path, first), settings) as catch_up:
+        catch_up()
+        land(tmp_path, [*first, *silent, *both("catching up", 300, 1), *both("held", 700, 1)])
+        catch_up()
+        ArrivalClock(Folder(spark, settings.output) / "checkpoint/heartbeats").beat(epoch_micros(START) + 650 * 10**6)
+        catch_up()
+    assert column(spark, settings, "rated_movies", "movie_key") == ["ahead", "behind", "catching up"]
+    assert column(spark, settings, "late_records", "log_offset") == [each["log_offset"] for each in silent]
+
+
+def test_a_micro_batch_writes_state_for_its_own_keys_only(spark, tmp_path):
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    settings = live_settings(tmp_path)
+    movies = [movie(f"key {number}", f"title {number}", number) for number in range(202_000)]
+    with running(spark, streams.rated_movies_stream, land(tmp_path, movies[:200_000]), settings) as catch_up:
+        catch_up()
+        write_tables(tmp_path, {"movie_records": movies[200_000:]})
+        catch_up()
+    whole, added = (sum(file.stat().st_size for file in tmp_path.rglob(f"{version}.changelog")) for version in (1, 2))
+    assert 0 < added < 0.05 * whole
+    metrics = read_metrics(Folder(spark, settings.output) / "metrics").sort("batch_id")
+    assert [row.waiting_records for row in metrics.collect()] == [200_000, 202_000]
+
+
+def test_a_schema_that_is_registered_during_the_run_is_used(spark, tmp_path, sent):
+    def land_with_schema(schema, topic, *body):
+        record = envelope(0, topic=topic, key_bytes=b"k", value_bytes=frame(schema["schema_id"], *body))
+        write_tables(tmp_path, {"registry_schemas": [schema], "wire_records": [record]})
+
+    # The address is made up for the test.
+    settings = live_settings(tmp_path, sink_options={"kafka.bootstrap.servers": "broker.example:9092"})
+    land_with_schema(registered(1, "Movie", title="string"), "MOVIES", text("T"))
+    with running(spark, streams.rated_movies_wire_stream, str(tmp_path), settings) as catch_up:
+        catch_up()
+        land_with_schema(registered(7, "Rating", score="int", movieId="string"), "RATINGS", varint(88), text("k"))
+        catch_up()
+    assert [(each.key, each.value) for each in sent] == [(b"k", movie_frame("T", 88))]
+
+
 def test_saved_positions_win_over_the_group_even_without_the_checkpoint(spark, tmp_path):
     settings = live_settings(tmp_path)
     skipped, *first = [movie("old", "A", 0), movie("k", "B", 1), rating("old", 60, 2), rating("k", 61, 3)]
+    first += [movie("waits", "W", 3)]
     commit = {"commit_id": 1, "group_name": "rating-gate", "topic": "MOVIES", "partition_no": 0}
     write_tables(tmp_path, {"committed_offsets": [commit | {"next_offset": skipped["log_offset"] + 1}]})
     run_until_idle(spark, recovery.rated_movies_from_offsets, land(tmp_path, [skipped, *first]), settings)
 
     elsewhere = replace(settings, checkpoint=str(tmp_path / "new-checkpoint"))
-    data_dir = land(tmp_path, [movie("k", "C", 4), rating("k", 62, 5)])
+    data_dir = land(tmp_path, [movie("k", "C", 4), rating("k", 62, 5), rating("waits", 90, 5)])
     run_until_idle(spark, recovery.rated_movies_from_offsets, data_dir, elsewhere)
-    assert published(spark, settings) == [("k", "B", 61), ("k", "C", 62)]
+    assert published(spark, settings) == [("k", "B", 61), ("k", "C", 62), ("waits", "W", 90)]
 
 
 def test_archive_holds_each_record_once_across_a_restart(spark, tmp_path):

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from reelgate.operators.pairing import RATED
 from reelgate.plans import audits, backfill, backfill_sql, consumers, monitoring, monitoring_sql, recovery, streams
-from reelgate.schemas import ARRIVAL_ORDER, POSITION, WAITING
-from reelgate.settings import Settings, Stores
+from reelgate.schemas import POSITION, WAITING
+from reelgate.settings import Settings
 from reelgate.sinks.keyed import KeyedTable
 from reelgate.sinks.tables import BatchLog
-from reelgate.sources.changelog import stored_records
 from tests.support.brute_force import distinct, published, walk
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.live import crashing_after, lose_executors, output_table
-from tests.support.tables import HOUR, START, land, pick, read_records, story
+from tests.support.tables import HOUR, START, land, movie, pick, rating, read_records, story, write_tables
 
 
 @pytest.fixture
@@ -91,12 +90,43 @@ def test_a_stream_starts_from_the_waiting_table_of_a_batch(spark, awkward_dir, s
     assert_same_rows(result, pick((one for one in published(records) if one["arrived_at"] >= cut), result.columns))
 
 
-def test_the_change_feed_rebuilds_the_saved_state(spark, awkward_dir, settings):
-    recovery.state_changelog_stream(spark, awkward_dir, settings)
-    rebuilt = stored_records(output_table(spark, settings, "changelog"), Stores(), ARRIVAL_ORDER)
-    saved = recovery.export_state(spark, awkward_dir, settings)
-    assert_same_rows(rebuilt.select(*WAITING), saved)
-    assert_same_rows(saved, pick(walk(read_records(awkward_dir))[1], WAITING))
+def test_the_change_feed_rebuilds_the_saved_state(spark, awkward_dir, settings, tmp_path):
+    tied = [movie("tied", "used up", 0, log_offset=10**15), rating("tied", 10, 0)]
+    records = [*read_records(awkward_dir), *tied, movie("left", "waits", 0)]
+    data_dir = land(tmp_path / "old", records)
+    recovery.state_changelog_stream(spark, data_dir, settings)
+    saved = recovery.export_state(spark, data_dir, settings)
+    assert_same_rows(saved, pick(walk(records)[1], WAITING))
+
+    reader = Settings(inputs={"store_changelog": f"{settings.output}/changelog"}, output=str(tmp_path / "reader"))
+    recovery.compact_changelog(spark, data_dir, reader)
+    assert_same_rows(output_table(spark, reader, "waiting").select(*WAITING), saved)
+    later = land(tmp_path / "new", [rating("tied", 90, 5), rating("left", 90, 5)])
+    assert [row.title for row in recovery.rated_movies_state_recovery(spark, later, reader).collect()] == ["waits"]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (streams.rated_movies_stream, "rated_movies"),
+        (streams.rated_movies_reordered_stream, "rated_movies"),
+        (backfill.rated_movies_incremental, "rated_movies"),
+        (consumers.rated_catalog_upsert, "catalog"),
+        (consumers.late_record_corrections, "rated_pairs"),
+    ],
+)
+def test_a_rerun_takes_in_what_was_landed_since_and_otherwise_changes_nothing(spark, settings, tmp_path, job, table):
+    first = [*story("a", ["MA", "R60"]), movie("b", "B", 5), rating("c", 80, 5)]
+    data_dir = write_tables(tmp_path, {"published_records": []})
+    job(spark, land(tmp_path, first), settings)
+    straggler = movie("c", "C", 2, log_offset=-1)
+    job(spark, land(tmp_path, [*first, rating("b", 70, 900 * HOUR), straggler]), settings)
+    found = output_table(spark, settings, table).select("title", "rating").collect()
+    assert sorted(map(tuple, found)) == [("A", 60), ("B", 70), ("C", 80)]
+
+    files = set((tmp_path / "out" / table).rglob("*"))
+    job(spark, data_dir, settings)
+    assert set((tmp_path / "out" / table).rglob("*")) == files
 
 
 def test_repeating_the_catalog_merge_changes_nothing(spark, awkward_dir, settings):
@@ -126,6 +156,7 @@ def test_metrics_cover_every_micro_batch(spark, awkward_dir):
     records = read_records(awkward_dir)
     totals = metrics.agg(F.sum("input_rows"), F.sum("published")).first()
     assert tuple(totals) == (len(records), len(published(records)))
+    assert metrics.sort(F.desc("batch_id")).first().waiting_records == len(walk(records)[1])
     figures = ("rows_per_second", "latency_ms", "offset_commit_ms", "state_entries", "state_memory_bytes")
     assert all(row[name] > 0 for row in metrics.collect() for name in figures)
 

@@ -1,21 +1,79 @@
-"""The streaming rule on its own, against taking one record at a time."""
+"""The Python side of the streaming pairing on its own, against taking one record at a time."""
 
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate, pairwise
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelgate.effects import CANCELS, COMPLETES, EXPIRED, OVERDUE
+from reelgate.effects import CANCELS, COMPLETES, EXPIRED, OF_EVERY_RECORD, OVERDUE
 from reelgate.functions.clock import epoch_micros
 from reelgate.schemas import MOVIE, RATING
-from reelgate.streaming.rooms import Rooms, Timeout, digest
+from reelgate.streaming import bundles
+from reelgate.streaming.bundles import RECORDS, Bundler, Parcel, as_table, unpack
+from reelgate.streaming.processors import PairingProcessor
+from reelgate.streaming.rooms import Timeout
 from tests.support.brute_force import walk
 from tests.support.tables import movie, rating, story
 
 LIMIT = timedelta(seconds=3)
 TIMEOUTS = st.sampled_from([None, Timeout(EXPIRED, 3_000_000), Timeout(OVERDUE, 3_000_000)])
+KEPT = {"movie_key": "string", "side": "string", "partition_no": "int32", "log_offset": "int64", "title": "string"}
+RECORD = pa.schema(KEPT | {"is_tombstone": "bool", "effect": "string", "at": "int64"})
+
+
+class Entries(dict):
+    """Stands in for a map in Spark's state store."""
+
+    exists, containsKey, getValue = dict.__len__, dict.__contains__, dict.get
+    updateValue, removeKey, iterator = dict.__setitem__, dict.__delitem__, dict.items
+
+
+class Group:
+    """One group of keys that is taken through the steps of a query. Outcomes are (effect, offset, offset met)."""
+
+    def __init__(self, timeout: Timeout | None, waiting: list[dict] = (), heavy_rows: int = 10**9):
+        self.bundler = Bundler(RECORD, list(KEPT), frozenset([*OF_EVERY_RECORD, OVERDUE]), timeout, heavy_rows)
+        self.state, self.timers = defaultdict(Entries), set()
+        self.processor = PairingProcessor(self.bundler, [MOVIE, RATING])
+        handle = SimpleNamespace(getMapState=lambda name, *_: self.state[name], registerTimer=self.timers.add)
+        self.processor.init(handle)
+        for parcel in self.send(waiting):
+            self.processor.handleInitialState((0,), parcel, None)
+
+    def send(self, records: list[dict], slice_rows: int = 10**9) -> list:
+        rows = [
+            each | {"at": epoch_micros(each["arrived_at"]), "slice": place // slice_rows, "name": each["log_offset"]}
+            for place, each in enumerate(records)
+        ]
+        rows = [each | {"is_tombstone": each["title"] is None and each["score"] is None} for each in reversed(rows)]
+        table = pa.Table.from_pylist(rows, pa.schema([*RECORD, ("slice", "int64"), ("name", "int64")]))
+        return [Parcel(*each.values()) for each in self.bundler.send(0, table).to_pylist()] if rows else []
+
+    def take(self, records: list[dict], slice_rows: int = 10**9) -> Counter:
+        sent = self.send(records, slice_rows)
+        answers = sent and self.processor.handleInputRows((0,), [one for one in sent if one.kind == RECORDS], None)
+        return self._receive([*answers, *(one for one in sent if one.kind != RECORDS)])
+
+    def pass_time(self, over: int) -> Counter:
+        clock, answers = SimpleNamespace(getCurrentWatermarkInMs=lambda: over), []
+        for timer in sorted(each for each in self.timers if each <= over):
+            self.timers.remove(timer)
+            answers += self.processor.handleExpiredTimer((0,), clock, SimpleNamespace(getExpiryTimeInMs=timer.__int__))
+        return self._receive(answers)
+
+    def _receive(self, parcels: list) -> Counter:
+        by_slice = ([one for one in parcels if one.slice == name] for name in {one.slice for one in parcels})
+        rows = (row for each in by_slice for row in self.bundler.receive(as_table(each)).to_pylist())
+        return Counter(map(outcome, rows))
+
+
+def outcome(row: dict) -> tuple:
+    return row["effect"], row["log_offset"], row["met"] and row["met"]["log_offset"]
 
 
 @st.composite
@@ -26,60 +84,56 @@ def traffic(draw) -> list[dict]:
     return [make[kind][0](key, make[kind][1], time) for (key, kind, _), time in zip(steps, times, strict=True)]
 
 
-def arrivals_of(records):
-    return [
-        (
-            each["log_offset"],
-            each["movie_key"],
-            each["side"],
-            each["title"] is None and each["score"] is None,
-            epoch_micros(each["arrived_at"]),
-            False,
-        )
-        for each in records
-    ]
-
-
-@settings(deadline=None)
-@given(traffic(), TIMEOUTS)
-def test_outcomes_equal_those_of_a_plain_loop(records, timeout):
+@settings(max_examples=200, deadline=None)
+@given(traffic(), TIMEOUTS, st.integers(0, 40))
+def test_outcomes_equal_those_of_a_plain_loop(records, timeout, cut):
     expected, _ = walk(records, limit=LIMIT if timeout and timeout.effect == EXPIRED else None)
-    outcomes = [each for each in Rooms(timeout).admit(arrivals_of(records)) if each[0] not in (EXPIRED, OVERDUE)]
-    assert outcomes == [(one["effect"], one["log_offset"], one["met"] and one["met"]["log_offset"]) for one in expected]
+    group = Group(timeout)
+    outcomes = group.take(records[:cut]) + group.take(records[cut:])
+    assert Counter(each for each in outcomes.elements() if each[0] != OVERDUE) == Counter(map(outcome, expected))
 
 
 @settings(max_examples=500, deadline=None)
-@given(traffic(), TIMEOUTS, st.lists(st.integers(0, 40), max_size=3), st.sampled_from(["", "M", "R", "MR"]))
-def test_a_digest_leaves_any_room_as_its_records_would(records, timeout, cuts, restored):
-    arrivals, waiting = arrivals_of(records), arrivals_of(story("a", restored))
-    plain, shortened = Rooms(timeout, waiting), Rooms(timeout, waiting)
-    for start, end in pairwise([0, *sorted(cuts), 40]):
-        plain.pass_over(arrivals[start:end])
-        shortened.pass_over(digest(arrivals[start:end], timeout))
-        assert shortened.stores == plain.stores
+@given(traffic(), TIMEOUTS, st.integers(0, 40), st.integers(1, 20), st.sampled_from(["", "M", "R", "MR"]))
+def test_a_digest_leaves_any_room_as_its_records_would(records, timeout, cut, slice_rows, restored):
+    waiting = story("a", restored)
+    plain, shortened = Group(timeout, waiting), Group(timeout, waiting, heavy_rows=1)
+    for start, end in pairwise([0, cut, 40]):
+        assert shortened.take(records[start:end], slice_rows) == plain.take(records[start:end])
+        assert all(shortened.state[side] == plain.state[side] for side in (MOVIE, RATING))
 
 
 @pytest.mark.parametrize("pattern", ["mrMRRMrMmr", "MR", "R", "rm"])
 def test_a_digest_is_short_whatever_the_traffic(pattern):
-    assert len(digest(arrivals_of(story("hot", pattern * 1000)), None)) <= 6
+    [digest] = (one for one in Group(None, heavy_rows=12).send(story("hot", pattern * 1000)) if one.kind == RECORDS)
+    assert len(unpack(digest.bundle)) <= 6
+
+
+def test_bundles_are_bounded_in_rows_and_bytes_even_for_one_key_at_one_instant(monkeypatch):
+    monkeypatch.setattr(bundles, "MAX_ROWS", 100)
+    monkeypatch.setattr(bundles, "MAX_BYTES", 50_000)
+    records = story("hot", ["M" + "x" * 5000] * 100 + ["R"] * 900, gap=timedelta(0))
+    group = Group(None, heavy_rows=12)
+    assert all(len(unpack(one.bundle)) <= 100 and len(one.bundle) < 55_000 for one in group.send(records))
+    assert group.take(records) == Counter(map(outcome, walk(records)[0]))
 
 
 def test_when_both_sides_wait_a_pair_clears_both_and_a_tombstone_only_its_own():
-    first, second, live, dead = arrivals_of(story("k", "MRRm"))
-    rooms = Rooms(None, [first, second])
-    assert list(rooms.admit([live])) == [(COMPLETES, live[0], first[0])]
-    assert rooms.stores == {MOVIE: {}, RATING: {}}
+    first, second, live, dead = story("k", "MRRm")
+    group = Group(None, [first, second])
+    assert list(group.take([live])) == [(COMPLETES, live["log_offset"], first["log_offset"])]
+    assert group.state == {MOVIE: {}, RATING: {}}
 
-    rooms = Rooms(None, [first, second])
-    assert list(rooms.admit([dead])) == [(CANCELS, dead[0], first[0])]
-    assert list(rooms.stores[RATING]) == ["k"]
+    group = Group(None, [first, second])
+    assert list(group.take([dead])) == [(CANCELS, dead["log_offset"], first["log_offset"])]
+    assert list(group.state[RATING]) == [("k",)]
 
 
 def test_a_long_wait_is_reported_once_and_goes_on():
-    [waiting] = arrivals_of(story("k", "M"))
-    rooms = Rooms(Timeout(OVERDUE, 10), [waiting])
-    deadline = rooms.next_deadline()
-    assert list(rooms.time_out(deadline)) == []
-    assert list(rooms.time_out(deadline + 1)) == [(OVERDUE, waiting[0], None)]
-    assert list(rooms.time_out(deadline + 99)) == []
-    assert rooms.next_deadline() is None and "k" in rooms.stores[MOVIE]
+    [waiting] = story("k", "M")
+    group = Group(Timeout(OVERDUE, 10), [waiting])
+    [deadline] = group.timers
+    assert not group.pass_time(deadline - 1)
+    assert list(group.pass_time(deadline)) == [(OVERDUE, waiting["log_offset"], None)]
+    assert not group.timers and ("k",) in group.state[MOVIE]
+    assert [effect for effect, *_ in group.take([rating("k", 60, 99)])] == [COMPLETES]
