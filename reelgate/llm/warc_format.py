@@ -8,9 +8,8 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
-from urllib.parse import quote
 
-import pyarrow.fs
+from reelgate.arrow_files import arrow_location
 
 DAMAGED = "damaged"
 
@@ -31,7 +30,7 @@ def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
 
 def write_file(path: str, records: Iterable[bytes]) -> int:
     """Write each record as a gzip member of its own, and count them. The file appears whole or not at all."""
-    system, target = _resolve(path)
+    system, target = arrow_location(path)
     folder, _, name = target.rpartition("/")
     draft, count = f"{folder}/.{name}.{uuid.uuid4().hex}", 0
     with system.open_output_stream(draft, compression=None, buffer_size=_READ_BYTES) as file:
@@ -48,7 +47,7 @@ def read_file(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
     Field names are in lower case, and the values of a repeated field are joined by spaces. Whatever cannot
     be read comes as a record of the type ``DAMAGED``; reading goes on at the next record if there is one.
     """
-    system, source = _resolve(path)
+    system, source = arrow_location(path)
     with io.BufferedReader(system.open_input_stream(source, compression=None), _READ_BYTES) as file:
         try:
             yield from _records(gzip.GzipFile(fileobj=file, mode="rb") if file.peek(2)[:2] == _GZIP_MAGIC else file)
@@ -56,13 +55,6 @@ def read_file(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
             yield _damage(str(fault))
 
 
-def _resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, separator, rest = path.partition(":/")
-    if not separator or scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), "/" + rest.lstrip("/") if separator else path
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{quote(rest, safe='/:@')}")
-
-
 def _damage(reason: str) -> tuple[dict[str, str], bytes]:
     return {"warc-type": DAMAGED}, reason.encode()
 
