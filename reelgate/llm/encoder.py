@@ -1,6 +1,6 @@
 """The ids that a ``tokenizers`` vocabulary gives to a batch of texts, without added special tokens.
 
-Any vocabulary can be given whole texts. A plain byte-level one has a shortcut that is over ten times faster.
+Any vocabulary can be given whole texts. A plain byte-level one has a shortcut that is several times faster.
 Its tokens never cross the edges of words, so each distinct word of a batch is encoded once. And its ids are
 the ranks of its merges, so ``tiktoken`` can apply them to words in Latin script.
 """

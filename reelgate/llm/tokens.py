@@ -13,8 +13,8 @@ from reelgate.llm.batches import cut_at, offsets_of, ranges, text_slices
 from reelgate.llm.encoder import TOKEN, Encoder
 from reelgate.llm.tables import whole_text
 
-# The more text is encoded at once, the more often its words repeat.
-_SLICE_BYTES = 12 << 20
+# Enough text for most words to repeat, and little enough for a small worker.
+_SLICE_BYTES = 4 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
