@@ -1,37 +1,38 @@
 """From raw documents to packed training sequences.
 
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables.
 All but the last return the columns that they were given. Nulls, empty texts and repeated rows fare as each
 stage's operator describes, and an empty table gives an empty result.
 """
 
-import uuid
+import argparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgate.llm.line_dedup import remove_repeated_lines
 from reelgate.llm.mixing import mix_sources
 from reelgate.llm.near_dedup import drop_near_duplicates
-from reelgate.llm.packing import pack_pieces
+from reelgate.llm.packing import assemble_sequences, pack_pieces
 from reelgate.llm.quality_classifier import score_quality, train_quality_model
 from reelgate.llm.queries import MIN_QUALITY, RECIPE, VOCABULARY, held_out_for_quality, read_labels, read_table
 from reelgate.llm.tables import WORD, stored
 from reelgate.llm.tokens import cut_into_pieces, tokenizer_file
+from reelgate.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the labelled documents, and drop all that it rejects."""
     model = train_quality_model(docs, read_labels(spark, sf_dir, "quality").where(~held_out_for_quality()))
-    score = f"score_{uuid.uuid4().hex}"
-    return score_quality(docs, model, score).where(F.col(score) >= MIN_QUALITY).drop(score)
+    return _like(docs, score_quality(_shielded(docs), model).where(F.col("score") >= MIN_QUALITY))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated runs of lines, and the documents that this leaves without a word."""
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", _others(docs, "doc_id", "text")))
-    left = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD))
-    left = _restored(left, docs, "doc_id", "text")
+    cleaned = remove_repeated_lines(_shielded(docs))
+    left = _like(docs, cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)))
     return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
@@ -42,8 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents until each source has its share. One that is taken twice is two rows."""
-    read = ("doc_id", "text", "source")
-    return _restored(mix_sources(docs.select(*read, _others(docs, *read)), RECIPE).rows(), docs, *read)
+    return _like(docs, mix_sources(_shielded(docs), RECIPE).rows())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,12 +69,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _others(docs: DataFrame, *read: str) -> Column:
-    """The columns that an operator does not read, as one, so that none can clash with a column that it sets."""
-    fields = (F.lit(0) if name in read else docs[place] for place, name in enumerate(docs.columns))
-    return F.struct(*(field.alias(f"_{place}") for place, field in enumerate(fields))).alias("others")
+def _shielded(docs: DataFrame) -> DataFrame:
+    """The columns that no operator reads, named by their places, so that none is replaced by a column that one sets."""
+    read = ("doc_id", "text", "source")
+    return docs.toDF(*(name if name in read else f"_{place}" for place, name in enumerate(docs.columns)))
+
+
+def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows that were made from the shielded ``docs``, with exactly the columns of those."""
+    return rows.select(_shielded(docs).columns).toDF(*docs.columns)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turns raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), options.data_dir)).write.parquet(options.output)
 
 
-def _restored(rows: DataFrame, docs: DataFrame, *read: str) -> DataFrame:
-    columns = (name if name in read else f"others._{place}" for place, name in enumerate(docs.columns))
-    return rows.select(*columns).toDF(*docs.columns)
+if __name__ == "__main__":
+    main()
