@@ -14,7 +14,7 @@ _COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}
 # Names that the operators use inside.
 CLASHING = ("key", "row", "line", "node", "label", "count", "size", "block", "rank", "lot", "value", "with space.dot")
 
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c ", "\n", "one", "no break here \x1f \x00", "😀 ﻿ naïve 漢字"]
+ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c ", "\n", "one", "no\u00a0break\u2003here \x1f \x00", "😀 \ufeff naïve 漢字"]
 
 
 def words_of(text: str | None) -> list[str]:

@@ -15,23 +15,15 @@ from reelgate.llm.decision_list import learn_rules
 from reelgate.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from reelgate.llm.text_statistics import COUNTS, measure
 from reelgate.llm.training import labelled_sample
-from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents, junk, labels, prose, words_of
+from tests.llm.brute_force import plain_counts
+from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents, junk, labels, prose
 
 TRAINING = 300
+FRAGMENTS = ["a ", "a ", "b ", "é#", "\n", "\r", "\u00a0", "😀|"]
 LONG_TEXT = prose(random.Random(0), 200_000)
 ODD_ROWS = [*((None, text) for text in ODD_TEXTS), (-1, LONG_TEXT), (-1, LONG_TEXT)]
 
 
-def plain_counts(text: str | None) -> tuple[int, ...]:
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
-    times = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(5)}
-    symbols = sum(each in "#*$%&|<>" for each in text or "")
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
-
-
 def with_words(chance: random.Random, text: str, choices: list[str]) -> str:
     words = text.split(" ")
     for word in chance.choices(choices, k=3):
@@ -55,7 +47,7 @@ def graded(spark):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "b ", "é#", "\n", "\r", " ", "😀|"]), max_size=60), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=60), min_size=1))
 def test_counts_equal_those_of_plain_python(parts):
     texts = ["".join(each) for each in parts]
     measured = measure(pa.array(texts))

@@ -7,23 +7,10 @@ from os.path import commonprefix
 from reelgate.llm.line_dedup import remove_repeated_lines
 from reelgate.llm.suffix_array import suffix_array
 from reelgate.llm.tables import Scratch
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents
 
 
-def without_repeats(texts: list[str], min_chars: int) -> list[str]:
-    seen, results = set(), []
-    for lines in (text.split("\n") for text in texts):
-        removed = set()
-        for start in range(len(lines)):
-            for stop in range(start + 1, len(lines) + 1):
-                run = "\n".join(lines[start:stop])
-                if run in seen and len(run) + 1 >= min_chars:
-                    removed.update(range(start, stop))
-                seen.add(run)
-        results.append("\n".join(line for number, line in enumerate(lines) if number not in removed))
-    return results
-
-
 def test_ranks_and_common_prefixes_equal_those_of_a_plain_sort(spark):
     chance = random.Random(1)
     shared = chance.choices(range(5), k=13)
@@ -64,7 +51,8 @@ def test_later_copies_go_as_in_a_search_of_all_runs(spark):
 def test_null_and_repeated_ids_and_very_long_texts(spark):
     line, other = "a line that is long enough to go on its own", "x" * 1_000_000
     long = "\n".join(f"line {number}" for number in range(30_000))
-    rows = [(None, line), (1, line), (1, line), (2, None), (3, long), (4, f"own\n{long}"), (5, other), (5, f"{other}\n")]
+    rows = [(None, line), (1, line), (1, line), (2, None), (3, long), (4, f"own\n{long}")]
+    rows += [(5, other), (5, f"{other}\n")]
     result = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect()
     found = Counter((doc_id, text and text.strip()) for doc_id, text in result)
     assert found == Counter([(None, ""), (1, line), (1, line), (2, None), (3, long), (4, "own"), (5, other), (5, "")])

@@ -1,7 +1,7 @@
 """Targets against resharing step by step, and the draws against their exact distribution."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from math import comb
 
 import pytest
@@ -9,34 +9,10 @@ from pyspark.sql import functions as F
 
 from reelgate.llm.hypergeometric import hypergeometric, multivariate_hypergeometric
 from reelgate.llm.mixing import Recipe, mix_sources
+from tests.llm.brute_force import assert_near_targets
 from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents, words_of
 
 
-def targets_of(sizes: dict, budget: float = 1.5, epochs: int = 2) -> dict:
-    names = sorted(sizes, key=lambda name: (name is None, name))
-    weights, targets = {name: (3, 1, 2)[place % 3] for place, name in enumerate(names)}, {}
-    while True:
-        left = budget * sum(sizes.values()) - sum(targets.values())
-        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
-        full = {name: epochs * sizes[name] for name in shares if shares[name] > epochs * sizes[name]}
-        if not full:
-            return targets | shares
-        targets, weights = targets | full, {name: weights[name] for name in weights.keys() - full.keys()}
-
-
-def assert_near_targets(usage: list) -> None:
-    by_source = defaultdict(list)
-    for row in usage:
-        by_source[row.source].append(row)
-    sizes = {source: sum(row["size"] for row in rows) for source, rows in by_source.items()}
-    for source, target in targets_of(sizes).items():
-        rows = by_source[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in rows)
-        assert abs(sum(row.taken for row in rows) - target) <= max(row["size"] for row in rows) / 2 + 1e-6
-        times = {row.taken / row["size"] for row in rows if row["size"]}
-        assert times <= {0, 1} or times <= {1, 2}
-
-
 def long(value):
     return F.lit(value).cast("array<long>" if isinstance(value, list) else "long")
 
@@ -57,13 +33,14 @@ def test_draws_from_a_huge_urn_have_the_right_mean_and_spread(spark):
 
 def test_sources_come_near_their_targets_and_reruns_agree(spark):
     chance = random.Random(9)
-    sources = chance.choices(["hot", "Zed", "é", "😀", "￿", "", None], [20, 1, 4, 9, 2, 1, 3], k=600)
+    sources = chance.choices(["hot", "Zed", "é", "😀", "\uffff", "", None], [20, 1, 4, 9, 2, 1, 3], k=600)
     rows = [(number, "word " * chance.randint(1, 90), source) for number, source in enumerate(sources)]
     rows += [(None, text, "hot") for text in ODD_TEXTS[2:]] + [(-1, None, "empty"), (0, "word " * 20_000, "hot")]
     recipe = Recipe((3, 1, 2), budget=1.5, max_epochs=2, block_words=100, shard_blocks=20)
     mix = mix_sources(documents(spark, rows + rows[:50], "shard"), recipe)
     usage, mixed = mix.usage().collect(), mix.rows().collect()
-    assert Counter((row.doc_id, row["size"]) for row in usage) == Counter((row[0], len(words_of(row[1]))) for row in rows)
+    sizes = Counter((doc_id, len(words_of(text))) for doc_id, text, _ in rows)
+    assert Counter((row.doc_id, row["size"]) for row in usage) == sizes
     assert_near_targets(usage)
     planned = Counter((row.doc_id, shard) for row in usage for shard in row.shards)
     assert Counter((row.doc_id, row.shard) for row in mixed) == planned

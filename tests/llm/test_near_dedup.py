@@ -2,31 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 
 from reelgate.llm.minhash import MinHash
 from reelgate.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
 from reelgate.session import overridden
-from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents, prose, words_of
-
-
-def shingles_of(text: str | None) -> set[tuple]:
-    words = [word.encode().lower() for word in words_of(text)]
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)) if words}
-
-
-def groups_of(texts: list[str | None]) -> list[tuple[int, int]]:
-    """The size of each text's set, and the first text that it reaches."""
-    sets, first = list(map(shingles_of, texts)), list(range(len(texts)))
-    for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if first[a] != first[b] and one and 4 * min(len(one), len(other)) >= 3 * max(len(one), len(other)):
-            shared = len(one & other)
-            if 100 * shared >= 75 * (len(one) + len(other) - shared):
-                low, high = sorted((first[a], first[b]))
-                first = [low if each == high else each for each in first]
-    return list(zip(map(len, sets), first))
+from tests.llm.brute_force import groups_of
+from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents, prose
 
 
 def edited(chance: random.Random, text: str, changes: int) -> str:
@@ -57,11 +40,13 @@ def test_groups_equal_the_components_of_all_links(spark):
     crowd = [edited(chance, base, chance.randint(1, 6)) for _ in range(80)]
     texts = [*chain, *crowd, *(edited(chance, each, 2) for each in crowd[:30]), *[crowd[0]] * 20]
     texts += [f"{passage} {prose(chance, chance.randint(5, 50))}" for _ in range(60)]
-    texts += [" ".join(numbers), " ".join(numbers[:16]), " ".join(numbers[5:]), "Few  WORDS é", "few words é", "few words É"]
+    texts += [" ".join(numbers), " ".join(numbers[:16]), " ".join(numbers[5:])]
+    texts += ["Few  WORDS é", "few words é", "few words É"]
     texts += [*ODD_TEXTS, *ODD_TEXTS, *(prose(chance, 60) for _ in range(20))]
     chance.shuffle(texts)
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        result = mark_near_duplicates(documents(spark, enumerate(texts), "kept"), tile_rows=8).orderBy("doc_id").collect()
+        marked = mark_near_duplicates(documents(spark, enumerate(texts), "kept"), tile_rows=8)
+    result = marked.orderBy("doc_id").collect()
     assert [(row.n_shingles, row.component_id) for row in result] == groups_of(texts)
     assert all(row.kept == (row.doc_id == row.component_id) for row in result)
     assert_extras_kept(result)

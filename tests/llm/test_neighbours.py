@@ -1,32 +1,19 @@
 """One-bit search against scoring every pair."""
 
 import numpy as np
-import pytest
 
 from reelgate.llm.bit_codes import Quantiser
 from reelgate.llm.neighbours import build_index, search
+from tests.llm.brute_force import recall
 from tests.llm.corpus import with_extras
 
 VECTORS = "vec_id long, embedding array<float>"
 
 
-def recall(result: list, vectors: dict[int, np.ndarray], k: int) -> float:
-    """The share of true neighbours found, after checking every score and the order."""
-    ids, matrix, hits = np.array(list(vectors)), np.array(list(vectors.values()), float), []
-    for query in {row.query_id for row in result}:
-        found = sorted((row for row in result if row.query_id == query), key=lambda row: row["rank"])
-        scores = dict(zip(ids, (matrix * np.array(vectors[query], float)).sum(axis=1)))
-        assert [row["rank"] for row in found] == list(range(1, k + 1))
-        assert [row.score for row in found] == pytest.approx([scores[row.vec_id] for row in found], rel=1e-12)
-        assert found == sorted(found, key=lambda row: (-row.score, row.vec_id))
-        best = sorted(scores.keys() - {query}, key=lambda each: (-scores[each], each))[:k]
-        hits += [row.vec_id in best for row in found]
-    return np.mean(hits)
-
-
 def test_estimates_are_unbiased_and_within_their_bounds():
     chance = np.random.default_rng(0)
-    vectors, queries = 1 + chance.normal(size=(2000, 48)) * chance.uniform(0.1, 5, (2000, 1)), chance.normal(size=(50, 48))
+    vectors = 1 + chance.normal(size=(2000, 48)) * chance.uniform(0.1, 5, (2000, 1))
+    queries = chance.normal(size=(50, 48))
     quantiser = Quantiser.around(np.ones(48), 256, seed=0)
     estimates, margins = map(np.array, zip(*quantiser.estimates(quantiser.encode(vectors), queries, 3.0)))
     errors = (estimates - queries @ vectors.T) / margins

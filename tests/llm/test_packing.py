@@ -10,16 +10,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from reelgate.llm.bin_completion import best_fit_decreasing, lower_bound, pack
 from reelgate.llm.encoder import Encoder
 from reelgate.llm.packing import assemble_sequences, pack_pieces
 from reelgate.llm.tokens import cut_into_pieces, tokenizer_file
+from tests.llm.brute_force import BYTE_LEVEL, fewest_bins, ids_of, pieces_of, tokenizer
 from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents, prose, with_extras
 
-BYTE_LEVEL = "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\x7f\x85\xa0\xad 　.,'s1²é漢😀", " ", "'ll", " the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\x7f\x85\xa0\xad\u2003\u3000.,'s1²é漢😀", " ", "'ll", " the", "ing", "<|endoftext|>"]
 
 
 @cache
@@ -27,31 +26,6 @@ def encoder(name: str) -> Encoder:
     return Encoder(Path(tokenizer_file(name)).read_text("utf-8"))
 
 
-@cache
-def tokenizer(name: str) -> Tokenizer:
-    loaded = Tokenizer.from_file(tokenizer_file(name))
-    loaded.encode_special_tokens = True
-    return loaded
-
-
-def ids_of(text: str | None, name: str = BYTE_LEVEL) -> list[int]:
-    return tokenizer(name).encode(text or "", add_special_tokens=False).ids
-
-
-def pieces_of(text: str | None, capacity: int) -> list[tuple[int, int, bytes]]:
-    ids = np.array([*ids_of(text), 0], "<u4")
-    ends = sorted(range(len(ids), 0, -capacity))
-    return [(piece, start, ids[start:end].tobytes()) for piece, (start, end) in enumerate(zip([0, *ends], ends))]
-
-
-def fewest_bins(sizes: list[int], capacity: int) -> int:
-    best = [(1, 0)]
-    for chosen in range(1, 1 << len(sizes)):
-        before = ((*best[chosen ^ 1 << item], size) for item, size in enumerate(sizes) if chosen >> item & 1)
-        best.append(min((bins, used + size) if used + size <= capacity else (bins + 1, size) for bins, used, size in before))
-    return best[-1][0]
-
-
 @settings(deadline=None, max_examples=500)
 @given(
     st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=4),

@@ -4,35 +4,14 @@ import random
 import re
 
 from reelgate.llm.pii import sanitise
+from tests.llm.brute_force import base_spans
 from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents
 
-PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-}
-
-
-def is_valid(kind: str, match: str) -> bool:
-    digits = [int(each) for each in reversed(re.findall("[0-9]", match))]
-    if kind == "ip":
-        return all(int(part) <= 255 for part in match.split("."))
-    if kind == "card":
-        luhn = sum(digits[::2]) + sum(sum(divmod(2 * each, 10)) for each in digits[1::2])
-        return 16 <= len(digits) <= 19 and luhn % 10 == 0
-    return kind == "email" or 8 <= len(digits) <= 15
-
-
-def base_spans(text: str | None) -> list[tuple[str, int, int]]:
-    found = ((kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text or ""))
-    return [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
-
 
 def test_patterns_find_what_plain_expressions_find(spark):
     chance = random.Random(3)
     parts = ["a@b.co", "_", "@", "10.0.0.255", "1.2.3.256", "4111 1111-1111 1111", "+1 (555) 010-9999", "000", "7"]
-    parts += [".", " ", " ", "-", "+", "😀", "﻿", "é", "\n", "x"]
+    parts += [".", " ", " ", "-", "+", "😀", "\ufeff", "é", "\n", "x"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(400)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000000000001.2.3.4", "99999999999999999999.1.1.1"]
     rows = [*enumerate(texts), (None, texts[0]), (0, texts[0])]

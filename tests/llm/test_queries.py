@@ -1,4 +1,4 @@
-"""The queries and the pipeline on the smallest data set, against the plain versions of the other tests."""
+"""The queries and the pipeline on the smallest data set, against brute force."""
 
 import base64
 import hashlib
@@ -15,14 +15,17 @@ from pyspark.sql import DataFrameWriter
 import corpus_pipeline
 from reelgate.llm import queries
 from reelgate.llm.tables import stored
+from tests.llm.brute_force import (
+    PATTERNS,
+    assert_near_targets,
+    base_spans,
+    groups_of,
+    pieces_of,
+    plain_counts,
+    recall,
+    without_repeats,
+)
 from tests.llm.corpus import ODD_TEXTS, with_extras, words_of
-from tests.llm.test_classifiers import plain_counts
-from tests.llm.test_line_dedup import without_repeats
-from tests.llm.test_mixing import assert_near_targets
-from tests.llm.test_near_dedup import groups_of
-from tests.llm.test_neighbours import recall
-from tests.llm.test_packing import pieces_of
-from tests.llm.test_pii import PATTERNS, base_spans
 from tests.support.live import lose_executors
 from tests.support.tables import read_rows
 
