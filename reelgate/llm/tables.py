@@ -13,6 +13,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
     # Once a table is written, the shuffles that led to it are never read again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
