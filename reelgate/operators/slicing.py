@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from reelgate.functions.search import count_leading
+from reelgate.storage import cached
 
 # Session property: a key with no more rows than this is never a reason to cut.
 MIN_HOT_ROWS_PROPERTY = "spark.reelgate.minHotKeyRows"
@@ -75,13 +76,18 @@ def find_slicing(
     :param max_task_rows: a key with more rows than this is hot even if every core has as much to do.
     """
     like = rows if sized_like is None else sized_like
-    size = _slice_size(like, keys, max_task_rows)
-    if size is None:
+    least = min_hot_rows(rows.sparkSession)
+    if input_bytes(like) < least * _BYTES_PER_ROW:
         return None
-    if set(order) <= set(like.columns):
-        rows = like
-    places = rows.select(F.xxhash64(*keys).alias("hash"), F.struct(*keys).alias("key"), F.struct(*order).alias("place"))
-    cuts = _sample_cuts(places, size).collect()
+    # Dense enough for the smallest slices, so that one scan serves to find the hot keys and to cut them.
+    rate, has_order = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_SHARE / least), set(order) <= set(like.columns)
+    columns = F.xxhash64(*keys).alias("hash"), F.struct(*keys).alias("key"), F.struct(*order).alias("place")
+    with cached(like.select(*columns[: 3 if has_order else 1]).sample(rate, seed=0)) as sample:
+        size = _slice_size(sample, rate, max_task_rows)
+        if size is None:
+            return None
+        places = sample if has_order else rows.select(*columns).sample(rate, seed=0)
+        cuts = _sample_cuts(places, rate, size).collect()
     if not cuts:
         return None
 
@@ -113,38 +119,33 @@ def _part(table: Column, entries: int, most_marks: int, keys: Sequence[str], ord
     return F.transform(F.array(F.element_at(table, found)), within)[0]
 
 
-def _slice_size(rows: DataFrame, keys: Sequence[str], max_task_rows: int) -> float | None:
+def _slice_size(sample: DataFrame, rate: float, max_task_rows: int) -> float | None:
     """How many rows a slice should have, or None if no key has more than half of a core's share of the work."""
-    spark = rows.sparkSession
-    least = min_hot_rows(spark)
-    if _input_bytes(rows) < least * _BYTES_PER_ROW:
-        return None
-    rate = min(1.0, _SAMPLES_PER_SLICE / least)
-    sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(rate, seed=0).groupBy("hash").count()
-    sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    spark = sample.sparkSession
+    sampled, largest = sample.groupBy("hash").count().agg(F.sum("count"), F.max("count")).first()
     if sampled is None:
         return None
     total = sampled / rate
-    share = max(least, min(total / spark.sparkContext.defaultParallelism / 2, max_task_rows))
+    share = max(min_hot_rows(spark), min(total / spark.sparkContext.defaultParallelism / 2, max_task_rows))
     return max(share / _SLICES_PER_SHARE, 1.1 * total / MAX_CUTS) if largest / rate > share else None
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind the rows; huge if Spark does not know it."""
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
-def _sample_cuts(places: DataFrame, slice_size: float) -> DataFrame:
+def _sample_cuts(places: DataFrame, sampled_at: float, slice_size: float) -> DataFrame:
     """Evenly spaced places in the order of each large key, sorted, as JSON texts.
 
-    The sample holds a fixed number of rows per slice, so about two million at most.
+    The sample is thinned to a fixed number of rows per slice, so about two million at most.
     """
     rate = min(1.0, _SAMPLES_PER_SLICE / slice_size)
     tail = max(_SAMPLES_PER_TAIL, round(_MIN_TAIL_ROWS * rate))
     spacing = max(tail + 1, round(slice_size * rate))
     key = Window.partitionBy("key").orderBy("place")
-    ranked = places.sample(rate, seed=0).withColumns(
+    ranked = places.sample(min(1.0, rate / sampled_at), seed=1 << 32).withColumns(
         {
             "tail": F.lag("place", tail).over(key),
             "rank": F.row_number().over(key),

@@ -10,6 +10,8 @@ _PROPERTIES = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # A stateful processor makes a call for each entry that it changes, and these sockets answer faster.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Noting the Python line behind every column would take most of the time that building a plan does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgate.functions.clock import epoch_micros, micros
-from reelgate.operators.slicing import Slicing, find_slicing, min_hot_rows
+from reelgate.operators.slicing import Slicing, find_slicing, input_bytes, min_hot_rows
 from reelgate.schemas import KEY, POSITION
 from reelgate.session import shuffle_partitions
 from reelgate.sources.replay import Replay, Timeline
@@ -24,7 +24,7 @@ _MAX_LANES = 32
 
 # A replay is laid out for the size of its tables.
 _MIN_STEPS = 2
-_STEP_ROWS_PER_PARTITION = 1_000_000
+_STEP_ROWS_PER_PARTITION, _STEP_BYTES_PER_PARTITION = 1_000_000, 128 << 20
 _MIN_ROWS_PER_PARTITION = 5_000
 _ROWS_PER_BUNDLE = 1_000_000
 
@@ -96,11 +96,13 @@ class ReplayFeed(Feed):
             # A stream cannot thin out copies before its first shuffle, so a flood of them is not landed.
             tables = {name: table.distinct() for name, table in tables.items()}
 
+        row_bytes = (1 + sum(map(input_bytes, tables.values()))) / (1 + timeline.rows)
+        step_rows = min(_STEP_ROWS_PER_PARTITION, _STEP_BYTES_PER_PARTITION / row_bytes)
         if not self._replay.is_new:
             tables = {name: self._replay.unseen(name, table) for name, table in tables.items()}
             timeline = Timeline.of(list(tables.values()))
         if timeline.rows:
-            steps = math.ceil(timeline.rows / partitions / _STEP_ROWS_PER_PARTITION)
+            steps = math.ceil(timeline.rows / partitions / step_rows)
             steps = max(steps, _MIN_STEPS if self._replay.is_new and not pauses else 1)
             cuts = sorted([*timeline.cuts(steps), *map(epoch_micros, pauses)])
             self._replay.add(tables, cuts, timeline.end, remember=resumable)
