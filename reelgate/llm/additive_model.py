@@ -18,13 +18,13 @@ _RIDGE = 1.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """``bins`` and ``rounds`` are for the single features; ``pairs`` tables of two follow with their own."""
+    """``bins`` and ``cycles`` are for the single features; ``pairs`` tables of two follow with their own."""
 
     bins: int = 64
-    rounds: int = 100
+    cycles: int = 100
     pairs: int = 8
     pair_bins: int = 16
-    pair_rounds: int = 40
+    pair_cycles: int = 40
     step: float = 0.05
 
 
@@ -64,15 +64,15 @@ def fit_additive_model(
         chance = _sigmoid(log_odds)
         return labels - chance, chance * (1 - chance)
 
-    def boost(terms: list[Term], rounds: int, tree: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[Term]:
-        for term, cells in [(term, term.cells(features)) for term in terms] * rounds:
+    def boost(terms: list[Term], cycles: int, tree: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[Term]:
+        for term, cells in [(term, term.cells(features)) for term in terms] * cycles:
             change = boosting.step * tree(*(term.histogram(cells, values) for values in slopes()))
             term.table[...] += change
             log_odds[:] += change.ravel()[cells]
         return terms
 
     fine = [_blank_term({name: _edges(values, boosting.bins)}) for name, values in features.items()]
-    singles = boost(fine, boosting.rounds, _line_tree)
+    singles = boost(fine, boosting.cycles, _line_tree)
     residual, curvature = slopes()
 
     def strength(term: Term) -> float:
@@ -82,7 +82,7 @@ def fit_additive_model(
 
     coarse = {name: _edges(values, boosting.pair_bins) for name, values in features.items()}
     pairs = sorted((_blank_term(dict(two)) for two in combinations(coarse.items(), 2)), key=strength, reverse=True)
-    return AdditiveModel(intercept, singles + boost(pairs[: boosting.pairs], boosting.pair_rounds, _cross_tree))
+    return AdditiveModel(intercept, singles + boost(pairs[: boosting.pairs], boosting.pair_cycles, _cross_tree))
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -54,13 +54,20 @@ def first_rule_met(rules: Sequence[Rule], features: Column) -> Column:
 
 
 def learn_rules(
-    features: Features, wanted: np.ndarray, min_rows: int = 3, min_precision: float = 0.85, beam: int = 4
+    features: Features,
+    wanted: np.ndarray,
+    after: Sequence[Rule] = (),
+    min_rows: int = 3,
+    min_precision: float = 0.85,
+    beam: int = 4,
 ) -> list[Rule]:
-    """Ordered rules for the rows that are ``wanted``; none if no row is, or if all are.
+    """Ordered rules for the ``wanted`` rows, to come ``after`` some given ones; none if no row is wanted, or all.
 
     Each covers at least ``min_rows`` of those that earlier rules left, reaches ``min_precision`` on rows that it
     was not grown on, and is the best of ``beam`` that start differently. Rows should come in random order.
     """
+    for rule in after:
+        features, wanted = _rows(features, wanted, ~rule.covers(features))
     rules, failures = [], 0
     while failures < _FOLDS and wanted.any():
         held_back = (np.where(wanted, np.cumsum(wanted), np.cumsum(~wanted)) + failures) % _FOLDS == 0

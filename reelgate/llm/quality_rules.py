@@ -16,13 +16,15 @@ BASE_RULES = (
 )
 
 
-def learn_quality_rules(documents: DataFrame, labels: DataFrame, rows_per_label: int = 10_000) -> list[Rule]:
-    """Rules that reject bad texts (``label`` 0), from at most ``rows_per_label`` good and as many bad ones.
+def learn_quality_rules(
+    documents: DataFrame, labels: DataFrame, base: Sequence[Rule] = BASE_RULES, rows_per_label: int = 10_000
+) -> list[Rule]:
+    """Rules for the bad texts (``label`` 0) that ``base`` lets through, from at most ``rows_per_label`` of each kind.
 
     See :func:`labelled_sample` for odd labels. Without examples of both kinds there are no rules.
     """
     features, targets = labelled_features(labelled_sample(documents, labels, rows_per_label))
-    return learn_rules(features, targets == 0)
+    return learn_rules(features, targets == 0, after=base)
 
 
 def apply_quality_rules(documents: DataFrame, rules: Sequence[Rule], base: Sequence[Rule] = BASE_RULES) -> DataFrame:

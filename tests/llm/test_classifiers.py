@@ -65,7 +65,7 @@ def test_pairwise_tables_learn_what_single_features_cannot():
     chance = np.random.default_rng(0)
     train, test = ({name: chance.random(3000) for name in "abcd"} for _ in range(2))
     targets, truth = (((side["b"] > 0.5) != (side["d"] > 0.5)).astype(int) for side in (train, test))
-    plain, paired = (fit_additive_model(train, targets, Boosting(rounds=20, pairs=pairs)) for pairs in (0, 1))
+    plain, paired = (fit_additive_model(train, targets, Boosting(cycles=20, pairs=pairs)) for pairs in (0, 1))
     assert list(paired.terms[-1].edges) == ["b", "d"]
     assert ((plain.probability(test) > 0.5) == truth).mean() < 0.6
     assert ((paired.probability(test) > 0.5) == truth).mean() > 0.95
