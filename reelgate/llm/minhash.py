@@ -70,6 +70,11 @@ class MinHash:
     def unpacked(self, signatures: pa.Array) -> np.ndarray:
         return np.frombuffer(b"".join(signatures.to_pylist()), SLOT).reshape(-1, self.slots)
 
+    def first_shared_band(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For pairs of rows, the first band that makes them candidates."""
+        bands = signatures.view(f"S{self.rows * SLOT.itemsize}")
+        return (bands[left] == bands[right]).argmax(axis=1)
+
     @cached_property
     def looks(self) -> list[tuple[slice, int]]:
         """Each batch of slots, with the agreements so far that a pair needs to stay (BayesLSH, Satuluri 2012).

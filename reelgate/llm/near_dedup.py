@@ -85,7 +85,7 @@ def _links(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_rows: int,
     placed = scratch.store(_in_blocks(labelled, tile_rows, scratch))
 
     survivors = (
-        _in_tiles(scratch.store(members.select("bucket", "node").join(placed, "node")), tile_rows, scratch)
+        _in_tiles(scratch.store(members.drop("centrality").join(placed, "node")), tile_rows, scratch)
         .join(candidates.select("node", "signature"), "node")
         .repartition(tasks, "tile")
         .sortWithinPartitions("tile", "side")
@@ -106,9 +106,10 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash, scratch: Scratch) -> Dat
     """Each ``node`` in each ``bucket`` that it does not have to itself. Its ``centrality`` adds up their sizes."""
     size = minhash.rows * SLOT.itemsize
     bands = nodes.select("node", "signature", F.explode(F.lit(list(range(minhash.bands)))).alias("band"))
-    banded = bands.selectExpr("node", f"xxhash64(band, substring(signature, band * {size} + 1, {size})) as bucket")
+    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * size + 1, size))
+    banded = bands.select("node", "band", bucket.alias("bucket"))
     shared = banded.join(scratch.store(banded.groupBy("bucket").count().where("count > 1")), "bucket")
-    return shared.select("bucket", "node", F.sum("count").over(Window.partitionBy("node")).alias("centrality"))
+    return shared.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))).drop("count")
 
 
 def _hubs(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -164,6 +165,7 @@ def _in_tiles(members: DataFrame, tile_rows: int, scratch: Scratch) -> DataFrame
         .selectExpr(
             "xxhash64(bucket, least(part, met), greatest(part, met)) as tile",
             "case when part < met then 0 when part > met then 1 else 2 end as side",
+            "band",
             "node",
             "label",
             "block",
@@ -173,9 +175,5 @@ def _in_tiles(members: DataFrame, tile_rows: int, scratch: Scratch) -> DataFrame
 
 def _in_cells(survivors: DataFrame) -> DataFrame:
     """Both ends of every surviving pair in the ``cell`` of their two blocks, with the ``partners`` each must check."""
-    passive = F.expr("transform(partners, each -> struct(each as node, cast(array() as array<long>) as partners))")
-    ends = survivors.select(
-        F.expr("xxhash64(least(block, other), greatest(block, other)) as cell"),
-        F.inline(F.array_append(passive, F.struct("node", "partners"))),
-    )
-    return ends.groupBy("cell", "node").agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
+    cell = F.expr("xxhash64(least(block, other), greatest(block, other)) as cell")
+    return survivors.groupBy(cell, "node").agg(F.flatten(F.collect_list("partners")).alias("partners"))

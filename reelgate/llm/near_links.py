@@ -16,6 +16,8 @@ _PAIRS_AT_ONCE = 1 << 16
 _BYTES_AT_ONCE = 2 << 20
 _PARTNERS_AT_ONCE = 64
 
+_END = ["node", "block", "other"]
+
 
 def sketch(minhash: MinHash, texts: pa.Array) -> pa.Array:
     """For each text, the size of its set, a 128-bit fingerprint of the set, and its signature."""
@@ -39,27 +41,42 @@ def verify_pairs(minhash: MinHash, signatures: list[pa.Array], texts: list[pa.Ar
 
 
 def screen_tiles(minhash: MinHash, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Test the signatures within each tile, and list for each node its surviving ``partners`` in each block.
+    """Test the signatures within each tile, and name each ``node`` that has a surviving pair in an ``other`` block.
 
-    Rows come sorted by ``tile`` and ``side``. Side 0 meets side 1; side 2 meets itself. Nodes with the same
-    ``label`` are known to be connected and are passed over.
+    Of a pair's two nodes, the smaller lists the larger among its ``partners``.
     """
     for rows, sizes in whole_groups(batches, "tile"):
-        node, label, block, side = (rows[name].to_numpy() for name in ("node", "label", "block", "side"))
-        signatures, places = minhash.unpacked(rows["signature"]), np.arange(len(rows))
-        ends = np.repeat(np.cumsum(sizes), sizes)
-        opposite = np.repeat(group_sums(side == 1, sizes), sizes)
-        counts = np.choose(side, [opposite, 0, ends - places - 1])
-        for part in stretches(counts, _PAIRS_AT_ONCE):
-            left, right = np.repeat(places[part], counts[part]), ranges((ends - counts)[part], counts[part])
-            apart = label[left] != label[right]
-            left, right = left[apart], right[apart]
-            alive = minhash.surviving(signatures, left, right)
-            left, right = left[alive], right[alive]
+        node, block, listed = rows["node"].to_numpy(), rows["block"].to_numpy(), []
+        for left, right in _surviving_pairs(minhash, rows, sizes):
             left, right = np.where(node[left] < node[right], [left, right], [right, left])
-            pairs = pa.table({"node": node[left], "block": block[left], "other": block[right], "partner": node[right]})
-            lists = pairs.group_by(["node", "block", "other"], use_threads=False).aggregate([("partner", "distinct")])
-            yield from lists.rename_columns({"partner_distinct": "partners"}).to_batches()
+            pairs = pa.table([node[left], block[left], block[right], node[right]], [*_END, "partner"])
+            lists = pairs.group_by(_END, use_threads=False).aggregate([("partner", "list")])
+            yield from lists.rename_columns({"partner_list": "partners"}).to_batches()
+            listed.append(_distinct(pa.table([node[right], block[right], block[left]], _END)))
+        ends = _distinct(pa.concat_tables(listed))
+        nobody = pa.ListArray.from_arrays(np.zeros(len(ends) + 1, np.int32), node[:0])
+        yield from ends.append_column("partners", nobody).to_batches()
+
+
+def _distinct(ends: pa.Table) -> pa.Table:
+    return ends.group_by(_END, use_threads=False).aggregate([])
+
+
+def _surviving_pairs(minhash: MinHash, rows: pa.RecordBatch, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The two rows of the pairs that pass the sequential test, a bounded number at a time.
+
+    Rows come sorted by tile and ``side``. Side 0 meets side 1; side 2 meets itself. Nodes with the same ``label``
+    are known to be connected, and a pair that shares several buckets is left to that of its first ``band``.
+    """
+    label, band, side = (rows[name].to_numpy() for name in ("label", "band", "side"))
+    signatures, places = minhash.unpacked(rows["signature"]), np.arange(len(rows))
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    counts = np.choose(side, [np.repeat(group_sums(side == 1, sizes), sizes), 0, ends - places - 1])
+    for part in stretches(counts, _PAIRS_AT_ONCE):
+        pairs = np.stack([np.repeat(places[part], counts[part]), ranges((ends - counts)[part], counts[part])])
+        pairs = pairs[:, label[pairs[0]] != label[pairs[1]]]
+        pairs = pairs[:, minhash.surviving(signatures, *pairs)]
+        yield pairs[:, minhash.first_shared_band(signatures, *pairs) == band[pairs[0]]]
 
 
 def confirm_cells(minhash: MinHash, batches: Batches) -> Iterator[pa.RecordBatch]:
