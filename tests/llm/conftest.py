@@ -5,5 +5,7 @@ from reelgate.session import overridden
 
 @pytest.fixture(scope="package", autouse=True)
 def small_shuffles(spark):
-    with overridden(spark, {"spark.sql.shuffle.partitions": "3"}):
+    """Few partitions, but never merged into one, where rows would always meet in the same order."""
+    properties = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, properties):
         yield
