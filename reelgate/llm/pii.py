@@ -63,7 +63,10 @@ def sanitise(
         terms = locate(exposed.join(revealing, "key", "semi"), {TERM_KIND: _TERM}).join(revealing, ["key", "value"])
         hidden = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind"))).unionByName(terms)
         spans = stored(_by_text(hidden, "kind", "replacement"))
-    return annotated(documents, key, spans, _rewritten)
+    # Most texts have nothing to hide, and a second look at each costs less than shuffling them all.
+    mentions_any, nothing = holds_any(whole_text(), detectors), F.lit(None).cast(spans.schema)
+    changed = annotated(documents.where(mentions_any), key, spans, _rewritten)
+    return changed.union(documents.where(~mentions_any).withColumns(_rewritten(nothing)))
 
 
 def _by_text(spans: DataFrame, *fields: str) -> DataFrame:

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgate.llm.tables import let
-
 
 @dataclass(frozen=True)
 class Detector:
@@ -63,7 +61,7 @@ DETECTORS = {
 def holds_any(text: Column, detectors: Mapping[str, Detector]) -> Column:
     """Whether a text has a valid match."""
     found = [F.exists(each.matches(text), each.valid) for each in detectors.values()]
-    return F.array_contains(F.array(*found), True)
+    return F.array_contains(F.array(*found), True).eqNullSafe(True)
 
 
 def locate(texts: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame:
