@@ -1,7 +1,7 @@
 """Deletes the later copies of repeated runs of lines, found with a suffix array. No Python runs on the executors.
 
 1. Every line that occurs twice or more gets an id. Other lines belong to no repeat, so they only cut
-   the documents into sequences of ids.
+   the documents into sequences of ids. Equal sequences are represented by their earliest copy.
 2. Prefix doubling sorts the suffixes of those sequences and gives each neighbouring pair's common prefix.
 3. An interval of that order within which the common prefixes are long enough holds all copies of one run.
    The earliest stays and the others go, as far as the interval's members agree.
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from reelgate.llm.suffix_array import block_bits, suffix_array
 from reelgate.llm.tables import Scratch, annotated, document_key, let, stored, whole_text, with_sum_before
 
+# The two halves of a 128-bit hash.
+_DIGEST = ["high", "low"]
+
 
 def remove_repeated_lines(documents: DataFrame, min_chars: int = 40) -> DataFrame:
     """Delete from ``text`` every run of lines of at least ``min_chars`` that also starts at an earlier place.
@@ -29,57 +32,74 @@ def remove_repeated_lines(documents: DataFrame, min_chars: int = 40) -> DataFram
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
     with Scratch(documents.sparkSession, "line-dedup") as scratch:
-        lines = scratch.store(_repeated_lines(documents, min_chars, scratch))
-        runs = scratch.store(_shortest_runs(lines).join(suffix_array(lines, scratch), "at").drop("at"))
-        removals = stored(_merged_by_document(_later_copies(runs, block_bits(lines), scratch)))
+        sequences = scratch.store(_sequences(_repeated_lines(documents, scratch), min_chars))
+        distinct = sequences.groupBy(_DIGEST).agg(F.min("place").alias("earliest"), F.first("lines").alias("lines"))
+        lines = scratch.store(_laid_out(distinct))
+        bits = block_bits(lines)
+        runs = _shortest_runs(lines, min_chars).join(suffix_array(lines, bits, scratch), "at")
+        copies = _later_copies(scratch.store(runs.drop("at")), bits, scratch)
+        removals = stored(_merged_by_document(copies.unionByName(_later_sequences(sequences, lines))))
     return annotated(documents, document_key(), removals, _without_runs)
 
 
-def _repeated_lines(documents: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
-    """The lines that occur more than once, as sequences for the suffix array.
+def _digest(value: str) -> list[Column]:
+    return [F.xxhash64(F.lit(name), value).alias(name) for name in _DIGEST]
 
-    ``ahead`` and ``behind`` count the lines of the shortest long-enough runs that start and that end at a line.
-    """
+
+def _repeated_lines(documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``line`` of a document's ``key`` that occurs more than once, with its ``chars`` and its id ``symbol``."""
     split = documents.select(document_key().alias("key"), F.split(whole_text(), "\n").alias("lines"))
-    lines = scratch.store(
-        split.select("key", F.posexplode("lines").alias("line", "text")).select(
-            "key",
-            "line",
-            (F.length("text") + 1).alias("chars"),
-            F.xxhash64("text").alias("high"),
-            F.xxhash64(F.lit(1), "text").alias("low"),
-        )
+    lines = split.select("key", F.posexplode_outer("lines").alias("line", "text"))
+    lines = scratch.store(lines.select("key", "line", (F.length("text") + 1).alias("chars"), *_digest("text")))
+    repeated = lines.groupBy(_DIGEST).count().where("count > 1").sortWithinPartitions(_DIGEST)
+    ids = repeated.select(*_DIGEST, F.monotonically_increasing_id().alias("symbol"))
+    return lines.join(scratch.store(ids), _DIGEST)
+
+
+def _sequences(lines: DataFrame, min_chars: int) -> DataFrame:
+    """The unbroken stretches of such ``lines`` that are long enough to hold a run, by their first ``place``."""
+    stretch = F.col("line") - F.dense_rank().over(Window.partitionBy("key").orderBy("line"))
+    return (
+        lines.withColumn("stretch", stretch)
+        .groupBy("key", "stretch")
+        .agg(F.sort_array(F.collect_set(F.struct("line", "symbol", "chars"))).alias("lines"))
+        .where(F.aggregate("lines.chars", F.lit(0), lambda total, chars: total + chars) >= min_chars)
+        .select(F.expr("struct(key, lines[0].line as line) as place"), "lines", *_digest("lines.symbol"))
     )
-    repeated = lines.groupBy("high", "low").count().where("count > 1").sortWithinPartitions("high", "low")
-    ids = repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol"))
 
-    sequence, chars, through = Window.partitionBy("key", "sequence"), F.col("chars"), F.col("through")
-    forward = sequence.orderBy(through - chars).rangeBetween(0, min_chars - 1)
-    backward = sequence.orderBy(through).rangeBetween(1 - min_chars, 0)
+
+def _laid_out(distinct: DataFrame) -> DataFrame:
+    """The lines of the earliest copy of each sequence, as the suffix array takes them."""
+    ordered = distinct.sortWithinPartitions(_DIGEST).withColumn("size", F.size("lines"))
     return (
-        lines.join(ids, ["high", "low"])
-        .withColumn("sequence", F.col("line") - F.row_number().over(Window.partitionBy("key").orderBy("line")))
-        .withColumn("through", F.sum(chars).over(sequence.orderBy("line")))
-        .select(
-            "key",
-            "line",
-            "symbol",
-            F.min("line").over(sequence).alias("first"),
-            F.max("line").over(sequence).alias("last"),
-            F.when(F.sum(chars).over(forward) >= min_chars, F.count("*").over(forward)).alias("ahead"),
-            F.when(through >= min_chars, F.count("*").over(backward)).alias("behind"),
-        )
-        .sortWithinPartitions("key", "line")
+        ordered.select(*_DIGEST, "earliest.*", "size", F.posexplode("lines").alias("offset", "own"))
         .withColumn("at", F.monotonically_increasing_id())
-        .withColumns({"start": F.expr("at - line + first"), "end": F.expr("at - line + last + 1")})
-        .drop("first", "last")
+        .withColumns({"line": F.expr("line + offset"), "start": F.expr("at - offset")})
+        .selectExpr(*_DIGEST, "key", "line", "own.symbol", "own.chars", "at", "start", "start + size as end")
     )
 
 
-def _shortest_runs(lines: DataFrame) -> DataFrame:
-    """At most two runs per line, which between them cover every run that is long enough."""
-    both = lines.selectExpr("key", "line", "at", "stack(2, 0L, ahead, behind - 1, behind) as (back, length)")
-    return both.where("length > 0").selectExpr("key", "line - back as line", "at - back as at", "length").distinct()
+def _later_sequences(sequences: DataFrame, lines: DataFrame) -> DataFrame:
+    """The copies that were left out of the suffix array. Each repeats an earlier one from start to end."""
+    earliest = lines.where("at = start").selectExpr(*_DIGEST, "struct(key, line) as earliest", "end - start as size")
+    later = sequences.join(earliest, _DIGEST).where("place != earliest")
+    return later.selectExpr("place.key as key", "place.line as start", "place.line + size as stop")
+
+
+def _shortest_runs(lines: DataFrame, min_chars: int) -> DataFrame:
+    """The shortest long-enough runs that start and that end at each line. Between them they cover all longer ones."""
+    sequence, chars, through = Window.partitionBy("end"), F.col("chars"), F.col("through")
+    forward = sequence.orderBy(through - chars).rangeBetween(0, min_chars - 1)
+    backward = sequence.orderBy(through).rangeBetween(1 - min_chars, 0)
+    ahead, behind = (F.when(F.sum(chars).over(run) >= min_chars, F.count("*").over(run)) for run in (forward, backward))
+    return (
+        lines.withColumn("through", F.sum(chars).over(sequence.orderBy("at")))
+        .withColumns({"ahead": ahead, "behind": behind})
+        .selectExpr("key", "line", "at", "stack(2, 0L, ahead, behind - 1, behind) as (back, length)")
+        .where("length > 0")
+        .selectExpr("key", "line - back as line", "at - back as at", "length")
+        .distinct()
+    )
 
 
 def _later_copies(runs: DataFrame, bits: int, scratch: Scratch) -> DataFrame:

@@ -18,46 +18,54 @@ def block_bits(symbols: DataFrame) -> int:
     return (symbols.count().bit_length() + 1) // 2
 
 
-def suffix_array(symbols: DataFrame, scratch: Scratch) -> DataFrame:
+def suffix_array(symbols: DataFrame, bits: int, scratch: Scratch) -> DataFrame:
     """For the suffix ``at`` each position: its ``rank`` from 0, and the ``lcp`` it shares with the rank before."""
-    return _with_common_prefixes(_ranks(symbols, scratch), symbols, scratch)
+    return _with_common_prefixes(_ranks(symbols, bits, scratch), symbols, scratch)
 
 
-def _ranks(symbols: DataFrame, scratch: Scratch) -> DataFrame:
+def _ranks(symbols: DataFrame, bits: int, scratch: Scratch) -> DataFrame:
     """Sort by 1, 2, 4, ... leading symbols (Manber and Myers), setting a suffix aside once no other ties with it.
 
     Suffixes that tie share the first of the ranks that they will get, so a rank that is set aside stays right.
     """
-    bits, depth, settled = block_bits(symbols), 0, []
-    tied = symbols.selectExpr("at", "start", "end", "0L as rank", "0L as agreed", "symbol as next")
+    ranked = symbols.selectExpr("at", "start", "end", "0L as rank", "0L as agreed", "symbol as next")
+    ranked, depth, settled = _refined(_ordered_in_blocks(ranked, bits), 0), 1, []
     while True:
-        ranked = scratch.store(_break_ties(tied, depth, bits))
+        ranked = scratch.store(ranked)
         known = reduce(DataFrame.unionByName, settled, ranked)
-        tied = ranked.where("tied")
-        if tied.isEmpty():
+        tied = ranked.where("ties > 1")
+        if not (largest := tied.select("ties").orderBy(F.desc("ties")).first()):
             return known
-        settled.append(ranked.where("not tied"))
-        depth = max(1, 2 * depth)
+        settled.append(ranked.where("ties = 1"))
         ahead = known.where(f"at - start >= {depth}").selectExpr(f"at - {depth} as at", "rank as next")
         tied = tied.join(ahead, "at", "left").withColumn("next", F.coalesce("next", -1 - F.col("end")))
+        ordered = _ordered_at_once(tied.where(F.col("ties") <= 1 << bits))
+        if largest.ties > 1 << bits:
+            ordered = ordered.unionByName(_ordered_in_blocks(tied.where(F.col("ties") > 1 << bits), bits))
+        ranked, depth = _refined(ordered, depth), 2 * depth
 
 
-def _break_ties(tied: DataFrame, depth: int, bits: int) -> DataFrame:
-    """Order the suffixes that share a ``rank``, and so ``depth`` symbols, by ``next``.
+def _ordered_at_once(tied: DataFrame) -> DataFrame:
+    """Count the suffixes of its ``rank`` that come ``before`` each by ``next``, and those that it ``ties`` with."""
+    group = Window.partitionBy("rank").orderBy("next")
+    before = F.rank().over(group) - 1
+    return tied.withColumns({"before": before, "ties": F.count("*").over(group) - before})
 
-    Only distinct pairs with their counts are sorted, so a prefix that very many suffixes share is no hot key.
-    A suffix that ends up with ``agreed`` = d shares at least d, and fewer than max(1, 2d), symbols with the one before.
+
+def _ordered_in_blocks(tied: DataFrame, bits: int) -> DataFrame:
+    """The same for ranks that too many suffixes share for one task: only distinct pairs are sorted, with counts."""
+    pairs = tied.groupBy("rank", "next").agg(F.count("*").alias("ties"))
+    pairs = with_sum_before(pairs, "ties", ["rank"], ["next"], F.shiftright("next", bits))
+    return tied.drop("ties").join(pairs, ["rank", "next"])
+
+
+def _refined(ordered: DataFrame, depth: int) -> DataFrame:
+    """New ranks for suffixes that share ``depth`` symbols.
+
+    One that ends up with ``agreed`` = d shares at least d, and fewer than max(1, 2d), symbols with the one before.
     """
-    pairs = tied.groupBy("rank", "next").count()
-    pairs = with_sum_before(pairs, "count", ["rank"], ["next"], F.shiftright("next", bits))
-    return tied.join(pairs, ["rank", "next"]).select(
-        "at",
-        "start",
-        "end",
-        (F.col("rank") + F.col("before")).alias("rank"),
-        F.when(F.col("before") > 0, depth).otherwise(F.col("agreed")).alias("agreed"),
-        (F.col("count") > 1).alias("tied"),
-    )
+    agreed = f"if(before > 0, {depth}, agreed) as agreed"
+    return ordered.selectExpr("at", "start", "end", "rank + before as rank", agreed, "ties")
 
 
 def _with_common_prefixes(ranks: DataFrame, symbols: DataFrame, scratch: Scratch) -> DataFrame:
