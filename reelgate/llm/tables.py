@@ -48,7 +48,8 @@ def annotated(
     With ``once``, one row stands for all that share a key.
     """
     own_key, result = (f"_{uuid.uuid4().hex}" for _ in range(2))
-    rows = rows.withColumn(own_key, key)
+    # Left to the join, this cast would make Spark shuffle the rows again after dropping the repeats.
+    rows = rows.withColumn(own_key, key.cast(results.schema["key"].dataType))
     if once:
         rows = rows.dropDuplicates([own_key])
     joined = rows.join(results.select(F.struct("*").alias(result)), F.col(own_key) == F.col(result)["key"], how)
