@@ -1,12 +1,22 @@
 """The value format of the topics: a zero byte, a four-byte schema id and an Avro body."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MAGIC = b"\x00"
 _PREFIX_BYTES = 5
-# In the output schema the rating is the union [null, int], so a value is its second branch.
-_RATING_PRESENT = b"\x02"
+
+MOVIE_SCHEMA = json.dumps(
+    {
+        "type": "record",
+        "name": "Movie",
+        "fields": [{"name": "title", "type": "string"}, {"name": "rating", "type": ["null", "int"]}],
+    }
+)
+# The two branches of that rating.
+_RATING_ABSENT, _RATING_PRESENT = b"\x00", b"\x02"
 
 
 def frame_schema_id(value: Column) -> Column:
@@ -21,10 +31,23 @@ def frame_body(value: Column) -> Column:
 
 
 def movie_frame(title: Column, rating: Column, schema_id: int) -> Column:
-    """A rated movie as a frame under the output schema: a string title, then an optional int rating."""
-    prefix = _MAGIC + schema_id.to_bytes(4, "big", signed=True)
-    text = title.cast("binary")
-    return F.concat(F.lit(prefix), _avro_int(F.length(text)), text, F.lit(_RATING_PRESENT), _avro_int(rating))
+    """A movie as a frame under ``MOVIE_SCHEMA``: a string title, then an optional int rating."""
+    present = F.concat(F.lit(_RATING_PRESENT), _avro_int(rating))
+    return _frame(schema_id, _avro_string(title), F.when(rating.isNull(), F.lit(_RATING_ABSENT)).otherwise(present))
+
+
+def rating_frame(movie_id: Column, score: Column, schema_id: int) -> Column:
+    """A rating as a frame: the movie's id as a string, then an int score."""
+    return _frame(schema_id, _avro_string(movie_id), _avro_int(score))
+
+
+def _frame(schema_id: int, *fields: Column) -> Column:
+    return F.concat(F.lit(_MAGIC + schema_id.to_bytes(4, "big", signed=True)), *fields)
+
+
+def _avro_string(text: Column) -> Column:
+    data = text.cast("binary")
+    return F.concat(_avro_int(F.length(data)), data)
 
 
 def _avro_int(number: Column) -> Column:

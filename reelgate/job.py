@@ -9,6 +9,7 @@ from reelgate.operators.pairing import fail_on_rejects, pair
 from reelgate.operators.sequences import Sequences
 from reelgate.schemas import OPTIONAL, TABLES
 from reelgate.settings import Settings
+from reelgate.sinks.log import LandedLog
 from reelgate.sinks.tables import replace_table
 from reelgate.sources.records import INPUTS, merge_sides
 from reelgate.sources.tables import read_table
@@ -37,6 +38,11 @@ class Job:
     def output(self) -> Folder:
         return Folder(self.spark, self.settings.output) if self.settings.output else workspace(self.spark, "output")
 
+    @cached_property
+    def topic_log(self) -> LandedLog:
+        named = self.settings.topic_log
+        return LandedLog(Folder(self.spark, named) if named else self.output / "topic_log")
+
     def save(self, rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
         """Replace an output table, and return it as read back."""
         return replace_table(rows, self.output / table, *partition_by)

@@ -160,12 +160,12 @@ def publish_rated_frames(spark: SparkSession, data_dir: str, settings: Settings
 
     Replaces the table ``rated_frames``, which also has the headers. It is divided by output partition,
     and within one the files, taken by name, hold each key's records in order. With ``Settings.sink_options``
-    they are also sent.
+    or ``Settings.topic_log`` they are also sent.
     """
     job = Job(spark, data_dir, settings)
     published = job.pair(job.records).apply(lambda rows: rows.where(publishes(settings.threshold)))
     numbered = published.scan(earlier=tally(F.lit(True))).rows
-    rated = rated_movies(numbered, settings.threshold, "headers", (F.col("earlier") + 1).alias("key_seq"))
+    rated = rated_movies(numbered, settings.threshold, "headers", "arrived_at", (F.col("earlier") + 1).alias("key_seq"))
     frames = rated.withColumns(encoding(settings.topics)).select(
         *POSITION,
         "ts",
@@ -174,10 +174,13 @@ def publish_rated_frames(spark: SparkSession, data_dir: str, settings: Settings
         home_partition(F.col("key_bytes"), settings.topics.partitions).alias("out_partition"),
         "key_seq",
         "headers",
+        "arrived_at",
     )
     with cached(frames):
         ordered = frames.orderBy("out_partition", "key_bytes", "key_seq")
         saved = job.save(ordered, "rated_frames", "out_partition")
+    if settings.topic_log:
+        job.topic_log.append_missing(saved, F.lit(settings.topics.output), settings.topics.partitions)
     if settings.sends_to_topic:
         send(saved.withColumn("topic", name_of_side(settings.topics)), ["key_seq"], settings)
-    return saved.drop("headers")
+    return saved.drop("headers", "arrived_at")

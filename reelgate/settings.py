@@ -18,13 +18,19 @@ _TIME_UNITS = {"days", "hours", "minutes", "seconds", "milliseconds"}
 
 @dataclass(frozen=True)
 class Topics:
-    """The names of the two input topics and the output topic, and how they are laid out."""
+    """The names of the two input topics and the output topic, and how they are laid out.
+
+    The last three fields apply when input topics are filled anew from landed tables.
+    """
 
     movies: str = "MOVIES"
     ratings: str = "RATINGS"
     output: str = "RATED_MOVIES"
     partitions: int = 12
     output_schema_id: int = 1
+    new_partitions: int = 3
+    movie_schema_id: int = 1
+    rating_schema_id: int = 2
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,8 @@ class Settings:
     :param max_delay: a record is late if it arrives more than this after its event time.
     :param sink_options: passed to Spark's Kafka sink. With these, or with Kafka as their source, the jobs that
         encode their results also send them to the output topic.
+    :param topic_log: the folder of a landed log that stands in for the topics where there is no broker.
+        The same jobs append their results to it, exactly once.
 
     For streaming jobs:
 
@@ -77,6 +85,7 @@ class Settings:
     wait_limit: timedelta | None = None
     max_delay: timedelta = timedelta(hours=1)
     sink_options: Mapping[str, str] = field(default_factory=dict)
+    topic_log: str | None = None
 
     source: str = REPLAY
     job_name: str | None = None

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgate.functions.frames import movie_frame
+from reelgate.functions.sides import name_of_side
 from reelgate.operators.pairing import rated_movies
 from reelgate.schemas import ARRIVAL_ORDER, KEY, TOPIC_POSITION
 from reelgate.settings import Settings, Topics
+from reelgate.sinks.log import LandedLog
 
 
 def encoding(topics: Topics) -> dict[str, Column]:
@@ -58,10 +60,14 @@ def writer_options(settings: Settings) -> dict[str, str]:
     return {**shared, "topic": settings.topics.output, **settings.sink_options}
 
 
-def send(frames: DataFrame, order: Sequence[str], settings: Settings) -> None:
-    """Write encoded results to the output topic. A topic keeps the order of one sender only, so each key has one."""
-    ordered = frames.repartition("key_bytes").sortWithinPartitions("key_bytes", *order)
-    write_messages(as_messages(ordered), writer_options(settings))
+def send(frames: DataFrame, order: Sequence[str], settings: Settings, topic: str | None = None) -> None:
+    """Write encoded records to a topic, by default the output.
+
+    A topic keeps the order of one sender only, so each key has one. Records without a key have no order to keep.
+    """
+    spread = F.when(F.isnull("key_bytes"), F.hash(*TOPIC_POSITION))
+    ordered = frames.repartition("key_bytes", spread).sortWithinPartitions("key_bytes", *order)
+    write_messages(as_messages(ordered), writer_options(settings) | ({"topic": topic} if topic else {}))
 
 
 def write_messages(messages: DataFrame, options: dict[str, str]) -> None:
@@ -69,11 +75,21 @@ def write_messages(messages: DataFrame, options: dict[str, str]) -> None:
     messages.write.format("kafka").options(**options).save()
 
 
-def sender(columns: dict[str, Column], settings: Settings) -> Callable[[DataFrame], None] | None:
-    """What sends the results among a micro-batch's outcomes in this encoding; None if the job does not send."""
+def sender(
+    columns: dict[str, Column], settings: Settings, log: LandedLog | None, writer: str
+) -> Callable[[DataFrame, int], None] | None:
+    """What sends the results among a micro-batch's outcomes in this encoding; None if there is nowhere to send.
+
+    :param writer: tells this stream's micro-batches from others in the ``log``.
+    """
+    topics = settings.topics
 
-    def send_results(outcomes: DataFrame) -> None:
-        envelope = [name for name in ("topic", "arrived_at", "headers") if name in outcomes.columns]
-        send(rated_movies(outcomes, settings.threshold, *envelope).withColumns(columns), ARRIVAL_ORDER, settings)
+    def send_results(outcomes: DataFrame, batch_id: int) -> None:
+        envelope = [name for name in ("arrived_at", "headers") if name in outcomes.columns]
+        frames = rated_movies(outcomes, settings.threshold, *envelope).withColumns(columns)
+        if log:
+            log.append(writer, batch_id, frames, F.lit(topics.output), topics.partitions)
+        if settings.sends_to_topic:
+            send(frames.withColumn("topic", name_of_side(topics)), ARRIVAL_ORDER, settings)
 
-    return send_results if settings.sends_to_topic else None
+    return send_results if log or settings.sends_to_topic else None

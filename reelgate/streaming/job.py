@@ -46,7 +46,7 @@ class StreamJob(Job):
         return self.output / "metrics"
 
     @cached_property
-    def _stream_id(self) -> str:
+    def stream_id(self) -> str:
         """Tells this checkpoint's batches from those that earlier ones wrote to the same output, and sorts later."""
         streams = self.output / "streams"
         stream_id = _first_given(self.checkpoint, "stream-id", f"s{len(streams.names()):04d}-{uuid.uuid4().hex[:8]}")
@@ -63,6 +63,7 @@ class StreamJob(Job):
         any_order: bool = False,
         headers: bool = False,
         since: datetime | None = None,
+        given: Mapping[str, DataFrame] | None = None,
         **replay_options,
     ) -> Iterator[Feed]:
         """The input tables as one stream, from the configured source.
@@ -72,6 +73,7 @@ class StreamJob(Job):
         :param any_order: the job does not need arrival order, so landed tables are read where they lie.
         :param headers: whether the job needs the records' headers.
         :param since: leave out what arrived before this instant.
+        :param given: tables that a replay takes in place of the landed ones of these names.
         :param replay_options: see ``ReplayFeed``. Live sources set their own pace.
         """
         settings = self.settings
@@ -86,7 +88,7 @@ class StreamJob(Job):
             rows = combine(*(trimmed(self._stream(name)) for name in tables))
             feed = watched_feed(rows, order_by, clock, settings.slice_length, ends=not live)
         else:
-            landed = {name: trimmed(self.table(name)) for name in tables}
+            landed = {name: trimmed(given[name] if given and name in given else self.table(name)) for name in tables}
             drain = self._holding_time(order_by) is not None
             options = {"drain": drain, "resumable": bool(settings.output or settings.checkpoint), **replay_options}
             feed = ReplayFeed(landed, combine, order_by, clock, self.checkpoint / "replay", **options)
@@ -94,11 +96,11 @@ class StreamJob(Job):
         feed.close()
 
     def _stream(self, table: str) -> DataFrame:
-        settings = self.settings
-        if settings.source != KAFKA:
+        settings, is_registry = self.settings, table == "registry_schemas"
+        if settings.source != KAFKA or is_registry:
             landing = Folder(self.spark, self.path(table))
             check_landed_files(landing, TABLES[table])
-            return stream_table(landing, TABLES[table], settings.source_options)
+            return stream_table(landing, TABLES[table], None if is_registry else settings.source_options)
         if "topic" not in TABLES[table]:
             raise ValueError(f"{table} cannot be read from Kafka; use a job that decodes bytes or JSON")
         return kafka.as_landed(kafka.stream_topics(self.spark, settings.topics, settings.source_options), table)
@@ -174,7 +176,7 @@ class StreamJob(Job):
 
         feed.advance(until)
         writer = (
-            rows.writeStream.queryName(self.settings.job_name or f"reelgate-{self._stream_id}")
+            rows.writeStream.queryName(self.settings.job_name or f"reelgate-{self.stream_id}")
             .option("checkpointLocation", self.checkpoint.path)
             .outputMode(mode)
             .foreachBatch(write_and_advance)
@@ -187,20 +189,20 @@ class StreamJob(Job):
         rows: DataFrame,
         outputs: Mapping[str, View],
         *,
-        then: Callable[[DataFrame], None] | None = None,
+        then: Callable[[DataFrame, int], None] | None = None,
         **options,
     ) -> DataFrame:
         """Append a view of the rows to each output table, exactly once, and return the first table.
 
         The views also see the column ``WRITTEN_IN``. A job that puts records in order gets a table ``late_records``.
 
-        :param then: a further use of each micro-batch, after the tables have it.
+        :param then: a further use of each micro-batch and its number, after the tables have it.
         :param options: see ``each_batch``.
         """
         if feed.order_by and self._holding_time(feed.order_by) is not None:
             outputs = {**outputs, "late_records": _late_records}
         logs = {name: BatchLog(self.output / name) for name in outputs}
-        stream_id = self._stream_id
+        stream_id = self.stream_id
 
         def write(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) if then or len(outputs) > 1 else nullcontext():
@@ -208,7 +210,7 @@ class StreamJob(Job):
                 for name, view in outputs.items():
                     logs[name].append(stream_id, batch_id, view(stamped))
                 if then:
-                    then(batch)
+                    then(batch, batch_id)
 
         self.each_batch(feed, rows, write, **options)
         name, view = next(iter(outputs.items()))
@@ -229,7 +231,7 @@ class StreamJob(Job):
     def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
         """An output table whose versions are this checkpoint's micro-batches."""
         folder = self.output / name
-        if _first_given(folder, "stream-id", self._stream_id) != self._stream_id:
+        if _first_given(folder, "stream-id", self.stream_id) != self.stream_id:
             raise ValueError(f"{folder.path} was written from another checkpoint")
         return KeyedTable(folder, schema, keys)
 
