@@ -101,7 +101,7 @@ def _simplify(schema: str | list | dict, named: dict[str, list]) -> str | list:
 
 
 def _read_bodies(bodies: pa.Array, layouts: pa.Array) -> pa.Array:
-    cursors = _Cursors(bodies)
+    cursors = Cursors(bodies)
     distinct = layouts.dictionary_encode()
     codes = distinct.indices.fill_null(-1).to_numpy()
     cursors.intact &= codes >= 0
@@ -116,7 +116,7 @@ def _read_bodies(bodies: pa.Array, layouts: pa.Array) -> pa.Array:
     )
 
 
-class _Cursors:
+class Cursors:
     """A read position in every body of a batch. A body that turns out damaged is read no further."""
 
     def __init__(self, bodies: pa.Array):

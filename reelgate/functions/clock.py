@@ -17,6 +17,10 @@ def epoch_micros(instant: datetime) -> int:
     return micros(instant - datetime.fromtimestamp(0, UTC))
 
 
+def from_epoch_micros(count: int) -> datetime:
+    return datetime.fromtimestamp(0, UTC) + count * _MICROSECOND
+
+
 def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
