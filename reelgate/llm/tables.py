@@ -14,6 +14,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+    # A join splits its hot groups among tasks. Unless forced, Spark gives that up if the next step has the same key.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Once a table is written, the shuffles that led to it are never read again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
