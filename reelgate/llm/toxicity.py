@@ -25,6 +25,8 @@ from reelgate.llm.training import labelled_sample
 SCORE_WITHOUT_LABELS = 0.1
 
 _PUNCTUATION = ".,;:!?\"'()[]{}<>*#%&|«»“”‘’¿¡…"
+# The characters that are written in place of letters to slip past filters, and the letters that they stand for.
+_LOOK_ALIKES = bytes.maketrans(b"013457@$", b"oieastas")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LEAST_WEIGHT = 1e-4
 _BLANK_WEIGHT = 10
@@ -41,11 +43,15 @@ class Subwords:
     bits: int = 20
 
     def of(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets of all n-grams, word after word, and their number per word. Case and outer marks are ignored."""
+        """The buckets of all n-grams, word after word, and their number per word.
+
+        Case and outer marks are ignored, and look-alikes such as 0 and $ are read as letters.
+        """
         bare = pc.utf8_trim(pc.utf8_lower(vocabulary), _PUNCTUATION)
         sizes = pc.utf8_length(bare).to_numpy() + 2
         joined = f"<{'><'.join(bare.to_numpy(zero_copy_only=False))}>" + " " * max(self.lengths)
-        characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        plain = joined.encode().translate(_LOOK_ALIKES).decode()
+        characters = np.frombuffer(plain.encode("utf-32-le"), np.uint32)
         left = np.repeat(np.cumsum(sizes), sizes) - np.arange(sizes.sum())
         rolling, buckets = np.zeros(len(left), np.uint64), []
         for length in range(1, max(self.lengths) + 1):
@@ -153,9 +159,12 @@ def _salience(bags: list[Bag], labels: np.ndarray, size: int) -> np.ndarray:
     return weights
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, model: ToxicityModel, column: str = "score", passage_words: int = 5000
+) -> DataFrame:
     """Set ``column`` to the chance that each row's whole ``text`` is toxic, without a shuffle.
 
+    A text of over ``passage_words`` is divided into equal passages and scores as its worst, so length hides nothing.
     Only the text counts, so repeated rows score alike. A null or empty text scores by the bias alone.
     The softmax is linear, so executors need just two numbers per bucket: 8 MB by default, whatever the corpus.
     """
@@ -166,11 +175,19 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "sc
     def chances(texts: pa.Array) -> np.ndarray:
         words = Words(texts)
         buckets, counts = subwords.of(words.vocabulary)
-        pull, weight = (words.total(group_sums(table[buckets], counts)) for table in tables.value)
-        return 0.5 + 0.5 * np.tanh((pull / (_BLANK_WEIGHT + weight) + bias) / 2)
+        passages, sizes = _passages(words.counts, passage_words)
+        pull, weight = (group_sums(group_sums(table[buckets], counts)[words.codes], sizes) for table in tables.value)
+        worst = np.maximum.reduceat(pull / (_BLANK_WEIGHT + weight), offsets_of(passages)[:-1])
+        return 0.5 + 0.5 * np.tanh((worst + bias) / 2)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([chances(part) for part in text_slices(texts)]))
 
     return documents.withColumn(column, toxicity(whole_text()))
+
+
+def _passages(words: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of passages in each text of so many ``words``, at least one, and the words of each passage."""
+    passages = np.maximum(-(-words // longest), 1)
+    return passages, ranges(words, passages) // np.repeat(passages, passages)

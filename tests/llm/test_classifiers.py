@@ -119,6 +119,18 @@ def test_toxicity_carries_over_to_unseen_misspellings(spark):
     assert {row.doc_id for row in result if row.score >= 0.5} == set(range(0, len(texts), 6))
 
 
+def test_neither_look_alikes_nor_a_long_text_hide_insults(spark):
+    chance = random.Random(7)
+    texts = [prose(chance, chance.randint(5, 300)) for _ in range(TRAINING)]
+    texts[::6] = [with_words(chance, text, ["goose", "stooge"]) for text in texts[::6]]
+    toxic = (np.arange(TRAINING) % 6 == 0).astype(int)
+    model = toxicity.fit_toxicity_model(pa.array(texts), toxic, toxicity.Training(updates=2000))
+    disguised = "g00se $t00ge G0053!"
+    rows = enumerate([LONG_TEXT, "10 345 $7", disguised, f"{disguised} {LONG_TEXT}", f"{LONG_TEXT} {disguised}"])
+    result = toxicity.score_toxicity(documents(spark, rows), model).orderBy("doc_id").collect()
+    assert [row.score >= 0.5 for row in result] == [False, False, True, True, True]
+
+
 def test_without_labels_nothing_is_held_against_a_text(spark):
     corpus, none = documents(spark, [(1, prose(random.Random(6), 50))]), labels(spark, [])
     quality = quality_classifier.score_quality(corpus, quality_classifier.train_quality_model(corpus, none))
