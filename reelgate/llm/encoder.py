@@ -101,6 +101,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, edges = np.frombuffer(b"".join(encoded), np.uint8), offsets_of([len(each) for each in encoded])
     blanks = np.flatnonzero(data[:-1] <= ord(" "))
     blanks = blanks[_BLANK[data[blanks]] & _SOLID[data[blanks + 1]]]
+    # White space that ends a text is ahead of no word, whatever the next text begins with.
+    blanks = blanks[~np.isin(blanks + 1, edges, kind="table")]
     marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
     is_cut = np.zeros(len(data) + 1, bool)
     for places in (edges, blanks, blanks[data[blanks] != ord(" ")] + 1, marks[_LETTER[data[marks - 1]]]):

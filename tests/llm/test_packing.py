@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from reelgate.llm.bin_completion import best_fit_decreasing, lower_bound, pack
@@ -31,6 +31,7 @@ def encoder(name: str) -> Encoder:
     st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=4),
     st.sampled_from([BYTE_LEVEL, BYTE_LEVEL, BYTE_LEVEL, "word_bpe_49k.json"]),
 )
+@example(["\n\n", ".", "end\n\n", "", "next"], BYTE_LEVEL)
 def test_ids_equal_the_tokenizers_own(texts, name):
     ids, counts = encoder(name).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [ids_of(text, name) for text in texts]
