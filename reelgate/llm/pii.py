@@ -31,13 +31,11 @@ class Disclosure:
     ``share``: the part of the entity's information from which a term has to go.
     ``reach``: a term occurs with an entity if it is among so many terms before or after a mention, with no
     other mention in between. This keeps the pairs linear in the length of a text.
-    ``min_texts``: the different texts in which the two must occur together; below that it is taken for chance.
     ``generalise``: a term's broader form, which must not be a term itself.
     """
 
     share: float = 0.9
     reach: int = 8
-    min_texts: int = 3
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -50,7 +48,7 @@ def sanitise(
     ordered by start; spans of different kinds may overlap) and ``sanitised_text``. Columns of those names are
     replaced and all others are kept. A text that mentions no entity is left as it is, and a null text stays null
     with no spans. The result depends on the text alone: copies and repeated rows each count as a document in the
-    probabilities, but as one text towards ``min_texts``.
+    probabilities.
     """
     key, text = F.unhex(F.sha2(whole_text(), 256)), F.col("text")
     corpus = documents.select(whole_text().alias("text"))
@@ -129,8 +127,7 @@ def _revealing_terms(
 
     def counted(rows: DataFrame, name: str, *by: str) -> DataFrame:
         groups = rows.select("key", "copies", *by).distinct().groupBy(*by)
-        counts = groups.agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
-        return scratch.store(counts.where(F.col("texts") >= disclosure.min_texts).drop("texts"))
+        return scratch.store(groups.agg(F.sum("copies").alias(name)))
 
     forms = contexts.withColumn("form", F.explode(F.array("term", "broader")))
     together = counted(forms, "with_both", "entity", "form")
@@ -153,14 +150,13 @@ def _revealing_terms(
 
 
 def _document_frequencies(corpus: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """In how many of all documents each term and each broader form occurs, if often enough to reveal anything."""
+    """In how many of all documents each term and each broader form occurs."""
 
     def with_broader(terms: Column) -> Column:
         return F.concat(terms, F.array_distinct(F.transform(terms, disclosure.generalise)))
 
     forms = let(_distinct_terms(_TERM.matches(F.col("text"))), with_broader)
-    counts = corpus.select(F.explode(forms).alias("form")).groupBy("form").agg(F.count("*").alias("with_form"))
-    return counts.where(F.col("with_form") >= disclosure.min_texts)
+    return corpus.select(F.explode(forms).alias("form")).groupBy("form").agg(F.count("*").alias("with_form"))
 
 
 def _rewritten(found: Column) -> dict[str, Column]:

@@ -30,16 +30,25 @@ def test_patterns_find_what_plain_expressions_find(spark):
 def test_revealing_terms_are_generalised_or_removed(spark):
     filler = "and so on " * 6
     exposed = [f"Zyxwood {filler}the Marlowe of Zyxwood: M@x.example page{number}" for number in range(4)]
-    too_few = ["the Quill q@x.example"] * 5 + ["a Quill q@x.example"]
+    copied = ["the Quill q@x.example"] * 5 + ["a Quill q@x.example"]
     clean = [f"the man of the market {filler}page{number}" for number in range(100)]
-    result = sanitise(documents(spark, enumerate([*exposed, *too_few, *clean]))).orderBy("doc_id")
+    result = sanitise(documents(spark, enumerate([*exposed, *copied, *clean]))).orderBy("doc_id")
     assert [row.sanitised_text for row in result.collect()] == [
         *(f"[REMOVED] {filler}the ma* of [REMOVED]: [EMAIL] page{number}" for number in range(4)),
-        *(text.replace("q@x.example", "[EMAIL]") for text in too_few),
+        *["the [REMOVED] [EMAIL]"] * 5,
+        "[REMOVED] [REMOVED] [EMAIL]",
         *clean,
     ]
 
 
+def test_a_name_seen_only_beside_an_entity_of_one_text_is_hidden(spark):
+    # The names and addresses are made up for the test.
+    texts = ["ask Quill q@x.example", *["ask Marlowe m@x.example"] * 4, *["ask the market"] * 50]
+    result = sanitise(documents(spark, enumerate(texts))).orderBy("doc_id")
+    expected = ["ask [REMOVED] [EMAIL]", *["ask ma* [EMAIL]"] * 4, *texts[5:]]
+    assert [row.sanitised_text for row in result.collect()] == expected
+
+
 def test_very_long_words_numbers_and_lists(spark):
     many = " ".join(f"u{number}@x.example" for number in range(20_000))
     texts = ["a" * 500_000 + " @", "1" * 500_000, "1 " * 200_000, "a@" + "b." * 100_000 + "c", many]
