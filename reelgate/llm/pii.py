@@ -1,6 +1,6 @@
 """Information-theoretic sanitisation (after Sánchez and Batet, 2016). No Python runs on the executors.
 
-Hiding an address is of little use while a word beside it gives it away. With p as a share of all documents,
+Hiding an address is of little use while a word of the same text gives it away. With p as a share of all documents,
 an entity c carries IC(c) = -log p(c) of information, and a term t discloses PMI(c; t) = log p(c, t) / p(c) p(t)
 of it. A term that discloses too large a part is replaced by a more general one, or removed if that one still does.
 """
@@ -17,6 +17,7 @@ from reelgate.llm.tables import Scratch, annotated, let, stored, whole_text
 
 TERM_KIND = "term"
 _TERM = Detector(r"[\p{L}\p{M}\p{N}]+")
+_REMOVED = "[REMOVED]"
 
 
 def first_letters(term: Column) -> Column:
@@ -29,13 +30,10 @@ class Disclosure:
     """When a term reveals an entity, and what takes its place.
 
     ``share``: the part of the entity's information from which a term has to go.
-    ``reach``: a term occurs with an entity if it is among so many terms before or after a mention, with no
-    other mention in between. This keeps the pairs linear in the length of a text.
     ``generalise``: a term's broader form, which must not be a term itself.
     """
 
     share: float = 0.9
-    reach: int = 8
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -48,7 +46,8 @@ def sanitise(
     ordered by start; spans of different kinds may overlap) and ``sanitised_text``. Columns of those names are
     replaced and all others are kept. A text that mentions no entity is left as it is, and a null text stays null
     with no spans. The result depends on the text alone: copies and repeated rows each count as a document in the
-    probabilities.
+    probabilities. A term occurs with an entity if one text holds both, however far apart. Once is enough: counts
+    cannot tell a name that is seen once from a word that is there by chance, so both are hidden.
     """
     key, text = F.unhex(F.sha2(whole_text(), 256)), F.col("text")
     corpus = documents.select(whole_text().alias("text"))
@@ -60,22 +59,29 @@ def sanitise(
 
         terms = locate(exposed.join(revealing, "key", "semi"), {TERM_KIND: _TERM}).join(revealing, ["key", "value"])
         hidden = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind"))).unionByName(terms)
-        spans = stored(_by_text(hidden, "kind", "replacement"))
+        spans = stored(_by_text(hidden))
     # Most texts have nothing to hide, and a second look at each costs less than shuffling them all.
     mentions_any, nothing = holds_any(whole_text(), detectors), F.lit(None).cast(spans.schema)
     changed = annotated(documents.where(mentions_any), key, spans, _rewritten)
     return changed.union(documents.where(~mentions_any).withColumns(_rewritten(nothing)))
 
 
-def _by_text(spans: DataFrame, *fields: str) -> DataFrame:
-    """Each text's ``spans`` in order, with how far the earlier ones have ``covered`` it. Covered terms are left out."""
-    in_order = Window.partitionBy("key").orderBy("start", F.col("kind") == TERM_KIND, F.desc("end"), "kind")
-    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def _by_text(spans: DataFrame) -> DataFrame:
+    """Each text's ``spans`` in order, with how far the earlier ones have ``covered`` it. Covered terms are left out.
+
+    A term that lies partly in a mention is removed, since its broader form could show some of the mention.
+    """
+    is_term, start, end = F.col("kind") == TERM_KIND, F.col("start"), F.col("end")
+    in_order = Window.partitionBy("key").orderBy(start, is_term, end.desc(), "kind")
+    covered = F.coalesce(F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    overlaps = (start < covered) | (F.lead(start).over(in_order) < end)
+    replacement = F.when(is_term & overlaps, _REMOVED).otherwise(F.col("replacement"))
+    span = F.struct("number", "covered", "start", "end", "kind", "replacement")
     return (
-        spans.withColumns({"covered": F.coalesce(covered, F.lit(0)), "number": F.row_number().over(in_order)})
-        .where((F.col("kind") != TERM_KIND) | (F.col("end") > F.col("covered")))
+        spans.withColumns({"covered": covered, "number": F.row_number().over(in_order), "replacement": replacement})
+        .where(~is_term | (end > F.col("covered")))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("number", "covered", "start", "end", *fields))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
 
 
@@ -93,72 +99,58 @@ def _gaps(text: Column, spans: Column) -> Column:
     return let(F.encode(text, "UTF-32"), cut)
 
 
-def _distinct_terms(matches: Column) -> Column:
-    return F.array_distinct(F.transform(matches, _TERM.canonical))
+def _forms(disclosure: Disclosure) -> Column:
+    """A row for each distinct ``form`` of a text: its terms and their broader forms."""
 
+    def with_broader(terms: Column) -> Column:
+        return F.concat(terms, F.array_distinct(F.transform(terms, disclosure.generalise)))
 
-def _contexts(exposed: DataFrame, mentions: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """A row for each text, ``entity`` and ``term`` that occurs with it there."""
-    reach = disclosure.reach
+    terms = F.array_distinct(F.transform(_TERM.matches(F.col("text")), _TERM.canonical))
+    return F.explode(let(terms, with_broader)).alias("form")
 
-    def around(gaps: Column) -> Column:
-        def context(span: Column, number: Column) -> Column:
-            near = F.concat(F.slice(F.reverse(gaps[number]), 1, reach), F.slice(gaps[number + 1], 1, reach))
-            return F.struct(span["entity"].alias("entity"), _distinct_terms(near).alias("terms"))
 
-        return F.transform("spans", context)
+def _entities(exposed: DataFrame, mentions: DataFrame, scratch: Scratch) -> DataFrame:
+    """A row for each text's ``key`` and ``entity``, with the number of documents ``with_entity``.
 
-    gaps = F.transform(_gaps(F.col("text"), F.col("spans")), _TERM.matches)
-    return (
-        exposed.join(_by_text(mentions, "entity"), "key")
-        .select("key", "copies", F.inline(let(gaps, around)))
-        .select("key", "copies", "entity", F.explode("terms").alias("term"))
-        .distinct()
-    )
+    Entities that occur in the very same texts are revealed by the same terms, so one stands for them all.
+    """
+    held = mentions.select("key", F.concat_ws(":", "kind", "value").alias("entity")).distinct()
+    held = scratch.store(held.join(exposed.select("key", "copies"), "key"))
+    halves = ["high", "low"]
+    digest = (F.sum(F.xxhash64(F.lit(half), "key").cast("decimal(38,0)")).alias(half) for half in halves)
+    counts = held.groupBy("entity").agg(F.sum("copies").alias("with_entity"), *digest)
+    distinct = counts.groupBy("with_entity", *halves).agg(F.min("entity").alias("entity"))
+    return held.join(scratch.store(distinct.drop(*halves)), "entity")
 
 
 def _revealing_terms(
     corpus: DataFrame, exposed: DataFrame, mentions: DataFrame, disclosure: Disclosure, scratch: Scratch
 ) -> DataFrame:
-    """For each text's ``key``, the terms (``value``) that reveal one of its entities, with their ``replacement``."""
-    mentions = mentions.withColumn("entity", F.concat_ws(":", "kind", "value"))
-    contexts = scratch.store(_contexts(exposed, mentions, disclosure))
-    contexts = contexts.withColumn("broader", disclosure.generalise(F.col("term")))
+    """For each text's ``key``, the forms (``value``) that reveal one of its entities, with their ``replacement``."""
+    information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
 
-    def counted(rows: DataFrame, name: str, *by: str) -> DataFrame:
-        groups = rows.select("key", "copies", *by).distinct().groupBy(*by)
-        return scratch.store(groups.agg(F.sum("copies").alias(name)))
+    def reveals(with_both: str) -> Column:
+        disclosed = information + F.log(F.least(F.col(with_both) / F.col("with_form"), F.lit(1.0)))
+        return (information > 0) & (disclosed >= disclosure.share * information)
 
-    forms = contexts.withColumn("form", F.explode(F.array("term", "broader")))
-    together = counted(forms, "with_both", "entity", "form")
-    entities = counted(mentions.join(exposed, "key"), "with_entity", "entity")
-    frequent = scratch.store(_document_frequencies(corpus, disclosure))
+    entities = scratch.store(_entities(exposed, mentions, scratch))
+    frequencies = corpus.select(_forms(disclosure)).groupBy("form").agg(F.count("*").alias("with_form"))
+    forms = exposed.select("key", _forms(disclosure)).join(scratch.store(frequencies), "form")
+    # A form needs no pair if it is too common to reveal the entity even from all of the entity's documents.
+    pairs = scratch.store(forms.join(entities, "key").where(reveals("with_entity")))
 
-    information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
-    disclosed = information + F.log(F.least(F.col("with_both") / F.col("with_form"), F.lit(1.0)))
-    risky = together.join(entities, "entity").join(frequent, "form")
-    risky = risky.where((information > 0) & (disclosed >= disclosure.share * information))
-    risky = scratch.store(risky.select("entity", "form"))
+    together = pairs.groupBy("entity", "form", "with_entity", "with_form").agg(F.sum("copies").alias("with_both"))
+    risky = scratch.store(together.where(reveals("with_both")).select("entity", "form"))
+    found = scratch.store(pairs.join(risky, ["entity", "form"]).selectExpr("key", "form as value").distinct())
 
+    replacement = F.coalesce(F.when(F.isnull("still_risky"), F.col("broader")), F.lit(_REMOVED))
     return (
-        contexts.join(risky.toDF("entity", "term"), ["entity", "term"])
-        .join(risky.selectExpr("entity", "form as broader", "true as still_risky"), ["entity", "broader"], "left")
-        .groupBy("key", F.col("term").alias("value"), "broader")
-        .agg(F.max("still_risky").alias("remove"))
-        .selectExpr("key", "value", "if(remove or broader is null, '[REMOVED]', broader) as replacement")
+        found.withColumn("broader", disclosure.generalise(F.col("value")))
+        .join(found.selectExpr("key", "value as broader", "true as still_risky"), ["key", "broader"], "left")
+        .select("key", "value", replacement.alias("replacement"))
     )
 
 
-def _document_frequencies(corpus: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """In how many of all documents each term and each broader form occurs."""
-
-    def with_broader(terms: Column) -> Column:
-        return F.concat(terms, F.array_distinct(F.transform(terms, disclosure.generalise)))
-
-    forms = let(_distinct_terms(_TERM.matches(F.col("text"))), with_broader)
-    return corpus.select(F.explode(forms).alias("form")).groupBy("form").agg(F.count("*").alias("with_form"))
-
-
 def _rewritten(found: Column) -> dict[str, Column]:
     spans = found["spans"]
 

@@ -2,6 +2,9 @@
 
 import random
 import re
+from collections import Counter
+from itertools import product
+from math import log
 
 from reelgate.llm.pii import sanitise
 from tests.llm.brute_force import base_spans
@@ -49,6 +52,42 @@ def test_a_name_seen_only_beside_an_entity_of_one_text_is_hidden(spark):
     assert [row.sanitised_text for row in result.collect()] == expected
 
 
+def test_a_name_is_hidden_however_far_from_the_entity(spark):
+    # The names, addresses and numbers are made up for the test.
+    filler, phone = "and so on " * 6, "+1 555 010 9999"
+    cases = {f"Zyxwood {filler}z@x.example p{number}": f"[REMOVED] {filler}[EMAIL] p{number}" for number in range(3)}
+    cases |= {f"Roe, {phone}, j@x.example p{number}": f"[REMOVED], [PHONE], [EMAIL] p{number}" for number in range(3)}
+    cases |= {f"{filler}41 {phone} p{number}": f"{filler}41 [PHONE] p{number}" for number in range(50)}
+    cases |= {"4111111111111111th": "[CARD][REMOVED]"}
+    # The phone is in every text, so it carries no information that a name could disclose.
+    result = sanitise(documents(spark, enumerate(f"{text}, {phone}" for text in cases))).orderBy("doc_id")
+    assert [row.sanitised_text for row in result.collect()] == [f"{text}, [PHONE]" for text in cases.values()]
+
+
+def test_hidden_terms_are_those_of_a_count_of_all_pairs(spark):
+    chance = random.Random(4)
+    words = ["".join(letters) for letters in product("abcdef", repeat=3)]
+    emails = [f"{word}@x.example" for word in words[::9]]
+    texts = [" ".join(chance.sample(words, 12) + chance.sample(emails, chance.randint(0, 3))) for _ in range(40)]
+    texts += texts[:5] * 2
+    entities = [{text[start:end] for _, start, end in base_spans(text)} for text in texts]
+    forms = [{form for term in re.findall(r"\w+", text) for form in (term, f"{term[:2]}*")} for text in texts]
+    counts = Counter(each for own, held in zip(entities, forms) for each in (*own, *held, *product(own, held)))
+
+    def reveals(form: str, entity: str) -> bool:
+        information = log(len(texts) / counts[entity])
+        return information + log(counts[entity, form] / counts[form]) >= 0.9 * information
+
+    expected = []
+    for doc_id, (text, own) in enumerate(zip(texts, entities)):
+        for place, term in enumerate(text.split()[:12]):
+            if any(reveals(term, entity) for entity in own):
+                removed = any(reveals(f"{term[:2]}*", entity) for entity in own)
+                expected.append((doc_id, 4 * place, "[REMOVED]" if removed else f"{term[:2]}*"))
+    spans = sanitise(documents(spark, enumerate(texts))).selectExpr("doc_id", "inline(spans)").where("kind = 'term'")
+    assert sorted(map(tuple, spans.select("doc_id", "start", "replacement").collect())) == expected != []
+
+
 def test_very_long_words_numbers_and_lists(spark):
     many = " ".join(f"u{number}@x.example" for number in range(20_000))
     texts = ["a" * 500_000 + " @", "1" * 500_000, "1 " * 200_000, "a@" + "b." * 100_000 + "c", many]
