@@ -11,18 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgate.llm.suffix_array import block_bits, suffix_array
-from reelgate.llm.tables import Scratch, annotated, document_key, let, stored, whole_text, with_sum_before
+from reelgate.llm.tables import WORD, Scratch, annotated, document_key, let, stored, whole_text, with_sum_before
 
 # The two halves of a 128-bit hash.
 _DIGEST = ["high", "low"]
 
 
-def remove_repeated_lines(documents: DataFrame, min_chars: int = 40) -> DataFrame:
-    """Delete from ``text`` every run of lines of at least ``min_chars`` that also starts at an earlier place.
+def remove_repeated_lines(documents: DataFrame, min_chars: int = 1) -> DataFrame:
+    """Delete from ``text`` every run of lines that holds a word and also starts at an earlier place.
 
-    Lines end at ``\\n`` and count one character for it. So a long line goes on its own, while a short or blank
-    one goes only as part of a longer repeat. Places are ordered by ``doc_id``, nulls last, then by line; the
-    earlier copy may lie in the same document and may overlap the later one. Every line's first occurrence stays.
+    So a line with a word goes on its own, however short, while a blank one goes only as part of such a repeat.
+    Raising ``min_chars`` spares the runs of fewer characters; lines end at ``\\n`` and count one character for it.
+    Places are ordered by ``doc_id``, nulls last, then by line; the earlier copy may lie in the same document and
+    may overlap the later one. Every line's first occurrence stays.
 
     Returns every input row with its new ``text``, the maximal ``removed_runs`` (``start`` and exclusive ``stop``,
     in lines from 0) and ``n_removed_lines``. Columns of those names are replaced and all others are kept.
@@ -47,22 +48,24 @@ def _digest(value: str) -> list[Column]:
 
 
 def _repeated_lines(documents: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``line`` of a document's ``key`` that occurs more than once, with its ``chars`` and its id ``symbol``."""
+    """Each ``line`` of a document's ``key`` that recurs: its ``chars``, whether it ``has_word``, its id ``symbol``."""
     split = documents.select(document_key().alias("key"), F.split(whole_text(), "\n").alias("lines"))
     lines = split.select("key", F.posexplode_outer("lines").alias("line", "text"))
-    lines = scratch.store(lines.select("key", "line", (F.length("text") + 1).alias("chars"), *_digest("text")))
+    chars, has_word = (F.length("text") + 1).alias("chars"), F.col("text").rlike(WORD).alias("has_word")
+    lines = scratch.store(lines.select("key", "line", chars, has_word, *_digest("text")))
     repeated = lines.groupBy(_DIGEST).count().where("count > 1").sortWithinPartitions(_DIGEST)
     ids = repeated.select(*_DIGEST, F.monotonically_increasing_id().alias("symbol"))
     return lines.join(scratch.store(ids), _DIGEST)
 
 
 def _sequences(lines: DataFrame, min_chars: int) -> DataFrame:
-    """The unbroken stretches of such ``lines`` that are long enough to hold a run, by their first ``place``."""
+    """The unbroken stretches of such ``lines`` that hold a word and are long enough, by their first ``place``."""
     stretch = F.col("line") - F.dense_rank().over(Window.partitionBy("key").orderBy("line"))
     return (
         lines.withColumn("stretch", stretch)
         .groupBy("key", "stretch")
-        .agg(F.sort_array(F.collect_set(F.struct("line", "symbol", "chars"))).alias("lines"))
+        .agg(F.sort_array(F.collect_set(F.struct("line", "symbol", "chars", "has_word"))).alias("lines"))
+        .where(F.array_contains("lines.has_word", True))
         .where(F.aggregate("lines.chars", F.lit(0), lambda total, chars: total + chars) >= min_chars)
         .select(F.expr("struct(key, lines[0].line as line) as place"), "lines", *_digest("lines.symbol"))
     )
@@ -75,7 +78,8 @@ def _laid_out(distinct: DataFrame) -> DataFrame:
         ordered.select(*_DIGEST, "earliest.*", "size", F.posexplode("lines").alias("offset", "own"))
         .withColumn("at", F.monotonically_increasing_id())
         .withColumns({"line": F.expr("line + offset"), "start": F.expr("at - offset")})
-        .selectExpr(*_DIGEST, "key", "line", "own.symbol", "own.chars", "at", "start", "start + size as end")
+        .withColumn("end", F.expr("start + size"))
+        .select(*_DIGEST, "key", "line", "own.symbol", "own.chars", "own.has_word", "at", "start", "end")
     )
 
 
@@ -87,14 +91,20 @@ def _later_sequences(sequences: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _shortest_runs(lines: DataFrame, min_chars: int) -> DataFrame:
-    """The shortest long-enough runs that start and that end at each line. Between them they cover all longer ones."""
+    """The shortest long-enough runs with a word that start and that end at each line. They cover all longer ones."""
     sequence, chars, through = Window.partitionBy("end"), F.col("chars"), F.col("through")
     forward = sequence.orderBy(through - chars).rangeBetween(0, min_chars - 1)
     backward = sequence.orderBy(through).rangeBetween(1 - min_chars, 0)
     ahead, behind = (F.when(F.sum(chars).over(run) >= min_chars, F.count("*").over(run)) for run in (forward, backward))
+
+    def with_word(length: Column, order: Column) -> Column:
+        nearest = F.last(F.when(F.col("has_word"), F.col("at")), ignorenulls=True).over(sequence.orderBy(order))
+        needed = F.abs(nearest - F.col("at")) + 1
+        return F.when(length.isNotNull() & needed.isNotNull(), F.greatest(length, needed))
+
     return (
         lines.withColumn("through", F.sum(chars).over(sequence.orderBy("at")))
-        .withColumns({"ahead": ahead, "behind": behind})
+        .withColumns({"ahead": with_word(ahead, F.desc("at")), "behind": with_word(behind, F.asc("at"))})
         .selectExpr("key", "line", "at", "stack(2, 0L, ahead, behind - 1, behind) as (back, length)")
         .where("length > 0")
         .selectExpr("key", "line - back as line", "at - back as at", "length")

@@ -21,14 +21,14 @@ PATTERNS = {
 BYTE_LEVEL = "byte_bpe_50k.json"
 
 
-def without_repeats(texts: list[str], min_chars: int) -> list[str]:
+def without_repeats(texts: list[str], min_chars: int = 1) -> list[str]:
     seen, results = set(), []
     for lines in (text.split("\n") for text in texts):
         removed = set()
         for start in range(len(lines)):
             for stop in range(start + 1, len(lines) + 1):
                 run = "\n".join(lines[start:stop])
-                if run in seen and len(run) + 1 >= min_chars:
+                if run in seen and len(run) + 1 >= min_chars and words_of(run):
                     removed.update(range(start, stop))
                 seen.add(run)
         results.append("\n".join(line for number, line in enumerate(lines) if number not in removed))

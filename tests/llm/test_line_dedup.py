@@ -48,6 +48,17 @@ def test_later_copies_go_as_in_a_search_of_all_runs(spark):
         assert row.text == "\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone)
 
 
+def test_short_lines_go_on_their_own_and_blank_ones_only_with_a_word(spark):
+    chance = random.Random(3)
+    texts = [f"head {number}\n\nbody {number}\nAll rights reserved.\nfoot {number}" for number in range(3)]
+    for _ in range(60):
+        lines = (chance.choice(["", "", " ", "a", "b", "Home", f"only {chance.random()}"]) for _ in range(8))
+        texts.append("\n".join(lines))
+    result = [row.text for row in remove_repeated_lines(documents(spark, enumerate(texts))).orderBy("doc_id").collect()]
+    assert result[:3] == [texts[0], "head 1\n\nbody 1\nfoot 1", "head 2\n\nbody 2\nfoot 2"]
+    assert result == without_repeats(texts)
+
+
 def test_null_and_repeated_ids_and_very_long_texts(spark):
     line, other = "a line that is long enough to go on its own", "x" * 1_000_000
     long = "\n".join(f"line {number}" for number in range(30_000))

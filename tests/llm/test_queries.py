@@ -131,7 +131,7 @@ def test_each_stage_takes_effect_although_executors_are_lost_after_every_write(s
 
     kept = {row.doc_id for row in good}
     assert np.mean([(row["doc_id"] in kept) == row["quality"] for row in read_rows(folder, "labels")]) > 0.9
-    shortened = zip(good, without_repeats([row.text or "" for row in good], 40))
+    shortened = zip(good, without_repeats([row.text or "" for row in good]))
     expected = [text for row, text in shortened if words_of(text) or text == (row.text or "")]
     assert [row.text or "" for row in cleaned] == expected
     assert all(row.n_chars == len(row.text) for row in cleaned if row.text)
