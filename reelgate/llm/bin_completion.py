@@ -13,7 +13,10 @@ Bin = tuple[int, ...]
 
 
 def pack(sizes: Sequence[int], capacity: int, steps: int) -> list[Bin]:
-    """The sizes in each bin of the best packing found. It is optimal unless the search used up its ``steps``."""
+    """The sizes in each bin of the best packing found. It is optimal unless the search used up its ``steps``.
+
+    A search that did is finished by best fit decreasing, from the bins that it had filled by then.
+    """
     best, fewest, total = best_fit_decreasing(sizes, capacity), lower_bound(sizes, capacity), sum(sizes)
     if len(best) == fewest:
         return best
@@ -38,6 +41,8 @@ def pack(sizes: Sequence[int], capacity: int, steps: int) -> list[Bin]:
             branches.append(stock.completions(spare()))
         else:
             best = list(path)
+    if path and len(best) > fewest:
+        return min(best, path + best_fit_decreasing(list(stock.counts.elements()), capacity), key=len)
     return best
 
 

@@ -11,13 +11,19 @@ from reelgate.llm.tables import stored
 from reelgate.session import shuffle_partitions
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = 65_536, steps: int = 400_000) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = 2048,
+    group_pieces: int = 65_536,
+    steps: int = 400_000,
+    steps_per_piece: int = 100,
+) -> DataFrame:
     """Give every row a ``sequence_id`` and a gapless ``offset`` there, by its ``length`` from 1 to ``capacity``.
 
     Rows are dealt at random into groups of about ``group_pieces``, so each has the corpus' mix of lengths, and each
-    group is packed by bin completion on lengths alone. ``steps`` bounds that search; its result is never
-    worse than best fit decreasing. Repeated rows are each packed, and other columns are kept unless they have the
-    name of a result. A null length or one out of range is an error.
+    group is packed by bin completion on lengths alone. That search gets ``steps_per_piece`` for each of the group's
+    pieces, and at least ``steps``; its result is never worse than best fit decreasing. Repeated rows are each packed,
+    and other columns are kept unless they have the name of a result. A null length or one out of range is an error.
     """
     rows = stored(pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")))
     lengths = rows.select("row", F.col("piece.length").cast("long").alias("length"))
@@ -28,7 +34,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = 65_
 
     def pack_group(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "ascending"), ("row", "ascending")])
-        bins = pack(group["length"].to_pylist(), capacity, steps)
+        bins = pack(group["length"].to_pylist(), capacity, max(steps, steps_per_piece * len(group)))
         sizes, filled = np.concatenate(bins), np.array([len(each) for each in bins])
         number, before = np.repeat(np.arange(len(bins)), filled), offsets_of(sizes)[:-1]
         offset = before - before[offsets_of(filled)[number]]

@@ -59,6 +59,19 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
     assert [len(pack(sizes, 100, steps)) for steps in (10, 10**5)] == [1100, 900]
 
 
+def test_an_interrupted_search_keeps_the_bins_that_it_filled():
+    sizes = [51, 27, 26] * 600 + [23] * 1200
+    packings = [pack(sizes, 100, steps) for steps in range(0, 6000, 250)]
+    for bins in packings:
+        assert sorted(size for each in bins for size in each) == sorted(sizes) and max(map(sum, bins)) <= 100
+    assert max(map(len, packings)) == 1100 and any(900 < len(bins) < 1100 for bins in packings)
+
+
+def test_the_steps_grow_with_the_group(spark):
+    pieces = spark.createDataFrame(pa.table({"length": [51, 27, 26] * 600 + [23] * 1200}))
+    assert len({row.sequence_id for row in pack_pieces(pieces, capacity=100, steps=10).collect()}) == 900
+
+
 def test_documents_come_back_from_their_sequences(spark):
     chance = random.Random(11)
     rows = [(number, prose(chance, chance.randint(1, 60))) for number in range(200)]
