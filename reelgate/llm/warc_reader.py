@@ -5,13 +5,14 @@ together, and crawlers differ in which record names which.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelgate.llm.tables import stored
+from reelgate.llm.tables import Scratch, stored
 from reelgate.llm.warc_format import payload_digest, read_file
 
 # The column that each header field goes to.
@@ -82,8 +83,8 @@ def _row(path: str, number: int, fields: dict[str, str], block: bytes, payloads:
 def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFrame:
     """One row per capture: ``capture_id``, its ``response`` (or revisit or resource), ``requests`` and ``metadata``.
 
-    A request or metadata record belongs to the response that it names or that names it, or else to that of a
-    record that it is linked with; to the smallest id if there is a choice. One that reaches no response is a capture
+    A request or metadata record belongs to the response that the fewest links lead to, whichever way they point
+    and however many they are; to the smallest id if there is a choice. One that reaches no response is a capture
     with a null ``response``. Of records with the same id the first in file order counts, and other types are left
     out. A capture with more than ``records_per_row`` companions goes on in further rows, numbered by ``part``.
     """
@@ -93,7 +94,7 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
     is_answer = F.col("record.record_type").isin(*_ANSWERS)
     answers, companions = firsts.where(is_answer), firsts.where(~is_answer)
 
-    homes = stored(_capture_ids(firsts, answers))
+    homes = _capture_ids(firsts, answers)
     crowded = homes.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts")).where("parts > 1")
 
     def listed(kind: str) -> Column:
@@ -112,11 +113,15 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
 
 
 def _capture_ids(records: DataFrame, answers: DataFrame) -> DataFrame:
-    """The nearest response of each ``record_id`` that is one or two links away from one."""
+    """A table of the nearest response of each ``record_id`` that reaches one, by a breadth-first search."""
     named = records.select("record_id", F.explode(F.split("record.concurrent_to", " ")).alias("other"))
     links = named.selectExpr("stack(2, record_id, other, other, record_id) as (record_id, other)")
-    direct = links.join(answers.selectExpr("record_id as other"), "other")
-    nearest = stored(direct.groupBy("record_id").agg(F.min("other").alias("capture_id")))
-    further = links.join(nearest, "record_id", "anti").join(answers, "record_id", "anti")
-    further = further.join(nearest.withColumnRenamed("record_id", "other"), "other")
-    return nearest.unionByName(further.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")))
+    links = links.where("record_id != '' and other != ''").join(answers, "record_id", "anti")
+    reached, levels = answers.selectExpr("record_id", "record_id as capture_id"), []
+    with Scratch(records.sparkSession, "captures") as scratch:
+        while not levels or not (links.isEmpty() or reached.isEmpty()):
+            beside = links.join(reached.withColumnRenamed("record_id", "other"), "other")
+            reached = scratch.store(beside.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")))
+            links = scratch.store(links.join(reached, "record_id", "anti"))
+            levels.append(reached)
+        return stored(reduce(DataFrame.unionByName, levels))

@@ -67,6 +67,21 @@ def test_links_join_records_in_any_direction_and_across_files(spark, tmp_path):
     }
 
 
+def test_links_are_followed_to_the_nearest_response_however_far(spark, tmp_path):
+    chain = [record("metadata", f"m{number}", f"m{number - 1}") for number in range(1, 7)]
+    chain += [record("response", "r1"), record("request", "m0", "r1"), record("response", "r2", "m6")]
+    circle = [record("metadata", "a", "b"), record("metadata", "b", "a")]
+    (tmp_path / "plain.warc").write_bytes(b"".join(chain + circle))
+    captures = assemble_captures(read_records(list_archives(spark, str(tmp_path)))).collect()
+    members = {row.capture_id: sorted(each.payload for each in row.requests + row.metadata) for row in captures}
+    assert members == {
+        "<r1>": [b"m0", b"m1", b"m2", b"m3"],
+        "<r2>": [b"m4", b"m5", b"m6"],
+        "<a>": [b"a"],
+        "<b>": [b"b"],
+    }
+
+
 # These files are deliberately corrupted.
 @pytest.mark.parametrize(
     ("content", "kinds"),
