@@ -42,6 +42,12 @@ class Timeline:
     def span(self) -> int:
         return self.end - self.quantiles[0]
 
+    @property
+    def most_at_once(self) -> int:
+        """About how many rows arrived at the busiest instant, which no cut divides; 0 if they are a tiny share."""
+        repeats = np.unique(self.quantiles, return_counts=True)[1].max() - 1
+        return int(self.rows * _SHARES[repeats])
+
     def cuts(self, steps: int) -> list[int]:
         """The instants that divide the rows into any number of about equal steps."""
         return np.interp(np.arange(1, steps) / steps, _SHARES, self.quantiles).astype(np.int64).tolist()

@@ -21,12 +21,14 @@ from reelgate.streaming.pairing import Layout
 # Enough groups of keys for the partitions to get about equal shares of them.
 _GROUPS_PER_PARTITION = 4
 _MAX_LANES = 32
+# A Python worker holds one group's share of a micro-batch at a time, so larger micro-batches get more groups.
+_ROWS_PER_GROUP, _BYTES_PER_GROUP = 8_000, 2 << 20
 
 # A replay is laid out for the size of its tables.
 _MIN_STEPS = 2
 _STEP_ROWS_PER_PARTITION, _STEP_BYTES_PER_PARTITION = 1_000_000, 128 << 20
 _MIN_ROWS_PER_PARTITION = 5_000
-_ROWS_PER_BUNDLE = 1_000_000
+_ROWS_PER_BUNDLE = 100_000
 
 
 @dataclass
@@ -87,17 +89,15 @@ class ReplayFeed(Feed):
         self._replay = Replay(home)
         timeline = Timeline.of(list(tables.values()))
         partitions = _partitions_for(timeline.rows, home.spark)
-        slicing = None
-        if order_by and timeline.rows > min_hot_rows(home.spark):
-            order = [order_by, *POSITION]
-            slicing = find_slicing(combine(*tables.values()), [KEY], order, max_task_rows=_ROWS_PER_BUNDLE)
-        layout = _layout_for(timeline, partitions, order_by, slicing)
+        slicing = _slicing_for(tables, combine, timeline, order_by)
         if slicing and slicing.flooded:
             # A stream cannot thin out copies before its first shuffle, so a flood of them is not landed.
             tables = {name: table.distinct() for name, table in tables.items()}
 
-        row_bytes = (1 + sum(map(input_bytes, tables.values()))) / (1 + timeline.rows)
+        row_bytes = _row_bytes(tables, timeline)
         step_rows = min(_STEP_ROWS_PER_PARTITION, _STEP_BYTES_PER_PARTITION / row_bytes)
+        batch_rows = max(min(partitions * step_rows, timeline.rows / _MIN_STEPS), timeline.most_at_once)
+        layout = Layout(_groups_for(batch_rows, row_bytes, partitions), _slice_for(timeline, order_by, slicing))
         if not self._replay.is_new:
             tables = {name: self._replay.unseen(name, table) for name, table in tables.items()}
             timeline = Timeline.of(list(tables.values()))
@@ -125,19 +125,37 @@ def _partitions_for(rows: int, spark: SparkSession) -> int:
     return min(max(1, busy_cores, rows // _STEP_ROWS_PER_PARTITION), shuffle_partitions(spark))
 
 
-def _layout_for(timeline: Timeline, partitions: int, order_by: str | None, slicing: Slicing | None) -> Layout:
-    """Slices that keep the rows of a hot key from being too many for a task."""
+def _row_bytes(tables: Mapping[str, DataFrame], timeline: Timeline) -> float:
+    return (1 + sum(map(input_bytes, tables.values()))) / (1 + timeline.rows)
+
+
+def _groups_for(batch_rows: float, row_bytes: float, partitions: int) -> int:
+    """So many groups of keys that each has a small share of a micro-batch of this size."""
+    group_rows = max(1, min(_ROWS_PER_GROUP, _BYTES_PER_GROUP / row_bytes))
+    return max(_GROUPS_PER_PARTITION * partitions, math.ceil(batch_rows / group_rows))
+
+
+def _slicing_for(
+    tables: Mapping[str, DataFrame], combine: Callable[..., DataFrame], timeline: Timeline, order_by: str | None
+) -> Slicing | None:
+    if not order_by or timeline.rows <= min_hot_rows(next(iter(tables.values())).sparkSession):
+        return None
+    return find_slicing(combine(*tables.values()), [KEY], [order_by, *POSITION], max_task_rows=_ROWS_PER_BUNDLE)
+
+
+def _slice_for(timeline: Timeline, order_by: str | None, slicing: Slicing | None) -> Column | None:
+    """Slices that keep the rows of a hot key from being too many for a Python worker."""
 
     def by_time(pieces: int) -> Column:
         return _time_slice(order_by, timeline.span // pieces + 1) if pieces > 1 else F.lit(0)
 
-    # The number of sampled cuts is limited, so on a very large input time has to divide the keys further.
-    uncut_pieces = math.ceil(slicing.uncut_rows / _ROWS_PER_BUNDLE) if slicing else 1
-    key_groups = _GROUPS_PER_PARTITION * partitions
     if not slicing:
-        return Layout(key_groups)
+        return None
+    if slicing.uncut_rows <= _ROWS_PER_BUNDLE:
+        return slicing.part
+    # The number of sampled cuts is limited, so on a very large input time has to divide the keys further.
     of_cut_keys = slicing.part + by_time(math.ceil(timeline.rows / _ROWS_PER_BUNDLE))
-    return Layout(key_groups, F.coalesce(of_cut_keys, by_time(uncut_pieces)) if uncut_pieces > 1 else of_cut_keys)
+    return F.coalesce(of_cut_keys, by_time(math.ceil(slicing.uncut_rows / _ROWS_PER_BUNDLE)))
 
 
 def _time_slice(timestamp: str, length: int) -> Column:

@@ -5,7 +5,8 @@ the batch pairing as long as no record is read in a later micro-batch than one t
 ``reelgate.streaming.ordering`` enforces that where the inputs do not.
 
 **Key groups.** Every waiting record is an entry of its own in the state store. A call of a Python processor
-costs some milliseconds, though, so keys are hashed into a few groups per partition, and one call serves a group.
+costs some milliseconds, though, so keys are hashed into groups, and one call serves a group. That call holds
+the group's share of the micro-batch in memory, so the number of groups follows the size of the micro-batches.
 
 **Hot keys.** Keys may be cut into slices. A slice with many records is reduced to a *digest* of at most six
 that has the same effect on the state. Only the digests go to the key's group, which answers each with what
