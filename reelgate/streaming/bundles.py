@@ -140,9 +140,9 @@ def as_table(rows: Iterable[Row]) -> pa.Table:
 
 
 def unbundle(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The rows in a column of bundles. Columns of the schema that a bundle lacks are null."""
-    for batch in batches:
-        yield from joined(schema, map(unpack, batch["bundle"].to_pylist())).select(schema.names).to_batches()
+    """The rows in a column of bundles, opened one at a time. Columns of the schema that a bundle lacks are null."""
+    for bundle in (bundle for batch in batches for bundle in batch["bundle"]):
+        yield from joined(schema, [unpack(bundle.as_py())]).select(schema.names).to_batches()
 
 
 def joined(schema: pa.Schema, tables: Iterable[pa.Table]) -> pa.Table:

@@ -1,9 +1,10 @@
 """What a worker holds or a task reads at once does not grow with the input."""
 
+import pyarrow as pa
 import pytest
 
-from reelgate.plans import streams, streams_sql
-from reelgate.streaming import feeds
+from reelgate.plans import monitoring, monitoring_sql, streams, streams_sql
+from reelgate.streaming import bundles, feeds
 from reelgate.streaming.bundles import Bundler
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.tables import HOUR, land, movie, rating
@@ -41,3 +42,15 @@ def many_keys(gap=HOUR / 2) -> list[dict]:
 def test_a_replay_is_paired_in_small_groups(spark, tmp_path, small_workers, gap):
     data_dir = land(tmp_path, many_keys(gap))
     assert_same_rows(streams.rated_movies_stream(spark, data_dir), sql_rows(data_dir, streams_sql.PUBLISHED))
+
+
+def test_counters_are_made_from_small_groups(spark, tmp_path, small_workers):
+    data_dir = land(tmp_path, [*many_keys(), *(movie(None, "no key", hour * HOUR) for hour in range(700))])
+    assert_same_rows(monitoring.job_counters_stream(spark, data_dir), sql_rows(data_dir, monitoring_sql.DAILY_COUNTS))
+
+
+def test_bundles_are_opened_one_at_a_time(monkeypatch):
+    table, opened, unpack = pa.table({"number": [1, 2]}), [], bundles.unpack
+    monkeypatch.setattr(bundles, "unpack", lambda bundle: opened.append(bundle) or unpack(bundle))
+    batches = bundles.unbundle([pa.record_batch({"bundle": [bundles.pack(table)] * 3})], table.schema)
+    assert [len(opened) for batch in batches if len(batch)] == [1, 2, 3]
