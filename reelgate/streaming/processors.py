@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Fetching one entry by its key costs about as much as reading so many in a row.
 _ENTRIES_PER_LOOKUP = 8
 _FEW_KEYS = 32
+# As Python objects, entries take several times the memory that they do in Arrow.
+_ENTRIES_AT_ONCE = 1024
 
 
 class Agenda:
@@ -143,7 +145,8 @@ class PairingProcessor(StatefulProcessor):
         return pa.table(list(map(list, columns)), schema=self._entry).cast(self._kept)
 
     def _put(self, waiting: pa.Table) -> None:
-        for entry in waiting.select(self._entry.names).cast(self._entry).to_pylist():
+        batches = waiting.select(self._entry.names).cast(self._entry).to_batches(_ENTRIES_AT_ONCE)
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
             self._stores[SIDES.index(entry["side"])].updateValue((entry[KEY],), tuple(entry.values()))
         if self._deadlines:
             timed = waiting.filter(pc.not_equal(waiting["at"], REPORTED))

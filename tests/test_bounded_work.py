@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pytest
 
-from reelgate.plans import monitoring, monitoring_sql, streams, streams_sql
+from reelgate.plans import monitoring, monitoring_sql, recovery, recovery_sql, streams, streams_sql
 from reelgate.streaming import bundles, feeds
 from reelgate.streaming.bundles import Bundler
 from tests.support.compare import assert_same_rows, sql_rows
@@ -54,3 +54,8 @@ def test_bundles_are_opened_one_at_a_time(monkeypatch):
     monkeypatch.setattr(bundles, "unpack", lambda bundle: opened.append(bundle) or unpack(bundle))
     batches = bundles.unbundle([pa.record_batch({"bundle": [bundles.pack(table)] * 3})], table.schema)
     assert [len(opened) for batch in batches if len(batch)] == [1, 2, 3]
+
+
+def test_groups_stay_small_across_restarts(spark, tmp_path, small_workers):
+    data_dir = land(tmp_path, many_keys())
+    assert_same_rows(recovery.rated_movies_restart(spark, data_dir), sql_rows(data_dir, recovery_sql.PUBLISHED_BY_RUN))
