@@ -1,5 +1,6 @@
 """What every streaming job is put together from: a feed, the pairing and exactly-once outputs."""
 
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
@@ -33,6 +34,9 @@ from reelgate.streaming.runner import run_query
 
 View = Callable[[DataFrame], DataFrame]
 
+# A Python worker holds all the records that one group of keys starts from.
+_RESTORED_PER_GROUP = 50_000
+
 
 class StreamJob(Job):
     """One run of a streaming job, which goes on from its checkpoint if there is one."""
@@ -143,12 +147,12 @@ class StreamJob(Job):
         if timeout or holding_time is not None:
             records = feed.clock.pace(records, feed.rows)
 
-        key_groups = _first_given(self.checkpoint, "key-groups", str(settings.key_groups or feed.layout.key_groups))
+        key_groups = self._key_groups(feed, waiting)
         if holding_time is not None:
-            records, effects = in_order(records, feed.order_by, holding_time, int(key_groups)), {*effects, LATE}
+            records, effects = in_order(records, feed.order_by, holding_time, key_groups), {*effects, LATE}
         outcomes = pair_stream(
             records,
-            replace(feed.layout, key_groups=int(key_groups)),
+            replace(feed.layout, key_groups=key_groups),
             {*effects, REJECTED} if settings.strict else effects,
             stores=settings.stores,
             clock=feed.order_by,
@@ -157,6 +161,14 @@ class StreamJob(Job):
         )
         return count_output(fail_on_rejects(outcomes) if settings.strict else outcomes, settings.threshold)
 
+    def _key_groups(self, feed: Feed, waiting: DataFrame | None) -> int:
+        """The checkpoint's number of key groups. A new one gets enough for its feed and for what it starts from."""
+        groups = self.checkpoint.read_text("key-groups") or self.settings.key_groups
+        if not groups:
+            restored = 0 if waiting is None else waiting.count()
+            groups = max(feed.layout.key_groups, math.ceil(restored / _RESTORED_PER_GROUP))
+        return int(_first_given(self.checkpoint, "key-groups", str(groups)))
+
     def each_batch(
         self,
         feed: Feed,

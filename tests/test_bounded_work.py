@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from reelgate.plans import monitoring, monitoring_sql, recovery, recovery_sql, streams, streams_sql
-from reelgate.streaming import bundles, feeds
+from reelgate.streaming import bundles, feeds, job
 from reelgate.streaming.bundles import Bundler
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.tables import HOUR, land, movie, rating
@@ -59,3 +59,11 @@ def test_bundles_are_opened_one_at_a_time(monkeypatch):
 def test_groups_stay_small_across_restarts(spark, tmp_path, small_workers):
     data_dir = land(tmp_path, many_keys())
     assert_same_rows(recovery.rated_movies_restart(spark, data_dir), sql_rows(data_dir, recovery_sql.PUBLISHED_BY_RUN))
+
+
+def test_a_long_history_is_handed_to_a_short_stream_in_small_groups(spark, tmp_path, small_workers, monkeypatch):
+    monkeypatch.setattr(job, "_RESTORED_PER_GROUP", GROUP_ROWS, raising=False)
+    history = [movie(f"k{number}", f"title {number}", number) for number in range(KEYS)]
+    data_dir = land(tmp_path, [*history, *(rating(f"k{number}", 90, 600 * HOUR) for number in range(0, KEYS, 50))])
+    result = recovery.rated_movies_handover(spark, data_dir)
+    assert_same_rows(result, sql_rows(data_dir, recovery_sql.PUBLISHED_BY_PHASE))
