@@ -6,8 +6,10 @@ import pytest
 from reelgate.plans import monitoring, monitoring_sql, recovery, recovery_sql, streams, streams_sql
 from reelgate.streaming import bundles, feeds, job
 from reelgate.streaming.bundles import Bundler
+from tests.support.awkward import REGISTRY
 from tests.support.compare import assert_same_rows, sql_rows
-from tests.support.tables import HOUR, land, movie, rating
+from tests.support.formats import frame, movie_frame, text, varint
+from tests.support.tables import HOUR, land, movie, rating, write_tables
 
 KEYS, GROUP_ROWS = 1400, 40
 
@@ -67,3 +69,16 @@ def test_a_long_history_is_handed_to_a_short_stream_in_small_groups(spark, tmp_p
     data_dir = land(tmp_path, [*history, *(rating(f"k{number}", 90, 600 * HOUR) for number in range(0, KEYS, 50))])
     result = recovery.rated_movies_handover(spark, data_dir)
     assert_same_rows(result, sql_rows(data_dir, recovery_sql.PUBLISHED_BY_PHASE))
+
+
+def test_encoded_records_are_paired_in_small_groups(spark, tmp_path, small_workers):
+    def encoded(record: dict) -> dict:
+        if record["title"]:
+            return {"topic": "MOVIES", "value_bytes": movie_frame(record["title"], None)}
+        return {"topic": "RATINGS", "value_bytes": frame(2, text(record["movie_id"]), varint(record["score"]))}
+
+    wire = [each | encoded(each) | {"key_bytes": each["movie_key"].encode()} for each in many_keys()]
+    data_dir = write_tables(tmp_path, {"wire_records": wire, "registry_schemas": REGISTRY})
+    found = [row.value_bytes for row in streams.rated_movies_wire_stream(spark, data_dir).collect()]
+    expected = [movie_frame(f"title {number}", number % 100) for number in range(KEYS) if number % 100 > 50]
+    assert sorted(found) == sorted(expected)
