@@ -158,6 +158,7 @@ class StreamJob(Job):
             clock=feed.order_by,
             timeout=timeout,
             waiting=waiting,
+            ordered=isinstance(feed, ReplayFeed),
         )
         return count_output(fail_on_rejects(outcomes) if settings.strict else outcomes, settings.threshold)
 

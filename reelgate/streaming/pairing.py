@@ -59,6 +59,7 @@ def pair_stream(
     clock: str = "arrived_at",
     timeout: Timeout | None = None,
     waiting: DataFrame | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
     """The outcomes with the given ``effects``. Rows repeated within a micro-batch count once.
 
@@ -67,6 +68,7 @@ def pair_stream(
     :param clock: the timestamp that orders the records.
     :param timeout: what to do about long waits. The stream must be paced by an ``ArrivalClock`` for it.
     :param waiting: records that wait before the first micro-batch, at most one per key and side.
+    :param ordered: whether the micro-batches are known to follow the order of the ``clock``.
     """
     shown = [field for field in records.schema.toNullable() if field.name != "effect"]
     kept = StructType([field for field in shown if field.name != "headers"])
@@ -96,7 +98,7 @@ def pair_stream(
         return parcels.withColumn("to", F.expr(f"if(kind = '{RECORDS}', key_group, {anywhere})")).groupBy("to")
 
     parcels = bundled(records, layout.slice).transformWithState(
-        PairingProcessor(bundler, [stores.movies, stores.ratings]),
+        PairingProcessor(bundler, [stores.movies, stores.ratings], ordered),
         PARCEL,
         outputMode="append",
         timeMode="eventTime" if timeout else "none",

@@ -80,10 +80,14 @@ class PairingProcessor(StatefulProcessor):
     """Pairs the records of one group of keys. Each waiting record is an entry of its side's store, under its key.
 
     Parcels under a negative key need no state and are passed on.
+
+    :param ordered: no record is earlier than one of a micro-batch before it. A wait that expires within its own
+        micro-batch then ends there, instead of being stored until the clock has caught up.
     """
 
-    def __init__(self, bundler: Bundler, store_names: list[str]):
+    def __init__(self, bundler: Bundler, store_names: list[str], ordered: bool = False):
         self._bundler, self._store_names = bundler, store_names
+        self._expires_early = ordered and bundler.timeout is not None and bundler.timeout.effect == EXPIRED
         self._kept = pa.schema(map(bundler.records.field, [*bundler.kept, "at"]))
         # Instants are stored as microseconds, since Spark would convert them through the worker's local time.
         self._entry = pa.schema(
@@ -104,7 +108,8 @@ class PairingProcessor(StatefulProcessor):
             return
         new = pa.concat_tables([unpack(row.bundle) for row in rows], promote_options="default")
         records, rooms = self._bundler.play([self._fetch(new[KEY])], [new])
-        self._save(records, rooms)
+        if len(expired := self._save(records, rooms)):
+            yield from parcels(key[0], None, OUTCOMES, self._bundler.timeouts(records, expired))
 
         digests = np.flatnonzero(records["slice"].is_valid())
         names, firsts = np.unique(records["slice"].take(digests).to_numpy(), return_index=True)
@@ -128,15 +133,20 @@ class PairingProcessor(StatefulProcessor):
                 self._put(overstayed.drop_columns("at").append_column("at", pa.repeat(REPORTED, len(overstayed))))
             yield from parcels(key[0], None, OUTCOMES, self._bundler.timeouts(overstayed, np.arange(len(overstayed))))
 
-    def _save(self, records: pa.Table, rooms: Rooms) -> None:
-        """Write only the entries that differ at the end from what they were."""
+    def _save(self, records: pa.Table, rooms: Rooms) -> np.ndarray:
+        """Write only the entries that differ at the end from what they were. Returns the rows that expire instead."""
         ends, was_waiting = np.roll(rooms.opens, -1), records["is_waiting"].is_valid().to_numpy()
         left, since = rooms.left[:, ends], rooms.since[:, ends]
-        changed = ~was_waiting[left] | (since != records["at"].to_numpy()[left])
+        at, over = records["at"].to_numpy(), np.zeros(left.shape, bool)
+        if self._expires_early:
+            over = (left != NOBODY) & (at[~was_waiting].max() - since > self._bundler.timeout.micros)
+        expired, left = left[over], np.where(over, NOBODY, left)
+        changed = ~was_waiting[left] | (since != at[left])
         self._put(self._bundler.waiting(records, left[changed], since[changed]))
         before = records.filter(was_waiting)
         sides = pc.index_in(before["side"], pa.array(SIDES)).to_numpy()
         self._remove(before.filter(left[sides, before["room"].to_numpy()] == NOBODY))
+        return expired
 
     def _fetch(self, keys: pa.ChunkedArray) -> pa.Table:
         wanted = set(keys.unique().to_pylist())

@@ -36,10 +36,10 @@ class Entries(dict):
 class Group:
     """One group of keys that is taken through the steps of a query. Outcomes are (effect, offset, offset met)."""
 
-    def __init__(self, timeout: Timeout | None, waiting: list[dict] = (), heavy_rows: int = 10**9):
+    def __init__(self, timeout: Timeout | None, waiting: list[dict] = (), heavy_rows: int = 10**9, **options):
         self.bundler = Bundler(RECORD, list(KEPT), frozenset([*OF_EVERY_RECORD, OVERDUE]), timeout, heavy_rows)
         self.state, self.timers = defaultdict(Entries), set()
-        self.processor = PairingProcessor(self.bundler, [MOVIE, RATING])
+        self.processor = PairingProcessor(self.bundler, [MOVIE, RATING], **options)
         handle = SimpleNamespace(getMapState=lambda name, *_: self.state[name], registerTimer=self.timers.add)
         self.processor.init(handle)
         for parcel in self.send(waiting):
@@ -137,3 +137,14 @@ def test_a_long_wait_is_reported_once_and_goes_on():
     assert list(group.pass_time(deadline)) == [(OVERDUE, waiting["log_offset"], None)]
     assert not group.timers and ("k",) in group.state[MOVIE]
     assert [effect for effect, *_ in group.take([rating("k", 60, 99)])] == [COMPLETES]
+
+
+@settings(max_examples=300, deadline=None)
+@given(traffic(), st.integers(0, 40), st.integers(1, 20), st.sampled_from([1, 10**9]))
+def test_in_ordered_traffic_a_wait_that_is_already_over_is_not_stored(records, cut, slice_rows, heavy_rows):
+    group, outcomes = Group(Timeout(EXPIRED, 3_000_000), heavy_rows=heavy_rows, ordered=True), Counter()
+    for batch in filter(None, (records[:cut], records[cut:])):
+        outcomes += group.take(batch, slice_rows)
+        oldest = epoch_micros(batch[-1]["arrived_at"] - LIMIT)
+        assert all(entry[-1] >= oldest for side in (MOVIE, RATING) for entry in group.state[side].values())
+    assert outcomes == Counter(map(outcome, walk(records, limit=LIMIT)[0]))
