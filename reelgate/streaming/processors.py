@@ -22,8 +22,8 @@ from reelgate.streaming.rooms import NOBODY, REPORTED, Rooms
 # This code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Fetching one entry by its key costs about as much as reading so many in a row.
-_ENTRIES_PER_LOOKUP = 8
+# Fetching one entry by its key costs about as much as reading so many keys, or so many whole entries, in a row.
+_KEYS_PER_LOOKUP, _ENTRIES_PER_LOOKUP = 8, 2
 _FEW_KEYS = 32
 # As Python objects, entries take several times the memory that they do in Arrow.
 _ENTRIES_AT_ONCE = 1024
@@ -168,11 +168,16 @@ class PairingProcessor(StatefulProcessor):
 
 
 def _entries(store: MapState, keys: set[str]) -> list[tuple]:
-    """The entries under these keys: from one pass if the store turns out to be that small, else key by key."""
+    """The entries under these keys: from one pass if they are most of the store, else key by key.
+
+    If the store turns out to be small enough, a pass over its keys first tells which of them are there at all.
+    """
     if not store.exists():
         return []
     if len(keys) > _FEW_KEYS:
-        limit = _ENTRIES_PER_LOOKUP * len(keys)
-        if len(read := list(islice(store.iterator(), limit))) < limit:
-            return [entry for (key,), entry in read if key in keys]
+        limit = _KEYS_PER_LOOKUP * len(keys)
+        if len(stored := [key for (key,) in islice(store.keys(), limit)]) < limit:
+            keys = keys.intersection(stored)
+            if len(stored) < _ENTRIES_PER_LOOKUP * len(keys):
+                return [entry for (key,), entry in store.iterator() if key in keys]
     return [entry for key in keys if (entry := store.getValue((key,)))]

@@ -148,3 +148,12 @@ def test_in_ordered_traffic_a_wait_that_is_already_over_is_not_stored(records, c
         oldest = epoch_micros(batch[-1]["arrived_at"] - LIMIT)
         assert all(entry[-1] >= oldest for side in (MOVIE, RATING) for entry in group.state[side].values())
     assert outcomes == Counter(map(outcome, walk(records, limit=LIMIT)[0]))
+
+
+def test_waiting_records_of_other_keys_are_not_read(monkeypatch):
+    group, read = Group(None, [movie(f"k{number}", "title", 0) for number in range(400)]), []
+    monkeypatch.setattr(Entries, "getValue", lambda store, key: read.append(key) or store.get(key))
+    monkeypatch.setattr(Entries, "iterator", lambda store: read.extend(store) or store.items())
+    outcomes = group.take([rating(f"k{number}", 60, 1) for number in range(390, 500)])
+    assert sum(effect == COMPLETES for effect, *_ in outcomes) == 10
+    assert sorted(read) == [(f"k{number}",) for number in range(390, 400)]
