@@ -82,3 +82,8 @@ def test_encoded_records_are_paired_in_small_groups(spark, tmp_path, small_worke
     found = [row.value_bytes for row in streams.rated_movies_wire_stream(spark, data_dir).collect()]
     expected = [movie_frame(f"title {number}", number % 100) for number in range(KEYS) if number % 100 > 50]
     assert sorted(found) == sorted(expected)
+
+
+def test_tables_read_in_one_micro_batch_are_paired_in_small_groups(spark, tmp_path, small_workers, few_partitions):
+    data_dir = land(tmp_path, many_keys())
+    assert_same_rows(streams.rated_movies_free_running(spark, data_dir), sql_rows(data_dir, streams_sql.PUBLISHED))
