@@ -15,7 +15,7 @@ from reelgate.functions.clock import epoch_micros
 from reelgate.schemas import MOVIE, RATING
 from reelgate.streaming import bundles
 from reelgate.streaming.bundles import RECORDS, Bundler, Parcel, as_table, unpack
-from reelgate.streaming.processors import PairingProcessor
+from reelgate.streaming.processors import Agenda, PairingProcessor
 from reelgate.streaming.rooms import Timeout
 from tests.support.brute_force import walk
 from tests.support.tables import movie, rating, story
@@ -157,3 +157,11 @@ def test_waiting_records_of_other_keys_are_not_read(monkeypatch):
     outcomes = group.take([rating(f"k{number}", 60, 1) for number in range(390, 500)])
     assert sum(effect == COMPLETES for effect, *_ in outcomes) == 10
     assert sorted(read) == [(f"k{number}",) for number in range(390, 400)]
+
+
+def test_held_rows_take_a_fraction_of_their_size_in_the_state():
+    state, rows = Entries(), pa.table({"due": range(1, 5001), "title": [f"title {number}" for number in range(5000)]})
+    agenda = Agenda(SimpleNamespace(getMapState=lambda *_: state, registerTimer=lambda _: None))
+    agenda.add(rows)
+    assert sum(len(bundle) for (bundle,) in state.values()) < rows.nbytes / 2
+    assert pa.concat_tables(agenda.take(1, 5000)) == rows and not state
