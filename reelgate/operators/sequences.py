@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelgate.operators.slicing import Slicing, find_slicing
+from reelgate.session import shuffle_partitions
 from reelgate.storage import materialized
 
+_ROWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -127,7 +130,7 @@ class Sequences:
         groups = list(self.apart().keys)
         values = {name: each.value for name, each in running.items()}
         # Left to the window, the shuffle would come after the values are made and carry them too.
-        rows = self.rows if self.arranged else self.rows.repartition(*groups).sortWithinPartitions(*groups, *self.order)
+        rows = self.rows if self.arranged else self._shuffled(groups).sortWithinPartitions(*groups, *self.order)
         window = Window.partitionBy(*groups).orderBy(*self.order)
         rows = rows.withColumns(values).withColumns({name: each.over(name, window) for name, each in running.items()})
         if self.slicing:
@@ -142,6 +145,13 @@ class Sequences:
             rows = rows.join(outside, groups, "left").withColumns(merged).drop(*outside.columns[len(groups) :])
         return replace(self, rows=rows, arranged=True)
 
+    def _shuffled(self, groups: Sequence[str]) -> DataFrame:
+        """Each group in one partition. Slices get more partitions than the session's if they would crowd those."""
+        needed = self.slicing.rows // _ROWS_PER_TASK if self.slicing else 0
+        if needed > shuffle_partitions(self.rows.sparkSession):
+            return self.rows.repartition(needed, *groups)
+        return self.rows.repartition(*groups)
+
 
 def _thinned(rows: DataFrame, copies: int) -> DataFrame:
     counted = rows.groupBy(*rows.columns).agg(F.least(F.count("*"), F.lit(copies)).alias("_copies"))

@@ -44,6 +44,7 @@ class Slicing:
     :param cuts: the number of cuts, and so of tails.
     :param uncut_rows: about how many rows a key can have and yet stay whole.
     :param flooded: whether the copies of some single row would fill a tail. No cut divides those.
+    :param rows: about how many rows all keys have together.
     """
 
     hot: Column
@@ -51,6 +52,7 @@ class Slicing:
     cuts: int
     uncut_rows: int
     flooded: bool
+    rows: int
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``_slice``, which is 0 for a key's last or only one, and whether it lies in its ``_tail``."""
@@ -83,7 +85,9 @@ def find_slicing(
     rate, has_order = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_SHARE / least), set(order) <= set(like.columns)
     columns = F.xxhash64(*keys).alias("hash"), F.struct(*keys).alias("key"), F.struct(*order).alias("place")
     with cached(like.select(*columns[: 3 if has_order else 1]).sample(rate, seed=0)) as sample:
-        size = _slice_size(sample, rate, max_task_rows)
+        counts = sample.groupBy("hash").count().agg(F.sum("count"), F.max("count")).first()
+        total, largest = ((count or 0) / rate for count in counts)
+        size = _slice_size(rows.sparkSession, total, largest, max_task_rows)
         if size is None:
             return None
         places = sample if has_order else rows.select(*columns).sample(rate, seed=0)
@@ -100,7 +104,7 @@ def find_slicing(
     hot = F.expr(f"xxhash64({', '.join(keys)}) in ({', '.join(f'{code}L' for code, _ in marks)})")
     part = _part(table, len(marks), max(map(len, marks.values())), keys, order)
     flooded = any(cut.tail == cut.place for cut in cuts)
-    return Slicing(hot, F.when(hot, part), len(cuts), round(2 * size), flooded)
+    return Slicing(hot, F.when(hot, part), len(cuts), round(2 * size), flooded, round(total))
 
 
 def _part(table: Column, entries: int, most_marks: int, keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -119,15 +123,10 @@ def _part(table: Column, entries: int, most_marks: int, keys: Sequence[str], ord
     return F.transform(F.array(F.element_at(table, found)), within)[0]
 
 
-def _slice_size(sample: DataFrame, rate: float, max_task_rows: int) -> float | None:
+def _slice_size(spark: SparkSession, total: float, largest: float, max_task_rows: int) -> float | None:
     """How many rows a slice should have, or None if no key has more than half of a core's share of the work."""
-    spark = sample.sparkSession
-    sampled, largest = sample.groupBy("hash").count().agg(F.sum("count"), F.max("count")).first()
-    if sampled is None:
-        return None
-    total = sampled / rate
     share = max(min_hot_rows(spark), min(total / spark.sparkContext.defaultParallelism / 2, max_task_rows))
-    return max(share / _SLICES_PER_SHARE, 1.1 * total / MAX_CUTS) if largest / rate > share else None
+    return max(share / _SLICES_PER_SHARE, 1.1 * total / MAX_CUTS) if largest > share else None
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -13,7 +13,7 @@ from reelgate.functions.routing import home_partition
 from reelgate.operators.sequences import Sequences, tally
 from reelgate.schemas import HEADERS, POSITION, TABLES, ddl
 from reelgate.sinks.tables import BatchLog
-from reelgate.storage import Folder, cached
+from reelgate.storage import Folder, cached, materialized, workspace
 
 # The position of the input record that a logged one stems from.
 SOURCE = {"source_side": "string", "source_partition": "int", "source_offset": "bigint"}
@@ -52,14 +52,22 @@ class LandedLog:
         A key goes to its home partition, and null keys are spread. A large partition is numbered by many tasks.
         """
         if not self._batches.has(writer, number):
-            self._add(writer, number, _routed(frames, topic, partitions))
+            with cached(_routed(frames, topic, home_partition(F.col("key_bytes"), partitions), partitions)) as routed:
+                self._add(writer, number, routed)
 
     def append_missing(self, frames: DataFrame, topic: Column, partitions: int) -> None:
-        """Append those frames that the topic lacks, so that a batch job can be run again."""
-        new = _routed(frames, topic, partitions)
-        if self._next_offsets:
-            new = new.join(self.read(), ["topic", *SOURCE, "ts"], "anti")
-        self._add(f"load-{uuid.uuid4().hex}", 0, new)
+        """Append those frames that the topic lacks, so that a batch job can be run again.
+
+        :param frames: a stored table, since it is read several times, with each key's home as ``out_partition``.
+        """
+        new = _routed(frames, topic, F.col("out_partition"), partitions)
+        missing = workspace(frames.sparkSession, "missing")
+        try:
+            if self._next_offsets:
+                new = materialized(new.join(self.read(), ["topic", *SOURCE, "ts"], "anti"), missing)
+            self._add(f"load-{uuid.uuid4().hex}", 0, new)
+        finally:
+            missing.remove()
 
     @cached_property
     def _next_offsets(self) -> Counter:
@@ -69,10 +77,9 @@ class LandedLog:
     def _add(self, writer: str, number: int, routed: DataFrame) -> None:
         starts = F.from_json(F.lit(json.dumps(self._next_offsets)), "map<string,long>")
         offset = F.coalesce(F.try_element_at(starts, _partition_name()), F.lit(0)) + F.col("earlier")
-        with cached(routed):
-            added = dict(routed.groupBy(_partition_name()).count().collect())
-            numbered = Sequences.of(routed, _PARTITION, ["arrived_at", *SOURCE]).scan(earlier=tally(F.lit(True))).rows
-            self._batches.append(writer, number, numbered.withColumn("log_offset", offset).select(*_COLUMNS))
+        added = dict(routed.groupBy(_partition_name()).count().collect())
+        numbered = Sequences.of(routed, _PARTITION, ["arrived_at", *SOURCE]).scan(earlier=tally(F.lit(True))).rows
+        self._batches.append(writer, number, numbered.withColumn("log_offset", offset).select(*_COLUMNS))
         self._next_offsets.update(added)
 
 
@@ -80,11 +87,11 @@ def _partition_name() -> Column:
     return F.concat_ws("/", *_PARTITION)
 
 
-def _routed(frames: DataFrame, topic: Column, partitions: int) -> DataFrame:
+def _routed(frames: DataFrame, topic: Column, home: Column, partitions: int) -> DataFrame:
     anywhere = F.pmod(F.hash(*POSITION), F.lit(partitions))
     return frames.select(
         topic.alias("topic"),
-        F.coalesce(home_partition(F.col("key_bytes"), partitions), anywhere).alias("partition_no"),
+        F.coalesce(home, anywhere).alias("partition_no"),
         "key_bytes",
         "value_bytes",
         "ts",

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from reelgate.operators import sequences
 from reelgate.plans.backfill import publish_rated_frames, rated_movies_wire_batch
 from reelgate.plans.delivery import deliver_output_topic, load_input_topics
 from reelgate.plans.streams import rated_movies_json_stream
@@ -109,3 +110,12 @@ def test_a_backfill_and_the_json_stream_append_to_the_same_log(spark, tmp_path):
     assert found == [(0, movie_frame("a", 60)), (1, b'{"title":"j","rating":99}')]
     with pytest.raises(ValueError, match="without that topic's earlier records"):
         deliver_output_topic(spark, data_dir, settings)
+
+
+def test_a_large_load_is_numbered_by_as_many_tasks_as_it_needs(spark, tmp_path, sliced, few_partitions, monkeypatch):
+    monkeypatch.setattr(sequences, "_ROWS_PER_TASK", 100, raising=False)
+    records = [each for number in range(10) for each in story(f"k{number}", "MR" * 100)]
+    load_input_topics(spark, land(tmp_path, records), Settings(topic_log=str(tmp_path / "log")))
+    files = spark.read.parquet(str(tmp_path / "log")).groupBy("_metadata.file_path").count().collect()
+    assert sum(file["count"] for file in files) == len(records)
+    assert max(file["count"] for file in files) < len(records) / 3
